@@ -1,0 +1,65 @@
+"""Long-term memory for streams in which a row may be late by any amount.
+
+Spark's state store has to choose between a watermark, which drops late rows, and state that grows
+on the executors for ever. A ledger keeps that memory in Parquet on shared storage instead, and a
+batch reads back only the key range that it touches.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfpulse.functions.literals import struct_array
+from shelfpulse.functions.rows import same_values
+from shelfpulse.sources.tables import Commit, VersionedTable
+
+
+class Ledger(VersionedTable):
+    """What each batch of one stream has contributed, looked up by ``keys``.
+
+    The first key must never be null and should rise as the stream goes on, like a time or a serial
+    id: files are sorted by it, so Parquet statistics skip most of the history. Rows that agree in
+    all columns but ``sums`` are added together.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, keys: Sequence[str], sums: Sequence[str] = ()
+    ):
+        super().__init__(spark, location)
+        self.keys = list(keys)
+        self.sums = list(sums)
+
+    def enter(self, rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame | None]:
+        """Record a batch, unless it is a replay of the last one.
+
+        Returns its rows as recorded, and those of earlier batches that share a key with them, or
+        ``None`` for the first batch.
+        """
+        if self.notes().get("batch") != label:
+            self.append(rows.sortWithinPartitions(self.keys[0]), batch=label)
+        *history, last = self.commits()
+        entered = self._scan(last)
+        if not history:
+            return entered, None
+
+        lead = F.col(self.keys[0])
+        ends = entered.agg(F.min(lead).alias("low"), F.max(lead).alias("high"))
+        span = struct_array(ends.collect(), ends.schema)[0]
+        nearby = self._scan(*history).where(lead.between(span["low"], span["high"]))
+        same_key = same_values("earlier", "entered", self.keys)
+        return entered, nearby.alias("earlier").join(entered.alias("entered"), same_key, "left_semi")
+
+    def add(self, rows: DataFrame, label: str) -> DataFrame:
+        """Record a batch of partial sums, and return the totals so far of the keys it touches."""
+        entered, earlier = self.enter(rows, label)
+        return entered if earlier is None else self._total(entered.unionByName(earlier))
+
+    def _total(self, rows: DataFrame) -> DataFrame:
+        groups = [name for name in rows.columns if name not in self.sums]
+        totals = rows.groupBy(groups).agg(*(F.sum(name).alias(name) for name in self.sums))
+        return totals.select(rows.columns)
+
+    def _combine(self, commits: list[Commit]) -> DataFrame:
+        rows = self._scan(*commits)
+        return (self._total(rows) if self.sums else rows).orderBy(self.keys)
