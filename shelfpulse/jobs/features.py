@@ -8,8 +8,14 @@ from pyspark.sql import types as T
 
 from shelfpulse.functions.rows import same_values
 from shelfpulse.functions.times import from_instant, time_literal
-from shelfpulse.operators.features import ORDER_FEATURES, FeatureView, newest_features, stage_orders
-from shelfpulse.schemas import ORDERS
+from shelfpulse.operators.features import (
+    ORDER_FEATURES,
+    FeatureView,
+    newest_features,
+    point_in_time_join,
+    stage_orders,
+)
+from shelfpulse.schemas import FEATURE_REQUESTS, ORDERS
 from shelfpulse.sources.locations import Location, materialize_parquet, read_table
 from shelfpulse.sources.tables import KeyedTable
 
@@ -42,6 +48,19 @@ def read_feature_source(
     return rows
 
 
+def historical_features(
+    spark: SparkSession, requests: Location, source: Location, view: FeatureView = ORDER_FEATURES
+) -> DataFrame:
+    """Answer each request once with the features that its entity had at its time."""
+    asked = read_table(spark, requests, FEATURE_REQUESTS)
+    return point_in_time_join(
+        asked.select("request_id", view.entity, "event_timestamp"),
+        read_feature_source(spark, source, view),
+        view,
+        request_id="request_id",
+    )
+
+
 def online_table(
     spark: SparkSession, location: str, view: FeatureView = ORDER_FEATURES
 ) -> KeyedTable:

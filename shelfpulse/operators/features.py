@@ -57,6 +57,7 @@ LAST_ORDER_OF_PRODUCT = replace(
     entity="product_id",
     fields={"order_id": "bigint", "quantity": "int", "total_amount": "float"},
 )
+FEATURE_VIEWS = {view.name: view for view in (ORDER_FEATURES, LAST_ORDER_OF_PRODUCT)}
 
 
 def stage_orders(orders: DataFrame, loaded_at: datetime | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.jobs.features import (
+    historical_features,
     materialize_features,
     materialize_new_loads,
     read_feature_source,
@@ -12,7 +13,7 @@ from shelfpulse.jobs.features import (
     snapshot_orders,
 )
 from shelfpulse.operators import features
-from shelfpulse.operators.features import LAST_ORDER_OF_PRODUCT, ORDER_FEATURES, FeatureView
+from shelfpulse.operators.features import LAST_ORDER_OF_PRODUCT, ORDER_FEATURES
 from shelfpulse.plans.loading import LOAD_TIME
 from shelfpulse.plans.shop import path, table
 from shelfpulse.sources.locations import materialize_parquet, read_table
@@ -31,16 +32,6 @@ def _online(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.newest_features(_source(spark, data_dir), ORDER_FEATURES)
 
 
-def _requests(spark: SparkSession, data_dir: str, view: FeatureView) -> DataFrame:
-    requests = table(spark, data_dir, "feature_requests")
-    return requests.select("request_id", view.entity, "event_timestamp")
-
-
-def _as_of(spark: SparkSession, data_dir: str, view: FeatureView) -> DataFrame:
-    requests, source = _requests(spark, data_dir, view), _source(spark, data_dir)
-    return features.point_in_time_join(requests, source, view, request_id="request_id")
-
-
 def snapshot_orders_to_bronze(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
@@ -57,17 +48,19 @@ def latest_order_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def historical_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the features that its order had at that time."""
-    return _as_of(spark, data_dir, ORDER_FEATURES)
+    requests, source = path(data_dir, "feature_requests"), path(data_dir, "bronze_orders")
+    return historical_features(spark, requests, source, ORDER_FEATURES)
 
 
 def product_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, its product's most recent order within a day."""
-    return _as_of(spark, data_dir, LAST_ORDER_OF_PRODUCT)
+    requests, source = path(data_dir, "feature_requests"), path(data_dir, "bronze_orders")
+    return historical_features(spark, requests, source, LAST_ORDER_OF_PRODUCT)
 
 
 def feature_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many requests for order features are served, and why the others miss."""
-    requests, source = _requests(spark, data_dir, ORDER_FEATURES), _source(spark, data_dir)
+    requests, source = table(spark, data_dir, "feature_requests"), _source(spark, data_dir)
     return features.feature_coverage(requests, source, ORDER_FEATURES, request_id="request_id")
 
 

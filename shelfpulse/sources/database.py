@@ -162,12 +162,19 @@ class DatabaseTable:
         """Have the executors write ``rows`` to a staging table, and yield a query that reads them.
 
         A task that is run again after its executor was lost writes its rows twice, so the query
-        removes repeats. A null time travels as empty text.
+        removes repeats. Null text travels as a random token, as not every database accepts the
+        type that Spark gives it.
         """
-        times = [f.name for f in rows.schema if isinstance(f.dataType, _TIME_TYPES)]
-        as_text = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in times}
-        types = {f.name: _TIME_AS_TEXT if f.name in times else _sql_type(f) for f in rows.schema}
-        typed = (f"CAST(NULLIF({n}, '') AS TIMESTAMP)" if n in times else n for n in types)
+        null = uuid4().hex
+        types, as_text, typed = {}, {}, []
+        for column in rows.schema:
+            name, is_time = column.name, isinstance(column.dataType, _TIME_TYPES)
+            types[name] = _TIME_AS_TEXT if is_time else _sql_type(column)
+            if is_time or isinstance(column.dataType, T.StringType):
+                as_text[name] = F.coalesce(F.col(name).cast("string"), F.lit(null))
+                typed.append(f"CAST(NULLIF({name}, '{null}') AS {_sql_type(column)})")
+            else:
+                typed.append(name)
         with self._staging_table(rows.sparkSession, types) as staging:
             # A shuffle, unlike coalescing, keeps the work before the upload fully parallel.
             divided = rows.repartition(self.connection.max_connections, *self.keys)

@@ -13,9 +13,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
+from shelfpulse.functions.literals import literal_frame
 from shelfpulse.functions.rows import greatest_row
+from shelfpulse.schemas import TEXT, schema_of
 from shelfpulse.sources import files
 
 DELETED = "_deleted"
@@ -192,3 +194,12 @@ def open_table(spark: SparkSession, location: str) -> VersionedTable | None:
     if "keys" in notes:
         return KeyedTable(spark, location, notes["keys"], notes["newest_by"])
     return table
+
+
+def list_superseded(spark: SparkSession, table: str) -> DataFrame:
+    """List the folders that a table no longer uses, for a retention policy to clear away.
+
+    Jobs delete only what they wrote themselves, so those of earlier runs stay until then.
+    """
+    rows = [(old.folder, old.path, old.size) for old in VersionedTable(spark, table).superseded()]
+    return literal_frame(spark, rows, schema_of(folder=TEXT, commit_file=TEXT, size=LongType()))
