@@ -4,6 +4,7 @@ import json
 import math
 import os
 from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -48,12 +49,23 @@ def add_file(folder: Path | str, rows, schema: StructType) -> str:
     folder = Path(folder)
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.glob("*.parquet")))
-    path = folder / f"{number:04}.parquet"
-    pq.write_table(_arrow(rows, schema), path)
-    os.utime(path, (1_700_000_000 + number,) * 2)
+    draft = folder / "_draft"
+    pq.write_table(_arrow(rows, schema), draft)
+    os.utime(draft, (1_700_000_000 + number,) * 2)
+    draft.rename(folder / f"{number:04}.parquet")
     return str(folder)
 
 
+def order(order_id: int, quantity: int = 1, seconds: float | None = 0, product_id: int = 7) -> tuple:
+    """A row of ``schemas.ORDERS`` placed ``seconds`` after ``NOON``."""
+    return (order_id, product_id, quantity, Decimal(quantity), None if seconds is None else at(seconds))
+
+
+def logged(lsn: int, op: str, row: tuple, table: str = "public.orders") -> tuple:
+    """A row of ``schemas.CHANGE_LOG`` committed ``lsn`` seconds after ``NOON``."""
+    return (lsn, at(lsn), *table.split("."), op, *row)
+
+
 def envelope(op: str, lsn: int | None = None, **row) -> bytes:
     side = "before" if op == "d" else "after"
     return json.dumps({"payload": {side: row, "source": {"lsn": lsn}, "op": op}}).encode()
