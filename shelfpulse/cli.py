@@ -25,7 +25,7 @@ from shelfpulse.plans.catalog import run_query
 from shelfpulse.session import build_session
 from shelfpulse.sources.database import Connection, DatabaseTable
 from shelfpulse.sources.locations import materialize_parquet
-from shelfpulse.sources.tables import list_superseded
+from shelfpulse.sources.tables import compact_table, list_superseded
 from shelfpulse.streaming import capture, closed_windows, demand
 from shelfpulse.streaming import features as live_features
 from shelfpulse.streaming import monitoring as live_monitoring
@@ -63,6 +63,7 @@ COMMANDS = (
     live_monitoring.watch_topic_health,
     live_monitoring.watch_request_drift,
     end_to_end.orders_to_prices,
+    compact_table,
     list_superseded,
     run_query,
 )

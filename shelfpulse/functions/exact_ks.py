@@ -16,17 +16,23 @@ def two_sample_tail(gap: float, n: int, m: int) -> float:
     if limit == 0:
         return 1.0
     undrawn = np.arange(n, -1, -1, dtype=float)
-    mass, lowest, strayed = np.ones(1), 0, 0.0
+    mass = np.zeros(n + 2)
+    mass[0], low, high, strayed = 1.0, 0, 1, 0.0
     for draws in range(1, size + 1):
-        moving = mass * undrawn[lowest : lowest + len(mass)] / (size - draws + 1)
-        mass = np.append(mass - moving, 0.0)
-        mass[1:] += moving
-        first = max((draws * n - limit) // size + 1 - lowest, 0)
-        stop = min((draws * n + limit - 1) // size, n) + 1 - lowest
-        if first >= stop:
+        moving = mass[low:high] * undrawn[low:high] / (size - draws + 1)
+        mass[low:high] -= moving
+        mass[low + 1 : high + 1] += moving
+        # The mean rises by less than 1 a draw, so each edge of the band moves one place at most.
+        if high * size - draws * n >= limit or high > n:
+            strayed += mass[high]
+            mass[high] = 0.0
+        else:
+            high += 1
+        if draws * n - low * size >= limit:
+            strayed += mass[low]
+            low += 1
+        if low == high:
             return 1.0
-        strayed += sum(mass[:first]) + sum(mass[stop:])
-        mass, lowest = mass[first:stop], lowest + first
     return min(float(strayed), 1.0)
 
 

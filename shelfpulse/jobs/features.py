@@ -116,7 +116,7 @@ def refresh_features(
     """
     view = ORDER_FEATURES
     table = online_table(spark, online, view)
-    before = table.read() if table.commits() else None
+    before = table.read() if table.exists() else None
     snapshot_orders(spark, source, lake, load_time)
     after = materialize_features(spark, lake, online, view=view)
     if before is None:

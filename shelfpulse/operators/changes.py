@@ -11,6 +11,7 @@ from shelfpulse.functions.times import time_literal
 from shelfpulse.operators.envelopes import decode_changes
 from shelfpulse.operators.keyed import latest_per_key
 from shelfpulse.operators.ordered import next_value, scan_in_order, sum_before
+from shelfpulse.operators.skew import find_hot_groups
 from shelfpulse.schemas import ORDERS
 
 ORDERS_TABLE = "public.orders"
@@ -134,7 +135,7 @@ def version_history(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFr
             "earlier_versions": sum_before(stored.cast("int")),
             "valid_to": next_value(F.col("committed_at")),
         },
-        guide=entries(changes),
+        hot=find_hot_groups(entries(changes), [key], ["lsn"]),
     )
     return history.where(stored).select(
         key,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.numbers import exceeds, finite, truncated_mean
 from shelfpulse.functions.rows import none_null
-from shelfpulse.operators.keyed import latest_per_key
+from shelfpulse.operators.keyed import latest_per_key, with_key_in
 from shelfpulse.sources.workspace import checkpoint
 
 WINDOW = timedelta(seconds=10)
@@ -86,7 +86,7 @@ def restate_stats(orders: DataFrame, changes: DataFrame, size: timedelta = WINDO
 
     last_changes = latest_per_key(changes.select("lsn", "op", *orders.columns), ["order_id"], ["lsn"])
     entering = totals(last_changes.where(F.col("op") != "d"))
-    leaving = totals(orders.join(changes, "order_id", "left_semi"))
+    leaving = totals(with_key_in(orders, changes, "order_id"))
     shifts = checkpoint(
         entering.unionByName(negated(leaving))
         .groupBy(*STATS_KEY)

@@ -79,6 +79,12 @@ def _jensen_shannon(threshold: float) -> _Test:
     return _Test(F.col("divergence"), distance, threshold, distance >= threshold)
 
 
+def _shared_among_cores(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exact p-values are costly for their few bytes, so Spark would pack too many into a task."""
+    cores = summaries.sparkSession.sparkContext.defaultParallelism
+    return summaries.repartition(cores, *by, "column_name") if by else summaries
+
+
 def ks_drift(
     baseline: DataFrame,
     current: DataFrame,
@@ -93,7 +99,8 @@ def ks_drift(
     beyond. ``small_sample`` stays exact when just one side is large, and ``limit`` never is.
     """
     test = _ks(alpha, law)
-    return compare_distributions(baseline, current, columns, by=by).select(
+    summaries = compare_distributions(baseline, current, columns, by=by)
+    return (summaries if law == "limit" else _shared_among_cores(summaries, by)).select(
         *by,
         *_SIZES,
         "baseline_mean",
@@ -233,7 +240,7 @@ def column_drift(
     ]
     others = [name for name in columns if name not in numeric]
     return (
-        compare_distributions(baseline, current, numeric, others, by)
+        _shared_among_cores(compare_distributions(baseline, current, numeric, others, by), by)
         .withColumn("is_numeric", F.col("column_name").isin(numeric))
         .withColumn("method", chosen)
         .withColumn("result", F.coalesce(*results))

@@ -4,11 +4,11 @@ A message value is ``{"payload": {"before", "after", "source", "op", "ts_ms"}}``
 for a snapshot read, ``c`` for an insert, ``u`` for an update and ``d`` for a delete, which is
 followed by a tombstone: the same key with a null value.
 
-Reading never fails on a damaged message, parses each message once and only as far as the caller
+Reading never fails on a damaged message, parses a sound one once and only as far as the caller
 asks, and works on batches and streams alike.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,12 @@ ORDER_FIELDS = schema_of(
     order_id=ID, product_id=ID, quantity=INT, total_amount=DOUBLE, order_timestamp=TIME
 )
 
-_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+_WIRE_TYPES = {
+    **{field.name: ID if field.dataType == TIME else field.dataType for field in ORDER_FIELDS},
+    "lsn": ID,
+    "ts_ms": ID,
+}
+_NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -81,51 +86,79 @@ def _to_message(payload: Column) -> Column:
     return F.to_json(F.struct(payload.alias("payload")), _KEEP_NULLS).cast("binary")
 
 
-def _from_wire(text: Column, kind: T.DataType) -> Column:
-    """A JSON value, quoted or not, as ``kind``; null unless it is written as one and in range."""
-    if kind == TIME:
-        return from_epoch_micros(text.try_cast("bigint"))
-    if kind == DOUBLE:
-        return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
-    return text.try_cast(kind)
-
-
 def unwrap_payload(messages: DataFrame, **parts: Sequence[str]) -> DataFrame:
-    """Add ``readable``, ``op``, and a struct of text fields for each requested part of the payload.
+    """Add ``readable``, ``op``, and a struct of numbers for each requested part of the payload.
 
     ``unwrap_payload(messages, after=["quantity"])`` reads ``payload.after.quantity``. A message is
-    readable if it is valid UTF-8 that holds exactly one JSON object. A part is null if it is
-    missing or not an object, and everything is null in an unreadable message.
+    readable if it is valid UTF-8 that holds exactly one JSON object. A field is null unless it is
+    written as a number of its type, quoted or not. A part is null if it is missing or not an
+    object, and everything is null in an unreadable message.
     """
-    payload = schema_of(
-        op=TEXT, **{part: schema_of(**dict.fromkeys(names, TEXT)) for part, names in parts.items()}
-    )
-    # Spark's parser ignores whatever follows the first value. Inside an array, with a marker as
-    # the next element, it has to account for every byte.
-    framed = F.concat(F.lit('{"values":['), _text(), F.lit(',{"_end_of_message":1}]}'))
-    values = T.ArrayType(schema_of(payload=payload, _end_of_message=TEXT))
-    parse = F.from_json(framed, schema_of(values=values, damaged=TEXT), _STRICT_JSON)
-    # Filters are not pushed through a generator, which would copy the parse into each of them.
-    parsed = messages.withColumn("_json", F.explode(F.array(parse)))
 
-    # A part of the wrong type also counts as damage, so those few messages get a second look.
-    well_formed = F.col("_json.damaged").isNull() | (
-        F.from_json(framed, schema_of(damaged=TEXT), _STRICT_JSON)["damaged"].isNull()
-    )
-    message, marker = F.get("_json.values", 0), F.get("_json.values", 1)
-    readable = message.isNotNull() & marker["_end_of_message"].isNotNull() & well_formed
-    content = F.when(readable, message["payload"])
-    return parsed.select(
-        *messages.columns,
-        readable.alias("readable"),
-        *(content[name].alias(name) for name in payload.names),
+    def message_in(parsed: Column) -> Column:
+        # A value of the wrong type also counts as damage, so those few messages get a second look.
+        sound = parsed["damaged"].isNull()
+        return F.when(sound, _sole_object(parsed)).otherwise(_read_leniently(parts))
+
+    message = _evaluated_once(_parse(parts, _WIRE_TYPES), message_in)
+    # Filters are not pushed through a generator, which would copy the parse into each of them.
+    return messages.withColumn("_message", F.explode(F.array(message))).select(
+        *messages.columns, F.col("_message").isNotNull().alias("readable"), "_message.payload.*"
     )
 
 
+def _read_leniently(parts: Mapping[str, Sequence[str]]) -> Column:
+    """A message whose fields are read as text and converted one by one; null if it is no JSON."""
+
+    def converted(message: Column) -> Column:
+        payload = message["payload"]
+        typed = (_typed_part(payload[part], names).alias(part) for part, names in parts.items())
+        content = F.struct(payload["op"].alias("op"), *typed)
+        return F.when(message.isNotNull(), F.struct(content.alias("payload")))
+
+    is_json = F.from_json(_framed(), schema_of(damaged=TEXT), _STRICT_JSON)["damaged"].isNull()
+    as_text = _evaluated_once(_parse(parts, dict.fromkeys(_WIRE_TYPES, TEXT)), _sole_object)
+    return F.when(is_json, _evaluated_once(as_text, converted))
+
+
+def _typed_part(texts: Column, names: Sequence[str]) -> Column:
+    def number(name: str) -> Column:
+        text = texts[name]
+        return F.when(text.rlike(_NUMBER), text.try_cast(_WIRE_TYPES[name])).alias(name)
+
+    return F.when(texts.isNotNull(), F.struct(*map(number, names)))
+
+
+def _parse(parts: Mapping[str, Sequence[str]], types: Mapping[str, T.DataType]) -> Column:
+    structs = {part: schema_of(**{n: types[n] for n in names}) for part, names in parts.items()}
+    element = schema_of(payload=schema_of(op=TEXT, **structs), _end_of_message=INT)
+    frame = schema_of(values=T.ArrayType(element), damaged=TEXT)
+    return F.from_json(_framed(), frame, _STRICT_JSON)
+
+
+def _framed() -> Column:
+    """The message in an array, with a marker as the next element.
+
+    Spark's parser ignores whatever follows a first value. Here it has to account for every byte.
+    """
+    return F.concat(F.lit('{"values":['), _text(), F.lit(',{"_end_of_message":1}]}'))
+
+
+def _sole_object(parsed: Column) -> Column:
+    values = parsed["values"]
+    marked = (F.size(values) == 2) & F.get(values, 1)["_end_of_message"].isNotNull()
+    return F.when(marked, F.get(values, 0).dropFields("_end_of_message"))
+
+
 def _text() -> Column:
     return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def filter_ops(events: DataFrame, ops: Sequence[str] = ("c",)) -> DataFrame:
     """The events whose op is exactly one of ``ops``; by default the inserts."""
     return events.where(F.col("op").isin(*ops))
@@ -136,6 +169,12 @@ def order_fields(row: Column, names: Sequence[str] = tuple(ORDER_FIELDS.names))
     return [_from_wire(row[name], ORDER_FIELDS[name].dataType).alias(name) for name in names]
 
 
+def _from_wire(number: Column, kind: T.DataType) -> Column:
+    if kind == TIME:
+        return from_epoch_micros(number)
+    return finite(number) if kind == DOUBLE else number
+
+
 def extract_after(events: DataFrame) -> DataFrame:
     """Each unwrapped event's id and arrival time, and the typed fields of its new row."""
     names = events.schema["after"].dataType.names
@@ -154,9 +193,8 @@ def decode_changes(messages: DataFrame) -> DataFrame:
     names = ORDER_FIELDS.names
     events = unwrap_payload(messages, before=names, after=names, source=["lsn"])
     row = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
-    lsn = _from_wire(F.col("source.lsn"), ID).alias("lsn")
     changes = filter_ops(events, CHANGE_OPS)
-    return changes.select(*MESSAGE_ID, "arrived_at", "op", lsn, *order_fields(row))
+    return changes.select(*MESSAGE_ID, "arrived_at", "op", "source.lsn", *order_fields(row))
 
 
 def decode_records(messages: DataFrame) -> DataFrame:
@@ -167,7 +205,7 @@ def decode_records(messages: DataFrame) -> DataFrame:
         "topic",
         key["payload"]["order_id"].alias("order_id"),
         F.col("msg_value").isNull().alias("tombstone"),
-        _from_wire(F.col("source.lsn"), ID).alias("lsn"),
+        "source.lsn",
         "op",
         *order_fields(F.col("after"), names),
     )

@@ -13,6 +13,7 @@ from shelfpulse.functions.times import time_literal, utc_now
 from shelfpulse.operators.demand import WINDOW, is_high_demand
 from shelfpulse.operators.keyed import as_of_join, latest_per_key, lookup
 from shelfpulse.schemas import ORDERS
+from shelfpulse.sizing import span_of
 
 LOADED_AT = "_loaded_at"
 
@@ -119,10 +120,9 @@ def point_in_time_join(
     All fields come from one source row, so a null is never filled from an older one. Requests
     that match nothing are kept, and those that share ``request_id`` are answered once.
     """
-    features = project_feature_view(source, view)
     joined = as_of_join(
         requests,
-        features,
+        project_feature_view(source, view).where(_alive_during(span_of(requests, time), view)),
         view.entity,
         time,
         view.event_time,
@@ -133,6 +133,14 @@ def point_in_time_join(
     return joined.select(*requests.columns, *_answer(F.col("match"), view, "matched"))
 
 
+def _alive_during(span: tuple[datetime, datetime] | None, view: FeatureView) -> Column:
+    """Whether a source row holds at some time in ``span``. All others stay out of the shuffle."""
+    if span is None:
+        return F.lit(False)
+    first, last = map(time_literal, span)
+    return F.col(view.event_time).between(first - F.lit(view.ttl), last)
+
+
 def lookup_features(
     requests: DataFrame, online: DataFrame, view: FeatureView, request_id: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.rows import none_null
 from shelfpulse.operators.ordered import group_sum, last_before, scan_in_order
 from shelfpulse.operators.skew import find_hot_groups
+from shelfpulse.sizing import fits_broadcast
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
@@ -42,6 +43,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str | None = Non
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
+def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``others``.
+
+    If those are few, their keys are broadcast and ``rows`` stay where they are. Beyond that this
+    is a salted ``lookup``.
+    """
+    keys = others.select(key).distinct()
+    if fits_broadcast(others):
+        return rows.join(F.broadcast(keys), key, "left_semi").select(rows.columns)
+    marked = lookup(rows, keys.withColumn("_occurs", F.lit(True)), key)
+    return marked.where("_occurs").select(rows.columns)
+
+
 def as_of_join(
     rows: DataFrame,
     history: DataFrame,
@@ -63,32 +77,44 @@ def as_of_join(
     work grows with their sum and not, as in a range join, with their product.
     """
     history = history.where(none_null(key, history_time))
+    ranked = [*newest_by, *(n for n in history.columns if n not in (key, history_time, *newest_by))]
 
     def timeline(asking: DataFrame, known: DataFrame) -> DataFrame:
-        # At equal times history comes first. The hash lets a pile of equal times be cut as well.
+        # History has no turn, so it comes first at equal times. Turns let those be cut apart too.
+        turn = F.xxhash64(*([row_id] if row_id else asking.columns))
         questions = asking.select(
-            key,
-            F.col(time).alias("_time"),
-            F.xxhash64(*([row_id] if row_id else asking.columns)).alias("_turn"),
-            F.struct("*").alias("_row"),
+            key, F.col(time).alias("_time"), turn.alias("_turn"), F.struct("*").alias("_row")
         )
-        answers = known.select(key, F.col(history_time).alias("_time"), F.struct("*").alias("_known"))
+        version = F.struct(history_time, *ranked)
+        answers = known.select(key, F.col(history_time).alias("_time"), version.alias("_version"))
         return questions.unionByName(answers, allowMissingColumns=True)
 
-    versions = latest_per_key(history, [key, history_time], newest_by)
+    hot = find_hot_groups(timeline(rows, history), [key], ["_time", "_turn"])
+    if hot.has_piles:
+        # Otherwise the scan settles copies and ties by itself, which saves two shuffles.
+        rows = without_copies(rows, row_id)
+        history = latest_per_key(history, [key, history_time], newest_by)
+
+    identity = F.struct(F.col("_row")[row_id]) if row_id else F.lit(None).cast("int")
     scanned = scan_in_order(
-        timeline(without_copies(rows, row_id), versions),
+        timeline(rows, history).withColumn("_id", F.when(F.col("_row").isNotNull(), identity)),
         keys=[key],
-        order_by=["_time", "_turn"],
+        order_by=["_time", "_turn", "_id", "_version"],
         columns={
-            "match": last_before(F.col("_known")),
-            "versions": group_sum(F.col("_turn").isNull().cast("int")),
+            "_latest": last_before(F.col("_version")),
+            "_previous_id": last_before(F.col("_id")),
+            "_versions": group_sum(F.col("_row").isNull().cast("int")),
         },
-        guide=timeline(rows, history),
+        hot=hot,
     )
-    match = F.col("match")
+    latest = F.col("_latest")
+    usable = latest.isNotNull()
     if max_age is not None:
-        match = F.when(match[history_time] >= F.col("_time") - F.lit(max_age), match)
-    return scanned.where(F.col("_turn").isNotNull()).select(
-        "_row.*", match.alias("match"), (F.col("versions") > 0).alias("has_history")
+        usable &= latest[history_time] >= F.col("_time") - F.lit(max_age)
+    match = F.struct(*(F.col(n) if n == key else latest[n].alias(n) for n in history.columns))
+    is_copy = F.coalesce(F.col("_id") == F.col("_previous_id"), F.lit(False))
+    return scanned.where(F.col("_row").isNotNull() & ~is_copy).select(
+        "_row.*",
+        F.when(usable, match).alias("match"),
+        (F.col("_versions") > 0).alias("has_history"),
     )

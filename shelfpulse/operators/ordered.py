@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.rows import same_values
-from shelfpulse.operators.skew import find_hot_groups
+from shelfpulse.operators.skew import HotGroups, find_hot_groups
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -86,14 +86,15 @@ def scan_in_order(
     keys: Sequence[str],
     order_by: Sequence[str],
     columns: dict[str, Running],
-    guide: DataFrame | None = None,
+    hot: HotGroups | None = None,
 ) -> DataFrame:
     """Add running ``columns``, computed per group of ``keys`` in ascending order, nulls first.
 
-    Hot groups are looked for at once, in ``guide`` if it is given: a table with about the same
-    keys and order as ``rows`` that is cheaper to read.
+    Hot groups are looked for at once, unless the caller has found them: in a table with about the
+    same keys that is cheaper to read than ``rows``, and along ``order_by`` or its first columns.
     """
-    hot = find_hot_groups(rows if guide is None else guide, keys, order_by)
+    if hot is None:
+        hot = find_hot_groups(rows, keys, order_by)
     if not hot:
         group = Window.partitionBy(*keys).orderBy(*order_by)
         return rows.withColumns({name: c.over(c.value, group) for name, c in columns.items()})

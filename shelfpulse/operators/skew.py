@@ -7,6 +7,7 @@ work: every row is processed, and results are the same wherever the cuts lie.
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ class HotGroups:
     def __bool__(self) -> bool:
         return bool(self.cuts)
 
+    @property
+    def has_piles(self) -> bool:
+        """Whether more rows than a slice should hold share one place, where no cut can part them."""
+        return any(cut == following for cut, following in pairwise(self.cuts))
+
     def is_hot(self) -> Column:
         """Whether a row belongs to a group that is cut."""
         hashes = ", ".join(sorted({f"{cut[0]}L" for cut in self.cuts}))

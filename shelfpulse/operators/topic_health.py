@@ -52,7 +52,7 @@ def hourly_capture_lag(messages: DataFrame, rank_error: float = 0.001) -> DataFr
 
     The percentiles come from a mergeable sketch and are off by at most ``rank_error`` in rank.
     """
-    committed = F.col("source.ts_ms").try_cast("bigint")
+    committed = F.col("source.ts_ms")
     changes = filter_ops(unwrap_payload(messages, source=["ts_ms"]), LOGGED_OPS)
     lags = changes.where(committed >= 0).select(
         start_of_hour(F.col("arrived_at")).alias("hour_start"),

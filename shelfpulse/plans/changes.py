@@ -7,7 +7,7 @@ from shelfpulse.functions.times import epoch_micros
 from shelfpulse.jobs.topics import audit_topic
 from shelfpulse.operators import changes, envelopes, topic_health
 from shelfpulse.operators.features import newest_load
-from shelfpulse.plans.shop import path, table
+from shelfpulse.plans.shop import messages, path, table
 from shelfpulse.sources.locations import read_table
 from shelfpulse.sources.topics import replay_changes
 from shelfpulse.sources.workspace import new_workspace
@@ -15,10 +15,6 @@ from shelfpulse.streaming.capture import capture_changes, mirror_orders
 from shelfpulse.streaming.monitoring import watch_topic_health
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_changes(spark, path(data_dir, "order_messages"))
-
-
 def capture_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the orders table and its log as a topic: every written message, decoded."""
     home = new_workspace(spark, "capture")
@@ -45,23 +41,23 @@ def audit_change_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of messages per status and op, unreadable ones included."""
-    return envelopes.count_changes(envelopes.audit_changes(_messages(spark, data_dir)))
+    return envelopes.count_changes(envelopes.audit_changes(messages(spark, data_dir)))
 
 
 def decode_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic as a typed table of order events of every kind."""
-    return envelopes.decode_changes(_messages(spark, data_dir))
+    return envelopes.decode_changes(messages(spark, data_dir))
 
 
 def replay_orders_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current orders, rebuilt from the topic alone."""
-    return changes.replay_orders(_messages(spark, data_dir))
+    return changes.replay_orders(messages(spark, data_dir))
 
 
 def reconcile_topic_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on which the topic and the orders table disagree."""
     orders = table(spark, data_dir, "source_orders")
-    return changes.reconcile_orders(_messages(spark, data_dir), orders)
+    return changes.reconcile_orders(messages(spark, data_dir), orders)
 
 
 def diff_order_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +82,12 @@ def merge_changes_into_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost and out-of-order messages per partition."""
-    return topic_health.partition_health(_messages(spark, data_dir))
+    return topic_health.partition_health(table(spark, data_dir, "order_messages"))
 
 
 def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly percentiles of the delay from commit to arrival."""
-    return topic_health.hourly_capture_lag(_messages(spark, data_dir))
+    return topic_health.hourly_capture_lag(messages(spark, data_dir))
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:

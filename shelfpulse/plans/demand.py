@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse.operators import demand
 from shelfpulse.operators.changes import order_changes
 from shelfpulse.operators.envelopes import inserted_orders
-from shelfpulse.plans.shop import path, table
+from shelfpulse.plans.shop import messages, path, table
 from shelfpulse.schemas import PRODUCT_STATS
 from shelfpulse.sources.locations import read_table
 from shelfpulse.sources.tables import KeyedTable
@@ -24,13 +24,13 @@ from shelfpulse.streaming.demand import (
 
 def backfill_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of every insert that the topic holds, by time of arrival."""
-    orders = inserted_orders(table(spark, data_dir, "order_messages"))
+    orders = inserted_orders(messages(spark, data_dir))
     return demand.product_window_stats(orders, "arrived_at")
 
 
 def exact_average_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact and truncated averages side by side, and where their labels differ."""
-    orders = inserted_orders(table(spark, data_dir, "order_messages"))
+    orders = inserted_orders(messages(spark, data_dir))
     return demand.compare_averages(demand.window_totals(orders, "arrived_at"))
 
 

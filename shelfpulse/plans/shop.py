@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.schemas import SHOP_TABLES
+from shelfpulse.sources.topics import replay_changes
 
 
 def path(data_dir: str, name: str) -> str:
@@ -18,6 +19,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SHOP_TABLES[name]).parquet(path(data_dir, name))
 
 
+def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that the change topic of the orders table holds."""
+    return replay_changes(spark, path(data_dir, "order_messages"))
+
+
 def stacked(**results: DataFrame) -> DataFrame:
     """The results for several tables as one, with each keyword as their ``table_name``."""
     named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items())

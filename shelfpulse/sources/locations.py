@@ -31,7 +31,7 @@ def read_table(
     elif table := open_table(spark, location):
         rows = table.read()
     else:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(location)
+        rows = (spark.read.schema(schema) if schema else spark.read).parquet(location)
     return rows.select([F.col(f.name).cast(f.dataType) for f in schema]) if schema else rows
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from shelfpulse.functions.literals import literal_frame
-from shelfpulse.functions.rows import greatest_row
+from shelfpulse.functions.rows import greatest_row, none_null
 from shelfpulse.schemas import TEXT, schema_of
 from shelfpulse.sources import files
 
@@ -45,6 +45,10 @@ class VersionedTable:
         self.spark = spark
         self.location = location.rstrip("/")
 
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return bool(self._commit_names()[0])
+
     def commits(self) -> list[Commit]:
         """The commits that make up the table, oldest first."""
         return [self._load(name) for name in self._commit_names()[0]]
@@ -75,10 +79,16 @@ class VersionedTable:
         """Add ``rows`` and record ``notes``, both or neither."""
         commits = self.commits()
         if len(commits) >= self.max_commits:
-            self._compact(commits)
+            self._merge_commits(_due_for_merging(commits))
         number, earlier_notes = (commits[-1].last + 1, commits[-1].notes) if commits else (0, {})
         self._commit(rows, number, number, earlier_notes | notes)
 
+    def compact(self) -> None:
+        """Rewrite the table as a single commit, which reads as fast as plain Parquet."""
+        commits = self.commits()
+        if len(commits) > 1:
+            self._merge_commits(commits)
+
     def _scan(self, *commits: Commit) -> DataFrame:
         folders = [commit.folder for commit in commits]
         return self.spark.read.schema(commits[-1].schema).parquet(*folders)
@@ -86,14 +96,14 @@ class VersionedTable:
     def _combine(self, commits: list[Commit]) -> DataFrame:
         return self._scan(*commits)
 
-    def _compact(self, commits: list[Commit]) -> None:
-        """Merge the newest commits. A large one joins only when its successors outweigh it."""
-        sizes = [commit.size for commit in commits]
-        outweighed = (i for i in range(len(sizes) - 1) if sizes[i] <= sum(sizes[i + 1 :]))
-        merged = commits[next(outweighed, -2) :]
+    def _describe(self, folder: str, schema: StructType) -> dict:
+        """Further notes on the files of a commit, taken after they are written."""
+        return {}
+
+    def _merge_commits(self, commits: list[Commit]) -> None:
         # What the previous compaction left behind has been kept until now for running readers.
         self._discard_superseded()
-        self._commit(self._combine(merged), merged[0].first, merged[-1].last, merged[-1].notes)
+        self._commit(self._combine(commits), commits[0].first, commits[-1].last, commits[-1].notes)
 
     def _commit(self, rows: DataFrame, first: int, last: int, notes: dict) -> None:
         folder = files.new_path(self.location, f"rows-{last}")
@@ -102,7 +112,7 @@ class VersionedTable:
             "folder": folder.rpartition("/")[2],
             "size": files.size_of(self.spark, folder),
             "schema": rows.schema.jsonValue(),
-            "notes": notes,
+            "notes": notes | self._describe(folder, rows.schema),
         }
         path = f"{self.location}/_commits/{first}-{last}.json"
         files.create_text(self.spark, path, json.dumps(content))
@@ -130,6 +140,13 @@ class VersionedTable:
             files.discard(self.spark, commit.path)
 
 
+def _due_for_merging(commits: list[Commit]) -> list[Commit]:
+    """The newest commits. A large one joins them only when its successors outweigh it."""
+    sizes = [commit.size for commit in commits]
+    outweighed = (i for i in range(len(sizes) - 1) if sizes[i] <= sum(sizes[i + 1 :]))
+    return commits[next(outweighed, -2) :]
+
+
 def _range_of(commit_name: str) -> tuple[int, int]:
     first, last = commit_name.removesuffix(".json").split("-")
     return int(first), int(last)
@@ -156,7 +173,7 @@ class KeyedTable(VersionedTable):
 
     def start_with(self, rows: DataFrame) -> None:
         """Fill the table with ``rows`` unless it has been written before."""
-        if not self.commits():
+        if not self.exists():
             self.merge(rows)
 
     def read(self) -> DataFrame:
@@ -174,6 +191,8 @@ class KeyedTable(VersionedTable):
         contenders = reduce(DataFrame.unionByName, later)
         written_keys = contenders.select(self.keys)
         if self.newest_by:
+            # With the filter that a semi join implies, both joins can share one shuffle.
+            oldest = oldest.where(none_null(*self.keys))
             contenders = contenders.unionByName(oldest.join(written_keys, self.keys, "left_semi"))
         if self.newest_by or len(later) > 1:
             rank = [*self.newest_by, -F.col("_write")] if self.newest_by else ["_write"]
@@ -196,6 +215,14 @@ def open_table(spark: SparkSession, location: str) -> VersionedTable | None:
     return table
 
 
+def compact_table(spark: SparkSession, table: str) -> None:
+    """Fold a table's upserts into one folder of Parquet files, while no job is writing to it."""
+    opened = open_table(spark, table)
+    if opened is None:
+        raise FileNotFoundError(f"No table has been written to {table}")
+    opened.compact()
+
+
 def list_superseded(spark: SparkSession, table: str) -> DataFrame:
     """List the folders that a table no longer uses, for a retention policy to clear away.
 

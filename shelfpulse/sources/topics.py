@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.times import from_instant
 from shelfpulse.schemas import MESSAGES
+from shelfpulse.sizing import fits_broadcast, spread
 from shelfpulse.sources import files
 from shelfpulse.sources.folders import append_once, stream_folder, was_appended
 from shelfpulse.sources.tables import VersionedTable
 
+MAX_KAFKA_MESSAGES_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -31,18 +34,23 @@ class FolderTopic:
         self, spark: SparkSession, state: str, start: str, batch_size: int | None
     ) -> DataFrame:
         messages = stream_folder(spark, self.location, MESSAGES, batch_size)
-        joined_at = VersionedTable(spark, f"{state}/joined-at")
-        if start == "latest" and not joined_at.commits() and not _has_started(spark, state):
-            ends = self.replay(spark).groupBy("partition_no").agg(F.max("msg_offset").alias("end"))
-            joined_at.replace(ends)
-        if not joined_at.commits():
+        ends = self._ends_when_joined(spark, state, start)
+        if ends is None:
             return messages
         return (
-            messages.join(joined_at.read(), "partition_no", "left")
+            messages.join(F.broadcast(ends) if fits_broadcast(ends) else ends, "partition_no", "left")
             .where(F.col("end").isNull() | (F.col("msg_offset") > F.col("end")))
             .select(MESSAGES.names)
         )
 
+    def _ends_when_joined(self, spark: SparkSession, state: str, start: str) -> DataFrame | None:
+        """Each partition's last offset at a job's first start, if that was at the ``latest``."""
+        recorded = VersionedTable(spark, f"{state}/joined-at")
+        if start == "latest" and not recorded.exists() and not _has_started(spark, state):
+            partitions = self.replay(spark).groupBy("partition_no")
+            recorded.replace(partitions.agg(F.max("msg_offset").alias("end")))
+        return recorded.read() if recorded.exists() else None
+
     def has_published(self, spark: SparkSession, state: str, label: str) -> bool:
         return was_appended(spark, self.location, label)
 
@@ -66,9 +74,18 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def reader_options(self, start: str, batch_size: int | None = None) -> dict[str, str]:
-        """Options for reading. Spark joins no shared consumer group and commits no offsets."""
+        """Options for reading. Spark joins no shared consumer group and commits no offsets.
+
+        A partition with a long backlog is divided among several tasks.
+        """
         limit = {} if batch_size is None else {"maxOffsetsPerTrigger": str(batch_size)}
-        return {**self._client_options(), "subscribe": self.name, "startingOffsets": start, **limit}
+        return {
+            "maxRecordsPerPartition": str(MAX_KAFKA_MESSAGES_PER_TASK),
+            **self._client_options(),
+            "subscribe": self.name,
+            "startingOffsets": start,
+            **limit,
+        }
 
     def replay(self, spark: SparkSession) -> DataFrame:
         options = self.reader_options("earliest")
@@ -130,7 +147,7 @@ def open_topic(location: str) -> FolderTopic | KafkaTopic:
 
 def replay_changes(spark: SparkSession, topic: str) -> DataFrame:
     """Every message that the topic holds now. No consumer's position is touched."""
-    return open_topic(topic).replay(spark)
+    return spread(open_topic(topic).replay(spark), "msg_offset")
 
 
 def read_change_stream(

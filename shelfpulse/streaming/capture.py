@@ -18,12 +18,12 @@ from shelfpulse.operators.changes import (
 from shelfpulse.operators.envelopes import MESSAGE_ID, encode_envelope, filter_ops, inserted_orders
 from shelfpulse.operators.keyed import latest_per_key, without_copies
 from shelfpulse.schemas import CHANGE_LOG, ORDERS
-from shelfpulse.sources.folders import append_once, stream_folder
+from shelfpulse.sources.folders import stream_folder
 from shelfpulse.sources.locations import Location, read_table
 from shelfpulse.sources.tables import DELETED, KeyedTable
 from shelfpulse.sources.topics import open_topic, read_change_stream
 from shelfpulse.streaming.ledger import Ledger
-from shelfpulse.streaming.running import Pace, cached, start_stream
+from shelfpulse.streaming.running import Pace, append_stream, cached, start_stream
 
 DELIVERED_FIELDS = ("order_id", "product_id", "quantity", "total_amount")
 
@@ -80,7 +80,7 @@ def deliver_orders(
     orders = inserted_orders(messages, DELIVERED_FIELDS).select(
         *MESSAGE_ID, *DELIVERED_FIELDS, F.col("arrived_at").alias("proc_time")
     )
-    return start_stream(orders, lambda batch, label: append_once(batch, output, label), state, pace)
+    return append_stream(orders, output, state, pace)
 
 
 def mirror_orders(
@@ -92,7 +92,7 @@ def mirror_orders(
     arrives, and is named in ``last_lsn``.
     """
     table = KeyedTable(spark, target, ["order_id"], newest_by=["last_lsn"])
-    if not table.commits():
+    if not table.exists():
         unchanged = {"last_lsn": F.lit(None).cast("bigint"), DELETED: F.lit(False)}
         table.merge(read_table(spark, initial, ORDERS).withColumns(unchanged))
 

@@ -1,4 +1,7 @@
-"""Windowed demand for readers that cannot handle updates: each window is appended once, closed."""
+"""Windowed demand for readers that cannot handle updates: each window is appended once, closed.
+
+The output is a Parquet folder that is partitioned by ``window_day``.
+"""
 
 import math
 import time
@@ -12,10 +15,8 @@ from shelfpulse.functions.times import from_instant, to_instant
 from shelfpulse.operators.demand import WINDOW, product_window_stats
 from shelfpulse.operators.envelopes import inserted_orders, order_fields, unwrap_payload
 from shelfpulse.schemas import PRODUCT_STATS
-from shelfpulse.sources import files
-from shelfpulse.sources.folders import append_once
 from shelfpulse.sources.topics import read_change_stream
-from shelfpulse.streaming.running import Pace, cached, start_stream
+from shelfpulse.streaming.running import Pace, append_stream
 
 _FIELDS = ("product_id", "quantity")
 _TICK = "1 second"
@@ -35,11 +36,14 @@ def stream_window_stats(
 ) -> DataFrame:
     """Statistics per product and window of ``proc_time``, with state only for open windows.
 
-    A window closes when a row at least ``delay`` past its end has been seen.
+    A window closes when a row at least ``delay`` past its end has been seen. Rows without a product
+    only move that clock.
     """
     stats = product_window_stats(orders.withWatermark("proc_time", delay), "proc_time", size)
+    # No window has 0 orders, but a filter on the key alone would be pushed ahead of the watermark.
+    has_product = F.col("product_id").isNotNull() | (F.col("order_count") == 0)
     bounds = {name: from_instant(F.col(name)) for name in ("window_start", "window_end")}
-    return stats.withColumns(bounds).select(PRODUCT_STATS.names)
+    return stats.where(has_product).withColumns(bounds).select(PRODUCT_STATS.names)
 
 
 def emit_closed_windows(
@@ -107,13 +111,5 @@ def stop_when_drained(query: StreamingQuery, size: timedelta = WINDOW) -> None:
 
 
 def _append_windows(closed: DataFrame, output: str, state: str, pace: Pace) -> StreamingQuery:
-    files.make_folder(closed.sparkSession, output)
-
-    def write(batch: DataFrame, label: str) -> None:
-        # Rows that only move the clock have no product. They are dropped here, because a filter
-        # inside the stream would be pushed ahead of the watermark.
-        with cached(batch.where(F.col("product_id").isNotNull())) as windows:
-            if windows.count():
-                append_once(windows, output, label)
-
-    return start_stream(closed, write, state, pace)
+    dated = closed.withColumn("window_day", F.col("window_start").cast("date"))
+    return append_stream(dated, output, state, pace, partition_by=["window_day"])

@@ -6,7 +6,7 @@ amount. For output that is written once and never changes, see ``closed_windows`
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,9 +24,8 @@ from shelfpulse.schemas import PRODUCT_STATS
 from shelfpulse.sources.folders import append_once
 from shelfpulse.sources.locations import Location, keyed_target
 from shelfpulse.sources.tables import DELETED, KeyedTable
-from shelfpulse.sources.topics import read_change_stream
 from shelfpulse.streaming.ledger import Ledger
-from shelfpulse.streaming.running import Pace, cached, start_stream
+from shelfpulse.streaming.running import Pace, cached, follow_topic
 
 ALLOWED_LATENESS = timedelta(minutes=10)
 
@@ -57,14 +56,13 @@ def keep_product_stats(
     table = keyed_target(spark, target, STATS_KEY)
     without_product = KeyedTable(spark, rejects, ["window_start"])
 
-    def write(orders: DataFrame, label: str) -> None:
-        touched = totals.add(window_totals(orders, "arrived_at"), label)
+    def write(messages: DataFrame, label: str) -> None:
+        touched = totals.add(window_totals(inserted_orders(messages), "arrived_at"), label)
         stats = stats_from_totals(touched, avg).select(PRODUCT_STATS.names)
         table.merge(stats.where(F.col("product_id").isNotNull()))
         without_product.merge(stats.where(F.col("product_id").isNull()))
 
-    messages = read_change_stream(spark, topic, state, start, pace.batch_size)
-    return start_stream(inserted_orders(messages), write, state, pace)
+    return follow_topic(spark, topic, write, state, start, pace)
 
 
 def keep_stats_without_resends(
@@ -84,29 +82,36 @@ def keep_stats_without_resends(
     totals = window_ledger(spark, state)
     table = KeyedTable(spark, target, STATS_KEY)
 
-    def first_per_order(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("order_id").agg(F.min("delivery").alias(name))
-
-    def totals_of(rows: DataFrame, name: str) -> DataFrame:
-        return window_totals(rows.select(f"{name}.*"), "arrived_at")
-
-    def write(batch: DataFrame, label: str) -> None:
-        firsts, earlier = deliveries.enter(first_per_order(batch, "delivery"), label)
+    def write(messages: DataFrame, label: str) -> None:
+        firsts, earlier = deliveries.enter(_first_per_order(_deliveries(messages)), label)
         if earlier is None:
-            shifts = totals_of(firsts, "delivery")
+            shifts = _totals_of(firsts, "delivery")
         else:
-            news = firsts.join(first_per_order(earlier, "counted"), "order_id", "left").where(
+            counted = _first_per_order(earlier).withColumnRenamed("delivery", "counted")
+            news = firsts.join(counted, "order_id", "left").where(
                 F.col("counted").isNull() | (F.col("delivery") < F.col("counted"))
             )
-            shifts = totals_of(news, "delivery").unionByName(negated(totals_of(news, "counted")))
-        stats = stats_from_totals(totals.add(shifts.where(F.col("product_id").isNotNull()), label))
+            taken_back = negated(_totals_of(news, "counted"))
+            shifts = totals.total(_totals_of(news, "delivery").unionByName(taken_back))
+        stats = stats_from_totals(totals.add(shifts, label))
         table.merge(stats.withColumn(DELETED, F.col("order_count") == 0))
 
-    messages = read_change_stream(spark, topic, state, start, pace.batch_size)
+    return follow_topic(spark, topic, write, state, start, pace)
+
+
+def _deliveries(messages: DataFrame) -> DataFrame:
+    """Each insert that names its order, as a ``delivery`` that sorts in the order of arrival."""
     orders = inserted_orders(messages, ["order_id", "product_id", "quantity"])
     delivery = F.struct("arrived_at", "msg_offset", "partition_no", "product_id", "quantity")
-    named = orders.where(F.col("order_id").isNotNull()).select("order_id", delivery.alias("delivery"))
-    return start_stream(named, write, state, pace)
+    return orders.select("order_id", delivery.alias("delivery")).dropna(subset="order_id")
+
+
+def _first_per_order(deliveries: DataFrame) -> DataFrame:
+    return deliveries.groupBy("order_id").agg(F.min("delivery").alias("delivery"))
+
+
+def _totals_of(rows: DataFrame, delivery: str) -> DataFrame:
+    return window_totals(rows.select(f"{delivery}.*").dropna(subset="product_id"), "arrived_at")
 
 
 def keep_stats_by_order_time(
@@ -127,20 +132,23 @@ def keep_stats_by_order_time(
     """
     totals = window_ledger(spark, state)
     table = keyed_target(spark, target, STATS_KEY)
+    fields = ["order_id", "product_id", "quantity", "order_timestamp"]
+    reason = _reason_to_set_aside(allowed_lateness)
 
-    def write(batch: DataFrame, label: str) -> None:
-        with cached(batch) as orders:
+    def write(messages: DataFrame, label: str) -> None:
+        with cached(inserted_orders(messages, fields).withColumn("reason", reason)) as orders:
             append_once(orders.where(F.col("reason").isNotNull()), set_aside, label)
             counted = window_totals(orders.where(F.col("reason").isNull()), "order_timestamp")
             table.merge(stats_from_totals(totals.add(counted, label)))
 
+    return follow_topic(spark, topic, write, state, start, pace)
+
+
+def _reason_to_set_aside(allowed_lateness: timedelta) -> Column:
     ordered, arrived = epoch_micros(F.col("order_timestamp")), epoch_micros(F.col("arrived_at"))
     window_start = ordered - F.pmod(ordered, F.lit(WINDOW // _MICROSECOND))
-    reason = (
+    return (
         F.when(F.col("product_id").isNull(), "no_product")
         .when(ordered.isNull(), "no_order_time")
         .when(arrived - window_start > (WINDOW + allowed_lateness) // _MICROSECOND, "late")
     )
-    messages = read_change_stream(spark, topic, state, start, pace.batch_size)
-    orders = inserted_orders(messages, ["order_id", "product_id", "quantity", "order_timestamp"])
-    return start_stream(orders.withColumn("reason", reason), write, state, pace)

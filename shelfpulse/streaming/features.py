@@ -10,8 +10,11 @@ from shelfpulse.operators.features import (
     ORDER_FEATURES,
     lookup_features,
     newest_features,
+    project_feature_view,
 )
+from shelfpulse.operators.keyed import with_key_in
 from shelfpulse.schemas import CHANGE_LOG, FEATURE_REQUESTS, ORDERS
+from shelfpulse.sizing import near_values_of
 from shelfpulse.sources.folders import append_once, stream_folder
 from shelfpulse.sources.locations import Location, read_table
 from shelfpulse.sources.tables import KeyedTable
@@ -28,9 +31,9 @@ def push_online_features(
     """
     view = LIVE_ORDER_FEATURES
     table = KeyedTable(spark, online, [view.entity], newest_by=view.times)
-    if not table.commits():
+    if not table.exists():
         orders = read_table(spark, initial, ORDERS).withColumn("lsn", F.lit(None).cast("bigint"))
-        table.merge(newest_features(orders, view))
+        table.merge(project_feature_view(orders, view).dropna(subset=view.event_time))
 
     def merge(batch: DataFrame, label: str) -> None:
         table.merge(newest_features(batch, view))
@@ -50,8 +53,8 @@ def answer_feature_requests(
 
     def answer(batch: DataFrame, label: str) -> None:
         # Cutting the table down to the batch's keys first keeps it out of the shuffle.
-        keys = batch.select(view.entity).distinct()
-        wanted = read_table(spark, online).join(keys, view.entity, "left_semi")
+        nearby = read_table(spark, online).where(near_values_of(batch, view.entity))
+        wanted = with_key_in(nearby, batch, view.entity)
         append_once(lookup_features(batch, wanted, view).drop("feature_timestamp"), output, label)
 
     stream = stream_folder(spark, requests, FEATURE_REQUESTS, pace.batch_size)

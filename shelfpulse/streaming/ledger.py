@@ -2,25 +2,30 @@
 
 Spark's state store has to choose between a watermark, which drops late rows, and state that grows
 on the executors for ever. A ledger keeps that memory in Parquet on shared storage instead, and a
-batch reads back only the key range that it touches.
+batch reads back only the key ranges that it touches.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField, StructType
 
-from shelfpulse.functions.literals import struct_array
 from shelfpulse.functions.rows import same_values
+from shelfpulse.functions.times import epoch_micros
+from shelfpulse.sizing import near_values_of, span_of
 from shelfpulse.sources.tables import Commit, VersionedTable
 
+# The first key as an integer, because Spark skips no row groups on a ``timestamp_ntz``.
+_POSITION = "_position"
+
 
 class Ledger(VersionedTable):
     """What each batch of one stream has contributed, looked up by ``keys``.
 
     The first key must never be null and should rise as the stream goes on, like a time or a serial
-    id: files are sorted by it, so Parquet statistics skip most of the history. Rows that agree in
-    all columns but ``sums`` are added together.
+    id. Commits whose span of it a batch does not reach are not opened, and within the others
+    Parquet skips by it. Rows that agree in all columns but ``sums`` are added together.
     """
 
     def __init__(
@@ -34,32 +39,48 @@ class Ledger(VersionedTable):
         """Record a batch, unless it is a replay of the last one.
 
         Returns its rows as recorded, and those of earlier batches that share a key with them, or
-        ``None`` for the first batch.
+        ``None`` if there can be none.
         """
         if self.notes().get("batch") != label:
-            self.append(rows.sortWithinPartitions(self.keys[0]), batch=label)
+            placed = rows.withColumn(_POSITION, _position(rows.schema[self.keys[0]]))
+            self.append(placed.sortWithinPartitions(_POSITION), batch=label)
         *history, last = self.commits()
         entered = self._scan(last)
-        if not history:
-            return entered, None
+        reached = [commit for commit in history if _spans_overlap(commit, last)]
+        if not reached:
+            return entered.drop(_POSITION), None
 
-        lead = F.col(self.keys[0])
-        ends = entered.agg(F.min(lead).alias("low"), F.max(lead).alias("high"))
-        span = struct_array(ends.collect(), ends.schema)[0]
-        nearby = self._scan(*history).where(lead.between(span["low"], span["high"]))
+        nearby = self._scan(*reached).where(near_values_of(entered, _POSITION))
         same_key = same_values("earlier", "entered", self.keys)
-        return entered, nearby.alias("earlier").join(entered.alias("entered"), same_key, "left_semi")
+        earlier = nearby.alias("earlier").join(entered.alias("entered"), same_key, "left_semi")
+        return entered.drop(_POSITION), earlier.drop(_POSITION)
 
     def add(self, rows: DataFrame, label: str) -> DataFrame:
-        """Record a batch of partial sums, and return the totals so far of the keys it touches."""
+        """Record a batch of distinct partial sums, and return the totals of the keys it touches."""
         entered, earlier = self.enter(rows, label)
-        return entered if earlier is None else self._total(entered.unionByName(earlier))
+        return entered if earlier is None else self.total(entered.unionByName(earlier))
 
-    def _total(self, rows: DataFrame) -> DataFrame:
+    def total(self, rows: DataFrame) -> DataFrame:
+        """Partial sums, added up where they agree in all other columns."""
         groups = [name for name in rows.columns if name not in self.sums]
         totals = rows.groupBy(groups).agg(*(F.sum(name).alias(name) for name in self.sums))
         return totals.select(rows.columns)
 
     def _combine(self, commits: list[Commit]) -> DataFrame:
         rows = self._scan(*commits)
-        return (self._total(rows) if self.sums else rows).orderBy(self.keys)
+        return (self.total(rows) if self.sums else rows).orderBy(_POSITION, *rows.columns)
+
+    def _describe(self, folder: str, schema: StructType) -> dict:
+        return {"span": span_of(self.spark.read.schema(schema).parquet(folder), _POSITION)}
+
+
+def _position(key: StructField) -> Column:
+    value = F.col(key.name)
+    if isinstance(key.dataType, IntegralType):
+        return value.cast("bigint")
+    return epoch_micros(value.cast("timestamp_ntz"))
+
+
+def _spans_overlap(one: Commit, other: Commit) -> bool:
+    spans = one.notes["span"], other.notes["span"]
+    return all(spans) and max(low for low, _ in spans) <= min(high for _, high in spans)

@@ -10,10 +10,9 @@ from shelfpulse.operators.topic_health import hourly_readability
 from shelfpulse.schemas import PRICE_REQUESTS, TRAINING_BASELINE
 from shelfpulse.sources.folders import stream_folder
 from shelfpulse.sources.locations import Location, keyed_target, read_table
-from shelfpulse.sources.topics import read_change_stream
 from shelfpulse.sources.workspace import checkpoint
 from shelfpulse.streaming.ledger import Ledger
-from shelfpulse.streaming.running import Pace, start_stream
+from shelfpulse.streaming.running import Pace, follow_topic, start_stream
 
 
 def watch_topic_health(
@@ -32,8 +31,7 @@ def watch_topic_health(
     def write(messages: DataFrame, label: str) -> None:
         table.merge(counts.add(hourly_readability(messages), label))
 
-    messages = read_change_stream(spark, topic, state, start, pace.batch_size)
-    return start_stream(messages.select("arrived_at", "msg_value"), write, state, pace)
+    return follow_topic(spark, topic, write, state, start, pace)
 
 
 def watch_request_drift(

@@ -12,9 +12,8 @@ from shelfpulse.operators.pricing import DECISION, price_windows
 from shelfpulse.schemas import PRICE_REQUESTS
 from shelfpulse.sources.folders import append_once, stream_folder
 from shelfpulse.sources.locations import Location, keyed_target
-from shelfpulse.sources.topics import read_change_stream
 from shelfpulse.streaming.demand import window_ledger
-from shelfpulse.streaming.running import Pace, start_stream
+from shelfpulse.streaming.running import Pace, follow_topic, start_stream
 
 
 def answer_price_requests(
@@ -56,9 +55,9 @@ def keep_window_prices(
     totals = window_ledger(spark, state)
     table = keyed_target(spark, target, STATS_KEY)
 
-    def write(orders: DataFrame, label: str) -> None:
+    def write(messages: DataFrame, label: str) -> None:
+        orders = inserted_orders(messages).where(F.col("product_id").isNotNull())
         touched = totals.add(window_totals(orders, "arrived_at"), label)
         table.merge(price_windows(model, stats_from_totals(touched)))
 
-    orders = inserted_orders(read_change_stream(spark, topic, state, start, pace.batch_size))
-    return start_stream(orders.where(F.col("product_id").isNotNull()), write, state, pace)
+    return follow_topic(spark, topic, write, state, start, pace)

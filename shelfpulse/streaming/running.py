@@ -1,13 +1,17 @@
 """Starting streams whose batches can be written again without harm."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfpulse.sizing import spread
 from shelfpulse.sources.locations import with_retries
+from shelfpulse.sources.topics import read_change_stream
+
+BatchWriter = Callable[[DataFrame, str], None]
 
 
 @dataclass(frozen=True)
@@ -22,9 +26,15 @@ class Pace:
     batch_size: int | None = None
 
 
-def start_stream(
-    stream: DataFrame, write: Callable[[DataFrame, str], None], state: str, pace: Pace
+def append_stream(
+    stream: DataFrame, output: str, state: str, pace: Pace, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
+    """Append every row of ``stream`` to a Parquet folder exactly once, with Spark's file sink."""
+    writer = stream.writeStream.format("parquet").option("path", output).partitionBy(*partition_by)
+    return _start(writer, state, pace)
+
+
+def start_stream(stream: DataFrame, write: BatchWriter, state: str, pace: Pace) -> StreamingQuery:
     """Call ``write`` with each batch of ``stream`` and a label, retrying it up to three times.
 
     The label is the same when a batch is retried or is replayed after a stop, and differs from
@@ -35,13 +45,24 @@ def start_stream(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with_retries(lambda: write(batch, f"{stream_id}-{batch_id}"))
 
+    return _start(stream.writeStream.foreachBatch(write_labelled), state, pace)
+
+
+def follow_topic(
+    spark: SparkSession, topic: str, write: BatchWriter, state: str, start: str, pace: Pace
+) -> StreamingQuery:
+    """``start_stream`` on a change topic, with the messages of small batches shared among cores."""
+
+    def write_spread(messages: DataFrame, label: str) -> None:
+        write(spread(messages, "msg_offset"), label)
+
+    stream = read_change_stream(spark, topic, state, start, pace.batch_size)
+    return start_stream(stream.drop("topic", "msg_key"), write_spread, state, pace)
+
+
+def _start(writer: DataStreamWriter, state: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(write_labelled)
-        .option("checkpointLocation", f"{state}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    return writer.option("checkpointLocation", f"{state}/checkpoint").trigger(**trigger).start()
 
 
 @contextmanager

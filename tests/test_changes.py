@@ -116,6 +116,7 @@ def test_a_kafka_location_becomes_reader_options():
         "subscribe": "shop.public.orders",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "500",
+        "maxRecordsPerPartition": "250000",
     }
 
 

@@ -92,7 +92,8 @@ def test_closed_windows(spark, trial):
     trial.run(
         "order_messages", lambda: closed_windows.emit_closed_windows(spark, *locations), "arrived_at"
     )
-    trial.expect(demand_sql.STREAM_CLOSED_WINDOWS)
+    windows = demand_sql.STREAM_CLOSED_WINDOWS
+    trial.expect(f"SELECT *, window_start::DATE AS window_day FROM ({windows})")
 
 
 def test_topic_health(spark, trial):
