@@ -12,7 +12,7 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
-from types import NoneType, UnionType
+from types import UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -40,6 +40,7 @@ COMMANDS = (
     capture.mirror_orders,
     topics.audit_topic,
     topics.backfill_stats,
+    topics.verify_stats,
     demand.keep_product_stats,
     demand.keep_stats_without_resends,
     demand.keep_stats_by_order_time,
@@ -84,7 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in COMMANDS:
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(_dashed(job.__name__), help=text.split("\n")[0], description=text)
+        summary = text.partition("\n")[0]
+        command = commands.add_parser(_dashed(job.__name__), help=summary, description=text)
         command.set_defaults(job=job)
         for name, kind, default in _options(job):
             required = default is inspect.Parameter.empty
@@ -95,10 +97,16 @@ def build_parser() -> argparse.ArgumentParser:
                 choices=FEATURE_VIEWS if kind is FeatureView else None,
                 help=None if required else f"default: {getattr(default, 'name', default)}",
             )
-        command.add_argument("--connection", type=Path, help="JSON file with a JDBC url and properties")
-        command.add_argument("--conf", action="append", default=[], help="Spark setting as KEY=VALUE")
+        command.add_argument(
+            "--connection", type=Path, help="JSON file with a JDBC url and properties"
+        )
+        command.add_argument(
+            "--conf", action="append", default=[], help="Spark setting as KEY=VALUE"
+        )
         if inspect.signature(job).return_annotation is DataFrame:
-            command.add_argument("--save-to", help="keep the result there instead of printing its start")
+            command.add_argument(
+                "--save-to", help="keep the result there instead of printing its start"
+            )
     return parser
 
 
@@ -107,7 +115,9 @@ def job_arguments(parsed: argparse.Namespace) -> dict:
 
     def given(options: Iterator[tuple]) -> dict:
         texts = ((name, kind, getattr(parsed, name)) for name, kind, _ in options)
-        return {n: _read(text, kind, parsed.connection) for n, kind, text in texts if text is not None}
+        return {
+            n: _read(text, kind, parsed.connection) for n, kind, text in texts if text is not None
+        }
 
     arguments = {}
     for name, kind, default in _parameters(parsed.job):
@@ -157,7 +167,7 @@ def _options(job: Callable) -> Iterator[tuple]:
 def _read(text: str | list[str], kind: type, connection: Path | None):
     if get_origin(kind) is Sequence:
         return [_read(item, get_args(kind)[0], connection) for item in text]
-    kinds = [k for k in get_args(kind) if k is not NoneType] if isinstance(kind, UnionType) else [kind]
+    kinds = get_args(kind) if isinstance(kind, UnionType) else [kind]
     if DatabaseTable in kinds and text.startswith("db:"):
         return _database_table(text, connection)
     return _READERS.get(kinds[0], kinds[0])(text)

@@ -21,7 +21,8 @@ def orders_to_prices(spark: SparkSession, orders: Location, log: str, home: str)
     """
     topic, stats, store = f"{home}/topic", f"{home}/product_stats", f"{home}/run_store"
     capture_changes(spark, [orders], log, topic, f"{home}/capture_state").awaitTermination()
-    keep_product_stats(spark, topic, stats, f"{home}/rejects", f"{home}/stats_state").awaitTermination()
+    counting = keep_product_stats(spark, topic, stats, f"{home}/rejects", f"{home}/stats_state")
+    counting.awaitTermination()
 
     windows = read_table(spark, stats).where(F.col("avg_quantity").isNotNull())
     if run_training(windows, RunStore(spark, store), test_size=0).isEmpty():

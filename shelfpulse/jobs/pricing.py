@@ -22,12 +22,17 @@ def serve_prices(
 
     Requests that cannot be decided are marked as not ``valid`` and stop nothing.
     """
-    rows = read_table(spark, requests, schemas.PRICE_REQUESTS).select("request_id", *DEMAND_FEATURES)
+    asked = read_table(spark, requests, schemas.PRICE_REQUESTS)
+    rows = asked.select("request_id", *DEMAND_FEATURES)
     return score_with_latest(without_copies(rows, "request_id"), store, experiment)
 
 
 def price_catalog(
-    spark: SparkSession, products: Location, stats: Location, store: str, experiment: str = EXPERIMENT
+    spark: SparkSession,
+    products: Location,
+    stats: Location,
+    store: str,
+    experiment: str = EXPERIMENT,
 ) -> DataFrame:
     """Give every product the multiplier that the newest model recommends for its newest window."""
     return current_multipliers(

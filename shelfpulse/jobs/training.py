@@ -6,7 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 from datetime import datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from shelfpulse.operators.model import (
     split_train_test,
     train_demand_model,
 )
-from shelfpulse.operators.runs import FINISHED, latest_run, metric, parameter
+from shelfpulse.operators.runs import FAILED, FINISHED, latest_run, metric, parameter
 from shelfpulse.schemas import PRODUCT_STATS
 from shelfpulse.sources import files
 from shelfpulse.sources.locations import Location, read_table
@@ -57,7 +59,8 @@ def train_model(
 ) -> DataFrame:
     """Train the demand classifier, measure it on held-out rows, and record the run with its model.
 
-    Returns the recorded run as one row, or no row if the table is empty.
+    Returns the recorded run as one row, or no row if the table is empty. A run that breaks down is
+    recorded as failed, and pricing goes on with the model before it.
     """
     rows = read_table(spark, stats, PRODUCT_STATS)
     return run_training(rows, RunStore(spark, store), experiment, run_name, test_size, settings)
@@ -71,13 +74,17 @@ def run_training(
     test_size: float = TEST_SHARE,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """``train_model`` on a DataFrame. A ``test_size`` of 0 trains on all rows and gives no accuracy."""
+    """``train_model`` on a DataFrame. A ``test_size`` of 0 trains on all rows, unmeasured."""
     runs = []
     if not skip_if_empty(stats, "training"):
         started = store.next_start_time()
         examples = split_examples(stats, test_size, settings.seed)
-        model = train_demand_model(training_side(examples), settings=settings)
-        (scores,) = score_models([model], examples)
+        try:
+            model = train_demand_model(training_side(examples), settings=settings)
+            (scores,) = score_models([model], examples)
+        except (Py4JJavaError, PySparkException):
+            store.record([Run(experiment, run_name, started, FAILED, asdict(settings), {}, None)])
+            raise
         if test_size:
             _require_test_rows(scores)
         runs = [_finished_run(store, experiment, run_name, started, settings, model, scores)]
@@ -106,7 +113,9 @@ def tune_model(
         models = _fit_candidates(training_side(examples), tree_counts, depths)
         scores = dict(zip(models, score_models(list(models.values()), examples)))
         _require_test_rows(next(iter(scores.values())))
-        worst_first = sorted(models, key=lambda s: (scores[s].accuracy, -s.n_estimators, -s.max_depth))
+        worst_first = sorted(
+            models, key=lambda s: (scores[s].accuracy, -s.n_estimators, -s.max_depth)
+        )
         for rank, settings in enumerate(worst_first):
             name = f"{RUN_NAME}_{settings.n_estimators}x{settings.max_depth}"
             start = started + timedelta(microseconds=rank)
@@ -142,7 +151,7 @@ def load_latest_model(spark: SparkSession, store: str, experiment: str = EXPERIM
 
 def _require_test_rows(scores: Scores) -> None:
     if scores.test_rows == 0:
-        raise ValueError(f"All {scores.train_rows} rows fell on the training side; none is left to test")
+        raise ValueError(f"All {scores.train_rows} rows are for training; none is left to test")
 
 
 def _finished_run(

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.numbers import exceeds, finite, truncated_mean
 from shelfpulse.functions.rows import none_null
 from shelfpulse.operators.keyed import latest_per_key, with_key_in
+from shelfpulse.operators.ordered import max_before, scan_in_order
+from shelfpulse.operators.skew import find_hot_groups
 from shelfpulse.sources.workspace import checkpoint
 
 WINDOW = timedelta(seconds=10)
@@ -17,15 +19,18 @@ DEMAND_FEATURES = ("avg_quantity", "hour_of_day")
 WINDOW_TOTALS = ("order_count", "quantity_count", "quantity_sum")
 
 
+def tumbling_window(time: str, size: timedelta = WINDOW) -> Column:
+    """The half-open ``window`` of ``size`` that holds ``time``, aligned to the epoch."""
+    return F.window(time, f"{size.total_seconds():f} seconds").alias("window")
+
+
 def window_totals(orders: DataFrame, time: str, size: timedelta = WINDOW) -> DataFrame:
     """Count the orders and add up their quantities per product and tumbling window of ``time``.
 
-    Windows are half-open and aligned to the epoch. Orders without a time are left out, and those
-    without a product form a group of their own. Unlike averages, totals of separate batches can
-    be added together.
+    Orders without a time are left out, and those without a product form a group of their own.
+    Unlike averages, totals of separate batches can be added together.
     """
-    window = F.window(time, f"{size.total_seconds():f} seconds")
-    totals = orders.groupBy("product_id", window.alias("window")).agg(
+    totals = orders.groupBy("product_id", tumbling_window(time, size)).agg(
         F.count("*").alias("order_count"),
         F.count("quantity").alias("quantity_count"),
         F.sum("quantity").alias("quantity_sum"),
@@ -84,7 +89,8 @@ def restate_stats(orders: DataFrame, changes: DataFrame, size: timedelta = WINDO
         counted = rows.where(none_null("product_id", "quantity"))
         return window_totals(counted, "order_timestamp", size)
 
-    last_changes = latest_per_key(changes.select("lsn", "op", *orders.columns), ["order_id"], ["lsn"])
+    changes = changes.select("lsn", "op", *orders.columns)
+    last_changes = latest_per_key(changes, ["order_id"], ["lsn"])
     entering = totals(last_changes.where(F.col("op") != "d"))
     leaving = totals(with_key_in(orders, changes, "order_id"))
     shifts = checkpoint(
@@ -117,6 +123,25 @@ def negated(totals: DataFrame) -> DataFrame:
     return totals.withColumns({name: -F.col(name) for name in WINDOW_TOTALS})
 
 
+def reconcile_stats(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The windows that a statistics table is ``missing``, has as ``surplus``, or has ``wrong``."""
+    average = F.struct("avg_quantity")
+    paired = stored.select(*STATS_KEY, average.alias("stored")).join(
+        recomputed.select(*STATS_KEY, average.alias("recomputed")), list(STATS_KEY), "full"
+    )
+    problem = (
+        F.when(F.col("stored").isNull(), "missing")
+        .when(F.col("recomputed").isNull(), "surplus")
+        .when(F.col("stored") != F.col("recomputed"), "wrong")
+    )
+    return paired.where(problem.isNotNull()).select(
+        *STATS_KEY,
+        problem.alias("problem"),
+        F.col("stored.avg_quantity").alias("stored_avg"),
+        F.col("recomputed.avg_quantity").alias("recomputed_avg"),
+    )
+
+
 def is_high_demand(average: Column, threshold: float = HIGH_DEMAND_THRESHOLD) -> Column:
     """Whether an average quantity counts as high demand. A missing one does not."""
     return exceeds(average, threshold)
@@ -145,6 +170,22 @@ def label_next_window(stats: DataFrame, size: timedelta = WINDOW) -> DataFrame:
     return demand_features(known).join(following, list(STATS_KEY))
 
 
+def high_demand_spells(stats: DataFrame, size: timedelta = WINDOW) -> DataFrame:
+    """Each product's unbroken runs of high-demand windows, with the highest average in them."""
+    start, keys, order = F.col("window_start"), ["product_id"], ["window_start"]
+    high = stats.where(is_high_demand(F.col("avg_quantity"))).select(*STATS_KEY, "avg_quantity")
+    hot = find_hot_groups(high, keys, order)
+    chained = scan_in_order(high, keys, order, {"previous": max_before(start)}, hot)
+    continues = start <= F.col("previous") + F.lit(size)
+    opening = F.when(continues, None).otherwise(start)
+    opened = scan_in_order(chained, keys, order, {"last_opening": max_before(opening)}, hot)
+    return opened.groupBy(*keys, F.coalesce(opening, "last_opening").alias("spell_start")).agg(
+        (F.max(start) + F.lit(size)).alias("spell_end"),
+        F.count("*").alias("window_count"),
+        F.max("avg_quantity").alias("peak_avg_quantity"),
+    )
+
+
 def demand_by_category_and_hour(stats: DataFrame, products: DataFrame) -> DataFrame:
     """How much and how often high demand is, per product category and hour of day.
 

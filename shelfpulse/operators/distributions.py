@@ -103,7 +103,9 @@ def compare_distributions(
     p, q = in_baseline / n, in_current / m
     gap = F.abs(F.col("baseline_below") / n - F.col("current_below") / m)
     is_top = F.col("baseline_below") + F.col("current_below") + in_baseline + in_current == n + m
-    surprise = sum(F.when(share > 0, share * F.log(2 * share / (p + q))).otherwise(0) for share in (p, q))
+    surprise = sum(
+        F.when(share > 0, share * F.log(2 * share / (p + q))).otherwise(0) for share in (p, q)
+    )
     chi_square = F.when(F.min(in_baseline) > 0, F.sum(m * F.try_divide((q - p) ** 2, p)))
     return (
         scanned.where((n > 0) & (m > 0))
@@ -178,7 +180,7 @@ def compare_with_shared_baseline(
 def _distribution_steps(
     baseline_counts: DataFrame, current_counts: DataFrame, by: Sequence[str]
 ) -> DataFrame:
-    """One ``step`` per sample and value. Its ``moment`` is the part of the mean up to that value."""
+    """One ``step`` per sample and value. Its ``moment`` is the part of the mean up to there."""
     counts = baseline_counts.withColumn("is_baseline", F.lit(True)).unionByName(
         current_counts.withColumn("is_baseline", F.lit(False)), allowMissingColumns=True
     )
@@ -218,7 +220,8 @@ def histograms(
     def bin_start(name: str) -> Column:
         # From 2^52 on a double is whole already, and may not fit the integer that floor returns.
         scaled = F.col(name) / width
-        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled) * float(width)).otherwise(F.col(name))
+        floored = F.when(F.abs(scaled) < 2.0**52, F.floor(scaled) * float(width))
+        return floored.otherwise(F.col(name))
 
     bins = {name: bin_start(name) for name in columns}
     sides = ("baseline", "current")

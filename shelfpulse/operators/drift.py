@@ -253,7 +253,8 @@ def _suitable_method() -> Column:
     continuous = F.col("is_numeric") & (distinct > MAX_DISCRETE_VALUES)
     significance = F.when(continuous, "ks").when(distinct > 2, "chi_square").otherwise("proportion")
     distance = F.when(continuous, "wasserstein").otherwise("jensen_shannon")
-    return F.when(F.col("baseline_rows") > MAX_SMALL_BASELINE_ROWS, distance).otherwise(significance)
+    is_large = F.col("baseline_rows") > MAX_SMALL_BASELINE_ROWS
+    return F.when(is_large, distance).otherwise(significance)
 
 
 def dataset_drift(

@@ -189,7 +189,7 @@ def inserted_orders(
 
 
 def decode_changes(messages: DataFrame) -> DataFrame:
-    """One typed row for every change of any kind. That of a delete holds what it says it removed."""
+    """One typed row for every change of any kind. That of a delete holds the removed row."""
     names = ORDER_FIELDS.names
     events = unwrap_payload(messages, before=names, after=names, source=["lsn"])
     row = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
@@ -198,7 +198,7 @@ def decode_changes(messages: DataFrame) -> DataFrame:
 
 
 def decode_records(messages: DataFrame) -> DataFrame:
-    """Every message as a keyed record: the order that its key names, and its new row or a tombstone."""
+    """Every message as a record: the order that its key names, and its new row or a tombstone."""
     names = [name for name in ORDER_FIELDS.names if name != "order_id"]
     key = F.from_json(F.col("msg_key").cast("string"), schema_of(payload=schema_of(order_id=ID)))
     return unwrap_payload(messages, after=names, source=["lsn"]).select(

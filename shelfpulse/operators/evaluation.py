@@ -69,10 +69,11 @@ def learning_curve(model: DemandModel, examples: DataFrame) -> DataFrame:
         )
 
     points = (point(*stage) for stage in enumerate(accumulate(map(F.col, trees)), start=1))
-    return examples.withColumns(trees).agg(F.array(*points).alias("curve")).select(F.inline("curve"))
+    curve = examples.withColumns(trees).agg(F.array(*points).alias("points"))
+    return curve.select(F.inline("points"))
 
 
 def backtest(examples: DataFrame, time: str, cutoff: datetime) -> DataFrame:
-    """The examples from ``cutoff`` on, with the ``prediction`` of a model fitted on earlier ones."""
+    """The examples from ``cutoff`` on, with the ``prediction`` of a model of the earlier ones."""
     earlier = F.col(time) < time_literal(cutoff)
     return predict_demand(train_demand_model(examples.where(earlier)), examples.where(~earlier))

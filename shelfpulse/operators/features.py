@@ -1,4 +1,4 @@
-"""Feature views: staging their source, serving them as of a time or as of now, and checking them."""
+"""Feature views: staging their source, serving them as of any time, and checking them."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -171,7 +171,9 @@ def feature_coverage(
     ``expired`` if those are too old, and ``not_yet`` if all of them lie in the future.
     """
     event_times = source.select(view.entity, view.event_time)
-    joined = as_of_join(requests, event_times, view.entity, time, view.event_time, row_id=request_id)
+    joined = as_of_join(
+        requests, event_times, view.entity, time, view.event_time, row_id=request_id
+    )
     outcome = (
         F.when(~none_null(view.entity, time), "invalid")
         .when(~F.col("has_history"), "unknown")

@@ -49,10 +49,10 @@ def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     If those are few, their keys are broadcast and ``rows`` stay where they are. Beyond that this
     is a salted ``lookup``.
     """
-    keys = others.select(key).distinct()
-    if fits_broadcast(others):
+    keys = others.select(key)
+    if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), key, "left_semi").select(rows.columns)
-    marked = lookup(rows, keys.withColumn("_occurs", F.lit(True)), key)
+    marked = lookup(rows, keys.distinct().withColumn("_occurs", F.lit(True)), key)
     return marked.where("_occurs").select(rows.columns)
 
 

@@ -93,7 +93,8 @@ class BinnedExamples:
     def of(cls, train: DataFrame, features: Sequence[str] = DEMAND_FEATURES) -> "BinnedExamples":
         """Bin each feature at its quantiles, with one more bin for missing values."""
         values = train.select(
-            *(F.coalesce(finite(F.col(name)), F.lit(math.nan)).alias(name) for name in features), LABEL
+            *(F.coalesce(finite(F.col(name)), F.lit(math.nan)).alias(name) for name in features),
+            LABEL,
         )
         fractions = [step / (MAX_BINS - 1) for step in range(1, MAX_BINS - 1)]
         quantiles = values.approxQuantile(list(features), fractions, 0.25 / MAX_BINS)

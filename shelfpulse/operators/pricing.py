@@ -1,10 +1,17 @@
-"""Turning the demand model's class into a price recommendation."""
+"""Turning the demand model's class into a price recommendation, and judging what it is worth."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.numbers import finite
-from shelfpulse.operators.demand import demand_features
+from shelfpulse.operators.demand import (
+    STATS_KEY,
+    WINDOW,
+    demand_features,
+    label_next_window,
+    product_window_stats,
+    tumbling_window,
+)
 from shelfpulse.operators.keyed import latest_per_key
 from shelfpulse.operators.model import DemandModel
 
@@ -14,6 +21,8 @@ CONFIDENCES = (0.95, 0.80)
 
 DECISION = ("high_demand", "confidence", "recommended_price_multiplier")
 
+_REVENUE = "decimal(24,2)"
+
 
 def price_decision(
     scored: DataFrame,
@@ -56,3 +65,43 @@ def current_multipliers(model: DemandModel, products: DataFrame, stats: DataFram
     return products.join(priced, "product_id", "left").select(
         "product_id", "base_price", "window_start", "avg_quantity", *DECISION
     )
+
+
+def confidence_against_outcome(model: DemandModel, stats: DataFrame) -> DataFrame:
+    """For either decision, its stated ``confidence`` and how often the next window bore it out."""
+    followed = label_next_window(stats).withColumnRenamed("high_demand", "outcome")
+    confirmed = F.col("high_demand") == (F.col("outcome") == 1)
+    return (
+        decide_prices(model, followed)
+        .groupBy("high_demand", "confidence")
+        .agg(F.count("*").alias("decisions"), F.avg(confirmed.cast("int")).alias("confirmed_share"))
+    )
+
+
+def daily_uplift(model: DemandModel, orders: DataFrame) -> DataFrame:
+    """Per day, what the multipliers would have added to revenue had every order still been placed.
+
+    The decision on a product's window sets its price for the directly following window only.
+    """
+    sales = (
+        orders.groupBy("product_id", tumbling_window("order_timestamp"))
+        .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("amount"))
+        .withColumn("window_start", F.col("window.start"))
+    )
+    raised = (
+        price_windows(model, product_window_stats(orders, "order_timestamp"))
+        .where("high_demand")
+        .withColumn("window_start", F.col("window_start") + F.lit(WINDOW))
+    )
+    raised_orders = F.when(F.col("high_demand"), F.col("orders")).otherwise(0)
+    surcharge = (F.col("recommended_price_multiplier") - 1).cast("decimal(6,4)")
+    return (
+        sales.join(raised, list(STATS_KEY), "left")
+        .groupBy(F.col("window_start").cast("date").alias("order_day"))
+        .agg(
+            F.sum("orders").alias("order_count"),
+            F.sum(raised_orders).alias("raised_orders"),
+            F.sum("amount").cast(_REVENUE).alias("revenue"),
+            F.zeroifnull(F.sum(F.col("amount") * surcharge)).cast(_REVENUE).alias("added_revenue"),
+        )
+    )

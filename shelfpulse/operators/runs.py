@@ -9,6 +9,7 @@ from shelfpulse.functions.numbers import finite
 from shelfpulse.functions.times import epoch_micros
 
 FINISHED = "FINISHED"
+FAILED = "FAILED"
 
 
 def parameter(name: str) -> Column:
@@ -39,7 +40,9 @@ def latest_run(runs: DataFrame, experiment: str, status: str | None = None) -> R
     if run := wanted.orderBy(*_newest_first()).first():
         return run
     if status is None or own.isEmpty():
-        raise ValueError(f"Experiment {experiment!r} is unknown or has no runs; train a model first")
+        raise ValueError(
+            f"Experiment {experiment!r} is unknown or has no runs; train a model first"
+        )
     raise ValueError(f"Experiment {experiment!r} has no {status} run")
 
 

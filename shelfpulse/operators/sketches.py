@@ -1,4 +1,4 @@
-"""One-pass summaries from mergeable sketches, for when an exact answer costs more than it is worth."""
+"""One-pass summaries from mergeable sketches, for when an exact answer is not worth its cost."""
 
 from collections.abc import Sequence
 
@@ -14,7 +14,9 @@ QUARTILES = (25, 50, 75)
 _DISTINCT_SKETCH_BITS = 14
 
 
-def profile_columns(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
+def profile_columns(
+    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001
+) -> DataFrame:
     """One row per numeric column, describing its finite values.
 
     Counts, extremes and the mean are exact. ``distinct_values`` is an estimate, and the quartiles
@@ -23,7 +25,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], rank_error: float =
 
     def profile(name: str) -> Column:
         value = finite(F.col(name).cast("double"))
-        hashes = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_SKETCH_BITS)
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        hashes = F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS)
         quartiles = F.percentile_approx(value, [q / 100 for q in QUARTILES], round(1 / rank_error))
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -47,13 +50,14 @@ def day_over_day_gap(rows: DataFrame, time: str, column: str, max_error: float =
     """
     points = round(4 / max_error)
     fractions = F.expr(f"array({', '.join(f'{(i + 0.5) / points}D' for i in range(points))})")
+    quantiles = F.percentile_approx(F.col("value").cast("double"), fractions, 2 * points)
     days = (
         rows.select(F.col(time).cast("date").alias("day"), finite(F.col(column)).alias("value"))
         .where(none_null("day", "value"))
         .groupBy("day")
         .agg(
             F.count("*").alias("rows"),
-            F.percentile_approx(F.col("value").cast("double"), fractions, 2 * points).alias("values"),
+            quantiles.alias("values"),
         )
     )
     # A day is the current sample of itself and the baseline of the next.
@@ -64,7 +68,8 @@ def day_over_day_gap(rows: DataFrame, time: str, column: str, max_error: float =
         "rows",
         F.explode("values").alias("value"),
     )
-    lead = F.sum(F.when(is_baseline, 1).otherwise(-1)).over(Window.partitionBy("day").orderBy("value"))
+    ascending = Window.partitionBy("day").orderBy("value")
+    lead = F.sum(F.when(is_baseline, 1).otherwise(-1)).over(ascending)
     return (
         paired.withColumn("gap", F.abs(lead) / points)
         .groupBy("day")

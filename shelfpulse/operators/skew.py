@@ -37,7 +37,7 @@ class HotGroups:
 
     @property
     def has_piles(self) -> bool:
-        """Whether more rows than a slice should hold share one place, where no cut can part them."""
+        """Whether more rows than fit a slice share one place, where no cut can part them."""
         return any(cut == following for cut, following in pairwise(self.cuts))
 
     def is_hot(self) -> Column:

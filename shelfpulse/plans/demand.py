@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfpulse.jobs.topics import verify_stats
 from shelfpulse.operators import demand
 from shelfpulse.operators.changes import order_changes
 from shelfpulse.operators.envelopes import inserted_orders
@@ -51,6 +52,16 @@ def category_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_by_category_and_hour(stats, products)
 
 
+def high_demand_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's unbroken runs of high demand, which tell how long a raised price holds."""
+    return demand.high_demand_spells(table(spark, data_dir, "product_stats"))
+
+
+def reconcile_stats_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored statistics that the topic contradicts, in the period that both cover."""
+    return verify_stats(spark, path(data_dir, "order_messages"), path(data_dir, "product_stats"))
+
+
 def stream_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the statistics table after the whole topic has been streamed into it."""
     home, topic = new_workspace(spark, "product-stats"), path(data_dir, "order_messages")

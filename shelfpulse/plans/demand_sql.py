@@ -51,10 +51,39 @@ FROM product_stats LEFT JOIN products USING (product_id)
 GROUP BY category, hour_of_day
 """
 
+HIGH_DEMAND_SPELLS = f"""
+WITH marked AS (
+    SELECT *,
+           coalesce(window_start > lag(window_start) OVER own + INTERVAL 10 SECOND, true) AS opens
+    FROM product_stats WHERE {HIGH_DEMAND}
+    WINDOW own AS (PARTITION BY product_id ORDER BY window_start)
+), numbered AS (
+    SELECT *, count_if(opens) OVER (PARTITION BY product_id ORDER BY window_start) AS spell
+    FROM marked
+)
+SELECT product_id, min(window_start) AS spell_start,
+       max(window_start) + INTERVAL 10 SECOND AS spell_end, count(*) AS window_count,
+       max(avg_quantity) AS peak_avg_quantity
+FROM numbered GROUP BY product_id, spell
+"""
+
 STREAMED_STATS = f"""
 SELECT * EXCLUDE (order_count) FROM ({BACKFILL_PRODUCT_STATS}) WHERE product_id IS NOT NULL
 """
 
+RECONCILE_STATS_WITH_TOPIC = f"""
+SELECT product_id, window_start,
+       CASE WHEN s.product_id IS NULL THEN 'missing' WHEN t.product_id IS NULL THEN 'surplus'
+            WHEN s.avg_quantity IS DISTINCT FROM t.avg_quantity THEN 'wrong' END AS problem,
+       s.avg_quantity AS stored_avg, t.avg_quantity AS recomputed_avg
+FROM product_stats s FULL JOIN ({STREAMED_STATS}) t USING (product_id, window_start)
+WHERE problem IS NOT NULL
+  AND window_start >= (SELECT min(arrived_at) FROM order_messages)
+  AND window_start <= (SELECT max(arrived_at) FROM order_messages)
+  AND window_start >= (SELECT min(window_start) FROM product_stats)
+  AND window_start <= (SELECT max(window_start) FROM product_stats)
+"""
+
 STREAM_PRODUCT_STATS = f"""
 WITH streamed AS ({STREAMED_STATS})
 FROM streamed UNION ALL FROM product_stats ANTI JOIN streamed USING (product_id, window_start)
@@ -68,7 +97,9 @@ STREAM_STATS_WITHOUT_RESENDS = _stats(
     f"""
     FROM ({INSERTS}) WHERE order_id IS NOT NULL
     QUALIFY product_id IS NOT NULL
-        AND row_number() OVER (PARTITION BY order_id ORDER BY arrived_at, msg_offset, partition_no) = 1
+        AND row_number() OVER (
+            PARTITION BY order_id ORDER BY arrived_at, msg_offset, partition_no
+        ) = 1
     """,
     "arrived_at",
 )

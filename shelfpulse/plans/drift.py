@@ -35,7 +35,9 @@ def monitor_demand_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     report = drift_report(spark, path(data_dir, "product_stats"), new_workspace(spark, "drift"))
     p_value = F.col("score").alias("p_value")
-    return report.select("column_name", "current_rows", "statistic", p_value, "drifted", "dataset_drift")
+    return report.select(
+        "column_name", "current_rows", "statistic", p_value, "drifted", "dataset_drift"
+    )
 
 
 def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,13 +99,13 @@ def daily_drift_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's live averages against its own in the baseline."""
-    samples = (sample.where(F.col("product_id").isNotNull()) for sample in _samples(spark, data_dir))
+    samples = (sample.dropna(subset="product_id") for sample in _samples(spark, data_dir))
     tested = drift.ks_drift(*samples, ["avg_quantity"], by=["product_id"], law="limit")
     return tested.drop("column_name")
 
 
 def order_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantities and amounts of the orders placed since the lake's oldest copy, against that copy."""
+    """Quantities and amounts in the lake's oldest copy, against those of orders placed since."""
     baseline = oldest_load(table(spark, data_dir, "bronze_orders"))
     newer = table(spark, data_dir, "source_orders").join(baseline, "order_id", "left_anti")
     measured = drift.wasserstein_drift(baseline, newer, ["quantity", "total_amount"])
@@ -126,7 +128,8 @@ def stream_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how differently each day's order amounts lie from the day before's."""
-    gaps = day_over_day_gap(table(spark, data_dir, "source_orders"), "order_timestamp", "total_amount")
+    orders = table(spark, data_dir, "source_orders")
+    gaps = day_over_day_gap(orders, "order_timestamp", "total_amount")
     return gaps.withColumnRenamed("day", "order_day")
 
 

@@ -90,7 +90,8 @@ def refresh_features_from_source(
 def lookup_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, its order's current features."""
     requests = table(spark, data_dir, "feature_requests").select("request_id", "order_id")
-    return features.lookup_features(requests, _online(spark, data_dir), ORDER_FEATURES, "request_id")
+    online = _online(spark, data_dir)
+    return features.lookup_features(requests, online, ORDER_FEATURES, "request_id")
 
 
 def stream_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

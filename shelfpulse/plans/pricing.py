@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.jobs.end_to_end import orders_to_prices
 from shelfpulse.jobs.pricing import price_catalog, serve_prices
-from shelfpulse.jobs.training import train_model
+from shelfpulse.jobs.training import load_latest_model, train_model
+from shelfpulse.operators.pricing import confidence_against_outcome, daily_uplift
 from shelfpulse.plans.shop import path, table
 from shelfpulse.sources.locations import read_table
 from shelfpulse.sources.run_store import RunStore
@@ -32,11 +33,24 @@ def current_product_multipliers(spark: SparkSession, data_dir: str) -> DataFrame
     return price_catalog(spark, products, stats, _store_with_model(spark, data_dir))
 
 
+def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed confidence of either decision, against how often the next window bore it out."""
+    model = load_latest_model(spark, _store_with_model(spark, data_dir))
+    return confidence_against_outcome(model, table(spark, data_dir, "product_stats"))
+
+
+def price_uplift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many orders would have met a raised price, and what that would have added."""
+    model = load_latest_model(spark, _store_with_model(spark, data_dir))
+    return daily_uplift(model, table(spark, data_dir, "source_orders"))
+
+
 def stream_price_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions on a stream of pricing requests."""
     home, store = new_workspace(spark, "price-requests"), _store_with_model(spark, data_dir)
     requests, decisions = path(data_dir, "price_requests"), f"{home}/decisions"
-    query = answer_price_requests(spark, requests, store, decisions, f"{home}/rejects", f"{home}/state")
+    rejects, state = f"{home}/rejects", f"{home}/state"
+    query = answer_price_requests(spark, requests, store, decisions, rejects, state)
     query.awaitTermination()
     return read_table(spark, decisions)
 

@@ -1,6 +1,10 @@
-"""The rows that the pricing queries decide on, stated in DuckDB SQL. The decisions need a model."""
+"""What the pricing queries decide on, stated in DuckDB SQL.
 
-from shelfpulse.plans.demand_sql import STREAMED_STATS
+The decisions themselves need a model. Where a statement uses one, it takes the rule that the model
+is trained to learn: an average above 10.
+"""
+
+from shelfpulse.plans.demand_sql import PRODUCT_STATS_BY_ORDER_TIME, STREAMED_STATS
 
 _VALID = "coalesce(isfinite(avg_quantity), false) AND hour_of_day IS NOT NULL"
 
@@ -30,3 +34,25 @@ WHERE source_schema = 'public' AND source_table = 'orders' AND op = 'c'
   AND product_id IS NOT NULL AND quantity IS NOT NULL
 GROUP BY ALL
 """
+
+CONFIDENCE_CALIBRATION = """
+SELECT own.avg_quantity > 10 AS high_demand,
+       (CASE WHEN high_demand THEN 0.95 ELSE 0.80 END)::DOUBLE AS confidence, count(*) AS decisions,
+       avg(((own.avg_quantity > 10) = (later.avg_quantity > 10))::INT) AS confirmed_share
+FROM product_stats own JOIN product_stats later
+  ON later.product_id = own.product_id
+  AND later.window_start = own.window_start + INTERVAL 10 SECOND
+WHERE isfinite(own.avg_quantity) AND isfinite(later.avg_quantity)
+GROUP BY high_demand
+"""
+
+PRICE_UPLIFT_BY_DAY = f"""
+SELECT order_timestamp::DATE AS order_day, count(*) AS order_count,
+       count(*) FILTER (avg_quantity > 10) AS raised_orders,
+       sum(total_amount)::DECIMAL(24,2) AS revenue,
+       sum(if(avg_quantity > 10, total_amount * 0.2, 0))::DECIMAL(24,2) AS added_revenue
+FROM source_orders o LEFT JOIN ({PRODUCT_STATS_BY_ORDER_TIME}) s
+  ON s.product_id = o.product_id AND window_end = time_bucket(INTERVAL 10 SECOND, order_timestamp)
+WHERE order_timestamp IS NOT NULL
+GROUP BY order_day
+"""

@@ -25,7 +25,7 @@ class Run:
     status: str
     params: Mapping[str, object]
     metrics: Mapping[str, float]
-    model_path: str
+    model_path: str | None
     run_id: str = field(default_factory=lambda: uuid4().hex)
 
     def as_row(self) -> list:
@@ -38,7 +38,7 @@ class Run:
 
 
 class RunStore:
-    """A folder with a Parquet table ``runs``, which only grows, and the files of their ``models``."""
+    """A folder with a Parquet table ``runs``, which only grows, and the files of ``models``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark

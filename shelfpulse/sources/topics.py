@@ -37,8 +37,10 @@ class FolderTopic:
         ends = self._ends_when_joined(spark, state, start)
         if ends is None:
             return messages
+        if fits_broadcast(ends):
+            ends = F.broadcast(ends)
         return (
-            messages.join(F.broadcast(ends) if fits_broadcast(ends) else ends, "partition_no", "left")
+            messages.join(ends, "partition_no", "left")
             .where(F.col("end").isNull() | (F.col("msg_offset") > F.col("end")))
             .select(MESSAGES.names)
         )

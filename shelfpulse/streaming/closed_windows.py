@@ -58,7 +58,8 @@ def emit_closed_windows(
     """Append each product's window of arrival time once a message from after its end is seen.
 
     Every message moves the clock, readable or not. Batches must follow arrival order to within
-    ``delay``, as an order for a window that has been published cannot count any more.
+    ``delay``, as an order for a window that has been published cannot count any more. Spark's clock
+    starts in 1970, so the same goes for a message that is stamped earlier than that.
     """
     events = unwrap_payload(
         read_change_stream(spark, topic, state, start, pace.batch_size), after=_FIELDS

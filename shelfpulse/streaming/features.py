@@ -43,7 +43,12 @@ def push_online_features(
 
 
 def answer_feature_requests(
-    spark: SparkSession, requests: str, online: Location, output: str, state: str, pace: Pace = Pace()
+    spark: SparkSession,
+    requests: str,
+    online: Location,
+    output: str,
+    state: str,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Append the current online features, or nulls, for every request in a stream.
 

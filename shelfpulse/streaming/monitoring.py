@@ -56,5 +56,5 @@ def watch_request_drift(
         table.merge(drift_trend(expected, touched_days, day).drop("column_name"))
 
     stream = stream_folder(spark, requests, PRICE_REQUESTS, pace.batch_size)
-    dated = stream.select(F.col("requested_at").cast("date").alias(*day), *columns).dropna(subset=day)
-    return start_stream(dated, write, state, pace)
+    dated = stream.select(F.col("requested_at").cast("date").alias(*day), *columns)
+    return start_stream(dated.dropna(subset=day), write, state, pace)

@@ -26,7 +26,7 @@ def answer_price_requests(
     experiment: str = EXPERIMENT,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Append a price decision for every valid request in a stream, and the others to ``rejects``."""
+    """Append a price decision for every valid request in a stream, and others to ``rejects``."""
 
     def write(decided: DataFrame, label: str) -> None:
         answers = decided.where("valid").select("request_id", *DEMAND_FEATURES, *DECISION)

@@ -4,7 +4,10 @@ from pyspark.sql import SparkSession
 from shelfpulse.jobs.training import train_model
 from shelfpulse.operators.skew import MIN_SLICE_ROWS_SETTING
 from shelfpulse.plans.shop import path
-from tests.support import data_dir
+from shelfpulse.schemas import SHOP_TABLES
+from shelfpulse.sizing import MAX_BROADCAST_KEYS_SETTING
+from tests.odd_shop import OddShop
+from tests.support import add_file, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -34,12 +37,43 @@ def run_store(spark, tmp_path_factory):
     return store
 
 
+@pytest.fixture(scope="session")
+def odd_shop(tmp_path_factory):
+    """The folder of a shop full of nulls, copies, ties and extreme values."""
+    return OddShop(seed=1).write(tmp_path_factory.mktemp("odd_shop"))
+
+
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory):
+    """The folder of a shop whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty_shop")
+    for name, schema in SHOP_TABLES.items():
+        add_file(folder / f"{name}.parquet", [], schema)
+    return str(folder)
+
+
+@pytest.fixture
+def configure(spark, request):
+    """A function that changes a setting of the session until the test ends."""
+
+    def change(name: str, value: str) -> None:
+        spark.conf.set(name, value)
+        request.addfinalizer(lambda: spark.conf.unset(name))
+
+    return change
+
+
 @pytest.fixture
-def small_slices(spark):
+def small_slices(configure):
     """Cut even small groups into slices, as happens to hot groups at scale."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "1")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    configure(MIN_SLICE_ROWS_SETTING, "1")
+
+
+@pytest.fixture
+def no_broadcasts(configure):
+    """Treat every table as too large to broadcast."""
+    configure(MAX_BROADCAST_KEYS_SETTING, "-1")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture(params=["whole", "sliced"])

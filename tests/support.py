@@ -1,8 +1,11 @@
 """Helpers shared by the tests."""
 
+import io
 import json
 import math
 import os
+import re
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -56,9 +59,12 @@ def add_file(folder: Path | str, rows, schema: StructType) -> str:
     return str(folder)
 
 
-def order(order_id: int, quantity: int = 1, seconds: float | None = 0, product_id: int = 7) -> tuple:
+def order(
+    order_id: int, quantity: int = 1, seconds: float | None = 0, product_id: int = 7
+) -> tuple:
     """A row of ``schemas.ORDERS`` placed ``seconds`` after ``NOON``."""
-    return (order_id, product_id, quantity, Decimal(quantity), None if seconds is None else at(seconds))
+    placed = None if seconds is None else at(seconds)
+    return (order_id, product_id, quantity, Decimal(quantity), placed)
 
 
 def logged(lsn: int, op: str, row: tuple, table: str = "public.orders") -> tuple:
@@ -116,3 +122,17 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         types = [(name, kind.lower()) for name, kind, *_ in described]
         assert result.dtypes == [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in types]
         assert_rows(result, database.sql(sql).fetchall())
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def assert_distributed(rows: DataFrame) -> None:
+    """The plan pairs no table with another whole, sorts none in one task, and runs no row UDF."""
+    plan = plan_of(rows)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan), plan

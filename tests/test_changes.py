@@ -15,7 +15,13 @@ from tests.support import NOON, add_file, assert_rows, at, envelope, frame, logg
 
 
 def test_only_listed_tables_are_routed(spark):
-    names = ["public.orders", "public.orders_draft", "nonpublic.orders", "Public.orders", "old.orders"]
+    names = [
+        "public.orders",
+        "public.orders_draft",
+        "nonpublic.orders",
+        "Public.orders",
+        "old.orders",
+    ]
     log = frame(spark, [logged(n, "c", order(n), name) for n, name in enumerate(names)], CHANGE_LOG)
     routed = changes.route_changes(log, ["public.orders", "old.orders"], prefix="shop")
     assert_rows(routed.select("lsn", "topic"), [(0, "shop.public.orders"), (4, "shop.old.orders")])
@@ -41,11 +47,14 @@ def test_applying_a_diff_gives_the_new_snapshot(spark, old, new):
 
 
 def topic(spark, *values):
-    return frame(spark, [message(offset, 0, value) for offset, value in enumerate(values)], MESSAGES)
+    return frame(
+        spark, [message(offset, 0, value) for offset, value in enumerate(values)], MESSAGES
+    )
 
 
 def test_a_resent_change_neither_undoes_nor_revives(spark):
-    first, other = envelope("c", 1, order_id=1, product_id=7, quantity=1), envelope("c", 2, order_id=2)
+    first = envelope("c", 1, order_id=1, product_id=7, quantity=1)
+    other = envelope("c", 2, order_id=2)
     update, delete = envelope("u", 3, order_id=1, quantity=5), envelope("d", 4, order_id=2)
     unplaced, nameless = envelope("u", None, order_id=1, quantity=9), envelope("c", 9, quantity=9)
     messages = topic(spark, first, other, update, delete, None, first, other, unplaced, nameless)
@@ -72,7 +81,8 @@ def test_reconciliation_names_each_kind_of_disagreement(spark):
 
 
 def test_history_of_an_order_that_is_deleted_and_comes_back(spark, any_slicing):
-    log = [logged(30, "c", order(1, 3)), logged(10, "u", order(1, 2)), logged(20, "d", order(1))] * 2
+    entries = [(30, "c", order(1, 3)), (10, "u", order(1, 2)), (20, "d", order(1))]
+    log = [logged(*entry) for entry in entries * 2]
     history = changes.version_history(
         frame(spark, [order(1, 1), order(2, 9)], ORDERS),
         changes.order_changes(frame(spark, log, CHANGE_LOG)),
@@ -93,7 +103,9 @@ def test_gaps_and_late_messages(spark, any_slicing):
     arrivals = {3: 10, 4: 10, 7: 30, 8: 12.5, 10: 29, 11: 31}
     rows = [message(offset, seconds, None) for offset, seconds in arrivals.items()]
     messages = frame(spark, [*rows, message(5, 0, None, partition=1)], MESSAGES)
-    assert_rows(partition_health(messages), [(0, 6, 3, 11, 3, 2, 2, 17_500), (1, 1, 5, 5, 0, 0, 0, 0)])
+    assert_rows(
+        partition_health(messages), [(0, 6, 3, 11, 3, 2, 2, 17_500), (1, 1, 5, 5, 0, 0, 0, 0)]
+    )
 
 
 def test_an_audit_reports_the_total_and_warns_of_an_empty_topic(spark, tmp_path, caplog):
@@ -109,7 +121,9 @@ def test_an_audit_reports_the_total_and_warns_of_an_empty_topic(spark, tmp_path,
 
 
 def test_a_kafka_location_becomes_reader_options():
-    kafka = topics.open_topic("kafka://a:9092,b:9092/shop.public.orders?kafka.security.protocol=SSL")
+    kafka = topics.open_topic(
+        "kafka://a:9092,b:9092/shop.public.orders?kafka.security.protocol=SSL"
+    )
     assert kafka.reader_options("latest", 500) == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "kafka.security.protocol": "SSL",
@@ -128,7 +142,9 @@ def test_kafka_records_keep_each_keys_order_and_read_back_as_messages(spark):
         "offset": F.lit(0).cast("bigint"),
         "timestamp": to_instant(time_literal(NOON)),
     }
-    incoming = topics.from_kafka_records(topics.to_kafka_records(outgoing).withColumns(added_by_broker))
+    incoming = topics.from_kafka_records(
+        topics.to_kafka_records(outgoing).withColumns(added_by_broker)
+    )
     assert incoming.dtypes == frame(spark, [], MESSAGES).dtypes
     assert [(row.arrived_at, row.msg_value[0]) for row in incoming.collect()] == [
         (NOON, 0),

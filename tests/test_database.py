@@ -83,7 +83,9 @@ def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark, store):
         assert_rows(stats.read(spark), STATS_ROWS[:2] + batch)
 
 
-def test_an_upsert_survives_a_failure_and_tasks_that_run_twice(spark, connection, store, monkeypatch):
+def test_an_upsert_survives_a_failure_and_tasks_that_run_twice(
+    spark, connection, store, monkeypatch
+):
     stats = store([], PRODUCT_STATS, STATS_KEY)
     write, errors = DataFrameWriter.jdbc, [OSError("connection reset")]
 
@@ -111,11 +113,14 @@ def test_statistics_stream_into_a_database(spark, store, tmp_path):
         insert = message(offset, 1, envelope("c", product_id=2, quantity=quantity))
         topic = add_file(tmp_path / "topic", [insert], MESSAGES)
     rejects, state = f"{tmp_path}/rejects", f"{tmp_path}/state"
-    keep_product_stats(spark, topic, stats, rejects, state, pace=Pace(batch_size=1)).awaitTermination()
+    pace = Pace(batch_size=1)
+    keep_product_stats(spark, topic, stats, rejects, state, pace=pace).awaitTermination()
     assert_rows(stats.read(spark), [*STATS_ROWS[:2], (2, 11.0, at(0), at(10))])
 
 
 def test_a_connection_does_not_print_its_secrets():
     # The host and the password are made up for the test.
-    connection = Connection("jdbc:postgresql://db.invalid/?password=made-up", {"password": "made-up"})
+    connection = Connection(
+        "jdbc:postgresql://db.invalid/?password=made-up", {"password": "made-up"}
+    )
     assert "made-up" not in repr(DatabaseTable(connection, "orders", ["order_id"]))

@@ -72,7 +72,9 @@ def audit_with_python(value: bytes | None) -> tuple:
 
 
 def topic(spark, values):
-    return frame(spark, [message(offset, 0, value) for offset, value in enumerate(values)], MESSAGES)
+    return frame(
+        spark, [message(offset, 0, value) for offset, value in enumerate(values)], MESSAGES
+    )
 
 
 def assert_audit_agrees(spark, values):
@@ -98,7 +100,9 @@ def test_every_cut_and_every_stray_byte(spark):
 
 NAMES = st.sampled_from(["payload", "after", "op", "order_id", "quantity", "other"])
 LEAVES = st.none() | st.booleans() | st.integers() | st.floats() | st.sampled_from(["c", "", "12"])
-ANY_JSON = st.recursive(LEAVES, lambda inner: st.lists(inner) | st.dictionaries(NAMES, inner), max_leaves=6)
+ANY_JSON = st.recursive(
+    LEAVES, lambda inner: st.lists(inner) | st.dictionaries(NAMES, inner), max_leaves=6
+)
 PAYLOADS = st.dictionaries(NAMES, ANY_JSON | st.dictionaries(NAMES, ANY_JSON))
 
 
@@ -180,6 +184,8 @@ CHANGES = st.tuples(
 def test_decoding_undoes_encoding(spark, changes):
     ids = {"msg_offset": F.col("position"), "partition_no": F.lit(0)}
     decoded = envelopes.decode_changes(encoded(spark, changes).withColumns(ids)).orderBy("lsn")
-    assert [tuple(row) for row in decoded.select("op", *envelopes.ORDER_FIELDS.names).collect()] == [
-        (*start, None if amount is None else float(amount), time) for *start, amount, time in changes
+    rows = decoded.select("op", *envelopes.ORDER_FIELDS.names).collect()
+    assert [tuple(row) for row in rows] == [
+        (*start, None if amount is None else float(amount), time)
+        for *start, amount, time in changes
     ]

@@ -100,7 +100,9 @@ def test_incremental_runs_go_on_where_the_last_one_ended(spark, lake, tmp_path,
 
     previous_load = 2 * DAY + HOUR
     edited_in_the_past, on_the_edge = order(1, 8, 2 * DAY), order(3, 6, previous_load)
-    add_file(lake, [(*row, at(3 * DAY)) for row in (edited_in_the_past, on_the_edge)], BRONZE_ORDERS)
+    add_file(
+        lake, [(*row, at(3 * DAY)) for row in (edited_in_the_past, on_the_edge)], BRONZE_ORDERS
+    )
     with monkeypatch.context() as patched, pytest.raises(TypeError):
         patched.setattr(files, "create_text", None)
         served()
@@ -118,7 +120,9 @@ def test_a_snapshot_is_stamped_with_the_clock_by_default(spark, tmp_path):
 def test_a_refresh_reports_what_it_did(spark, tmp_path):
     def refresh(name, orders, load_time):
         source = add_file(tmp_path / name, orders, ORDERS)
-        online = jobs.refresh_features(spark, source, f"{tmp_path}/lake", f"{tmp_path}/online", load_time)
+        online = jobs.refresh_features(
+            spark, source, f"{tmp_path}/lake", f"{tmp_path}/online", load_time
+        )
         return {row.order_id: (row.action, row.quantity) for row in online.collect()}
 
     first = [order(n, 1, 10) for n in (1, 2, 3)]

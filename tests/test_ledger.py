@@ -1,0 +1,47 @@
+from datetime import timedelta
+
+import pytest
+
+from shelfpulse.streaming.ledger import Ledger
+from tests.support import NOON, assert_rows, frame, micros, plan_of
+
+
+def day(number):
+    return NOON + timedelta(days=number)
+
+
+def counts(spark, *days):
+    return frame(
+        spark, [(day(n), None, 1) for n in days], "time timestamp_ntz, part int, count bigint"
+    )
+
+
+@pytest.fixture
+def ledger(spark, tmp_path):
+    return Ledger(spark, str(tmp_path), ["time", "part"], ["count"])
+
+
+def test_totals_take_in_late_rows_and_ignore_replays(spark, ledger):
+    ledger.max_commits = 2
+    for number in range(1, 5):
+        for _ in range(2):
+            totals = ledger.add(counts(spark, 0, number), f"batch {number}")
+            assert_rows(totals, [(day(0), None, number), (day(number), None, 1)])
+    assert_rows(ledger.add(counts(spark), "empty batch"), [])
+
+
+def test_a_batch_opens_only_the_commits_that_it_reaches(spark, ledger):
+    for number in range(3):
+        _, earlier = ledger.enter(counts(spark, 2 * number, 2 * number + 1), f"batch {number}")
+        assert earlier is None
+    _, earlier = ledger.enter(counts(spark, 3), "late batch")
+    opened = [any(c.folder in file for file in earlier.inputFiles()) for c in ledger.commits()]
+    assert opened == [False, True, False, True]
+
+
+def test_a_straggler_does_not_draw_in_the_history_after_it(spark, ledger):
+    ledger.enter(counts(spark, *range(100)), "history")
+    _, earlier = ledger.enter(counts(spark, 1, 99), "batch with a straggler")
+    plan = plan_of(earlier, "formatted")
+    for moment in (micros(day(1)), micros(day(99))):
+        assert f"GreaterThanOrEqual(_position,{moment}),LessThanOrEqual(_position,{moment})" in plan

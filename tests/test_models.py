@@ -4,6 +4,7 @@ from datetime import datetime
 from itertools import pairwise
 
 import pytest
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
@@ -33,11 +34,15 @@ def run(run_id, start_time, status="FINISHED", scores=(), experiment="pricing_mo
 def test_exported_trees_give_the_probabilities_that_mllib_gives(spark):
     draw = random.Random(7)
     values = [None, math.nan, math.inf, -math.inf, *(n / 2 for n in range(-4, 9))]
-    rows = [(draw.choice(values), draw.choice([None, 0, 1, 2]), draw.randrange(2)) for _ in range(500)]
+    rows = [
+        (draw.choice(values), draw.choice([None, 0, 1, 2]), draw.randrange(2)) for _ in range(500)
+    ]
     examples = frame(spark, rows, "x double, y int, high_demand int")
     binned = BinnedExamples.of(examples, ["x", "y"])
     model = DemandModel.from_json(binned.fit(Settings(n_estimators=4, max_depth=4)).to_json())
-    boosting = GBTClassifier(labelCol="high_demand", weightCol="count", maxIter=4, maxDepth=4, stepSize=0.3)
+    boosting = GBTClassifier(
+        labelCol="high_demand", weightCol="count", maxIter=4, maxDepth=4, stepSize=0.3
+    )
     cells = boosting.fit(binned.cells).transform(binned.cells).collect()
     expected = {(cell.x_bin, cell.y_bin): cell.probability[1] for cell in cells}
 
@@ -51,8 +56,11 @@ def test_exported_trees_give_the_probabilities_that_mllib_gives(spark):
 
 
 def test_binning_bounds_what_the_trees_are_fitted_on(spark):
-    rows = spark.range(300_000).select(F.rand(1).alias("x"), (F.rand(2) > 0.5).cast("int").alias("high_demand"))
-    cell_count, weight = BinnedExamples.of(rows, ["x"]).cells.agg(F.count("*"), F.sum("count")).first()
+    rows = spark.range(300_000).select(
+        F.rand(1).alias("x"), (F.rand(2) > 0.5).cast("int").alias("high_demand")
+    )
+    cells = BinnedExamples.of(rows, ["x"]).cells
+    cell_count, weight = cells.agg(F.count("*"), F.sum("count")).first()
     assert cell_count <= 2 * 256 and weight == 300_000
 
 
@@ -69,10 +77,13 @@ def test_the_split_is_fair_and_ignores_layout(spark):
 
 def test_training_records_a_run_whose_model_loads_and_scores_as_recorded(spark, tmp_path):
     store, folder = str(tmp_path), data_dir("sf0.01")
-    RunStore(spark, store).start_with(frame(spark, [run("ahead", datetime(2999, 1, 1))], MODEL_RUNS))
+    RunStore(spark, store).start_with(
+        frame(spark, [run("ahead", datetime(2999, 1, 1))], MODEL_RUNS)
+    )
     (recorded,) = training.train_model(spark, path(folder, "product_stats"), store).collect()
     examples = training.split_examples(table(spark, folder, "product_stats"))
-    assert recorded[1:7] == ("pricing_model", "demand_predictor", "FINISHED", 10, 3, examples.count())
+    assert recorded[1:6] == ("pricing_model", "demand_predictor", "FINISHED", 10, 3)
+    assert recorded.total_rows == examples.count()
     (scores,) = score_models([training.load_latest_model(spark, store)], examples)
     assert recorded[7:] == (scores.train_rows, scores.test_rows, scores.accuracy)
     assert scores.accuracy >= 0.97
@@ -84,11 +95,14 @@ def test_training_on_the_smallest_shop(spark):
 
 @pytest.mark.parametrize("job", [training.train_model, training.tune_model])
 def test_an_empty_table_gives_no_run(spark, tmp_path, job):
-    assert job(spark, add_file(tmp_path / "stats", [], PRODUCT_STATS), f"{tmp_path}/store").isEmpty()
+    stats = add_file(tmp_path / "stats", [], PRODUCT_STATS)
+    assert job(spark, stats, f"{tmp_path}/store").isEmpty()
     assert not (tmp_path / "store").exists()
 
 
-@pytest.mark.parametrize(("test_size", "complaint"), [(1e-9, "left to test"), (1 - 1e-9, "to train on")])
+@pytest.mark.parametrize(
+    ("test_size", "complaint"), [(1e-9, "left to test"), (1 - 1e-9, "to train on")]
+)
 def test_an_empty_side_fails_clearly(spark, tmp_path, test_size, complaint):
     stats = add_file(tmp_path / "stats", [(1, None, at(0), None)], PRODUCT_STATS)
     with pytest.raises(ValueError, match=complaint):
@@ -96,9 +110,22 @@ def test_an_empty_side_fails_clearly(spark, tmp_path, test_size, complaint):
     assert not (tmp_path / "store").exists()
 
 
+def test_a_run_that_breaks_down_is_recorded_and_not_served(spark, run_store, tmp_path):
+    store = RunStore(spark, str(tmp_path))
+    store.start_with(RunStore(spark, run_store).runs())
+    stats = table(spark, data_dir("sf0.001"), "product_stats")
+    with pytest.raises(IllegalArgumentException, match="maxDepth"):
+        training.run_training(stats, store, settings=Settings(max_depth=-1))
+    assert latest_run(store.runs(), "pricing_model").status == "FAILED"
+    served = training.load_latest_model(spark, str(tmp_path))
+    assert served == training.load_latest_model(spark, run_store)
+
+
 def test_tuning_serves_its_best_candidate(spark, tmp_path):
     stats = path(data_dir("sf0.01"), "product_stats")
-    runs = training.tune_model(spark, stats, str(tmp_path), tree_counts=(2, 4), depths=(1, 2)).collect()
+    runs = training.tune_model(
+        spark, stats, str(tmp_path), tree_counts=(2, 4), depths=(1, 2)
+    ).collect()
     best = max(runs, key=lambda row: (row.accuracy, -row.n_estimators, -row.max_depth))
     assert [row for row in runs if row.best] == [best]
     assert RunStore(spark, str(tmp_path)).runs().count() == 4
@@ -118,7 +145,8 @@ def test_the_learning_curve_falls(spark):
     losses = [row.train_log_loss for row in curve]
     assert [row.tree_count for row in curve] == list(range(1, 11))
     assert all(0 < later < earlier < 1 for earlier, later in pairwise(losses))
-    assert losses[-1] < 0.2 and 0 < curve[-1].test_log_loss < 0.2 and curve[-1].test_accuracy >= 0.97
+    assert losses[-1] < 0.2 and 0 < curve[-1].test_log_loss < 0.2
+    assert curve[-1].test_accuracy >= 0.97
 
 
 def test_backtest_on_the_sample_shop(spark):
@@ -132,7 +160,9 @@ def test_backtest_on_the_sample_shop(spark):
 
 def test_a_backtest_learns_nothing_from_the_rows_it_predicts(spark):
     rows = [(at(n), 5.0, 12, int(n >= 3)) for n in range(50)]
-    examples = frame(spark, rows, "time timestamp_ntz, avg_quantity double, hour_of_day int, high_demand int")
+    examples = frame(
+        spark, rows, "time timestamp_ntz, avg_quantity double, hour_of_day int, high_demand int"
+    )
     assert_rows(backtest(examples, "time", at(3)).groupBy("prediction").count(), [(0, 47)])
 
 
@@ -145,7 +175,9 @@ def test_the_forecast_keeps_up_with_assuming_no_change(spark):
 
 def test_drift_leads_to_a_new_run(spark):
     folder = data_dir("sf0.01")
-    earlier = table(spark, folder, "model_runs").where("experiment = 'pricing_model' AND status = 'FINISHED'")
+    earlier = table(spark, folder, "model_runs").where(
+        "experiment = 'pricing_model' AND status = 'FINISHED'"
+    )
     (outcome,) = queries.retrain_on_drift(spark, folder).collect()
     assert max(outcome[:2]) >= 0.1 and outcome.retrained and outcome.accuracy >= 0.97
     assert outcome.finished_runs == earlier.count() + 1
@@ -154,7 +186,9 @@ def test_drift_leads_to_a_new_run(spark):
 def test_without_drift_only_the_report_is_written(spark, tmp_path):
     stats = add_file(tmp_path / "stats", [(1, None, at(0), None)], PRODUCT_STATS)
     baseline = add_file(tmp_path / "baseline", [(3.0, 12)], monitoring.BASELINE_SCHEMA)
-    outcome = monitoring.retrain_on_drift(spark, stats, baseline, f"{tmp_path}/report", f"{tmp_path}/store")
+    outcome = monitoring.retrain_on_drift(
+        spark, stats, baseline, f"{tmp_path}/report", f"{tmp_path}/store"
+    )
     assert_rows(outcome, [(None, 0.0, False, None, 0)])
     assert read_table(spark, f"{tmp_path}/report").count() == 1
     assert not (tmp_path / "store").exists()
@@ -162,7 +196,9 @@ def test_without_drift_only_the_report_is_written(spark, tmp_path):
 
 def test_the_latest_run(spark):
     rows = [run("a", at(0)), run("b", at(1)), run("B", at(1)), run("c", at(2), "FAILED")]
-    runs = frame(spark, [*rows, run("d", at(3), "RUNNING", experiment="pricing_model ")], MODEL_RUNS)
+    runs = frame(
+        spark, [*rows, run("d", at(3), "RUNNING", experiment="pricing_model ")], MODEL_RUNS
+    )
     assert latest_run(runs, "pricing_model").run_id == "c"
     assert latest_run(runs, "pricing_model", "FINISHED").run_id == "B"
     assert_rows(latest_runs(runs).select("run_id", "finished_run_id"), [("c", "B"), ("d", None)])

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.operators import ordered
-from shelfpulse.operators.keyed import as_of_join, latest_per_key, lookup
-from shelfpulse.operators.skew import find_hot_groups
-from tests.support import assert_rows, at, frame
+from shelfpulse.operators.keyed import as_of_join, latest_per_key, lookup, with_key_in
+from shelfpulse.operators.skew import HotGroups, find_hot_groups
+from shelfpulse.sizing import MAX_BROADCAST_KEYS_SETTING
+from tests.support import assert_rows, at, frame, plan_of
 
 SKEWED_KEYS = [7] * 6 + [None, None, 1, 2, 3]
 
@@ -18,7 +19,10 @@ SKEWED_KEYS = [7] * 6 + [None, None, 1, 2, 3]
 def test_running_columns(spark, any_slicing, keys):
     draw = random.Random(1)
     places = [None, *draw.sample(range(-(2**61), 2**61), 399)]
-    rows = [(draw.choice(SKEWED_KEYS), n, draw.choice([None] * 9 + [draw.randint(-9, 9)])) for n in places]
+    rows = [
+        (draw.choice(SKEWED_KEYS), n, draw.choice([None] * 9 + [draw.randint(-9, 9)]))
+        for n in places
+    ]
     value = F.col("value")
     columns = {
         "sum_before": ordered.sum_before(value),
@@ -48,7 +52,9 @@ def test_a_hot_group_is_cut_evenly_and_the_others_stay_whole(spark):
     n = F.col("id")
     # Half of the hot key's rows crowd into one instant.
     rows = spark.range(1_200_000).select(
-        F.when(n < 400_000, 7).otherwise(n).alias("key"), F.greatest(n, F.lit(200_000)).alias("time"), n
+        F.when(n < 400_000, 7).otherwise(n).alias("key"),
+        F.greatest(n, F.lit(200_000)).alias("time"),
+        n,
     )
     hot = find_hot_groups(rows, ["key"], ["time", "id"])
     sizes = dict(rows.groupBy(hot.slice_number()).count().collect())
@@ -57,13 +63,23 @@ def test_a_hot_group_is_cut_evenly_and_the_others_stay_whole(spark):
 
 
 def test_an_even_table_has_no_hot_group(spark):
-    assert not find_hot_groups(spark.range(500_000).select(F.floor(F.col("id") / 50).alias("key")), ["key"])
+    rows = spark.range(500_000).select(F.floor(F.col("id") / 50).alias("key"))
+    assert not find_hot_groups(rows, ["key"])
 
 
 def test_latest_per_key_takes_whole_rows_with_nulls_lowest(spark):
-    rows = [(1, 5, "old"), (1, 6, None), (2, None, "b"), (2, -1, "a"), (None, 1, "x"), (None, 1, "y")]
+    rows = [
+        (1, 5, "old"),
+        (1, 6, None),
+        (2, None, "b"),
+        (2, -1, "a"),
+        (None, 1, "x"),
+        (None, 1, "y"),
+    ]
     table = frame(spark, rows, "key int, version int, text string")
-    assert_rows(latest_per_key(table, ["key"], ["version"]), [(1, 6, None), (2, -1, "a"), (None, 1, "y")])
+    assert_rows(
+        latest_per_key(table, ["key"], ["version"]), [(1, 6, None), (2, -1, "a"), (None, 1, "y")]
+    )
 
 
 @pytest.mark.parametrize("row_id", [None, "id"])
@@ -77,8 +93,31 @@ def test_lookup(spark, any_slicing, row_id):
     assert_rows(found, [(key, n, names.get(key)) for key, n in (distinct if row_id else rows)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["3", "4"])
+def test_rows_with_a_key_in_another_table(spark, small_slices, configure, broadcast_limit):
+    configure(MAX_BROADCAST_KEYS_SETTING, broadcast_limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = list(enumerate(SKEWED_KEYS * 9))
+    others = frame(spark, [(7,), (7,), (None,), (2,)], "key int")
+    kept = with_key_in(frame(spark, rows, "id int, key int"), others, "key")
+    assert ("Broadcast" in plan_of(kept)) == (broadcast_limit == "4")
+    assert_rows(kept, [row for row in rows if row[1] in (7, 2)])
+
+
+def test_copies_are_told_from_a_group_that_can_be_cut(spark):
+    rows = spark.range(300_000).select(
+        F.lit(7).alias("key"), F.least("id", F.lit(200_000)).alias("time")
+    )
+    assert find_hot_groups(rows, ["key"], ["time"]).has_piles
+    assert not find_hot_groups(rows.distinct(), ["key"], ["time"]).has_piles
+
+
+@pytest.mark.parametrize("has_piles", [False, True], ids=["one_shuffle", "reduced_first"])
 @pytest.mark.parametrize("max_age", [None, timedelta(seconds=2)])
-def test_as_of_join_equals_a_search_of_all_pairs(spark, any_slicing, max_age):
+def test_as_of_join_equals_a_search_of_all_pairs(
+    spark, any_slicing, monkeypatch, max_age, has_piles
+):
+    monkeypatch.setattr(HotGroups, "has_piles", has_piles)
     draw = random.Random(3)
     moments = [None, *[at(20)] * 15, *map(at, range(40))]
     requests = [(n, draw.choice([*SKEWED_KEYS, 9]), draw.choice(moments)) for n in range(300)]

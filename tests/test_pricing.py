@@ -4,8 +4,10 @@ import pytest
 
 from shelfpulse.jobs.end_to_end import orders_to_prices
 from shelfpulse.jobs.pricing import serve_prices
-from shelfpulse.operators.pricing import DECISION
+from shelfpulse.operators.model import DemandModel
+from shelfpulse.operators.pricing import DECISION, confidence_against_outcome, daily_uplift
 from shelfpulse.plans import pricing, pricing_sql
+from shelfpulse.plans.shop import table
 from shelfpulse.schemas import CHANGE_LOG, ORDERS, PRICE_REQUESTS
 from tests.support import add_file, assert_matches_sql, assert_rows, at, data_dir, logged, order
 
@@ -25,7 +27,10 @@ def test_a_loaded_model_decides_valid_requests_and_keeps_the_others(spark, run_s
     rows = [(n, None, None, average, hour) for n, (average, hour, _) in enumerate(cases)]
     assert_rows(
         serve_prices(spark, add_file(tmp_path, rows * 2, PRICE_REQUESTS), run_store),
-        [(n, *inputs, decision != UNDECIDED, *decision) for n, (*inputs, decision) in enumerate(cases)],
+        [
+            (n, *inputs, decision != UNDECIDED, *decision)
+            for n, (*inputs, decision) in enumerate(cases)
+        ],
     )
 
 
@@ -53,6 +58,27 @@ def test_decisions_on_the_sample_shop(spark, query, sql):
     assert sum(agreements) >= 0.97 * len(agreements) > 0
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (pricing.confidence_calibration, pricing_sql.CONFIDENCE_CALIBRATION),
+        (pricing.price_uplift_by_day, pricing_sql.PRICE_UPLIFT_BY_DAY),
+    ],
+    ids=["calibration", "uplift"],
+)
+def test_the_worth_of_decisions_on_the_sample_shop(spark, query, sql):
+    assert_matches_sql(query(spark, data_dir("sf0.01")), sql, data_dir("sf0.01"))
+
+
+def test_the_worth_of_decisions_on_the_odd_shop(spark, odd_shop):
+    split = {"feature": "avg_quantity", "at_most": 10, "low": -1.0, "high": 1.0}
+    model = DemandModel(["avg_quantity"], [split])
+    calibration = confidence_against_outcome(model, table(spark, odd_shop, "product_stats"))
+    assert_matches_sql(calibration, pricing_sql.CONFIDENCE_CALIBRATION, odd_shop)
+    uplift = daily_uplift(model, table(spark, odd_shop, "source_orders"))
+    assert_matches_sql(uplift, pricing_sql.PRICE_UPLIFT_BY_DAY, odd_shop)
+
+
 def test_the_whole_flow_goes_on_from_a_shop_without_new_orders(spark, tmp_path):
     orders, home = add_file(tmp_path / "orders", [order(1, 50)], ORDERS), f"{tmp_path}/home"
     log = add_file(tmp_path / "log", [], CHANGE_LOG)

@@ -42,8 +42,11 @@ def test_feature_profile(spark):
     profiles = drift.approx_feature_profile(spark, data_dir("sf0.1")).collect()
     assert len({row[:2] for row in profiles}) == len(profiles) == 6
     for row in profiles:
-        column = "hour(window_start)" if row[:2] == ("product_stats", "hour_of_day") else row.column_name
-        groups = sorted_groups(f"SELECT isfinite({column}::DOUBLE) IS TRUE, {column} FROM {row.table_name}")
+        is_derived = row[:2] == ("product_stats", "hour_of_day")
+        column = "hour(window_start)" if is_derived else row.column_name
+        groups = sorted_groups(
+            f"SELECT isfinite({column}::DOUBLE) IS TRUE, {column} FROM {row.table_name}"
+        )
         values = groups[True]
         assert row[2:6] == (len(groups.get(False, [])), len(values), values[0], values[-1])
         assert row.mean_value == pytest.approx(np.mean(values))
@@ -63,7 +66,9 @@ def test_order_drift(spark):
     estimates = drift.approx_order_drift(spark, data_dir("sf0.1")).collect()
     assert sorted(row.order_day for row in estimates) == sorted(d for d in pairs if pairs[d][0])
     for day, *sizes, estimate in estimates:
-        before, now = (np.searchsorted(side, sum(pairs[day], []), "right") / len(side) for side in pairs[day])
+        before, now = (
+            np.searchsorted(side, sum(pairs[day], []), "right") / len(side) for side in pairs[day]
+        )
         assert sizes == [len(side) for side in pairs[day]]
         assert estimate == pytest.approx(abs(before - now).max(), abs=0.01)
 

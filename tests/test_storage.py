@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfpulse.sources import files, workspace
 from shelfpulse.sources.folders import append_once
 from shelfpulse.sources.locations import materialize_parquet, read_table, upsert, with_retries
-from shelfpulse.sources.tables import KeyedTable, VersionedTable, list_superseded
+from shelfpulse.sources.tables import KeyedTable, VersionedTable, compact_table, list_superseded
 from tests.support import assert_rows, frame
 
 ROW = "key int, version int, text string"
@@ -63,6 +63,15 @@ def test_upserts_equal_a_dictionary_across_compactions(spark, tmp_path, newest_b
         assert_rows(read_table(spark, str(tmp_path)), visible)
 
 
+def test_a_compacted_table_is_one_plain_parquet_folder(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.merge(frame(spark, [(1, 1, "old"), (2, 1, "kept")], ROW))
+    table.merge(frame(spark, [(1, 1, "new")], ROW))
+    compact_table(spark, str(tmp_path))
+    (commit,) = table.commits()
+    assert_rows(spark.read.parquet(commit.folder), [(1, 1, "new"), (2, 1, "kept")])
+
+
 def test_notes_outlive_later_writes(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.max_commits = 2
@@ -111,7 +120,9 @@ def test_an_append_happens_once_per_label(spark, tmp_path):
 
 
 @pytest.mark.parametrize("moves_before_crash", [0, 1, 3])
-def test_an_append_that_was_cut_short_is_completed(spark, tmp_path, monkeypatch, moves_before_crash):
+def test_an_append_that_was_cut_short_is_completed(
+    spark, tmp_path, monkeypatch, moves_before_crash
+):
     rows, move, allowed = spark.range(8, numPartitions=4), files.move, [None] * moves_before_crash
 
     def crashing_move(*arguments):

@@ -90,7 +90,9 @@ def test_stats_by_order_time(spark, trial):
 def test_closed_windows(spark, trial):
     locations = (trial.source, trial.output, trial.state)
     trial.run(
-        "order_messages", lambda: closed_windows.emit_closed_windows(spark, *locations), "arrived_at"
+        "order_messages",
+        lambda: closed_windows.emit_closed_windows(spark, *locations),
+        "arrived_at",
     )
     windows = demand_sql.STREAM_CLOSED_WINDOWS
     trial.expect(f"SELECT *, window_start::DATE AS window_day FROM ({windows})")
@@ -109,7 +111,8 @@ def test_capture(spark, trial):
     records = f"SELECT * EXCLUDE (order_timestamp_us) FROM ({changes_sql.CAPTURE_ORDER_CHANGES})"
     trial.expect(records, decode_records(topic).drop("order_timestamp"))
     assert topic.select("partition_no", "msg_offset").distinct().count() == topic.count()
-    orders = f"SELECT * EXCLUDE (total_amount, last_lsn) FROM ({changes_sql.MERGE_CHANGES_INTO_ORDERS})"
+    merged = changes_sql.MERGE_CHANGES_INTO_ORDERS
+    orders = f"SELECT * EXCLUDE (total_amount, last_lsn) FROM ({merged})"
     trial.expect(orders, replay_orders(topic).drop("total_amount", "last_op", "last_lsn"))
 
 

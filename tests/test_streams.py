@@ -14,7 +14,16 @@ from shelfpulse.sources.locations import read_table
 from shelfpulse.sources.tables import KeyedTable
 from shelfpulse.streaming import capture, closed_windows, demand
 from shelfpulse.streaming.running import Pace
-from tests.support import add_file, assert_matches_sql, assert_rows, at, data_dir, envelope, message, micros
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    data_dir,
+    envelope,
+    message,
+    micros,
+)
 
 
 def insert(offset, seconds=0, quantity=1, partition=0, **fields):
@@ -64,14 +73,18 @@ def test_an_order_is_late_only_beyond_ten_minutes_after_its_window(spark, places
     topic, output, state = places
     placed = {"order_timestamp": micros(at(3))}
     add_file(topic, [insert(1, 610, **placed), insert(2, 610.001, **placed), insert(3)], MESSAGES)
-    demand.keep_stats_by_order_time(spark, topic, output, f"{tmp_path}/aside", state).awaitTermination()
+    demand.keep_stats_by_order_time(
+        spark, topic, output, f"{tmp_path}/aside", state
+    ).awaitTermination()
     assert_rows(read_table(spark, output), [(7, 1.0, at(0), at(10), 1)])
     set_aside = read_table(spark, f"{tmp_path}/aside").select("order_id", "reason")
     assert_rows(set_aside, [(2, "late"), (3, "no_order_time")])
 
 
 @pytest.mark.parametrize("failures", [3, 4])
-def test_a_failing_write_is_retried_and_then_resumed(spark, places, tmp_path, monkeypatch, failures):
+def test_a_failing_write_is_retried_and_then_resumed(
+    spark, places, tmp_path, monkeypatch, failures
+):
     topic, output, state = places
     add_file(topic, [insert(1, quantity=10)], MESSAGES)
     add_file(topic, [insert(2, quantity=20)], MESSAGES)
@@ -84,7 +97,9 @@ def test_a_failing_write_is_retried_and_then_resumed(spark, places, tmp_path, mo
 
     def run():
         pace = Pace(batch_size=1)
-        query = demand.keep_product_stats(spark, topic, output, f"{tmp_path}/rejects", state, pace=pace)
+        query = demand.keep_product_stats(
+            spark, topic, output, f"{tmp_path}/rejects", state, pace=pace
+        )
         query.awaitTermination()
 
     monkeypatch.setattr(KeyedTable, "merge", unreliable_merge)
@@ -99,7 +114,9 @@ def test_wall_clock_windows_close_while_the_topic_is_idle(spark, places):
     topic, output, _ = places
     size = timedelta(seconds=2)
     add_file(topic, [insert(1, quantity=99)], MESSAGES)
-    query = closed_windows.emit_wall_clock_windows(spark, *places, size=size, pace=Pace("200 milliseconds"))
+    query = closed_windows.emit_wall_clock_windows(
+        spark, *places, size=size, pace=Pace("200 milliseconds")
+    )
     try:
         sent = utc_now()
         add_file(topic, [insert(2, quantity=10), insert(3, quantity=13)], MESSAGES)
