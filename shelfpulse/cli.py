@@ -18,12 +18,21 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.jobs import end_to_end, features, loading, monitoring, pricing, topics, training
+from shelfpulse.jobs import (
+    end_to_end,
+    features,
+    loading,
+    monitoring,
+    pricing,
+    stats,
+    topics,
+    training,
+)
 from shelfpulse.operators.features import FEATURE_VIEWS, FeatureView
 from shelfpulse.operators.model import Settings
 from shelfpulse.plans.catalog import run_query
 from shelfpulse.session import build_session
-from shelfpulse.sources.database import Connection, DatabaseTable
+from shelfpulse.sources.database import Connection, DatabaseTable, scan_query
 from shelfpulse.sources.locations import materialize_parquet
 from shelfpulse.sources.tables import compact_table, list_superseded
 from shelfpulse.streaming import capture, closed_windows, demand
@@ -39,8 +48,11 @@ COMMANDS = (
     capture.deliver_orders,
     capture.mirror_orders,
     topics.audit_topic,
-    topics.backfill_stats,
-    topics.verify_stats,
+    stats.backfill_stats,
+    stats.rebuild_stats,
+    stats.verify_stats,
+    stats.query_features,
+    scan_query,
     demand.keep_product_stats,
     demand.keep_stats_without_resends,
     demand.keep_stats_by_order_time,
@@ -55,6 +67,7 @@ COMMANDS = (
     live_features.answer_feature_requests,
     training.train_model,
     training.tune_model,
+    training.list_latest_runs,
     pricing.serve_prices,
     pricing.price_catalog,
     live_pricing.answer_price_requests,
@@ -123,6 +136,8 @@ def job_arguments(parsed: argparse.Namespace) -> dict:
     for name, kind, default in _parameters(parsed.job):
         if kind in _OPTION_GROUPS:
             arguments[name] = dataclasses.replace(default, **given(_parameters(kind)))
+        elif kind is Connection:
+            arguments[name] = _connection(parsed.connection)
         else:
             arguments |= given([(name, kind, default)])
     return arguments
@@ -161,7 +176,10 @@ def _parameters(function: Callable) -> Iterator[tuple]:
 
 def _options(job: Callable) -> Iterator[tuple]:
     for name, kind, default in _parameters(job):
-        yield from _parameters(kind) if kind in _OPTION_GROUPS else [(name, kind, default)]
+        if kind in _OPTION_GROUPS:
+            yield from _parameters(kind)
+        elif kind is not Connection:
+            yield name, kind, default
 
 
 def _read(text: str | list[str], kind: type, connection: Path | None):
@@ -175,6 +193,12 @@ def _read(text: str | list[str], kind: type, connection: Path | None):
 
 def _database_table(text: str, connection: Path | None) -> DatabaseTable:
     name, _, keys = text.removeprefix("db:").partition(":")
-    if not name or not keys or connection is None:
-        raise ValueError(f"{text} must have the form db:TABLE:KEY and needs --connection")
-    return DatabaseTable(Connection(**json.loads(connection.read_text())), name, keys.split(","))
+    if not name or not keys:
+        raise ValueError(f"{text} must have the form db:TABLE:KEY")
+    return DatabaseTable(_connection(connection), name, keys.split(","))
+
+
+def _connection(file: Path | None) -> Connection:
+    if file is None:
+        raise ValueError("Using a database needs --connection")
+    return Connection(**json.loads(file.read_text()))

@@ -1,22 +1,11 @@
-"""Bounded reads of the change topic."""
+"""Checking what a change topic holds."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfpulse.functions.times import time_literal
-from shelfpulse.operators.demand import STATS_KEY, WINDOW, product_window_stats, reconcile_stats
-from shelfpulse.operators.envelopes import MESSAGE_ID, audit_changes, inserted_orders
-from shelfpulse.schemas import PRODUCT_STATS
-from shelfpulse.sizing import span_of
-from shelfpulse.sources.locations import (
-    Location,
-    keyed_target,
-    materialize_parquet,
-    read_table,
-    with_retries,
-)
+from shelfpulse.operators.envelopes import MESSAGE_ID, audit_changes
+from shelfpulse.sources.locations import materialize_parquet, read_table
 from shelfpulse.sources.topics import replay_changes
 
 log = logging.getLogger(__name__)
@@ -38,35 +27,3 @@ def audit_topic(spark: SparkSession, topic: str, report: str | None = None) -> D
         return audit
     materialize_parquet(audit, report)
     return read_table(spark, report)
-
-
-def backfill_stats(
-    spark: SparkSession, topic: str, target: Location, avg: str = "truncate"
-) -> None:
-    """Recompute the statistics of everything a topic still holds, and upsert them into a table."""
-    stats = _stats_of(replay_changes(spark, topic), avg)
-    with_retries(lambda: keyed_target(spark, target, STATS_KEY).merge(stats))
-
-
-def verify_stats(
-    spark: SparkSession, topic: str, stats: Location, avg: str = "truncate"
-) -> DataFrame:
-    """List the stored statistics that a replay of the topic contradicts, to find faulty runs.
-
-    Only windows that start in the period which both cover are compared, as old messages expire and
-    the newest may not have been counted yet.
-    """
-    messages, stored = replay_changes(spark, topic), read_table(spark, stats, PRODUCT_STATS)
-    spans = [span_of(messages, "arrived_at"), span_of(stored, "window_start")]
-    if not all(spans):
-        return reconcile_stats(stored, stored).where(F.lit(False))
-    first = time_literal(max(low for low, _ in spans))
-    last = time_literal(min(high for _, high in spans))
-    needed = messages.where(F.col("arrived_at").between(first, last + F.lit(WINDOW)))
-    shared = F.col("window_start").between(first, last)
-    return reconcile_stats(stored.where(shared), _stats_of(needed, avg).where(shared))
-
-
-def _stats_of(messages: DataFrame, avg: str) -> DataFrame:
-    orders = inserted_orders(messages).where(F.col("product_id").isNotNull())
-    return product_window_stats(orders, "arrived_at", avg=avg).select(PRODUCT_STATS.names)

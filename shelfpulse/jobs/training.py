@@ -23,7 +23,7 @@ from shelfpulse.operators.model import (
     split_train_test,
     train_demand_model,
 )
-from shelfpulse.operators.runs import FAILED, FINISHED, latest_run, metric, parameter
+from shelfpulse.operators.runs import FAILED, FINISHED, latest_run, latest_runs, metric, parameter
 from shelfpulse.schemas import PRODUCT_STATS
 from shelfpulse.sources import files
 from shelfpulse.sources.locations import Location, read_table
@@ -141,6 +141,11 @@ def _fit_candidates(
     }
 
 
+def list_latest_runs(spark: SparkSession, store: str, experiment: str | None = None) -> DataFrame:
+    """Show each experiment's newest run, and the newest finished one, whose model is served."""
+    return latest_runs(RunStore(spark, store).runs(), experiment)
+
+
 def load_latest_model(spark: SparkSession, store: str, experiment: str = EXPERIMENT) -> DemandModel:
     """The model of an experiment's newest finished run. Raises ``ValueError`` if there is none."""
     run = latest_run(RunStore(spark, store).runs(), experiment, FINISHED)

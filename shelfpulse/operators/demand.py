@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.numbers import exceeds, finite, truncated_mean
 from shelfpulse.functions.rows import none_null
-from shelfpulse.operators.keyed import latest_per_key, with_key_in
+from shelfpulse.operators.keyed import latest_per_key
 from shelfpulse.operators.ordered import max_before, scan_in_order
 from shelfpulse.operators.skew import find_hot_groups
+from shelfpulse.sizing import broadcast_if_small
 from shelfpulse.sources.workspace import checkpoint
 
 WINDOW = timedelta(seconds=10)
@@ -92,13 +93,15 @@ def restate_stats(orders: DataFrame, changes: DataFrame, size: timedelta = WINDO
     changes = changes.select("lsn", "op", *orders.columns)
     last_changes = latest_per_key(changes, ["order_id"], ["lsn"])
     entering = totals(last_changes.where(F.col("op") != "d"))
-    leaving = totals(with_key_in(orders, changes, "order_id"))
+    changed_ids = broadcast_if_small(changes.select("order_id").distinct())
+    leaving = totals(orders.join(changed_ids, "order_id", "left_semi"))
     shifts = checkpoint(
         entering.unionByName(negated(leaving))
         .groupBy(*STATS_KEY)
         .agg(F.sum("quantity_sum").alias("sum_shift"), F.sum("quantity_count").alias("count_shift"))
     )
-    touched = totals(orders).join(shifts, list(STATS_KEY), "left_semi")
+    touched_keys = broadcast_if_small(shifts.select(*STATS_KEY))
+    touched = totals(orders).join(touched_keys, list(STATS_KEY), "left_semi")
 
     old = mean_quantity()
     new = truncated_mean(

@@ -37,9 +37,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str | None = Non
     rows = without_copies(rows, row_id)
     if not hot:
         return rows.join(table, key, "left")
-    salts = F.when(hot.is_hot(), len(hot.cuts) + 1).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    own_salt = F.pmod(F.hash(*rows.columns), F.col("_slices"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    salted = hot.with_slice_count(rows).select(*rows.columns, own_salt.alias("_salt"))
+    copied = hot.with_slice_count(table).select(*table.columns, every_salt.alias("_salt"))
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")
 
 

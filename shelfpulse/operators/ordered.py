@@ -99,7 +99,7 @@ def scan_in_order(
         group = Window.partitionBy(*keys).orderBy(*order_by)
         return rows.withColumns({name: c.over(c.value, group) for name, c in columns.items()})
 
-    sliced = rows.withColumn("_slice", hot.slice_number())
+    sliced = hot.with_slice(rows)
     within = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
     own = sliced.withColumns({name: c.over(c.value, within) for name, c in columns.items()})
 

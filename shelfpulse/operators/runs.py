@@ -35,19 +35,27 @@ def latest_run(runs: DataFrame, experiment: str, status: str | None = None) -> R
 
     Ties go to the smallest run id. Raises ``ValueError`` if there is no such run.
     """
-    own = runs.where(F.col("experiment") == experiment)
+    own = _runs_of(runs, experiment)
     wanted = own if status is None else own.where(F.col("status") == status)
     if run := wanted.orderBy(*_newest_first()).first():
         return run
-    if status is None or own.isEmpty():
-        raise ValueError(
-            f"Experiment {experiment!r} is unknown or has no runs; train a model first"
-        )
     raise ValueError(f"Experiment {experiment!r} has no {status} run")
 
 
-def latest_runs(runs: DataFrame) -> DataFrame:
-    """Each experiment's newest run of any status, and its newest finished one."""
+def _runs_of(runs: DataFrame, experiment: str) -> DataFrame:
+    own = runs.where(F.col("experiment") == experiment)
+    if own.isEmpty():
+        raise ValueError(f"Experiment {experiment!r} is unknown or empty; train a model first")
+    return own
+
+
+def latest_runs(runs: DataFrame, experiment: str | None = None) -> DataFrame:
+    """The newest run of any status and the newest finished one, of one experiment or of each.
+
+    Raises ``ValueError`` if the experiment that is asked for has no runs.
+    """
+    if experiment is not None:
+        runs = _runs_of(runs, experiment)
     order = F.struct(*_newest_first())
     order_if_finished = F.when(F.col("status") == FINISHED, order)
     return (

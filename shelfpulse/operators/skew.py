@@ -4,7 +4,7 @@ As in a range partitioner, a small random draw decides where the cuts fall. It o
 work: every row is processed, and results are the same wherever the cuts lie.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfpulse.functions.literals import struct_array
+from shelfpulse.functions.literals import literal_frame, struct_array
+from shelfpulse.schemas import ID, INT, schema_of
 
 MIN_SLICE_ROWS_SETTING = "spark.shelfpulse.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
@@ -45,20 +46,29 @@ class HotGroups:
         hashes = ", ".join(sorted({f"{cut[0]}L" for cut in self.cuts}))
         return F.expr(f"{_group_hash(self.keys)} IN ({hashes})")
 
-    def slice_number(self) -> Column:
-        """A number that never falls along a hot group's order; null in other groups.
+    def with_slice_count(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slices``, the number of slices in each row's group: 1 unless it is hot."""
+        counts = [(group, cuts + 1) for group, cuts in Counter(cut[0] for cut in self.cuts).items()]
+        hot = literal_frame(rows.sparkSession, counts, schema_of(_group=ID, _slices=INT))
+        # There are no more hot groups than cuts, whatever the size of the table.
+        hashed = rows.withColumn("_group", F.expr(_group_hash(self.keys)))
+        return hashed.join(F.broadcast(hot), "_group", "left").drop("_group").fillna(1, "_slices")
 
-        It is the count of cuts at or before the row, found by binary search.
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, a number that never falls along a hot group's order; null in others.
+
+        It is the count of cuts at or before the row. Each step of the binary search for it is a
+        projection of its own, which keeps the search in generated code.
         """
         cuts = struct_array(self.cuts, self.cut_schema)
-        place = F.struct(*_place(self.keys, self.order_by))
-        strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.try_element_at(cuts, passed + stride) <= place
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.when(self.is_hot(), F.aggregate(F.lit(strides), F.lit(0), advance))
+        place = F.when(self.is_hot(), F.struct(*_place(self.keys, self.order_by)))
+        searched = rows.withColumns({"_place": place, "_slice": F.when(self.is_hot(), 0)})
+        passed = F.col("_slice")
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = passed + 2**power
+            reached = F.try_element_at(cuts, further) <= F.col("_place")
+            searched = searched.withColumn("_slice", F.when(reached, further).otherwise(passed))
+        return searched.drop("_place")
 
 
 def find_hot_groups(

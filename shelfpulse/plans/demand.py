@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.jobs.topics import verify_stats
+from shelfpulse.jobs.stats import verify_stats
 from shelfpulse.operators import demand
 from shelfpulse.operators.changes import order_changes
 from shelfpulse.operators.envelopes import inserted_orders
 from shelfpulse.plans.shop import messages, path, table
 from shelfpulse.schemas import PRODUCT_STATS
 from shelfpulse.sources.locations import read_table
-from shelfpulse.sources.tables import KeyedTable
 from shelfpulse.sources.workspace import new_workspace
 from shelfpulse.streaming.closed_windows import (
     emit_closed_windows,
@@ -65,11 +64,10 @@ def reconcile_stats_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the statistics table after the whole topic has been streamed into it."""
     home, topic = new_workspace(spark, "product-stats"), path(data_dir, "order_messages")
-    stats = KeyedTable(spark, f"{home}/stats", demand.STATS_KEY)
-    stats.start_with(table(spark, data_dir, "product_stats"))
-    query = keep_product_stats(spark, topic, stats.location, f"{home}/rejects", f"{home}/state")
-    query.awaitTermination()
-    return stats.read()
+    stats, rejects, state = f"{home}/stats", f"{home}/rejects", f"{home}/state"
+    stored = path(data_dir, "product_stats")
+    keep_product_stats(spark, topic, stats, rejects, state, initial=stored).awaitTermination()
+    return read_table(spark, stats)
 
 
 def stream_stats_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:

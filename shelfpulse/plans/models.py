@@ -10,7 +10,7 @@ from shelfpulse.operators import evaluation, model, runs
 from shelfpulse.operators.demand import STATS_KEY, demand_features, label_demand, label_next_window
 from shelfpulse.plans.shop import path, table
 from shelfpulse.sources.run_store import RunStore
-from shelfpulse.sources.workspace import new_workspace
+from shelfpulse.sources.workspace import checkpoint, new_workspace
 
 BACKTEST_CUTOFF = datetime(2025, 2, 22)
 
@@ -58,7 +58,7 @@ def forecast_next_window_demand(
     spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF
 ) -> DataFrame:
     """A backtest of a real forecast: whether a product's next window will show high demand."""
-    examples = label_next_window(table(spark, data_dir, "product_stats"))
+    examples = checkpoint(label_next_window(table(spark, data_dir, "product_stats")))
     scored = evaluation.backtest(examples, "window_start", cutoff)
     return scored.drop("hour_of_day").withColumnRenamed(model.LABEL, "label")
 

@@ -17,6 +17,11 @@ def fits_broadcast(keys: DataFrame) -> bool:
     return keys.count() <= int(limit)
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """A table of ids, marked for a broadcast join if it fits, and else left to be shuffled."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
+
+
 def spread(scan: DataFrame, by: str) -> DataFrame:
     """Share out a scan that has fewer splits than there are cores, ahead of costly work per row.
 

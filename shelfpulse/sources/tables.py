@@ -9,19 +9,22 @@ are compacted as they pile up. A table has one writer at a time.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from shelfpulse.functions.literals import literal_frame
-from shelfpulse.functions.rows import greatest_row, none_null
+from shelfpulse.functions.rows import greatest_row
 from shelfpulse.schemas import TEXT, schema_of
+from shelfpulse.sizing import fits_broadcast
 from shelfpulse.sources import files
 
 DELETED = "_deleted"
 
+_FOLDER_PREFIX = "rows-"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -44,6 +47,8 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        # Commit files never change, so a stream need not fetch them again for every batch.
+        self._load = lru_cache(self._read_commit)
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -106,8 +111,14 @@ class VersionedTable:
         self._commit(self._combine(commits), commits[0].first, commits[-1].last, commits[-1].notes)
 
     def _commit(self, rows: DataFrame, first: int, last: int, notes: dict) -> None:
-        folder = files.new_path(self.location, f"rows-{last}")
-        rows.write.parquet(folder)
+        if last == 0:
+            self._refuse_other_content()
+        folder = files.new_path(self.location, f"{_FOLDER_PREFIX}{last}")
+        try:
+            rows.write.parquet(folder)
+        except Exception:
+            files.discard(self.spark, folder)
+            raise
         content = {
             "folder": folder.rpartition("/")[2],
             "size": files.size_of(self.spark, folder),
@@ -117,6 +128,12 @@ class VersionedTable:
         path = f"{self.location}/_commits/{first}-{last}.json"
         files.create_text(self.spark, path, json.dumps(content))
 
+    def _refuse_other_content(self) -> None:
+        """Files that no commit names would be hidden here, yet be all that other readers see."""
+        names = files.list_names(self.spark, self.location)
+        if any(not name.startswith((_FOLDER_PREFIX, "_", ".")) for name in names):
+            raise ValueError(f"{self.location} holds other files; give the table a new folder")
+
     def _commit_names(self) -> tuple[list[str], list[str]]:
         """The names of the current commits, and of those whose range another one covers."""
         listed = files.list_names(self.spark, f"{self.location}/_commits")
@@ -127,7 +144,7 @@ class VersionedTable:
             reached = max(reached, ranges[name][1])
         return current, superseded
 
-    def _load(self, name: str) -> Commit:
+    def _read_commit(self, name: str) -> Commit:
         path = f"{self.location}/_commits/{name}"
         content = json.loads(files.read_text(self.spark, path))
         folder = f"{self.location}/{content['folder']}"
@@ -181,26 +198,26 @@ class KeyedTable(VersionedTable):
         return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
 
     def _combine(self, commits: list[Commit]) -> DataFrame:
-        """Reconcile commits. The oldest holds most rows, and only its contested ones regroup."""
+        """Reconcile commits. If few rows follow the oldest, only its contested ones regroup."""
+        if len(commits) == 1:
+            return self._scan(*commits)
         oldest, *later = (
             self._scan(commit).withColumn("_write", F.lit(commit.last)) for commit in commits
         )
-        columns = commits[-1].schema.names
-        if not later:
-            return oldest.select(columns)
-        contenders = reduce(DataFrame.unionByName, later)
-        written_keys = contenders.select(self.keys)
+        contenders, columns = reduce(DataFrame.unionByName, later), commits[-1].schema.names
+        if not fits_broadcast(contenders):
+            return self._winners(oldest.unionByName(contenders), columns)
+        written_keys = F.broadcast(contenders.select(self.keys))
         if self.newest_by:
-            # With the filter that a semi join implies, both joins can share one shuffle.
-            oldest = oldest.where(none_null(*self.keys))
             contenders = contenders.unionByName(oldest.join(written_keys, self.keys, "left_semi"))
-        if self.newest_by or len(later) > 1:
-            rank = [*self.newest_by, -F.col("_write")] if self.newest_by else ["_write"]
-            values = [name for name in columns if name not in self.keys]
-            winners = contenders.groupBy(self.keys).agg(greatest_row(rank, values).alias("row"))
-            contenders = winners.select(*self.keys, "row.*")
-        untouched = oldest.join(written_keys, self.keys, "left_anti")
-        return untouched.select(columns).unionByName(contenders.select(columns))
+        untouched = oldest.join(written_keys, self.keys, "left_anti").select(columns)
+        return untouched.unionByName(self._winners(contenders, columns))
+
+    def _winners(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        rank = [*self.newest_by, -F.col("_write")] if self.newest_by else ["_write"]
+        values = [name for name in columns if name not in self.keys]
+        winners = rows.groupBy(self.keys).agg(greatest_row(rank, values).alias("row"))
+        return winners.select([name if name in self.keys else f"row.{name}" for name in columns])
 
 
 def open_table(spark: SparkSession, location: str) -> VersionedTable | None:

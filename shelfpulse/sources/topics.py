@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.times import from_instant
 from shelfpulse.schemas import MESSAGES
-from shelfpulse.sizing import fits_broadcast, spread
+from shelfpulse.sizing import broadcast_if_small, spread
 from shelfpulse.sources import files
 from shelfpulse.sources.folders import append_once, stream_folder, was_appended
 from shelfpulse.sources.tables import VersionedTable
@@ -37,10 +37,8 @@ class FolderTopic:
         ends = self._ends_when_joined(spark, state, start)
         if ends is None:
             return messages
-        if fits_broadcast(ends):
-            ends = F.broadcast(ends)
         return (
-            messages.join(ends, "partition_no", "left")
+            messages.join(broadcast_if_small(ends), "partition_no", "left")
             .where(F.col("end").isNull() | (F.col("msg_offset") > F.col("end")))
             .select(MESSAGES.names)
         )

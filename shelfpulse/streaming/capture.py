@@ -18,6 +18,7 @@ from shelfpulse.operators.changes import (
 from shelfpulse.operators.envelopes import MESSAGE_ID, encode_envelope, filter_ops, inserted_orders
 from shelfpulse.operators.keyed import latest_per_key, without_copies
 from shelfpulse.schemas import CHANGE_LOG, ORDERS
+from shelfpulse.sizing import spread
 from shelfpulse.sources.folders import stream_folder
 from shelfpulse.sources.locations import Location, read_table
 from shelfpulse.sources.tables import DELETED, KeyedTable
@@ -47,8 +48,8 @@ def capture_changes(
     for table, source in zip(tables, sources, strict=True):
         label = f"snapshot-{table}"
         if not sink.has_published(spark, state, label):
-            snapshot = snapshot_changes(read_table(spark, source, ORDERS), table, utc_now())
-            routed = route_changes(snapshot, tables, prefix)
+            rows = spread(read_table(spark, source, ORDERS), "order_id")
+            routed = route_changes(snapshot_changes(rows, table, utc_now()), tables, prefix)
             sink.publish(encode_envelope(routed, ["order_id"]), state, label)
 
     positions = Ledger(spark, f"{state}/positions", ["lsn"])

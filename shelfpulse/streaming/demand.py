@@ -22,7 +22,7 @@ from shelfpulse.operators.demand import (
 from shelfpulse.operators.envelopes import inserted_orders
 from shelfpulse.schemas import PRODUCT_STATS
 from shelfpulse.sources.folders import append_once
-from shelfpulse.sources.locations import Location, keyed_target
+from shelfpulse.sources.locations import Location, keyed_target, read_table
 from shelfpulse.sources.tables import DELETED, KeyedTable
 from shelfpulse.streaming.ledger import Ledger
 from shelfpulse.streaming.running import Pace, cached, follow_topic
@@ -45,15 +45,21 @@ def keep_product_stats(
     state: str,
     start: str = "earliest",
     avg: str = "truncate",
+    initial: Location | None = None,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Upsert the average inserted quantity per product and 10 seconds of arrival into a table.
 
     Other changes and unreadable messages are skipped. Windows of orders without a product have no
-    key in ``target`` and are kept in ``rejects``. A failed write is retried three times.
+    key in ``target`` and are kept in ``rejects``. A failed write is retried three times. A target
+    that is a new folder starts with the rows of ``initial``.
     """
     totals = window_ledger(spark, state)
     table = keyed_target(spark, target, STATS_KEY)
+    if initial is not None:
+        if not isinstance(table, KeyedTable):
+            raise ValueError("A database table starts with its own rows and takes no initial ones")
+        table.start_with(read_table(spark, initial, PRODUCT_STATS))
     without_product = KeyedTable(spark, rejects, ["window_start"])
 
     def write(messages: DataFrame, label: str) -> None:

@@ -12,9 +12,8 @@ from shelfpulse.operators.features import (
     newest_features,
     project_feature_view,
 )
-from shelfpulse.operators.keyed import with_key_in
 from shelfpulse.schemas import CHANGE_LOG, FEATURE_REQUESTS, ORDERS
-from shelfpulse.sizing import near_values_of
+from shelfpulse.sizing import fits_broadcast, near_values_of
 from shelfpulse.sources.folders import append_once, stream_folder
 from shelfpulse.sources.locations import Location, read_table
 from shelfpulse.sources.tables import KeyedTable
@@ -57,9 +56,11 @@ def answer_feature_requests(
     view = ORDER_FEATURES
 
     def answer(batch: DataFrame, label: str) -> None:
-        # Cutting the table down to the batch's keys first keeps it out of the shuffle.
-        nearby = read_table(spark, online).where(near_values_of(batch, view.entity))
-        wanted = with_key_in(nearby, batch, view.entity)
+        keys, wanted = batch.select(view.entity), read_table(spark, online)
+        if fits_broadcast(keys):
+            # Cutting the table down to a small batch's keys first keeps it out of the shuffle.
+            nearby = wanted.where(near_values_of(keys, view.entity))
+            wanted = nearby.join(F.broadcast(keys), view.entity, "left_semi")
         append_once(lookup_features(batch, wanted, view).drop("feature_timestamp"), output, label)
 
     stream = stream_folder(spark, requests, FEATURE_REQUESTS, pace.batch_size)

@@ -65,6 +65,8 @@ def test_a_database_table_takes_its_connection_from_a_file(tmp_path, capsys):
     command = "snapshot-orders --source db:public.orders:order_id --lake lake"
     source = arguments_of(f"{command} --connection {tmp_path}/shop.json")["source"]
     assert source == DatabaseTable(Connection(**details), "public.orders", ["order_id"])
+    scan = arguments_of(f"scan-query --query 'VALUES 1' --connection {tmp_path}/shop.json")
+    assert scan == {"connection": Connection(**details), "query": "VALUES 1"}
     with pytest.raises(SystemExit):
         cli.main(command.split())
     assert "needs --connection" in capsys.readouterr().err

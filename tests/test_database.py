@@ -9,13 +9,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfpulse.jobs.features import snapshot_orders
+from shelfpulse.jobs.stats import query_features, rebuild_stats
 from shelfpulse.operators.demand import STATS_KEY
 from shelfpulse.schemas import MESSAGES, ORDERS, PRODUCT_STATS, PRODUCTS
 from shelfpulse.sources.database import Connection, DatabaseTable, scan_query, scan_table
 from shelfpulse.sources.locations import upsert
 from shelfpulse.streaming.demand import keep_product_stats
 from shelfpulse.streaming.running import Pace
-from tests.support import NOON, add_file, assert_rows, at, envelope, frame, message
+from tests.support import NOON, add_file, assert_rows, at, envelope, frame, message, order
 
 REPEATED_HOUR = datetime(2025, 11, 2, 1, 30, 0, 123_456)
 ORDER_ROWS = [
@@ -75,6 +76,17 @@ def test_the_database_evaluates_a_query_on_unshifted_times(spark, connection, st
     assert_rows(result, [(1, 12), (1, 12), (2, 12)])
 
 
+def test_statistics_are_rebuilt_in_a_database_and_queried_there(spark, connection, store):
+    stats = store(STATS_ROWS, PRODUCT_STATS, STATS_KEY)
+    orders = [order(1, 4, 0, product_id=2), order(2, 7, 1, product_id=2), order(3, 9, 3600)]
+    unplaced = [order(4, product_id=None), order(5, seconds=None)]
+    rebuild_stats(spark, store(orders + unplaced, ORDERS, ["order_id"]), stats)
+    assert_rows(
+        query_features(spark, connection, stats.name),
+        [(1, 2.5, 12), (1, None, 12), (2, 5.0, 12), (7, 9.0, 13)],
+    )
+
+
 def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark, store):
     stats = store(STATS_ROWS, PRODUCT_STATS, STATS_KEY)
     batch = [(2, None, at(0), None), (3, 9.0, at(0), at(10))]

@@ -202,6 +202,10 @@ def test_the_latest_run(spark):
     assert latest_run(runs, "pricing_model").run_id == "c"
     assert latest_run(runs, "pricing_model", "FINISHED").run_id == "B"
     assert_rows(latest_runs(runs).select("run_id", "finished_run_id"), [("c", "B"), ("d", None)])
+    assert_rows(latest_runs(runs, "pricing_model").select("run_id"), [("c",)])
+    for ask in (latest_run, latest_runs):
+        with pytest.raises(ValueError, match="unknown"):
+            ask(runs, "Pricing_Model")
     with pytest.raises(ValueError, match="unknown"):
         latest_run(runs, "Pricing_Model", "FINISHED")
     with pytest.raises(ValueError, match="no FINISHED run"):

@@ -57,7 +57,7 @@ def test_a_hot_group_is_cut_evenly_and_the_others_stay_whole(spark):
         n,
     )
     hot = find_hot_groups(rows, ["key"], ["time", "id"])
-    sizes = dict(rows.groupBy(hot.slice_number()).count().collect())
+    sizes = dict(hot.with_slice(rows).groupBy("_slice").count().collect())
     assert sizes.pop(None) == 800_000
     assert max(sizes.values()) < 1_200_000 / 8 / 2
 
@@ -100,7 +100,7 @@ def test_rows_with_a_key_in_another_table(spark, small_slices, configure, broadc
     rows = list(enumerate(SKEWED_KEYS * 9))
     others = frame(spark, [(7,), (7,), (None,), (2,)], "key int")
     kept = with_key_in(frame(spark, rows, "id int, key int"), others, "key")
-    assert ("Broadcast" in plan_of(kept)) == (broadcast_limit == "4")
+    assert ("BroadcastHashJoin [key" in plan_of(kept)) == (broadcast_limit == "4")
     assert_rows(kept, [row for row in rows if row[1] in (7, 2)])
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from shelfpulse.sizing import MAX_BROADCAST_KEYS_SETTING
 from shelfpulse.sources import files, workspace
 from shelfpulse.sources.folders import append_once
 from shelfpulse.sources.locations import materialize_parquet, read_table, upsert, with_retries
@@ -35,18 +36,34 @@ def test_files_of_an_earlier_run_are_listed_and_never_deleted(spark, tmp_path, m
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     materialize_parquet(spark.range(2), str(tmp_path))
     failing = spark.range(9).select(F.when(F.col("id") < 8, 1).otherwise(F.raise_error("lost")))
+    with pytest.raises(Exception, match="lost"):
+        materialize_parquet(failing.toDF("id").coalesce(1), str(tmp_path))
+    assert_rows(read_table(spark, str(tmp_path)), [(0,), (1,)])
+    assert len(list(tmp_path.glob("rows-*"))) == 1
     with pytest.raises(Exception, match="lost"):
         materialize_parquet(failing.toDF("id"), str(tmp_path))
     assert_rows(read_table(spark, str(tmp_path)), [(0,), (1,)])
 
 
+def test_a_folder_of_plain_parquet_is_not_taken_over(spark, tmp_path):
+    folder = f"{tmp_path}/plain"
+    spark.range(2).write.parquet(folder)
+    with pytest.raises(ValueError, match="holds other files"):
+        materialize_parquet(spark.range(5), folder)
+    assert_rows(read_table(spark, folder), [(0,), (1,)])
+
+
 def test_an_unwritten_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, str(tmp_path)).read()
 
 
 @pytest.mark.parametrize("newest_by", [[], ["version"]], ids=["last_write", "newest_version"])
-def test_upserts_equal_a_dictionary_across_compactions(spark, tmp_path, newest_by):
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000"])
+def test_upserts_equal_a_dictionary_across_compactions(
+    spark, tmp_path, configure, newest_by, broadcast_limit
+):
+    configure(MAX_BROADCAST_KEYS_SETTING, broadcast_limit)
     draw = random.Random(4)
     table = KeyedTable(spark, str(tmp_path), ["key"], newest_by)
     table.max_commits = 3
