@@ -15,6 +15,7 @@ from pathlib import Path
 from types import UnionType
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -82,6 +83,58 @@ COMMANDS = (
     run_query,
 )
 
+OPTION_HELP = {
+    "allowed_lateness": "seconds after a window's end during which its orders still count",
+    "avg": "truncate or exact",
+    "baseline": "table of the features that the model was trained on",
+    "batch_size": "most files or Kafka messages in one batch",
+    "data_dir": "folder that holds the shop's tables",
+    "delay": "how long a window stays open after its end, such as '30 seconds'",
+    "depths": "tree depths to try",
+    "end": "last event time to take",
+    "every": "run on, with a batch this often, such as '5 seconds'",
+    "experiment": "name under which runs are recorded",
+    "home": "folder for everything that the jobs write",
+    "initial": "table whose rows the output starts with",
+    "intake": "table of offered lines",
+    "lake": "folder of the lake's copy of the orders",
+    "learning_rate": "weight of each further tree",
+    "load_id": "name of the load, under which it can be repeated safely",
+    "load_time": "time to use in place of now",
+    "log": "folder of logged row changes",
+    "max_depth": "depth of each tree",
+    "n_estimators": "number of trees",
+    "name": "name of the query",
+    "online": "online feature table",
+    "orders": "orders table",
+    "output": "folder to append to",
+    "prefix": "first part of the topic names",
+    "products": "catalog table",
+    "quarantine": "folder for rejected lines",
+    "query": "SQL for the database to evaluate",
+    "rejects": "folder for rows that cannot be used",
+    "report": "folder to save the report in",
+    "requests": "table or folder of requests",
+    "run_name": "name of the run",
+    "seed": "seed of the split and of the trees",
+    "set_aside": "folder for orders that do not count",
+    "size": "length of a window in seconds",
+    "source": "table to read",
+    "sources": "where each captured table is read for its snapshot",
+    "split_by": "numeric column on which to divide the read",
+    "start": "earliest or latest in a topic, or else the first event time to take",
+    "state": "folder in which the stream keeps its position",
+    "stats": "statistics table",
+    "store": "folder of the recorded runs and their models",
+    "table": "table to work on",
+    "tables": "tables to capture, as schema.table",
+    "target": "table to upsert into",
+    "test_size": "share of the rows to hold out",
+    "topic": "change topic",
+    "tree_counts": "numbers of trees to try",
+    "view": "feature view",
+}
+
 # Parameters of these types are given on the command line field by field.
 _OPTION_GROUPS = (Pace, Settings)
 
@@ -103,12 +156,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for name, kind, default in _options(job):
             required = default is inspect.Parameter.empty
+            usual = f" (default: {getattr(default, 'name', default)})"
             command.add_argument(
                 f"--{_dashed(name)}",
                 required=required,
                 nargs="+" if get_origin(kind) is Sequence else None,
                 choices=FEATURE_VIEWS if kind is FeatureView else None,
-                help=None if required else f"default: {getattr(default, 'name', default)}",
+                help=OPTION_HELP[name] + ("" if required or default is None else usual),
             )
         command.add_argument(
             "--connection", type=Path, help="JSON file with a JDBC url and properties"
@@ -155,7 +209,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("shelfpulse").setLevel(logging.INFO)
 
     settings = dict(setting.partition("=")[::2] for setting in parsed.conf)
-    result = parsed.job(build_session(f"shelfpulse {parsed.job.__name__}", settings), **arguments)
+    spark = build_session(f"shelfpulse {parsed.job.__name__}", settings)
+    try:
+        result = parsed.job(spark, **arguments)
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
+        raise SystemExit(f"shelfpulse: {error}") from error
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame) and parsed.save_to:

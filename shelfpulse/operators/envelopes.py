@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfpulse.functions.numbers import finite
+from shelfpulse.functions.rows import any_of
 from shelfpulse.functions.times import epoch_micros, epoch_millis, from_epoch_micros
 from shelfpulse.schemas import DOUBLE, ID, INT, TEXT, TIME, schema_of
 
@@ -31,6 +32,8 @@ _WIRE_TYPES = {
     "ts_ms": ID,
 }
 _NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+# JSON has two ways to write the op of an insert. Messages with neither need not be parsed.
+_SPELLINGS_OF_INSERT = ('"c"', r'"\u0063"')
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -185,7 +188,9 @@ def inserted_orders(
     messages: DataFrame, fields: Sequence[str] = ("product_id", "quantity")
 ) -> DataFrame:
     """One row with ``fields`` for every insert message. All other messages are skipped."""
-    return extract_after(filter_ops(unwrap_payload(messages, after=fields)))
+    text = F.col("msg_value").cast("string")
+    candidates = messages.where(any_of(map(text.contains, _SPELLINGS_OF_INSERT)))
+    return extract_after(filter_ops(unwrap_payload(candidates, after=fields)))
 
 
 def decode_changes(messages: DataFrame) -> DataFrame:

@@ -30,25 +30,28 @@ def without_copies(rows: DataFrame, row_id: str | None) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str | None = None) -> DataFrame:
     """Left-join ``rows`` to a ``table`` that has one row per ``key``.
 
-    The rows of a hot key are salted, and only that key's table row is copied to each salt. Rows
-    that share ``row_id`` are copies and count once.
+    The rows of hot keys are not shuffled by key: their few table rows are sent to them instead.
+    Rows that share ``row_id`` are copies and count once.
     """
+
+    def joined(part: DataFrame, known: DataFrame) -> DataFrame:
+        return without_copies(part, row_id).join(known, key, "left")
+
     hot = find_hot_groups(rows, [key])
-    rows = without_copies(rows, row_id)
     if not hot:
-        return rows.join(table, key, "left")
-    own_salt = F.pmod(F.hash(*rows.columns), F.col("_slices"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    salted = hot.with_slice_count(rows).select(*rows.columns, own_salt.alias("_salt"))
-    copied = hot.with_slice_count(table).select(*table.columns, every_salt.alias("_salt"))
-    return salted.join(copied, [key, "_salt"], "left").drop("_salt")
+        return joined(rows, table)
+    # Hot keys are known by their hash, which depends on the type.
+    table = table.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType))
+    # One row per hot key, so at most about MAX_SLICES whatever the size of the table.
+    crowded = joined(rows.where(hot.is_hot()), F.broadcast(table.where(hot.is_hot())))
+    return joined(rows.where(~hot.is_hot()), table).unionByName(crowded)
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` occurs in ``others``.
 
     If those are few, their keys are broadcast and ``rows`` stay where they are. Beyond that this
-    is a salted ``lookup``.
+    is a ``lookup``.
     """
     keys = others.select(key)
     if fits_broadcast(keys):
@@ -78,36 +81,21 @@ def as_of_join(
     work grows with their sum and not, as in a range join, with their product.
     """
     history = history.where(none_null(key, history_time))
-    ranked = [*newest_by, *(n for n in history.columns if n not in (key, history_time, *newest_by))]
-
-    def timeline(asking: DataFrame, known: DataFrame) -> DataFrame:
-        # History has no turn, so it comes first at equal times. Turns let those be cut apart too.
-        turn = F.xxhash64(*([row_id] if row_id else asking.columns))
-        questions = asking.select(
-            key, F.col(time).alias("_time"), turn.alias("_turn"), F.struct("*").alias("_row")
-        )
-        version = F.struct(history_time, *ranked)
-        answers = known.select(key, F.col(history_time).alias("_time"), version.alias("_version"))
-        return questions.unionByName(answers, allowMissingColumns=True)
-
-    hot = find_hot_groups(timeline(rows, history), [key], ["_time", "_turn"])
+    others = [name for name in history.columns if name not in (key, history_time, *newest_by)]
+    version = [history_time, *newest_by, *others]
+    timeline = _timeline(rows, history, key, time, version, row_id)
+    hot = find_hot_groups(timeline, [key], ["_time", "_turn"])
     if hot.has_piles:
-        # Otherwise the scan settles copies and ties by itself, which saves two shuffles.
-        rows = without_copies(rows, row_id)
-        history = latest_per_key(history, [key, history_time], newest_by)
-
-    identity = F.struct(F.col("_row")[row_id]) if row_id else F.lit(None).cast("int")
-    scanned = scan_in_order(
-        timeline(rows, history).withColumn("_id", F.when(F.col("_row").isNotNull(), identity)),
-        keys=[key],
-        order_by=["_time", "_turn", "_id", "_version"],
-        columns={
-            "_latest": last_before(F.col("_version")),
-            "_previous_id": last_before(F.col("_id")),
-            "_versions": group_sum(F.col("_row").isNull().cast("int")),
-        },
-        hot=hot,
-    )
+        # The scan settles copies and ties itself, but so many must be reduced before the shuffle.
+        versions = latest_per_key(history, [key, history_time], newest_by)
+        timeline = _timeline(without_copies(rows, row_id), versions, key, time, version, row_id)
+
+    running = {
+        "_latest": last_before(F.col("_version")),
+        "_previous_id": last_before(F.col("_id")),
+        "_version_count": group_sum(F.col("_row").isNull().cast("int")),
+    }
+    scanned = scan_in_order(timeline, [key], ["_time", "_turn", "_id", "_version"], running, hot)
     latest = F.col("_latest")
     usable = latest.isNotNull()
     if max_age is not None:
@@ -117,5 +105,31 @@ def as_of_join(
     return scanned.where(F.col("_row").isNotNull() & ~is_copy).select(
         "_row.*",
         F.when(usable, match).alias("match"),
-        (F.col("_versions") > 0).alias("has_history"),
+        (F.col("_version_count") > 0).alias("has_history"),
+    )
+
+
+def _timeline(
+    rows: DataFrame,
+    history: DataFrame,
+    key: str,
+    time: str,
+    version: Sequence[str],
+    row_id: str | None,
+) -> DataFrame:
+    """Both sides of an as-of join in one table, as a ``_row`` or a ``_version`` at a ``_time``.
+
+    ``version`` lists the history's columns from its time on. Only rows have a ``_turn``, a hash
+    that puts them after the history of the same time and lets many of one time be cut apart.
+    """
+    questions = rows.select(
+        key,
+        F.col(time).alias("_time"),
+        F.xxhash64(*([row_id] if row_id else rows.columns)).alias("_turn"),
+        (F.struct(row_id) if row_id else F.lit(None).cast("int")).alias("_id"),
+        F.struct("*").alias("_row"),
+    )
+    answers = history.select(
+        key, F.col(version[0]).alias("_time"), F.struct(*version).alias("_version")
     )
+    return questions.unionByName(answers, allowMissingColumns=True)

@@ -100,8 +100,8 @@ def scan_in_order(
         return rows.withColumns({name: c.over(c.value, group) for name, c in columns.items()})
 
     sliced = hot.with_slice(rows)
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
-    own = sliced.withColumns({name: c.over(c.value, within) for name, c in columns.items()})
+    within = Window.partitionBy("_task", *keys, "_slice").orderBy(*order_by)
+    own = hot.deal_out(sliced).withColumns({n: c.over(c.value, within) for n, c in columns.items()})
 
     across = Window.partitionBy(*keys).orderBy("_slice")
     carried = (

@@ -4,7 +4,7 @@ As in a range partitioner, a small random draw decides where the cuts fall. It o
 work: every row is processed, and results are the same wherever the cuts lie.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfpulse.functions.literals import literal_frame, struct_array
-from shelfpulse.schemas import ID, INT, schema_of
+from shelfpulse.functions.literals import struct_array
 
 MIN_SLICE_ROWS_SETTING = "spark.shelfpulse.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
@@ -26,12 +25,16 @@ _DRAWS_PER_SLICE = 16
 
 @dataclass(frozen=True)
 class HotGroups:
-    """At most about ``MAX_SLICES`` ascending cuts, each a key's hash and a place in its order."""
+    """At most about ``MAX_SLICES`` ascending cuts, each a key's hash and a place in its order.
+
+    ``tasks`` is the number of partitions that suits the whole table.
+    """
 
     keys: Sequence[str]
     order_by: Sequence[str]
     cuts: Sequence[tuple]
     cut_schema: StructType
+    tasks: int
 
     def __bool__(self) -> bool:
         return bool(self.cuts)
@@ -46,14 +49,6 @@ class HotGroups:
         hashes = ", ".join(sorted({f"{cut[0]}L" for cut in self.cuts}))
         return F.expr(f"{_group_hash(self.keys)} IN ({hashes})")
 
-    def with_slice_count(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slices``, the number of slices in each row's group: 1 unless it is hot."""
-        counts = [(group, cuts + 1) for group, cuts in Counter(cut[0] for cut in self.cuts).items()]
-        hot = literal_frame(rows.sparkSession, counts, schema_of(_group=ID, _slices=INT))
-        # There are no more hot groups than cuts, whatever the size of the table.
-        hashed = rows.withColumn("_group", F.expr(_group_hash(self.keys)))
-        return hashed.join(F.broadcast(hot), "_group", "left").drop("_group").fillna(1, "_slices")
-
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, a number that never falls along a hot group's order; null in others.
 
@@ -70,6 +65,11 @@ class HotGroups:
             searched = searched.withColumn("_slice", F.when(reached, further).otherwise(passed))
         return searched.drop("_place")
 
+    def deal_out(self, sliced: DataFrame) -> DataFrame:
+        """Partition by ``_task``. Slices take turns, as hashing would heap several on one task."""
+        task = F.pmod(F.coalesce("_slice", F.expr(_group_hash(self.keys))), F.lit(self.tasks))
+        return sliced.withColumn("_task", task.cast("int")).repartitionById(self.tasks, "_task")
+
 
 def find_hot_groups(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
@@ -80,20 +80,23 @@ def find_hot_groups(
     whole table is one group, which is always cut.
     """
     settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))) if keys else 1
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive or settings.get("spark.sql.shuffle.partitions"))
+    min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    smallest = min_slice_rows if keys else 1
     total = rows.count()
     slice_rows = max(smallest, total // min(partitions * _SLICES_PER_SHUFFLE_PARTITION, MAX_SLICES))
+    tasks = min(partitions, 2 * (total // min_slice_rows + 1))
     places = rows.select(_place(keys, order_by))
     if total <= slice_rows:
-        return HotGroups(keys, order_by, [], places.schema)
+        return HotGroups(keys, order_by, [], places.schema, tasks)
 
     stride = min(_DRAWS_PER_SLICE, slice_rows)
     drawn = defaultdict(list)
     for place in sorted(places.sample(stride / slice_rows, seed=0).collect(), key=_nulls_first):
         drawn[place[0]].append(place)
     cuts = [cut for group in drawn.values() for cut in group[stride::stride]]
-    return HotGroups(keys, order_by, cuts, places.schema)
+    return HotGroups(keys, order_by, cuts, places.schema, tasks)
 
 
 def _group_hash(keys: Sequence[str]) -> str:

@@ -54,7 +54,8 @@ FROM (
 INSERTS = f"FROM ({DECODE_ORDER_CHANGES}) WHERE op = 'c'"
 
 CAPTURE_LAGS = f"""
-SELECT date_trunc('hour', arrived_at) AS hour_start, epoch_ms(arrived_at) - committed AS lag
+SELECT date_trunc('hour', arrived_at) AS hour_start,
+       epoch_ms(time_bucket(INTERVAL 1 MILLISECOND, arrived_at)) - committed AS lag
 FROM (SELECT *, {_integer("payload ->> '$.source.ts_ms'")} AS committed FROM ({_PARSED}))
 WHERE op IN ('c', 'u', 'd') AND committed >= 0
 """

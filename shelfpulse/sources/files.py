@@ -31,6 +31,12 @@ def discard(spark: SparkSession, path: str) -> None:
         _made_in_this_run.discard(path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, so that it holds in any working folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
     file_system, hadoop_path = _resolve(spark, path)

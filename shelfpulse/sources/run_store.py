@@ -64,7 +64,7 @@ class RunStore:
         """Keep a serialised model and return its path."""
         path = f"{files.new_path(self._models, 'model')}.json"
         files.create_text(self.spark, path, content)
-        return path
+        return files.qualified(self.spark, path)
 
     def record(self, runs: Sequence[Run]) -> None:
         """Append runs. Their models must be saved first, so that no run names a missing file."""

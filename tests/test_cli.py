@@ -90,7 +90,7 @@ def test_from_messages_to_prices_with_three_commands(spark, run, tmp_path):
 def test_a_ready_made_query_is_run_by_name(run, capsys):
     run(f"run-query --name count_change_messages --data-dir {data_dir('sf0.001')}")
     assert "tombstone" in capsys.readouterr().out
-    with pytest.raises(ValueError, match="choose from"):
+    with pytest.raises(SystemExit, match="choose from"):
         run("run-query --name unheard_of --data-dir nowhere")
 
 

@@ -1,4 +1,5 @@
 import math
+import os
 import random
 from datetime import datetime
 from itertools import pairwise
@@ -89,6 +90,11 @@ def test_training_records_a_run_whose_model_loads_and_scores_as_recorded(spark,
     assert scores.accuracy >= 0.97
 
 
+def test_a_model_is_recorded_under_its_full_path(spark, tmp_path):
+    relative = os.path.relpath(tmp_path)
+    assert RunStore(spark, relative).save_model("{}").startswith(f"file:{tmp_path}/models/")
+
+
 def test_training_on_the_smallest_shop(spark):
     assert queries.train_demand_model(spark, data_dir("sf0.001")).first().accuracy >= 0.97
 

@@ -62,6 +62,15 @@ def test_a_hot_group_is_cut_evenly_and_the_others_stay_whole(spark):
     assert max(sizes.values()) < 1_200_000 / 8 / 2
 
 
+def test_a_scan_shares_a_hot_group_evenly_among_tasks_in_one_shuffle(spark):
+    rows = spark.range(1_600_000).withColumn("key", F.least("id", F.lit(7)))
+    scanned = ordered.scan_in_order(rows, ["key"], ["id"], {"rank": ordered.sum_before(F.lit(1))})
+    assert "hashpartitioning(_task" not in plan_of(scanned)
+    tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("rank")).collect()
+    assert max(size for _, size, _ in tasks) < 1.5 * 1_600_000 / 8
+    assert max(rank for _, _, rank in tasks) == 1_600_000 - 8
+
+
 def test_an_even_table_has_no_hot_group(spark):
     rows = spark.range(500_000).select(F.floor(F.col("id") / 50).alias("key"))
     assert not find_hot_groups(rows, ["key"])
@@ -88,7 +97,7 @@ def test_lookup(spark, any_slicing, row_id):
     distinct = [(draw.choice(SKEWED_KEYS), number) for number in range(200)]
     rows = distinct + distinct[:30]
     names = {7: "hot", 1: "cold", 9: "unused"}
-    table = frame(spark, names.items(), "key int, name string")
+    table = frame(spark, names.items(), "key bigint, name string")
     found = lookup(frame(spark, rows, "key int, id int"), table, "key", row_id)
     assert_rows(found, [(key, n, names.get(key)) for key, n in (distinct if row_id else rows)])
 
@@ -100,7 +109,7 @@ def test_rows_with_a_key_in_another_table(spark, small_slices, configure, broadc
     rows = list(enumerate(SKEWED_KEYS * 9))
     others = frame(spark, [(7,), (7,), (None,), (2,)], "key int")
     kept = with_key_in(frame(spark, rows, "id int, key int"), others, "key")
-    assert ("BroadcastHashJoin [key" in plan_of(kept)) == (broadcast_limit == "4")
+    assert ("SortMergeJoin" in plan_of(kept)) == (broadcast_limit == "3")
     assert_rows(kept, [row for row in rows if row[1] in (7, 2)])
 
 

@@ -45,9 +45,11 @@ def test_a_loaded_model_decides_valid_requests_and_keeps_the_others(spark, run_s
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_decisions_on_the_sample_shop(spark, query, sql):
-    decided = query(spark, data_dir("sf0.01"))
-    assert_matches_sql(decided.drop(*DECISION), sql, data_dir("sf0.01"))
+@pytest.mark.parametrize("shop", ["sample_shop", "odd_shop"])
+def test_decisions_on_a_whole_shop(spark, odd_shop, shop, query, sql):
+    folder = odd_shop if shop == "odd_shop" else data_dir("sf0.01")
+    decided = query(spark, folder)
+    assert_matches_sql(decided.drop(*DECISION), sql, folder)
     agreements = []
     for row in decided.collect():
         if row.avg_quantity is None or not row.asDict().get("valid", True):

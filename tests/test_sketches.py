@@ -13,9 +13,14 @@ from shelfpulse.plans.changes_sql import CAPTURE_LAGS
 from tests.support import assert_rows, at, data_dir, frame, shop_database
 
 
-def sorted_groups(sql):
-    """The sorted second column of a query on the largest sample shop, by its first column."""
-    with shop_database(data_dir("sf0.1")) as database:
+@pytest.fixture(params=["sample_shop", "odd_shop"])
+def shop(request, odd_shop):
+    return odd_shop if request.param == "odd_shop" else data_dir("sf0.1")
+
+
+def sorted_groups(shop, sql):
+    """The sorted second column of a query on a shop, by its first column."""
+    with shop_database(shop) as database:
         grouped = f"SELECT part, list(x ORDER BY x) FROM ({sql}) pairs(part, x) GROUP BY part"
         return dict(database.sql(grouped).fetchall())
 
@@ -27,9 +32,9 @@ def assert_percentile(value, values, fraction):
     assert first_rank - slack <= fraction * len(values) <= last_rank + slack
 
 
-def test_capture_lag(spark):
-    lags = sorted_groups(CAPTURE_LAGS)
-    hours = changes.approx_capture_lag(spark, data_dir("sf0.1")).collect()
+def test_capture_lag(spark, shop):
+    lags = sorted_groups(shop, CAPTURE_LAGS)
+    hours = changes.approx_capture_lag(spark, shop).collect()
     assert sorted(row.hour_start for row in hours) == sorted(lags)
     for hour, count, longest, *percentiles in hours:
         assert (count, longest) == (len(lags[hour]), lags[hour][-1])
@@ -38,14 +43,14 @@ def test_capture_lag(spark):
             assert_percentile(value, lags[hour], fraction)
 
 
-def test_feature_profile(spark):
-    profiles = drift.approx_feature_profile(spark, data_dir("sf0.1")).collect()
+def test_feature_profile(spark, shop):
+    profiles = drift.approx_feature_profile(spark, shop).collect()
     assert len({row[:2] for row in profiles}) == len(profiles) == 6
     for row in profiles:
         is_derived = row[:2] == ("product_stats", "hour_of_day")
         column = "hour(window_start)" if is_derived else row.column_name
         groups = sorted_groups(
-            f"SELECT isfinite({column}::DOUBLE) IS TRUE, {column} FROM {row.table_name}"
+            shop, f"SELECT isfinite({column}::DOUBLE) IS TRUE, {column} FROM {row.table_name}"
         )
         values = groups[True]
         assert row[2:6] == (len(groups.get(False, [])), len(values), values[0], values[-1])
@@ -60,10 +65,12 @@ def test_profile_of_a_column_without_values(spark):
     assert_rows(profile_columns(rows, ["x"]), [("x", 3, 0, None, None, None, 0, None, None, None)])
 
 
-def test_order_drift(spark):
-    days = sorted_groups("SELECT order_timestamp::DATE, total_amount::DOUBLE FROM source_orders")
+def test_order_drift(spark, shop):
+    days = sorted_groups(
+        shop, "SELECT order_timestamp::DATE, total_amount::DOUBLE FROM source_orders"
+    )
     pairs = {day: (days.get(day - timedelta(1)), days[day]) for day in days if day}
-    estimates = drift.approx_order_drift(spark, data_dir("sf0.1")).collect()
+    estimates = drift.approx_order_drift(spark, shop).collect()
     assert sorted(row.order_day for row in estimates) == sorted(d for d in pairs if pairs[d][0])
     for day, *sizes, estimate in estimates:
         before, now = (
