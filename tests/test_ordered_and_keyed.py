@@ -106,11 +106,11 @@ def test_lookup(spark, any_slicing, row_id):
 def test_rows_with_a_key_in_another_table(spark, small_slices, configure, broadcast_limit):
     configure(MAX_BROADCAST_KEYS_SETTING, broadcast_limit)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = list(enumerate(SKEWED_KEYS * 9))
-    others = frame(spark, [(7,), (7,), (None,), (2,)], "key int")
+    rows = list(enumerate(SKEWED_KEYS * 9 + [50, 51]))
+    others = frame(spark, [(7,), (7,), (None,), (50,)], "key int")
     kept = with_key_in(frame(spark, rows, "id int, key int"), others, "key")
     assert ("SortMergeJoin" in plan_of(kept)) == (broadcast_limit == "3")
-    assert_rows(kept, [row for row in rows if row[1] in (7, 2)])
+    assert_rows(kept, [row for row in rows if row[1] in (7, 50)])
 
 
 def test_copies_are_told_from_a_group_that_can_be_cut(spark):
