@@ -15,7 +15,7 @@ from shelfpulse.operators.features import (
     point_in_time_join,
     stage_orders,
 )
-from shelfpulse.schemas import FEATURE_REQUESTS, ORDERS
+from shelfpulse.schemas import BRONZE_ORDERS, FEATURE_REQUESTS, ORDERS
 from shelfpulse.sources.locations import Location, materialize_parquet, read_table
 from shelfpulse.sources.tables import KeyedTable
 
@@ -27,10 +27,13 @@ def snapshot_orders(
 ) -> DataFrame:
     """Copy the whole orders table into the lake with one load time, replacing the previous copy.
 
-    Returns the lake's table as it is afterwards.
+    The copy has one folder per order day. Returns the lake's table as it is afterwards.
     """
-    materialize_parquet(stage_orders(read_table(spark, source, ORDERS), load_time), lake)
-    return read_table(spark, lake)
+    view = ORDER_FEATURES
+    staged = stage_orders(read_table(spark, source, ORDERS), load_time)
+    dated = staged.withColumn(view.event_day, F.col(view.event_time).cast("date"))
+    materialize_parquet(dated, lake, partition_by=[view.event_day])
+    return read_table(spark, lake, BRONZE_ORDERS)
 
 
 def read_feature_source(

@@ -1,5 +1,6 @@
 """Feature views: staging their source, serving them as of any time, and checking them."""
 
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
@@ -38,6 +39,11 @@ class FeatureView:
         """The columns that tell which of an entity's rows is the newer."""
         return [self.event_time, self.created_time]
 
+    @property
+    def event_day(self) -> str:
+        """The date column by which a source may be partitioned, so that other days go unread."""
+        return f"{self.event_time}_day"
+
     def typed_fields(self) -> list[Column]:
         """The fields, cast to their declared types."""
         return [F.col(name).cast(kind).alias(name) for name, kind in self.fields.items()]
@@ -99,13 +105,25 @@ def newest_features(
 
     Both ends are included and either may be left open. A null time lies in no range.
     """
-    time = F.col(view.event_time)
-    features = project_feature_view(source, view).where(none_null(view.entity, view.event_time))
-    if start is not None:
-        features = features.where(time >= time_literal(start))
-    if end is not None:
-        features = features.where(time <= time_literal(end))
-    return latest_per_key(features, [view.entity], view.times)
+    first, last = (None if bound is None else time_literal(bound) for bound in (start, end))
+    features = project_feature_view(_between(source, view, first, last), view)
+    usable = features.where(none_null(view.entity, view.event_time))
+    return latest_per_key(usable, [view.entity], view.times)
+
+
+def _between(
+    source: DataFrame, view: FeatureView, first: Column | None, last: Column | None
+) -> DataFrame:
+    """The rows with an event time from ``first`` to ``last``, where these are given.
+
+    Spark skips no row groups on a ``timestamp_ntz``, so the day is filtered too if there is one.
+    """
+    for within, bound in ((operator.ge, first), (operator.le, last)):
+        if bound is not None:
+            source = source.where(within(F.col(view.event_time), bound))
+            if view.event_day in source.columns:
+                source = source.where(within(F.col(view.event_day), bound.cast("date")))
+    return source
 
 
 def point_in_time_join(
@@ -120,9 +138,13 @@ def point_in_time_join(
     All fields come from one source row, so a null is never filled from an older one. Requests
     that match nothing are kept, and those that share ``request_id`` are answered once.
     """
+    if span := span_of(requests, time):
+        # Rows that no request can match stay out of the shuffle.
+        first, last = map(time_literal, span)
+        source = _between(source, view, first - F.lit(view.ttl), last)
     joined = as_of_join(
         requests,
-        project_feature_view(source, view).where(_alive_during(span_of(requests, time), view)),
+        project_feature_view(source, view),
         view.entity,
         time,
         view.event_time,
@@ -133,14 +155,6 @@ def point_in_time_join(
     return joined.select(*requests.columns, *_answer(F.col("match"), view, "matched"))
 
 
-def _alive_during(span: tuple[datetime, datetime] | None, view: FeatureView) -> Column:
-    """Whether a source row holds at some time in ``span``. All others stay out of the shuffle."""
-    if span is None:
-        return F.lit(False)
-    first, last = map(time_literal, span)
-    return F.col(view.event_time).between(first - F.lit(view.ttl), last)
-
-
 def lookup_features(
     requests: DataFrame, online: DataFrame, view: FeatureView, request_id: str | None = None
 ) -> DataFrame:

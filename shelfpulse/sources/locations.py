@@ -35,9 +35,9 @@ def read_table(
     return rows.select([F.col(f.name).cast(f.dataType) for f in schema]) if schema else rows
 
 
-def materialize_parquet(rows: DataFrame, location: str) -> None:
+def materialize_parquet(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` as Parquet that replaces the table at ``location`` in one step."""
-    VersionedTable(rows.sparkSession, location).replace(rows)
+    VersionedTable(rows.sparkSession, location).replace(rows, partition_by)
 
 
 def keyed_target(

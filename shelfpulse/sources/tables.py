@@ -74,10 +74,10 @@ class VersionedTable:
             raise FileNotFoundError(f"No table has been written to {self.location}")
         return self._combine(commits)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's whole content."""
         commits = self.commits()
-        self._commit(rows, 0, commits[-1].last + 1 if commits else 0, {})
+        self._commit(rows, 0, commits[-1].last + 1 if commits else 0, {}, partition_by)
         self._discard_superseded()
 
     def append(self, rows: DataFrame, **notes) -> None:
@@ -110,12 +110,14 @@ class VersionedTable:
         self._discard_superseded()
         self._commit(self._combine(commits), commits[0].first, commits[-1].last, commits[-1].notes)
 
-    def _commit(self, rows: DataFrame, first: int, last: int, notes: dict) -> None:
+    def _commit(
+        self, rows: DataFrame, first: int, last: int, notes: dict, partition_by: Sequence[str] = ()
+    ) -> None:
         if last == 0:
             self._refuse_other_content()
         folder = files.new_path(self.location, f"{_FOLDER_PREFIX}{last}")
         try:
-            rows.write.parquet(folder)
+            rows.write.partitionBy(*partition_by).parquet(folder)
         except Exception:
             files.discard(self.spark, folder)
             raise

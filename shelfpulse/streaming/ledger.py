@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from shelfpulse.functions.rows import same_values
 from shelfpulse.functions.times import epoch_micros
-from shelfpulse.sizing import near_values_of, span_of
+from shelfpulse.sizing import broadcast_if_small, near_values_of, span_of
 from shelfpulse.sources.tables import Commit, VersionedTable
 
 # The first key as an integer, because Spark skips no row groups on a ``timestamp_ntz``.
@@ -51,8 +51,9 @@ class Ledger(VersionedTable):
             return entered.drop(_POSITION), None
 
         nearby = self._scan(*reached).where(near_values_of(entered, _POSITION))
-        same_key = same_values("earlier", "entered", self.keys)
-        earlier = nearby.alias("earlier").join(entered.alias("entered"), same_key, "left_semi")
+        touched = broadcast_if_small(entered.select(self.keys).distinct())
+        same_key = same_values("earlier", "touched", self.keys)
+        earlier = nearby.alias("earlier").join(touched.alias("touched"), same_key, "left_semi")
         return entered.drop(_POSITION), earlier.drop(_POSITION)
 
     def add(self, rows: DataFrame, label: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from shelfpulse.operators import features
 from shelfpulse.operators.features import ORDER_FEATURES
 from shelfpulse.schemas import BRONZE_ORDERS, FEATURE_REQUESTS, ORDERS
 from shelfpulse.sources import files
-from tests.support import add_file, assert_rows, at, frame, order
+from tests.support import add_file, assert_rows, at, frame, order, plan_of
 
 HOUR, DAY = 3600, 86_400
 
@@ -117,6 +119,19 @@ def test_a_snapshot_is_stamped_with_the_clock_by_default(spark, tmp_path):
     assert len(copies) == 3 and started <= loaded_at <= utc_now()
 
 
+def test_only_the_days_in_question_are_read_from_the_lake(spark, tmp_path):
+    orders = [order(n, seconds=n * DAY) for n in range(5)] + [order(9, seconds=None)]
+    lake = f"{tmp_path}/lake"
+    jobs.snapshot_orders(spark, add_file(tmp_path / "orders", orders, ORDERS), lake)
+    source = jobs.read_feature_source(spark, lake)
+    newest = features.newest_features(source, ORDER_FEATURES, at(DAY), at(2 * DAY))
+    requests = frame(spark, [(n, n, None, at(2 * DAY)) for n in range(5)], FEATURE_REQUESTS)
+    answers = features.point_in_time_join(requests.drop("product_id"), source, ORDER_FEATURES)
+    for rows in (newest, answers.where("matched")):
+        assert re.search("PartitionFilters: .*2024-01-02.*2024-01-03", plan_of(rows, "formatted"))
+        assert_rows(rows.select("order_id"), [(1,), (2,)])
+
+
 def test_a_refresh_reports_what_it_did(spark, tmp_path):
     def refresh(name, orders, load_time):
         source = add_file(tmp_path / name, orders, ORDERS)

@@ -45,3 +45,10 @@ def test_a_straggler_does_not_draw_in_the_history_after_it(spark, ledger):
     plan = plan_of(earlier, "formatted")
     for moment in (micros(day(1)), micros(day(99))):
         assert f"GreaterThanOrEqual(_position,{moment}),LessThanOrEqual(_position,{moment})" in plan
+
+
+def test_the_history_of_a_few_busy_keys_is_not_shuffled_by_key(spark, ledger, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ledger.enter(counts(spark, 1), "first batch")
+    _, earlier = ledger.enter(counts(spark, 1), "second batch")
+    assert "BroadcastHashJoin" in plan_of(earlier) and "SortMergeJoin" not in plan_of(earlier)
