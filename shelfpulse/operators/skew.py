@@ -52,17 +52,15 @@ class HotGroups:
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, a number that never falls along a hot group's order; null in others.
 
-        It is the count of cuts at or before the row. Each step of the binary search for it is a
-        projection of its own, which keeps the search in generated code.
+        It is the count of cuts at or before the row. A binary search finds it bit by bit, with one
+        projection per level of the search tree, which keeps the search in generated code.
         """
-        cuts = struct_array(self.cuts, self.cut_schema)
         place = F.when(self.is_hot(), F.struct(*_place(self.keys, self.order_by)))
         searched = rows.withColumns({"_place": place, "_slice": F.when(self.is_hot(), 0)})
-        passed = F.col("_slice")
         for power in reversed(range(len(self.cuts).bit_length())):
-            further = passed + 2**power
-            reached = F.try_element_at(cuts, further) <= F.col("_place")
-            searched = searched.withColumn("_slice", F.when(reached, further).otherwise(passed))
+            level = struct_array(self.cuts[2**power - 1 :: 2 ** (power + 1)], self.cut_schema)
+            bit = F.when(F.get(level, "_slice") <= F.col("_place"), 1).otherwise(0)
+            searched = searched.withColumn("_slice", 2 * F.col("_slice") + bit)
         return searched.drop("_place")
 
     def deal_out(self, sliced: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfpulse.operators import ordered
 from shelfpulse.operators.keyed import as_of_join, latest_per_key, lookup, with_key_in
@@ -62,6 +63,13 @@ def test_a_hot_group_is_cut_evenly_and_the_others_stay_whole(spark):
     assert max(sizes.values()) < 1_200_000 / 8 / 2
 
 
+@pytest.mark.parametrize("count", [1, 2, 7, 8, 13])
+def test_a_rows_slice_is_the_number_of_cuts_up_to_it(spark, count):
+    cut_schema = StructType.fromDDL("_group bigint, id bigint")
+    hot = HotGroups([], ["id"], [(0, 3 * n) for n in range(1, count + 1)], cut_schema, tasks=1)
+    assert_rows(hot.with_slice(spark.range(50)), [(n, min(n // 3, count)) for n in range(50)])
+
+
 def test_a_scan_shares_a_hot_group_evenly_among_tasks_in_one_shuffle(spark):
     rows = spark.range(1_600_000).withColumn("key", F.least("id", F.lit(7)))
     scanned = ordered.scan_in_order(rows, ["key"], ["id"], {"rank": ordered.sum_before(F.lit(1))})
