@@ -2,7 +2,7 @@
 
 The packages build on each other in this order:
 
-* ``functions``: column expressions.
+* ``functions`` and ``sizing``: column expressions, and choices by the size of the data.
 * ``sources``: reading and writing folders, tables, topics and databases.
 * ``operators``: transformations from DataFrames to DataFrames.
 * ``jobs`` and ``streaming``: batch and continuous jobs between locations.
