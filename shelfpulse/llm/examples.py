@@ -32,6 +32,11 @@ class SparseRows:
         sums[filled] = np.add.reduceat(terms, offsets_of(self.sizes)[filled])
         return sums
 
+    def unit_values(self) -> np.ndarray:
+        """The values, scaled so that each row has length 1."""
+        lengths = np.sqrt(self.row_sums(self.values**2), dtype=np.float32)
+        return self.values / np.repeat(lengths, self.sizes)
+
 
 @dataclass(frozen=True)
 class SampleBounds:

@@ -26,7 +26,8 @@ from shelfpulse.llm.frames import with_text_columns
 from shelfpulse.llm.texts import LETTERS_ONLY, split_words
 
 _FEATURE_BITS = 44
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 6, 8)
+_EXPECTED_TELLING_TERMS = 10
 _FIRST_FACTOR_SIZE = 0.01
 
 
@@ -41,7 +42,7 @@ class Factorization:
     max_terms: int = 1 << 18
     min_documents: int = 2
     bias_rate: float = 1.0
-    weight_rate: float = 2.0
+    weight_rate: float = 1.0
     factor_rate: float = 0.2
     l2: float = 1e-3
     batch_rows: int = 16
@@ -59,28 +60,32 @@ class ToxicityModel:
     bias: np.ndarray
 
     def known(self, rows: SparseRows) -> SparseRows:
-        """The known terms of ``rows``, by their numbers, with values that give a row length 1."""
+        """The known terms of ``rows``, by their numbers."""
         numbers = self.terms.get_indexer(rows.features)
-        sizes = np.diff(offsets_of(numbers >= 0)[offsets_of(rows.sizes)])
-        values = np.repeat(np.maximum(sizes, 1).astype(np.float32) ** -0.5, sizes)
-        return SparseRows(numbers[numbers >= 0], values, sizes)
+        found = np.flatnonzero(numbers >= 0)
+        sizes = np.diff(np.searchsorted(found, offsets_of(rows.sizes)))
+        return SparseRows(numbers[found], rows.values[found], sizes)
 
     def forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The scores of rows of known terms, the terms' scaled vectors, and their sums by row.
 
         Weights are not scaled, so that one slur counts in a long text as it does in a short one.
         """
-        vectors = self.factors.take(rows.features, axis=0) * rows.values[:, None]
+        vectors = self.factors.take(rows.features, axis=0) * rows.unit_values()[:, None]
         sums = rows.row_sums(vectors)
-        own = self.weights[rows.features] - np.einsum("ij,ij->i", vectors, vectors) / 2
+        own = self.weights[rows.features] * rows.values - np.einsum("ij,ij->i", vectors, vectors) / 2
         return sigmoid(self.bias + rows.row_sums(own) + (sums**2).sum(axis=1) / 2), vectors, sums
 
 
 def term_features(texts: pa.Array) -> SparseRows:
-    """The words of each text with A to Z folded, and their beginnings, which join inflections."""
+    """The words of each text with A to Z folded, and their beginnings, which join inflections.
+
+    A term's value is 1 plus the logarithm of its count.
+    """
     words = split_words(texts, LETTERS_ONLY, lower=True)
     kinds = [words.hashes(), *(scramble(words.hashes(size) + size) for size in _STEM_BYTES)]
-    return count_features([(hashes, words.counts) for hashes in kinds], _FEATURE_BITS)
+    rows = count_features([(hashes, words.counts) for hashes in kinds], _FEATURE_BITS)
+    return SparseRows(rows.features, 1 + np.log(rows.values), rows.sizes)
 
 
 def fit_factorization_machine(
@@ -106,7 +111,7 @@ def fit_factorization_machine(
         getattr(model, name)[at] -= rate * gradient / np.sqrt(squares[name][at])
 
     def step_factors(batch: SparseRows, errors: np.ndarray, partners: np.ndarray) -> None:
-        slopes = (errors * batch.values)[:, None] * partners
+        slopes = (errors * batch.unit_values())[:, None] * partners
         slopes += settings.l2 * model.factors[batch.features]
         places, seen = pd.factorize(batch.features)
         gradient = np.column_stack([np.bincount(places, column) for column in slopes.T])
@@ -119,7 +124,7 @@ def fit_factorization_machine(
         errors = np.repeat(scores - labels[chosen], batch.sizes)
         places, seen = pd.factorize(batch.features)
         step("bias", 0, (scores - labels[chosen]).sum(), settings.bias_rate)
-        step("weights", seen, np.bincount(places, errors), weight_rates[seen])
+        step("weights", seen, np.bincount(places, errors * batch.values), weight_rates[seen])
         if with_factors:
             step_factors(batch, errors, np.repeat(sums, batch.sizes, axis=0) - vectors)
     return model
@@ -137,7 +142,7 @@ def _credibility(rows: SparseRows, labels: np.ndarray, terms: int) -> np.ndarray
         seen * np.log(np.maximum(seen, 1e-9) / (holders * expected))
         for seen, expected in ((toxic, share), (holders - toxic, 1 - share))
     )
-    return sigmoid(log_ratio - np.log(terms + 1))
+    return sigmoid(log_ratio - np.log1p(terms / _EXPECTED_TELLING_TERMS))
 
 
 def train_toxicity_model(
