@@ -82,8 +82,7 @@ def _tree_sql(tree: dict | float) -> str:
 class BinnedExamples:
     """Training rows reduced to one weighted row per label and combination of feature bins.
 
-    Trees split only between bins, so they learn from these rows what they would from the
-    originals. The table is thus read twice in all, and not once for every level of every tree.
+    Trees can split only between bins. The table is read once, not for each level of each tree.
     """
 
     edges: dict[str, list[float]]
@@ -91,14 +90,10 @@ class BinnedExamples:
 
     @classmethod
     def of(cls, train: DataFrame, features: Sequence[str] = DEMAND_FEATURES) -> "BinnedExamples":
-        """Bin each feature at its quantiles, with one more bin for missing values."""
-        values = train.select(
-            *(F.coalesce(finite(F.col(name)), F.lit(math.nan)).alias(name) for name in features),
-            LABEL,
-        )
-        fractions = [step / (MAX_BINS - 1) for step in range(1, MAX_BINS - 1)]
-        quantiles = values.approxQuantile(list(features), fractions, 0.25 / MAX_BINS)
-        edges = {name: sorted(set(found)) or [0.0] for name, found in zip(features, quantiles)}
+        """Bin each feature, with one more bin for missing values."""
+        usable = (finite(F.col(name)).cast("double").alias(name) for name in features)
+        distinct = checkpoint(train.groupBy(*usable, LABEL).count())
+        edges = _bin_edges(distinct, features)
         bins = [f"{name}_bin" for name in features]
         # An edge belongs to the bin below it, so the bucket boundary is the next double up.
         splits = [
@@ -110,11 +105,10 @@ class BinnedExamples:
         )
         # The cast drops the metadata by which MLlib would take bins for unordered categories.
         ordered_bins = (F.col(name).cast("int").alias(name) for name in bins)
-        counted = binning.transform(values).groupBy(*ordered_bins, LABEL).count()
-        cells = checkpoint(VectorAssembler(inputCols=bins, outputCol="features").transform(counted))
-        if cells.isEmpty():
-            raise ValueError("There are no rows to train on")
-        return cls(edges, cells)
+        binned = binning.transform(distinct.fillna(math.nan, list(features)))
+        counted = binned.groupBy(*ordered_bins, LABEL).agg(F.sum("count").alias("count"))
+        cells = VectorAssembler(inputCols=bins, outputCol="features").transform(counted)
+        return cls(edges, checkpoint(cells))
 
     def fit(self, settings: Settings = Settings()) -> DemandModel:
         """Boost trees under the logistic loss."""
@@ -149,6 +143,29 @@ class BinnedExamples:
         }
 
 
+def _bin_edges(examples: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
+    """Evenly spaced picks among each class's distinct values, its least and greatest included.
+
+    Either class gets half the edges, so one that is rare is resolved as finely as the other, and
+    up to 127 values of a class each get a bin of their own however few rows have them.
+    """
+    picks = (MAX_BINS - 2) // 2
+    fractions = ", ".join(f"{pick / (picks - 1)!r}D" for pick in range(picks))
+    by_class = (
+        examples.unpivot(LABEL, list(features), "feature", "value")
+        .distinct()
+        .groupBy("feature", LABEL)
+        .agg(F.expr(f"percentile_approx(value, array({fractions}))").alias("edges"))
+        .collect()
+    )
+    if not by_class:
+        raise ValueError("There are no rows to train on")
+    edges = {name: set() for name in features}
+    for row in by_class:
+        edges[row.feature].update(row.edges or [])
+    return {name: sorted(found) or [0.0] for name, found in edges.items()}
+
+
 def train_demand_model(
     train: DataFrame, features: Sequence[str] = DEMAND_FEATURES, settings: Settings = Settings()
 ) -> DemandModel:

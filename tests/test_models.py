@@ -10,13 +10,14 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from shelfpulse.jobs import monitoring, training
-from shelfpulse.operators.demand import STATS_KEY
+from shelfpulse.operators.demand import STATS_KEY, label_demand
 from shelfpulse.operators.evaluation import backtest, score_models
 from shelfpulse.operators.model import (
     BinnedExamples,
     DemandModel,
     Settings,
     split_train_test,
+    train_demand_model,
 )
 from shelfpulse.operators.runs import compare_settings, latest_run, latest_runs
 from shelfpulse.plans import models as queries
@@ -65,6 +66,17 @@ def test_binning_bounds_what_the_trees_are_fitted_on(spark):
     assert cell_count <= 2 * 256 and weight == 300_000
 
 
+@pytest.mark.parametrize("rounding", [F.ceil, F.positive], ids=["whole", "fractional"])
+def test_high_demand_is_learnt_when_it_is_one_row_in_a_thousand(spark, rounding):
+    average = rounding(-F.log2(F.rand(1))).cast("double").alias("avg_quantity")
+    hour = (F.col("id") % 24).alias("hour_of_day")
+    examples = label_demand(spark.range(100_000, numPartitions=4).select(average, hour))
+    model = train_demand_model(examples)
+    assert examples.where(model.prediction() != F.col("high_demand")).isEmpty()
+    requests = frame(spark, [(15.5, 14), (9.9, 14)], "avg_quantity double, hour_of_day int")
+    assert [row[0] for row in requests.select(model.prediction()).collect()] == [1, 0]
+
+
 def test_the_split_is_fair_and_ignores_layout(spark):
     split = queries.split_train_test(spark, data_dir("sf0.1"))
     held_out = F.count_if(F.col("side") == "test")
