@@ -39,8 +39,8 @@ def two_sample_tail(gap: float, n: int, m: int) -> float:
 def one_sample_tail(gap: float, n: int) -> float:
     """The chance that a sample of size ``n`` lies ``gap`` or more from its own law.
 
-    Uses Durbin's matrix formula (Marsaglia, Tsang and Wang, 2003) without rescaling, which suits
-    sizes up to about a hundred.
+    Uses Durbin's matrix formula (Marsaglia, Tsang and Wang, 2003). Divided by e, the matrix holds
+    Poisson probabilities, so its powers neither overflow nor vanish at any size.
     """
     if gap <= 0.5 / n:
         return 1.0
@@ -55,5 +55,6 @@ def one_sample_tail(gap: float, n: int) -> float:
     step[-1, :] -= slack ** jump[-1, :]
     step[-1, 0] += max(2 * slack - 1, 0) ** width
     step *= inverse_factorial[jump.clip(min=0)]
-    within = np.linalg.matrix_power(step, n)[centre, centre] * (math.factorial(n) / n**n)
+    scale = math.exp(math.fsum(1 + math.log(k / n) for k in range(1, n + 1)))
+    within = np.linalg.matrix_power(step / math.e, n)[centre, centre] * scale
     return min(max(1.0 - float(within), 0.0), 1.0)

@@ -11,8 +11,7 @@ from shelfpulse.functions import exact_ks
 cloudpickle.register_pickle_by_value(exact_ks)
 
 SMALLEST_P_VALUE = 1e-9
-MAX_EXACT_TWO_SAMPLE_ROWS = 10_000
-MAX_EXACT_ONE_SAMPLE_ROWS = 100
+MAX_EXACT_ROWS = 10_000
 
 # Beyond this scaled gap every Kolmogorov-Smirnov tail lies far below SMALLEST_P_VALUE.
 _DECISIVE_SCALED_GAP = 4.0
@@ -62,8 +61,8 @@ def limit_ks_p_value(gap: Column, n: Column, m: Column) -> Column:
 def ks_p_value(gap: Column, n: Column, m: Column, small_sample_law: bool = False) -> Column:
     """The two-sided two-sample tail: exact up to 10,000 rows a side, else by the limit law.
 
-    The limit law is rough when one side is large and the other tiny. With ``small_sample_law``
-    the large side then stands for the true distribution, and the exact one-sample law is used.
+    The limit law is rough when only one side is larger than that. With ``small_sample_law`` that
+    side then stands for the true distribution, and the exact one-sample law is used.
     """
 
     @F.arrow_udf("double")
@@ -79,8 +78,8 @@ def ks_p_value(gap: Column, n: Column, m: Column, small_sample_law: bool = False
         return pa.array(list(map(tail, *tests)), pa.float64())
 
     size = _effective_size(n, m)
-    two_sample = F.greatest(n, m) <= MAX_EXACT_TWO_SAMPLE_ROWS
-    one_sample = F.lit(small_sample_law) & (size <= MAX_EXACT_ONE_SAMPLE_ROWS)
+    two_sample = F.greatest(n, m) <= MAX_EXACT_ROWS
+    one_sample = F.lit(small_sample_law) & (F.least(n, m) <= MAX_EXACT_ROWS)
     undecided = gap * F.sqrt(size) < _DECISIVE_SCALED_GAP
     exact = exact_tail(
         F.when((two_sample | one_sample) & undecided, gap),

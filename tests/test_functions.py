@@ -112,6 +112,16 @@ def test_the_sizes_choose_the_law(spark):
     ]
 
 
+@pytest.mark.parametrize(("n", "gap"), [(100, 0.1345), (101, 0.1345), (1000, 0.042)])
+def test_one_law_holds_for_every_small_side(spark, n, gap):
+    p_value = probability.ks_p_value(F.lit(gap), F.lit(n), F.lit(10**9), small_sample_law=True)
+    one_sided = gap * sum(
+        math.comb(n, j) * (1 - gap - j / n) ** (n - j) * (gap + j / n) ** (j - 1)
+        for j in range(math.ceil(n * (1 - gap)))
+    )
+    assert evaluate(spark, p_value) == [pytest.approx(2 * one_sided, rel=1e-4)]
+
+
 def test_chi_square_and_normal_tails(spark):
     assert evaluate(
         spark,
