@@ -9,6 +9,7 @@ asks, and works on batches and streams alike.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,10 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+# A message is parsed inside a frame. It cannot know these names, so it cannot forge the frame.
+_FRAME, _END_MARK = (f"{name}_{uuid4().hex[:16]}" for name in ("frame", "end"))
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TYPE_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 _SNAPSHOT_POSITION = -(2**62)
 
 
@@ -134,8 +139,8 @@ def _typed_part(texts: Column, names: Sequence[str]) -> Column:
 
 def _parse(parts: Mapping[str, Sequence[str]], types: Mapping[str, T.DataType]) -> Column:
     structs = {part: schema_of(**{n: types[n] for n in names}) for part, names in parts.items()}
-    element = schema_of(payload=schema_of(op=TEXT, **structs), _end_of_message=INT)
-    frame = schema_of(values=T.ArrayType(element), damaged=TEXT)
+    element = schema_of(payload=schema_of(op=TEXT, **structs), **{_END_MARK: INT})
+    frame = schema_of(**{_FRAME: T.ArrayType(element)}, damaged=TEXT)
     return F.from_json(_framed(), frame, _STRICT_JSON)
 
 
@@ -144,13 +149,13 @@ def _framed() -> Column:
 
     Spark's parser ignores whatever follows a first value. Here it has to account for every byte.
     """
-    return F.concat(F.lit('{"values":['), _text(), F.lit(',{"_end_of_message":1}]}'))
+    return F.concat(F.lit(f'{{"{_FRAME}":['), _text(), F.lit(f',{{"{_END_MARK}":1}}]}}'))
 
 
 def _sole_object(parsed: Column) -> Column:
-    values = parsed["values"]
-    marked = (F.size(values) == 2) & F.get(values, 1)["_end_of_message"].isNotNull()
-    return F.when(marked, F.get(values, 0).dropFields("_end_of_message"))
+    values = parsed[_FRAME]
+    marked = (F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull()
+    return F.when(marked, F.get(values, 0).dropFields(_END_MARK))
 
 
 def _text() -> Column:
@@ -229,7 +234,7 @@ def audit_changes(messages: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     # Read as text, 5 and "5" look alike, so the type of an unusual op is checked separately.
-    written_op = F.try_variant_get(F.try_parse_json(_text()), "$.payload.op", "variant")
+    written_op = F.from_json(_text(), "payload struct<op variant>")["payload"]["op"]
     is_text = F.col("op").isin(*CHANGE_OPS) | (F.schema_of_variant(written_op) == "STRING")
     return unwrap_payload(messages, after=fields).select(
         *messages.columns,
@@ -242,3 +247,25 @@ def audit_changes(messages: DataFrame) -> DataFrame:
 def count_changes(audit: DataFrame) -> DataFrame:
     """The number of audited messages of each status and op."""
     return audit.groupBy("status", "op").agg(F.count("*").alias("message_count"))
+
+
+def field_types(messages: DataFrame) -> DataFrame:
+    """``arrived_at``, ``field_name`` and ``json_type`` for each field of each message's new row.
+
+    Of a repeated name the last counts, and a missing order field has the type ``absent``.
+    """
+    with_row = unwrap_payload(messages, after=["order_id"]).where(F.col("after").isNotNull())
+    # With an "s" put before every name and string, the first letter of any value tells its type.
+    marked = F.regexp_replace(_text(), _JSON_STRING, '"s$1"')
+    row = F.from_json(marked, "spayload struct<safter map<string, string>>")["spayload"]["safter"]
+    last_first = with_row.select("arrived_at", F.reverse(F.map_entries(row)).alias("fields"))
+
+    expected = F.lit([f"s{name}" for name in ORDER_FIELDS.names])
+    named = last_first.withColumn("name", F.explode(F.array_union("fields.key", expected)))
+    place = F.array_position("fields.key", F.col("name")).cast("int")
+    value = F.get("fields.value", place - 1)
+    json_type = F.when(place == 0, "absent").when(value.isNull(), "null")
+    for letter, name in _TYPE_BY_INITIAL.items():
+        json_type = json_type.when(value.startswith(letter), name)
+    field_name = F.substr("name", F.lit(2)).alias("field_name")
+    return named.select("arrived_at", field_name, json_type.otherwise("number").alias("json_type"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.times import epoch_micros, epoch_millis, start_of_hour
 from shelfpulse.operators.changes import LOGGED_OPS
-from shelfpulse.operators.envelopes import audit_changes, filter_ops, unwrap_payload
+from shelfpulse.operators.envelopes import audit_changes, field_types, filter_ops, unwrap_payload
 from shelfpulse.operators.ordered import max_before, scan_in_order
+from shelfpulse.sources.workspace import checkpoint
 
 LAG_PERCENTILES = (50, 95, 99)
 
@@ -64,3 +65,25 @@ def hourly_capture_lag(messages: DataFrame, rank_error: float = 0.001) -> DataFr
         F.max("lag").alias("max_lag_ms"),
         *(sketch[i].alias(f"p{p}_lag_ms") for i, p in enumerate(LAG_PERCENTILES)),
     )
+
+
+def daily_schema(messages: DataFrame) -> DataFrame:
+    """Per day, how many new rows carry each field with each JSON type, and from when to when.
+
+    It shows a renamed, added or retyped field, which the demand jobs would ignore or read as null.
+    """
+    day = F.col("arrived_at").cast("date").alias("message_day")
+    counts = checkpoint(
+        field_types(messages)
+        .groupBy(day, "field_name", "json_type")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
+    )
+    # Every message has this field once, if only as an absent one.
+    days = counts.where(F.col("field_name") == "order_id").groupBy("message_day")
+    totalled = counts.join(days.agg(F.sum("message_count").alias("messages")), "message_day")
+    share = (F.col("message_count") / F.col("messages")).alias("day_share")
+    return totalled.select(*counts.columns[:4], share, "first_seen", "last_seen")

@@ -37,6 +37,10 @@ ODD_VALUES = [
     b'{"payload": {"after": "", "op": "u"}}',
     b'{"payload": "{\\"op\\": \\"c\\"}"}',
     b'{"op": "d", "after": {"quantity": 9}, "payload": {"op": "c", "after": {}}}',
+    b'1],"values":[' + INSERT,
+    INSERT + b',{"_end_of_message":1}]} junk',
+    b'{"x": 1, "x": 2, "payload": {"op": "C", "after": {}}}',
+    b'{"payload": {"op": {"x": 1, "x": 2}, "after": {}}}',
 ]
 
 
@@ -126,6 +130,20 @@ def test_counts_cover_every_message(spark):
     )
 
 
+def test_field_types_are_those_that_python_reads(spark):
+    tangled = rb"""{"a": 1, "\u0061": "1", "": [{"b": 1, "b": 2}], "q\"\\": "{\"", "o": {"s": "x"},
+        "quantity": null, "t": true, "f": false, "n": -1e999,
+        "Order_id": "%b"}""" % (b"\\n" * 40_000)
+    values = [*ODD_VALUES, b'{"after": {"no": 1}, "payload": {"after": %b}}' % tangled]
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    expected = []
+    for value in (value for value in values if audit_with_python(value)[0] == "ok"):
+        row = json.loads(value)["payload"]["after"]
+        found = {name: names.get(type(member), "number") for name, member in row.items()}
+        expected += (dict.fromkeys(envelopes.ORDER_FIELDS.names, "absent") | found).items()
+    assert_rows(envelopes.field_types(topic(spark, values)).drop("arrived_at"), expected)
+
+
 def test_fields_are_null_unless_written_in_range(spark):
     values = [
         envelope("u", "7", order_id="1", total_amount="1.5e2", order_timestamp=micros(NOON)),
