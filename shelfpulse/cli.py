@@ -1,7 +1,8 @@
 """Run one of the shop's jobs or ready-made queries.
 
 A table is a path, or db:TABLE:KEY[,KEY...] together with --connection. A topic is a path, or
-kafka://HOST:PORT/NAME. Times are in ISO form and mean UTC, and durations are in seconds.
+kafka://HOST:PORT/NAME. Times are in ISO form and mean UTC, and durations are in seconds. A feature
+view is the name of a built-in one, or a JSON file that declares it.
 """
 
 import argparse
@@ -35,8 +36,7 @@ from shelfpulse.plans.catalog import run_query
 from shelfpulse.session import build_session
 from shelfpulse.sources.database import Connection, DatabaseTable, scan_query
 from shelfpulse.sources.locations import materialize_parquet
-from shelfpulse.sources.tables import compact_table, list_superseded
-from shelfpulse.streaming import capture, closed_windows, demand
+from shelfpulse.streaming import capture, closed_windows, demand, wall_clock
 from shelfpulse.streaming import features as live_features
 from shelfpulse.streaming import monitoring as live_monitoring
 from shelfpulse.streaming import pricing as live_pricing
@@ -45,6 +45,7 @@ from shelfpulse.streaming.running import Pace
 COMMANDS = (
     loading.load_products,
     loading.load_orders,
+    loading.seed_database,
     capture.capture_changes,
     capture.deliver_orders,
     capture.mirror_orders,
@@ -58,13 +59,16 @@ COMMANDS = (
     demand.keep_stats_without_resends,
     demand.keep_stats_by_order_time,
     closed_windows.emit_closed_windows,
-    closed_windows.emit_wall_clock_windows,
+    wall_clock.emit_wall_clock_windows,
+    wall_clock.keep_live_stats,
     features.snapshot_orders,
     features.materialize_features,
     features.materialize_new_loads,
     features.refresh_features,
     features.historical_features,
+    features.retrieve_features,
     live_features.push_online_features,
+    live_features.push_feature_rows,
     live_features.answer_feature_requests,
     training.train_model,
     training.tune_model,
@@ -73,13 +77,13 @@ COMMANDS = (
     pricing.price_catalog,
     live_pricing.answer_price_requests,
     live_pricing.keep_window_prices,
+    live_pricing.price_from_live_demand,
     monitoring.drift_report,
+    monitoring.publish_drift_report,
     monitoring.retrain_on_drift,
     live_monitoring.watch_topic_health,
     live_monitoring.watch_request_drift,
     end_to_end.orders_to_prices,
-    compact_table,
-    list_superseded,
     run_query,
 )
 
@@ -88,8 +92,9 @@ OPTION_HELP = {
     "avg": "truncate or exact",
     "baseline": "table of the features that the model was trained on",
     "batch_size": "most files or Kafka messages in one batch",
+    "bounds": "values of the first dividing column at which to cut the read",
     "data_dir": "folder that holds the shop's tables",
-    "delay": "how long a window stays open after its end, such as '30 seconds'",
+    "delay": "seconds for which a window stays open after its end",
     "depths": "tree depths to try",
     "end": "last event time to take",
     "every": "run on, with a batch this often, such as '5 seconds'",
@@ -97,6 +102,7 @@ OPTION_HELP = {
     "home": "folder for everything that the jobs write",
     "initial": "table whose rows the output starts with",
     "intake": "table of offered lines",
+    "journal": "folder that keeps every insert with its processing time",
     "lake": "folder of the lake's copy of the orders",
     "learning_rate": "weight of each further tree",
     "load_id": "name of the load, under which it can be repeated safely",
@@ -106,9 +112,12 @@ OPTION_HELP = {
     "n_estimators": "number of trees",
     "name": "name of the query",
     "online": "online feature table",
+    "online_tables": "online table of each view",
+    "order_intake": "table of offered orders",
     "orders": "orders table",
     "output": "folder to append to",
     "prefix": "first part of the topic names",
+    "product_intake": "table of offered products",
     "products": "catalog table",
     "quarantine": "folder for rejected lines",
     "query": "SQL for the database to evaluate",
@@ -120,8 +129,8 @@ OPTION_HELP = {
     "set_aside": "folder for orders that do not count",
     "size": "length of a window in seconds",
     "source": "table to read",
-    "sources": "where each captured table is read for its snapshot",
-    "split_by": "numeric column on which to divide the read",
+    "sources": "where each captured table or feature view is read",
+    "split_by": "columns on which to divide the read",
     "start": "earliest or latest in a topic, or else the first event time to take",
     "state": "folder in which the stream keeps its position",
     "stats": "statistics table",
@@ -131,17 +140,24 @@ OPTION_HELP = {
     "target": "table to upsert into",
     "test_size": "share of the rows to hold out",
     "topic": "change topic",
+    "topics": "folder or kafka://HOST:PORT that holds one topic for each table",
     "tree_counts": "numbers of trees to try",
-    "view": "feature view",
+    "view": f"JSON file of a feature view, or {' or '.join(FEATURE_VIEWS)}",
+    "views": "feature views, each a JSON file or the name of a built-in one",
 }
 
 # Parameters of these types are given on the command line field by field.
 _OPTION_GROUPS = (Pace, Settings)
 
+
+def _feature_view(text: str) -> FeatureView:
+    return FEATURE_VIEWS.get(text) or FeatureView.declared(json.loads(Path(text).read_text()))
+
+
 _READERS = {
     datetime: datetime.fromisoformat,
     timedelta: lambda seconds: timedelta(seconds=float(seconds)),
-    FeatureView: FEATURE_VIEWS.get,
+    FeatureView: _feature_view,
 }
 
 
@@ -161,7 +177,6 @@ def build_parser() -> argparse.ArgumentParser:
                 f"--{_dashed(name)}",
                 required=required,
                 nargs="+" if get_origin(kind) is Sequence else None,
-                choices=FEATURE_VIEWS if kind is FeatureView else None,
                 help=OPTION_HELP[name] + ("" if required or default is None else usual),
             )
         command.add_argument(

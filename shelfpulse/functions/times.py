@@ -4,7 +4,7 @@ Spark's own ``unix_micros`` and ``date_trunc`` read a ``timestamp_ntz`` in the s
 shifts it and mangles the hours around a daylight-saving change. Interval arithmetic does not.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +56,12 @@ def from_instant(instant: Column) -> Column:
     return from_epoch_micros(F.unix_micros(instant))
 
 
+def start_of_window(time: Column, size: timedelta) -> Column:
+    """The start of the epoch-aligned window of ``size`` that holds ``time``; null for null."""
+    micros = size // timedelta(microseconds=1)
+    return time - F.expr(_MICROSECOND) * F.pmod(epoch_micros(time), F.lit(micros))
+
+
 def start_of_hour(time: Column) -> Column:
     """The start of the hour that holds ``time``."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

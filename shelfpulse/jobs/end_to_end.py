@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.jobs.training import load_latest_model, run_training
+from shelfpulse.operators.changes import ORDERS_TOPIC
 from shelfpulse.operators.demand import DEMAND_FEATURES
 from shelfpulse.operators.model import DemandModel
 from shelfpulse.operators.pricing import price_windows
 from shelfpulse.sources.locations import Location, read_table
 from shelfpulse.sources.run_store import RunStore
+from shelfpulse.sources.topics import topic_location
 from shelfpulse.streaming.capture import capture_changes
 from shelfpulse.streaming.demand import keep_product_stats
 
@@ -19,8 +21,9 @@ def orders_to_prices(spark: SparkSession, orders: Location, log: str, home: str)
     Everything is kept below ``home``, and a later run there goes on from where this one ended.
     Returns the decision on every window that has an average.
     """
-    topic, stats, store = f"{home}/topic", f"{home}/product_stats", f"{home}/run_store"
-    capture_changes(spark, [orders], log, topic, f"{home}/capture_state").awaitTermination()
+    topics, stats, store = f"{home}/topics", f"{home}/product_stats", f"{home}/run_store"
+    capture_changes(spark, [orders], log, topics, f"{home}/capture_state").awaitTermination()
+    topic = topic_location(topics, ORDERS_TOPIC)
     counting = keep_product_stats(spark, topic, stats, f"{home}/rejects", f"{home}/stats_state")
     counting.awaitTermination()
 

@@ -1,25 +1,31 @@
 """From the orders table to the lake, and from the lake to the online feature table."""
 
+from collections import Counter
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfpulse.functions.rows import same_values
-from shelfpulse.functions.times import from_instant, time_literal
+from shelfpulse.functions.times import time_literal
 from shelfpulse.operators.features import (
     ORDER_FEATURES,
     FeatureView,
+    checked_source,
+    lookup_features,
     newest_features,
     point_in_time_join,
     stage_orders,
 )
-from shelfpulse.schemas import BRONZE_ORDERS, FEATURE_REQUESTS, ORDERS
+from shelfpulse.operators.ordered import max_before, scan_in_order
+from shelfpulse.schemas import BRONZE_ORDERS, ORDERS
+from shelfpulse.sizing import broadcast_if_small, span_of
 from shelfpulse.sources.locations import Location, materialize_parquet, read_table
+from shelfpulse.sources.progress import record_time, recorded_times
 from shelfpulse.sources.tables import KeyedTable
-
-_PROGRESS = "materialized_until"
+from shelfpulse.sources.workspace import checkpoint
 
 
 def snapshot_orders(
@@ -27,7 +33,7 @@ def snapshot_orders(
 ) -> DataFrame:
     """Copy the whole orders table into the lake with one load time, replacing the previous copy.
 
-    The copy has one folder per order day. Returns the lake's table as it is afterwards.
+    The copy is plain Parquet with one folder per order day. Returns it as it is afterwards.
     """
     view = ORDER_FEATURES
     staged = stage_orders(read_table(spark, source, ORDERS), load_time)
@@ -39,31 +45,51 @@ def snapshot_orders(
 def read_feature_source(
     spark: SparkSession, source: Location, view: FeatureView = ORDER_FEATURES
 ) -> DataFrame:
-    """Read a view's source, after checking that both of its time columns are timestamps."""
-    rows = read_table(spark, source)
-    for name in view.times:
-        kind = rows.schema[name].dataType if name in rows.columns else None
-        if isinstance(kind, T.TimestampType):
-            rows = rows.withColumn(name, from_instant(F.col(name)))
-        elif not isinstance(kind, T.TimestampNTZType):
-            found = kind.simpleString() if kind else "missing"
-            raise TypeError(f"{view.name} needs {name} to be a timestamp, but it is {found}")
-    return rows
+    """Read a view's source, after checking its columns against the view."""
+    return checked_source(read_table(spark, source), view)
 
 
 def historical_features(
     spark: SparkSession, requests: Location, source: Location, view: FeatureView = ORDER_FEATURES
 ) -> DataFrame:
     """Answer each request once with the features that its entity had at its time."""
-    asked = read_table(spark, requests, FEATURE_REQUESTS)
     return point_in_time_join(
-        asked.select("request_id", view.entity, "event_timestamp"),
+        read_table(spark, requests).select("request_id", view.entity, "event_timestamp"),
         read_feature_source(spark, source, view),
         view,
         request_id="request_id",
     )
 
 
+def retrieve_features(
+    spark: SparkSession,
+    requests: Location,
+    views: Sequence[FeatureView],
+    sources: Sequence[Location],
+    online_tables: Sequence[str],
+) -> DataFrame:
+    """Answer each request once with the current and the point-in-time features of several views.
+
+    Each view gives ``online_<view>_time`` and ``online_<field>``, and the same with ``past_`` for
+    the request's time. A field that several views have is named ``<view>_<field>``.
+    """
+    asked = read_table(spark, requests)
+    uses = Counter(field for view in views for field in view.fields)
+
+    def named(answers: DataFrame, view: FeatureView, when: str) -> DataFrame:
+        names = {"feature_timestamp": f"{view.name}_time"}
+        names |= {name: name if uses[name] == 1 else f"{view.name}_{name}" for name in view.fields}
+        renamed = (F.col(old).alias(f"{when}_{new}") for old, new in names.items())
+        return answers.select("request_id", *renamed)
+
+    current, past = [], []
+    for view, source, online in zip(views, sources, online_tables, strict=True):
+        keys, stored = asked.select("request_id", view.entity), read_table(spark, online)
+        current.append(named(lookup_features(keys, stored, view, "request_id"), view, "online"))
+        past.append(named(historical_features(spark, requests, source, view), view, "past"))
+    return reduce(lambda left, right: left.join(right, "request_id"), current + past)
+
+
 def online_table(
     spark: SparkSession, location: str, view: FeatureView = ORDER_FEATURES
 ) -> KeyedTable:
@@ -91,22 +117,24 @@ def materialize_features(
 def materialize_new_loads(
     spark: SparkSession, source: Location, online: str, view: FeatureView = ORDER_FEATURES
 ) -> DataFrame:
-    """Bring the online table forward with one run for each lake load that it has not yet seen.
+    """Bring the online table forward from where the last run ended, over each newer lake load.
 
-    A run takes the rows of its load whose event time lies between the previous load and its own.
-    Its end is committed together with its rows, so an interrupted run is simply done again.
-    Returns the online table as it is afterwards.
+    A load gives its rows whose event time lies between the previous load and its own. Later loads
+    so give later rows, and any number of them are merged in one pass with the outcome of one run
+    each. The end is recorded after the merge, so an interrupted run is simply done again. Returns
+    the online table as it is afterwards.
     """
-    table = online_table(spark, online, view)
-    rows, created = read_feature_source(spark, source, view), F.col(view.created_time)
-    progress = table.notes().get(_PROGRESS)
-    start = datetime.fromisoformat(progress) if progress else None
-    unseen = rows.where(created > time_literal(start) if start else created.isNotNull())
-    for end in sorted(load for (load,) in unseen.select(created).distinct().collect()):
-        features = newest_features(rows.where(created == time_literal(end)), view, start, end)
-        table.merge(features, **{_PROGRESS: end.isoformat()})
-        start = end
-    table.start_with(newest_features(unseen, view).where(F.lit(False)))
+    table, runs = online_table(spark, online, view), f"{online}/_materialized_until"
+    start = time_literal(max(recorded_times(spark, runs), default=datetime.min))
+    load = F.col(view.created_time)
+    unseen = read_feature_source(spark, source, view).where(load > start)
+    loads = checkpoint(unseen.select(load).distinct())
+    periods = scan_in_order(loads, [], [view.created_time], {"_previous": max_before(load)})
+    in_period = F.col(view.event_time).between(F.coalesce("_previous", start), load)
+    taken = unseen.join(broadcast_if_small(periods), view.created_time).where(in_period)
+    table.merge(newest_features(taken, view))
+    if span := span_of(loads, view.created_time):
+        record_time(spark, runs, span[1])
     return table.read()
 
 
@@ -119,7 +147,7 @@ def refresh_features(
     """
     view = ORDER_FEATURES
     table = online_table(spark, online, view)
-    before = table.read() if table.exists() else None
+    before = checkpoint(table.read().select(view.entity, *view.times)) if table.exists() else None
     snapshot_orders(spark, source, lake, load_time)
     after = materialize_features(spark, lake, online, view=view)
     if before is None:

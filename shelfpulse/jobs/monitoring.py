@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfpulse import schemas
 from shelfpulse.functions.literals import literal_frame
+from shelfpulse.jobs.drift_page import render_page
 from shelfpulse.jobs.training import EXPERIMENT, run_training, skip_if_empty
 from shelfpulse.operators.demand import DEMAND_FEATURES, demand_features
+from shelfpulse.operators.distributions import histograms
 from shelfpulse.operators.drift import dataset_drift, wasserstein_drift
 from shelfpulse.operators.runs import FINISHED
+from shelfpulse.sources import files
 from shelfpulse.sources.locations import Location, materialize_parquet, read_table
 from shelfpulse.sources.run_store import RunStore
 
@@ -29,11 +32,7 @@ def drift_report(
     It has one row per feature, with the test that suits it and the verdict on the whole data set.
     An empty statistics table gives no rows and saves nothing.
     """
-    current = demand_features(read_table(spark, stats, schemas.PRODUCT_STATS))
-    if baseline is None:
-        expected = literal_frame(spark, zip(*DEFAULT_BASELINE.values()), BASELINE_SCHEMA)
-    else:
-        expected = read_table(spark, baseline, BASELINE_SCHEMA)
+    expected, current = _samples(spark, stats, baseline)
     results = dataset_drift(expected, current, ks_law="small_sample")
     if skip_if_empty(current, "the drift report"):
         return results
@@ -41,6 +40,34 @@ def drift_report(
     return read_table(spark, report)
 
 
+def publish_drift_report(
+    spark: SparkSession, stats: Location, report: str, baseline: Location | None = None
+) -> DataFrame:
+    """Save the drift tests together with both distributions of each feature, and a page of them.
+
+    ``report`` gets the Parquet tables ``tests`` and ``distributions``, and ``report.html``. Returns
+    them as one row per feature and bin of width 1. An empty statistics table saves nothing.
+    """
+    expected, current = _samples(spark, stats, baseline)
+    tests, bins = dataset_drift(expected, current), histograms(expected, current, DEMAND_FEATURES)
+    if not skip_if_empty(current, "the drift report"):
+        materialize_parquet(tests, f"{report}/tests")
+        materialize_parquet(bins, f"{report}/distributions")
+        tests, bins = (read_table(spark, f"{report}/{name}") for name in ("tests", "distributions"))
+        files.write_text(spark, f"{report}/report.html", render_page(tests, bins))
+    counts = bins.select("column_name", "bin_start", "baseline_count", "current_count")
+    return counts.join(tests.drop("statistic", "drift_share"), "column_name")
+
+
+def _samples(
+    spark: SparkSession, stats: Location, baseline: Location | None
+) -> tuple[DataFrame, DataFrame]:
+    current = demand_features(read_table(spark, stats, schemas.PRODUCT_STATS))
+    if baseline is None:
+        return literal_frame(spark, zip(*DEFAULT_BASELINE.values()), BASELINE_SCHEMA), current
+    return read_table(spark, baseline, BASELINE_SCHEMA), current
+
+
 def retrain_on_drift(
     spark: SparkSession,
     stats: Location,

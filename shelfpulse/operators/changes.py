@@ -16,6 +16,7 @@ from shelfpulse.schemas import ORDERS
 
 ORDERS_TABLE = "public.orders"
 TOPIC_PREFIX = "dbserver1"
+ORDERS_TOPIC = f"{TOPIC_PREFIX}.{ORDERS_TABLE}"
 LOGGED_OPS = ("c", "u", "d")
 
 # Amounts travel as doubles, so they agree when they lie within half a cent.

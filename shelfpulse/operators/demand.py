@@ -25,13 +25,13 @@ def tumbling_window(time: str, size: timedelta = WINDOW) -> Column:
     return F.window(time, f"{size.total_seconds():f} seconds").alias("window")
 
 
-def window_totals(orders: DataFrame, time: str, size: timedelta = WINDOW) -> DataFrame:
+def window_totals(orders: DataFrame, time: str, size: timedelta = WINDOW, *by: str) -> DataFrame:
     """Count the orders and add up their quantities per product and tumbling window of ``time``.
 
     Orders without a time are left out, and those without a product form a group of their own.
-    Unlike averages, totals of separate batches can be added together.
+    Columns in ``by`` divide the groups further. Unlike averages, totals can be added together.
     """
-    totals = orders.groupBy("product_id", tumbling_window(time, size)).agg(
+    totals = orders.groupBy("product_id", tumbling_window(time, size), *by).agg(
         F.count("*").alias("order_count"),
         F.count("quantity").alias("quantity_count"),
         F.sum("quantity").alias("quantity_sum"),
@@ -41,6 +41,7 @@ def window_totals(orders: DataFrame, time: str, size: timedelta = WINDOW) -> Dat
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         *WINDOW_TOTALS,
+        *by,
     )
 
 

@@ -126,9 +126,9 @@ def compare_distributions(
 
 
 def compare_with_shared_baseline(
-    baseline_counts: DataFrame, current_counts: DataFrame, by: Sequence[str]
+    baseline_steps: DataFrame, current_steps: DataFrame, by: Sequence[str]
 ) -> DataFrame:
-    """Compare every group of ``by`` with one and the same baseline, given their ``count_values``.
+    """Compare every group of ``by`` with one and the same baseline, given ``distribution_steps``.
 
     Gives ``baseline_rows``, ``current_rows``, ``baseline_stddev`` and ``area`` as
     ``compare_distributions`` does, but never copies the baseline to each group.
@@ -139,7 +139,9 @@ def compare_with_shared_baseline(
     a trough where F climbs to the level of a step. So each step of H needs just two look-ups in
     F, one by value and one by share.
     """
-    steps = _distribution_steps(baseline_counts, current_counts, by)
+    steps = baseline_steps.withColumn("is_baseline", F.lit(True)).unionByName(
+        current_steps.withColumn("is_baseline", F.lit(False)), allowMissingColumns=True
+    )
     is_baseline, by_share, own = F.col("is_baseline"), F.col("by_share"), F.col("step")
     share = F.when(is_baseline, own.share_below).otherwise(own.share)
     axes = steps.withColumn("by_share", F.explode(F.lit([False, True]))).withColumns(
@@ -177,14 +179,12 @@ def compare_with_shared_baseline(
     )
 
 
-def _distribution_steps(
-    baseline_counts: DataFrame, current_counts: DataFrame, by: Sequence[str]
-) -> DataFrame:
-    """One ``step`` per sample and value. Its ``moment`` is the part of the mean up to there."""
-    counts = baseline_counts.withColumn("is_baseline", F.lit(True)).unionByName(
-        current_counts.withColumn("is_baseline", F.lit(False)), allowMissingColumns=True
-    )
-    sample = ["is_baseline", *by, "column_name"]
+def distribution_steps(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The distribution functions of ``count_values``, stored as one ``step`` for each value.
+
+    A step's ``moment`` is the part of the mean up to there.
+    """
+    sample = [*by, "column_name"]
     value, count, rows = F.col("number"), F.col("count"), F.col("rows")
     scanned = scan_in_order(
         checkpoint(counts),

@@ -17,7 +17,11 @@ from shelfpulse.functions.probability import (
     limit_ks_p_value,
     normal_p_value,
 )
-from shelfpulse.operators.distributions import compare_distributions, compare_with_shared_baseline
+from shelfpulse.operators.distributions import (
+    compare_distributions,
+    compare_with_shared_baseline,
+    distribution_steps,
+)
 
 ALPHA = 0.05
 DISTANCE_THRESHOLD = 0.1
@@ -282,17 +286,17 @@ def with_dataset_verdict(
 
 
 def drift_trend(
-    baseline_counts: DataFrame,
+    baseline_steps: DataFrame,
     current_counts: DataFrame,
     by: Sequence[str],
     threshold: float = DISTANCE_THRESHOLD,
 ) -> DataFrame:
     """The Wasserstein drift of each period or segment ``by`` from the whole baseline.
 
-    It takes ``count_values`` of both sides, so a stream can keep the counts up to date instead of
-    the rows.
+    It takes the baseline's ``distribution_steps`` and the current ``count_values``, so a stream can
+    work out the first once and keep the second up to date.
     """
-    test = _wasserstein(threshold)
-    return compare_with_shared_baseline(baseline_counts, current_counts, by).select(
+    test, current_steps = _wasserstein(threshold), distribution_steps(current_counts, by)
+    return compare_with_shared_baseline(baseline_steps, current_steps, by).select(
         *by, *_SIZES, test.score.alias("distance"), test.drifted.alias("drifted")
     )

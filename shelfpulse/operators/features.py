@@ -7,10 +7,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfpulse.functions.numbers import finite
 from shelfpulse.functions.rows import none_null, same_values
-from shelfpulse.functions.times import time_literal, utc_now
+from shelfpulse.functions.times import from_instant, time_literal, utc_now
 from shelfpulse.operators.demand import WINDOW, is_high_demand
 from shelfpulse.operators.keyed import as_of_join, latest_per_key, lookup
 from shelfpulse.schemas import ORDERS
@@ -34,6 +35,13 @@ class FeatureView:
     ttl: timedelta
     fields: Mapping[str, str]
 
+    @classmethod
+    def declared(cls, declaration: Mapping) -> "FeatureView":
+        """The view that a JSON object declares by these attributes, with ``ttl`` in seconds."""
+        if set(declaration) != set(cls.__annotations__):
+            raise ValueError(f"A feature view is declared by {', '.join(cls.__annotations__)}")
+        return cls(**{**declaration, "ttl": timedelta(seconds=declaration["ttl"])})
+
     @property
     def times(self) -> list[str]:
         """The columns that tell which of an entity's rows is the newer."""
@@ -87,6 +95,23 @@ def _one_load(copies: DataFrame, load_time: Column) -> DataFrame:
     return load.drop(LOADED_AT).dropDuplicates(["order_id"])
 
 
+def checked_source(source: DataFrame, view: FeatureView) -> DataFrame:
+    """A view's source, batch or stream, once it is known to have the columns that are declared.
+
+    Both time columns must be timestamps, and come out as zoneless UTC times.
+    """
+    for name in view.times:
+        kind = source.schema[name].dataType if name in source.columns else None
+        if isinstance(kind, T.TimestampType):
+            source = source.withColumn(name, from_instant(F.col(name)))
+        elif not isinstance(kind, T.TimestampNTZType):
+            found = kind.simpleString() if kind else "missing"
+            raise TypeError(f"{view.name} needs {name} to be a timestamp, but it is {found}")
+    if missing := [name for name in (view.entity, *view.fields) if name not in source.columns]:
+        raise ValueError(f"The source of {view.name} lacks {', '.join(missing)}")
+    return source
+
+
 def project_feature_view(source: DataFrame, view: FeatureView) -> DataFrame:
     """The view's entity, its two times and its typed fields."""
     return source.select(view.entity, *view.times, *view.typed_fields())

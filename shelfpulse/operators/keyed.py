@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.rows import none_null
 from shelfpulse.operators.ordered import group_sum, last_before, scan_in_order
 from shelfpulse.operators.skew import find_hot_groups
-from shelfpulse.sizing import fits_broadcast
+from shelfpulse.sizing import fits_broadcast, is_broadcast_anyway
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
@@ -37,8 +37,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str | None = Non
     def joined(part: DataFrame, known: DataFrame) -> DataFrame:
         return without_copies(part, row_id).join(known, key, "left")
 
-    hot = find_hot_groups(rows, [key])
-    if not hot:
+    if is_broadcast_anyway(table) or not (hot := find_hot_groups(rows, [key])):
         return joined(rows, table)
     # Hot keys are known by their hash, which depends on the type.
     table = table.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType))

@@ -1,18 +1,20 @@
 """Turning the demand model's class into a price recommendation, and judging what it is worth."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.numbers import finite
+from shelfpulse.functions.times import start_of_window
 from shelfpulse.operators.demand import (
     STATS_KEY,
     WINDOW,
     demand_features,
     label_next_window,
     product_window_stats,
-    tumbling_window,
 )
-from shelfpulse.operators.keyed import latest_per_key
+from shelfpulse.operators.keyed import as_of_join, latest_per_key
 from shelfpulse.operators.model import DemandModel
 
 # For high demand and for normal demand. The confidences are fixed figures, not probabilities.
@@ -21,6 +23,8 @@ CONFIDENCES = (0.95, 0.80)
 
 DECISION = ("high_demand", "confidence", "recommended_price_multiplier")
 
+MAX_WINDOW_AGE = timedelta(days=1)
+
 _REVENUE = "decimal(24,2)"
 
 
@@ -67,6 +71,25 @@ def current_multipliers(model: DemandModel, products: DataFrame, stats: DataFram
     )
 
 
+def price_by_last_window(model: DemandModel, requests: DataFrame, stats: DataFrame) -> DataFrame:
+    """Decide each request, once, on the last window of its product that had closed by its time.
+
+    A request gets nulls if no window with an average closed in the day before ``event_timestamp``.
+    """
+    usable = stats.where(finite(F.col("avg_quantity")).isNotNull())
+    matched = as_of_join(
+        requests,
+        usable,
+        "product_id",
+        "event_timestamp",
+        "window_end",
+        MAX_WINDOW_AGE,
+        row_id="request_id",
+    ).select("request_id", "product_id", "match.window_start", "match.avg_quantity")
+    decided = decide_prices(model, matched.withColumn("hour_of_day", F.hour("window_start")))
+    return decided.drop("hour_of_day", "valid")
+
+
 def confidence_against_outcome(model: DemandModel, stats: DataFrame) -> DataFrame:
     """For either decision, its stated ``confidence`` and how often the next window bore it out."""
     followed = label_next_window(stats).withColumnRenamed("high_demand", "outcome")
@@ -82,11 +105,11 @@ def daily_uplift(model: DemandModel, orders: DataFrame) -> DataFrame:
     """Per day, what the multipliers would have added to revenue had every order still been placed.
 
     The decision on a product's window sets its price for the directly following window only.
+    Orders without a time meet no raised price, and form a row without a day.
     """
-    sales = (
-        orders.groupBy("product_id", tumbling_window("order_timestamp"))
-        .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("amount"))
-        .withColumn("window_start", F.col("window.start"))
+    window_start = start_of_window(F.col("order_timestamp"), WINDOW).alias("window_start")
+    sales = orders.groupBy("product_id", window_start).agg(
+        F.count("*").alias("orders"), F.sum("total_amount").alias("amount")
     )
     raised = (
         price_windows(model, product_window_stats(orders, "order_timestamp"))

@@ -9,7 +9,7 @@ from shelfpulse.operators import changes, envelopes, topic_health
 from shelfpulse.operators.features import newest_load
 from shelfpulse.plans.shop import messages, path, table
 from shelfpulse.sources.locations import read_table
-from shelfpulse.sources.topics import replay_changes
+from shelfpulse.sources.topics import replay_changes, topic_location
 from shelfpulse.sources.workspace import new_workspace
 from shelfpulse.streaming.capture import capture_changes, mirror_orders
 from shelfpulse.streaming.monitoring import watch_topic_health
@@ -18,9 +18,10 @@ from shelfpulse.streaming.monitoring import watch_topic_health
 def capture_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the orders table and its log as a topic: every written message, decoded."""
     home = new_workspace(spark, "capture")
-    topic = f"{home}/topic"
+    topics = f"{home}/topics"
     sources, log = [path(data_dir, "source_orders")], path(data_dir, "change_log")
-    capture_changes(spark, sources, log, topic, f"{home}/state").awaitTermination()
+    capture_changes(spark, sources, log, topics, f"{home}/state").awaitTermination()
+    topic = topic_location(topics, changes.ORDERS_TOPIC)
     return envelopes.decode_records(replay_changes(spark, topic)).select(
         "topic",
         "order_id",
@@ -90,6 +91,11 @@ def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.hourly_capture_lag(messages(spark, data_dir))
 
 
+def track_message_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, which fields the messages' new rows carry, and with which JSON types."""
+    return topic_health.daily_schema(messages(spark, data_dir))
+
+
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of readable and damaged messages, kept by a stream."""
     home, topic = new_workspace(spark, "topic-health"), path(data_dir, "order_messages")

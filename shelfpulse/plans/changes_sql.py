@@ -34,6 +34,22 @@ SELECT date_trunc('hour', arrived_at) AS hour_start, status, count(*) AS message
 FROM ({_PARSED}) GROUP BY ALL
 """
 
+TRACK_MESSAGE_SCHEMA = f"""
+WITH fields AS (
+    SELECT arrived_at, payload -> '$.after' AS new_row,
+           count(*) OVER (PARTITION BY arrived_at::DATE) AS messages,
+           unnest(list_distinct(json_keys(new_row) || string_split('{_ORDER}', ', '))) AS field_name
+    FROM ({_PARSED}) WHERE status = 'ok'
+)
+SELECT arrived_at::DATE AS message_day, field_name,
+       CASE WHEN kind IS NULL THEN 'absent' WHEN kind = 'VARCHAR' THEN 'string'
+            WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(kind) END AS json_type,
+       count(*) AS message_count, count(*) / max(messages) AS day_share,
+       min(arrived_at) AS first_seen, max(arrived_at) AS last_seen
+FROM (SELECT *, json_type(new_row, '/' || field_name) AS kind FROM fields) GROUP BY ALL
+"""
+
 DECODE_ORDER_CHANGES = f"""
 SELECT partition_no, msg_offset, arrived_at, op,
        {_integer("payload ->> '$.source.lsn'")} AS lsn,

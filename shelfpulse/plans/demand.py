@@ -10,16 +10,13 @@ from shelfpulse.plans.shop import messages, path, table
 from shelfpulse.schemas import PRODUCT_STATS
 from shelfpulse.sources.locations import read_table
 from shelfpulse.sources.workspace import new_workspace
-from shelfpulse.streaming.closed_windows import (
-    emit_closed_windows,
-    emit_wall_clock_windows,
-    stop_when_drained,
-)
+from shelfpulse.streaming.closed_windows import emit_closed_windows
 from shelfpulse.streaming.demand import (
     keep_product_stats,
     keep_stats_by_order_time,
     keep_stats_without_resends,
 )
+from shelfpulse.streaming.wall_clock import emit_wall_clock_windows, stop_when_drained
 
 
 def backfill_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +86,14 @@ def stream_stats_by_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that the topic's own clock has closed, each emitted once."""
     home, topic = new_workspace(spark, "closed-windows"), path(data_dir, "order_messages")
-    emit_closed_windows(spark, topic, f"{home}/windows", f"{home}/state").awaitTermination()
-    return read_table(spark, f"{home}/windows", PRODUCT_STATS)
+    windows, set_aside, state = f"{home}/windows", f"{home}/set_aside", f"{home}/state"
+    emit_closed_windows(spark, topic, windows, set_aside, state).awaitTermination()
+    return read_table(spark, windows, PRODUCT_STATS)
 
 
 def stream_stats_by_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole topic by true processing time. It waits for the clock to close the last window."""
     home, topic = new_workspace(spark, "wall-clock-windows"), path(data_dir, "order_messages")
-    windows = f"{home}/windows"
-    stop_when_drained(emit_wall_clock_windows(spark, topic, windows, f"{home}/state", "earliest"))
+    windows, rejects, state = f"{home}/windows", f"{home}/rejects", f"{home}/state"
+    stop_when_drained(emit_wall_clock_windows(spark, topic, windows, rejects, state, "earliest"))
     return read_table(spark, windows, PRODUCT_STATS)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.jobs.monitoring import drift_report
+from shelfpulse.jobs import monitoring
 from shelfpulse.operators import drift
 from shelfpulse.operators.demand import DEMAND_FEATURES, demand_features, label_demand
-from shelfpulse.operators.distributions import count_values, histograms
+from shelfpulse.operators.distributions import count_values, distribution_steps, histograms
 from shelfpulse.operators.features import oldest_load
 from shelfpulse.operators.keyed import lookup, without_copies
 from shelfpulse.operators.sketches import day_over_day_gap, profile_columns
@@ -33,13 +33,20 @@ def monitor_demand_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     With so few baseline rows, all of them distinct, the test is always Kolmogorov-Smirnov.
     """
-    report = drift_report(spark, path(data_dir, "product_stats"), new_workspace(spark, "drift"))
+    stats = path(data_dir, "product_stats")
+    report = monitoring.drift_report(spark, stats, new_workspace(spark, "drift"))
     p_value = F.col("score").alias("p_value")
     return report.select(
         "column_name", "current_rows", "statistic", p_value, "drifted", "dataset_drift"
     )
 
 
+def publish_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published report against the training baseline: each feature's test beside its bins."""
+    stats, baseline = path(data_dir, "product_stats"), path(data_dir, "training_baseline")
+    return monitoring.publish_drift_report(spark, stats, new_workspace(spark, "drift"), baseline)
+
+
 def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kolmogorov-Smirnov test of both live features against the training baseline."""
     tested = drift.ks_drift(*_samples(spark, data_dir), DEMAND_FEATURES)
@@ -91,9 +98,8 @@ def daily_drift_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline, live = _samples(spark, data_dir)
     day = ["stats_day"]
     dated = live.withColumn("stats_day", F.col("window_start").cast("date"))
-    trend = drift.drift_trend(
-        count_values(baseline, DEMAND_FEATURES), count_values(dated, DEMAND_FEATURES, by=day), day
-    )
+    expected = distribution_steps(count_values(baseline, DEMAND_FEATURES))
+    trend = drift.drift_trend(expected, count_values(dated, DEMAND_FEATURES, by=day), day)
     return drift.with_dataset_verdict(trend, by=day).drop("drift_share")
 
 

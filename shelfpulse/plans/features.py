@@ -1,6 +1,6 @@
 """The lake's order copies, and the features that are served from them."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,18 +10,44 @@ from shelfpulse.jobs.features import (
     materialize_new_loads,
     read_feature_source,
     refresh_features,
+    retrieve_features,
     snapshot_orders,
 )
 from shelfpulse.operators import features
-from shelfpulse.operators.features import LAST_ORDER_OF_PRODUCT, ORDER_FEATURES
+from shelfpulse.operators.features import LAST_ORDER_OF_PRODUCT, ORDER_FEATURES, FeatureView
 from shelfpulse.plans.loading import LOAD_TIME
 from shelfpulse.plans.shop import path, table
 from shelfpulse.sources.locations import materialize_parquet, read_table
 from shelfpulse.sources.workspace import new_workspace
-from shelfpulse.streaming.features import answer_feature_requests, push_online_features
+from shelfpulse.streaming.features import (
+    answer_feature_requests,
+    push_feature_rows,
+    push_online_features,
+)
 
 RECENT_RANGE = (datetime(2025, 3, 3), datetime(2025, 3, 8))
 BACKFILL_RANGE = (datetime(2025, 2, 1), datetime(2025, 3, 3))
+STREAMED_FROM = datetime(2025, 3, 1)
+
+# Two views as a user would declare them, by the tables that they are drawn from.
+DECLARED_VIEWS = {
+    "product_stats": FeatureView(
+        name="demand",
+        entity="product_id",
+        event_time="window_end",
+        created_time="window_start",
+        ttl=timedelta(hours=6),
+        fields={"avg_quantity": "float"},
+    ),
+    "bronze_orders": FeatureView(
+        name="order",
+        entity="order_id",
+        event_time="order_timestamp",
+        created_time="_loaded_at",
+        ttl=timedelta(hours=24),
+        fields={"quantity": "int"},
+    ),
+}
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +137,18 @@ def stream_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{home}/online")
 
 
+def serve_declared_feature_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's current and past features of two views, materialized and then streamed."""
+    home, views = new_workspace(spark, "declared-views"), list(DECLARED_VIEWS.values())
+    sources = [path(data_dir, name) for name in DECLARED_VIEWS]
+    tables = [f"{home}/{view.name}" for view in views]
+    for view, source, online in zip(views, sources, tables):
+        materialize_features(spark, source, online, None, STREAMED_FROM - datetime.resolution, view)
+        state = f"{online}_state"
+        push_feature_rows(spark, source, online, state, STREAMED_FROM, view).awaitTermination()
+    return retrieve_features(spark, path(data_dir, "feature_requests"), views, sources, tables)
+
+
 def stale_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose served features no longer agree with the orders table."""
     orders = table(spark, data_dir, "source_orders")

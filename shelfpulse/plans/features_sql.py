@@ -122,3 +122,31 @@ FROM price_requests r LEFT JOIN product_stats s ON r.product_id = s.product_id
     AND window_start + INTERVAL 10 SECOND BETWEEN requested_at - INTERVAL 24 HOUR AND requested_at
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY window_start DESC) = 1
 """
+
+
+def _newest_of_view(source: str, entity: str, times: str, feature: str, condition: str) -> str:
+    return f"""(
+        SELECT max(struct_pack({times}, {feature})) FROM {source} s
+        WHERE s.{entity} = r.{entity} AND {times.partition(",")[0]} {condition}
+    )"""
+
+
+_DEMAND = ("product_stats", "product_id", "window_end, window_start", "avg_quantity")
+_ORDER = ("bronze_orders", "order_id", "order_timestamp, _loaded_at", "quantity")
+_WITHIN_HOURS = "BETWEEN event_timestamp - INTERVAL {} HOUR AND event_timestamp"
+
+SERVE_DECLARED_FEATURE_VIEWS = f"""
+SELECT request_id,
+       demand.window_end AS online_demand_time, demand.avg_quantity::FLOAT AS online_avg_quantity,
+       placed.order_timestamp AS online_order_time, placed.quantity AS online_quantity,
+       past_demand.window_end AS past_demand_time,
+       past_demand.avg_quantity::FLOAT AS past_avg_quantity,
+       past_placed.order_timestamp AS past_order_time, past_placed.quantity AS past_quantity
+FROM (
+    SELECT request_id, {_newest_of_view(*_DEMAND, "IS NOT NULL")} AS demand,
+           {_newest_of_view(*_ORDER, "IS NOT NULL")} AS placed,
+           {_newest_of_view(*_DEMAND, _WITHIN_HOURS.format(6))} AS past_demand,
+           {_newest_of_view(*_ORDER, _WITHIN_HOURS.format(24))} AS past_placed
+    FROM ({_REQUESTS}) r
+)
+"""

@@ -1,16 +1,21 @@
-"""Price decisions. Each query first trains and records the model that it then loads."""
+"""Prices and their effects. A query that needs a model first trains and records it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.jobs.end_to_end import orders_to_prices
 from shelfpulse.jobs.pricing import price_catalog, serve_prices
 from shelfpulse.jobs.training import load_latest_model, train_model
+from shelfpulse.operators.elasticity import price_response
 from shelfpulse.operators.pricing import confidence_against_outcome, daily_uplift
 from shelfpulse.plans.shop import path, table
 from shelfpulse.sources.locations import read_table
 from shelfpulse.sources.run_store import RunStore
 from shelfpulse.sources.workspace import new_workspace
-from shelfpulse.streaming.pricing import answer_price_requests, keep_window_prices
+from shelfpulse.streaming.pricing import (
+    answer_price_requests,
+    keep_window_prices,
+    price_from_live_demand,
+)
 
 
 def _store_with_model(spark: SparkSession, data_dir: str, history: DataFrame | None = None) -> str:
@@ -45,6 +50,12 @@ def price_uplift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_uplift(model, table(spark, data_dir, "source_orders"))
 
 
+def estimate_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how the ordered quantity responds to the unit price that was paid."""
+    orders, products = table(spark, data_dir, "source_orders"), table(spark, data_dir, "products")
+    return price_response(orders, products)
+
+
 def stream_price_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions on a stream of pricing requests."""
     home, store = new_workspace(spark, "price-requests"), _store_with_model(spark, data_dir)
@@ -63,6 +74,15 @@ def stream_orders_to_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, prices)
 
 
+def stream_prices_from_live_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decision on each streamed request, from its product's last window in the topic."""
+    home, store = new_workspace(spark, "live-prices"), _store_with_model(spark, data_dir)
+    topic, requests = path(data_dir, "order_messages"), path(data_dir, "feature_requests")
+    answers, state = f"{home}/answers", f"{home}/state"
+    price_from_live_demand(spark, topic, requests, store, answers, state).awaitTermination()
+    return read_table(spark, answers)
+
+
 def orders_to_prices_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture, statistics, training and pricing in turn, on a fresh installation."""
     orders, log = path(data_dir, "source_orders"), path(data_dir, "change_log")

@@ -53,6 +53,40 @@ SELECT order_timestamp::DATE AS order_day, count(*) AS order_count,
        sum(if(avg_quantity > 10, total_amount * 0.2, 0))::DECIMAL(24,2) AS added_revenue
 FROM source_orders o LEFT JOIN ({PRODUCT_STATS_BY_ORDER_TIME}) s
   ON s.product_id = o.product_id AND window_end = time_bucket(INTERVAL 10 SECOND, order_timestamp)
-WHERE order_timestamp IS NOT NULL
 GROUP BY order_day
 """
+
+LAST_LIVE_WINDOWS = f"""
+SELECT request_id, r.product_id, max(window_start) AS window_start,
+       arg_max(avg_quantity, window_start) AS avg_quantity
+FROM feature_requests r LEFT JOIN ({STREAMED_STATS}) s
+  ON s.product_id = r.product_id AND avg_quantity IS NOT NULL
+  AND window_end BETWEEN event_timestamp - INTERVAL 24 HOUR AND event_timestamp
+GROUP BY ALL
+"""
+
+ESTIMATE_PRICE_RESPONSE = """
+WITH sales AS (
+    SELECT *, ((total_amount::DECIMAL(18, 2) * 200)::BIGINT + quantity) // (2 * quantity::BIGINT)
+        AS cents
+    FROM source_orders JOIN products USING (product_id) WHERE quantity > 0
+), centred AS (
+    SELECT *, min(cents) OVER own < max(cents) OVER own AS varies,
+           ln(cents) - avg(ln(cents)) OVER own AS x, ln(quantity) - avg(ln(quantity)) OVER own AS y
+    FROM sales WHERE cents > 0 WINDOW own AS (PARTITION BY product_id)
+), sloped AS (
+    SELECT *, if(bool_or(varies) OVER own, sum(x * y) OVER own / sum(x * x) OVER own, NULL) AS slope
+    FROM centred WINDOW own AS (PARTITION BY category)
+), fitted AS (
+    SELECT category, count(*) AS order_count, count(DISTINCT product_id) AS product_count,
+           count(*) FILTER (cents > base_price::DECIMAL(18, 2) * 100) AS raised_orders,
+           max(slope) AS elasticity,
+           if(order_count - product_count > 1,
+              sqrt(sum((y - slope * x) ** 2) / (order_count - product_count - 1) / sum(x * x)),
+              NULL) AS standard_error
+    FROM sloped GROUP BY category
+)
+SELECT * REPLACE (if(abs(elasticity) < 1e-6, 0, elasticity) AS elasticity,
+                  if(standard_error < 1e-6, 0, standard_error) AS standard_error)
+FROM fitted
+"""

@@ -7,7 +7,6 @@ MAX_BROADCAST_KEYS_SETTING = "spark.shelfpulse.maxBroadcastKeys"
 DEFAULT_MAX_BROADCAST_KEYS = 500_000
 
 _MAX_TASKS_PER_SPLIT = 8
-_KEY_RANGES = 32
 
 
 def fits_broadcast(keys: DataFrame) -> bool:
@@ -22,6 +21,12 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
+def is_broadcast_anyway(table: DataFrame) -> bool:
+    """Whether Spark, going by the size of its files, sends ``table`` to every executor unasked."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def spread(scan: DataFrame, by: str) -> DataFrame:
     """Share out a scan that has fewer splits than there are cores, ahead of costly work per row.
 
@@ -36,22 +41,3 @@ def span_of(rows: DataFrame, column: str) -> tuple | None:
     """The smallest and the greatest value of ``column``; ``None`` if it has no values."""
     low, high = rows.agg(F.min(column), F.max(column)).first()
     return None if low is None else (low, high)
-
-
-def near_values_of(rows: DataFrame, column: str) -> Column:
-    """A condition on an integer ``column`` that holds for every value it has in ``rows``.
-
-    It lists at most about 32 ranges, by which Parquet skips the row groups of another table. One
-    range would not do, as a single straggler would stretch it over everything in between.
-    """
-    span = span_of(rows, column)
-    if span is None:
-        return F.lit(False)
-    width = (span[1] - span[0]) // _KEY_RANGES + 1
-    ranges = (
-        rows.where(F.col(column).isNotNull())
-        .groupBy(F.call_function("div", F.col(column), F.lit(width)))
-        .agg(F.min(column).alias("low"), F.max(column).alias("high"))
-        .collect()
-    )
-    return F.expr(" OR ".join(f"`{column}` BETWEEN {r.low} AND {r.high}" for r in ranges))

@@ -5,18 +5,21 @@ zone. Names are sent unquoted, and the SQL is the standard kind that PostgreSQL
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
-from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfpulse.sources.splits import range_predicates, residue_predicates
+
 _TRANSFER_SETTINGS = {"fetchsize": "10000", "batchsize": "10000"}
 _TIME_TYPES = (T.TimestampNTZType, T.TimestampType)
 _TIME_AS_TEXT = "VARCHAR(32)"
+_KEY_RANGE = "uploaded_range"
 _SQL_TYPES = {
     "double": "DOUBLE PRECISION",
     "float": "REAL",
@@ -33,8 +36,9 @@ class Connection:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
-    def execute(self, spark: SparkSession, statement: str) -> None:
-        """Run one statement that returns no rows, as a transaction of its own."""
+    @contextmanager
+    def opened(self, spark: SparkSession) -> Iterator:
+        """A JDBC connection in this process."""
         jvm = spark._jvm
         # Spark's registry also finds JDBC classes that were supplied with --jars.
         if "driver" in self.properties:
@@ -44,10 +48,15 @@ class Connection:
         properties.putAll(dict(self.properties))
         connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            connection.createStatement().executeUpdate(statement)
+            yield connection
         finally:
             connection.close()
 
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run one statement that returns no rows, as a transaction of its own."""
+        with self.opened(spark) as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def fetch(
         self, spark: SparkSession, query: str, predicates: list[str] | None = None
     ) -> DataFrame:
@@ -61,20 +70,29 @@ class Connection:
 
 
 def scan_query(
-    spark: SparkSession, connection: Connection, query: str, split_by: str | None = None
+    spark: SparkSession,
+    connection: Connection,
+    query: str,
+    split_by: Sequence[str] = (),
+    bounds: Sequence[str] = (),
 ) -> DataFrame:
     """Have the database evaluate ``query``, and read its result with lower-case column names.
 
-    ``split_by`` names a numeric result column on which to divide the read among the connection's
-    ``max_connections``. It may be skewed and may hold nulls.
+    The read is divided among ``max_connections`` by a residue of the result columns ``split_by``,
+    which takes no count and no sort. Each may be skewed or hold nulls as long as together they have
+    many values. With ``bounds`` it is divided at those values of the first, which suits an index.
     """
-    fields = connection.fetch(spark, query).schema.fields
-    is_time = {f.name.lower(): isinstance(f.dataType, _TIME_TYPES) for f in fields}
+    types = {f.name.lower(): f.dataType for f in connection.fetch(spark, query).schema}
+    is_time = {name: isinstance(kind, _TIME_TYPES) for name, kind in types.items()}
     sent = ", ".join(
         f"CAST({name} AS {_TIME_AS_TEXT}) AS {name}" if time else name
         for name, time in is_time.items()
     )
-    predicates = _balanced_predicates(spark, connection, query, split_by) if split_by else None
+    dividing = {name: types[name.lower()] for name in split_by}
+    if bounds:
+        predicates = range_predicates(split_by[0], dividing[split_by[0]], bounds)
+    else:
+        predicates = residue_predicates(dividing, connection.max_connections) if dividing else None
     received = connection.fetch(spark, f"SELECT {sent} FROM ({query}) asked", predicates)
     return received.select(
         [
@@ -85,33 +103,14 @@ def scan_query(
 
 
 def scan_table(
-    spark: SparkSession, connection: Connection, table: str, split_by: str | None = None
+    spark: SparkSession,
+    connection: Connection,
+    table: str,
+    split_by: Sequence[str] = (),
+    bounds: Sequence[str] = (),
 ) -> DataFrame:
-    """Read a whole table. See ``scan_query`` for ``split_by``."""
-    return scan_query(spark, connection, f"SELECT * FROM {table}", split_by)
-
-
-def _balanced_predicates(
-    spark: SparkSession, connection: Connection, query: str, column: str
-) -> list[str] | None:
-    """Ranges of ``column`` with equally many rows that together hold every row once.
-
-    Equal-width ranges would leave most connections idle when ids have large gaps, so the database
-    picks the cuts by rank. Only those cuts, fewer than the connections, are collected.
-    """
-    values = f"SELECT {column} FROM ({query}) asked WHERE {column} IS NOT NULL"
-    counting = f"SELECT COUNT(*) AS n FROM ({values}) counted"
-    step = connection.fetch(spark, counting).first()[0] // connection.max_connections + 1
-    ranked = f"SELECT {column}, ROW_NUMBER() OVER () AS n FROM ({values} ORDER BY {column}) sorted"
-    cutting = f"SELECT {column} FROM ({ranked}) ranked WHERE MOD(n, {step}) = 0"
-    cuts = sorted({row[0] for row in connection.fetch(spark, cutting).collect()})
-    if not cuts:
-        return None
-    return [
-        f"{column} <= {cuts[0]} OR {column} IS NULL",
-        *(f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)),
-        f"{column} > {cuts[-1]}",
-    ]
+    """Read a whole table. See ``scan_query`` for how the read is divided."""
+    return scan_query(spark, connection, f"SELECT * FROM {table}", split_by, bounds)
 
 
 @dataclass(frozen=True)
@@ -122,6 +121,24 @@ class DatabaseTable:
     name: str
     keys: Sequence[str]
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether the database has a table of this name."""
+        with self.connection.opened(spark) as connection:
+            catalog = connection.getMetaData()
+            name = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name.lower()
+            pattern = name.replace("_", catalog.getSearchStringEscape() + "_")
+            schema, _, table = pattern.rpartition(".")
+            found = catalog.getTables(None, schema or connection.getSchema(), table, None)
+            try:
+                return found.next()
+            finally:
+                found.close()
+
+    def is_empty(self, spark: SparkSession) -> bool:
+        """Whether the table has no rows."""
+        first = f"SELECT {self.keys[0]} FROM {self.name} FETCH FIRST ROW ONLY"
+        return not self.connection.fetch(spark, first).collect()
+
     def create(self, spark: SparkSession, schema: T.StructType) -> None:
         """Create the empty table."""
         columns = ", ".join(
@@ -132,8 +149,8 @@ class DatabaseTable:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The whole table, divided among connections on the first key column."""
-        return scan_table(spark, self.connection, self.name, split_by=self.keys[0])
+        """The whole table, divided among connections by its whole key."""
+        return scan_table(spark, self.connection, self.name, split_by=self.keys)
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows with new keys, all or none."""
@@ -142,13 +159,19 @@ class DatabaseTable:
             self.connection.execute(rows.sparkSession, statement)
 
     def merge(self, rows: DataFrame) -> None:
-        """Upsert rows whose keys are distinct and not null, all or none."""
-        spark = rows.sparkSession
+        """Upsert rows whose keys are distinct and not null.
+
+        Each connection merges its own range of keys in its own transaction. If some fail, the
+        merge can simply be repeated.
+        """
+        spark, connections = rows.sparkSession, self.connection.max_connections
         types = {f.name: _sql_type(f) for f in rows.schema}
         same_key = " AND ".join(f"stored.{key} = batch.{key}" for key in self.keys)
         updates = ", ".join(f"{name} = batch.{name}" for name in types if name not in self.keys)
-        with self._uploaded(rows) as uploaded, self._staging_table(spark, types) as batch:
-            self.connection.execute(spark, f"INSERT INTO {batch} {uploaded}")
+
+        def merge_range(number: int, batch: str) -> None:
+            own = f"{uploaded} WHERE {_KEY_RANGE} = {number}"
+            self.connection.execute(spark, f"INSERT INTO {batch} {own}")
             self.connection.execute(
                 spark,
                 f"MERGE INTO {self.name} stored USING {batch} batch ON {same_key} "
@@ -157,6 +180,12 @@ class DatabaseTable:
                 + f"VALUES ({', '.join(f'batch.{name}' for name in types)})",
             )
 
+        with self._uploaded(rows) as uploaded, ExitStack() as tables:
+            staging = (self._staging_table(spark, types) for _ in range(connections))
+            batches = [tables.enter_context(table) for table in staging]
+            with ThreadPoolExecutor(connections) as pool:
+                list(pool.map(merge_range, range(connections), batches))
+
     @contextmanager
     def _uploaded(self, rows: DataFrame) -> Iterator[str]:
         """Have the executors write ``rows`` to a staging table, and yield a query that reads them.
@@ -166,7 +195,7 @@ class DatabaseTable:
         type that Spark gives it.
         """
         null = uuid4().hex
-        types, as_text, typed = {}, {}, []
+        types, as_text, typed = {_KEY_RANGE: "INT"}, {}, []
         for column in rows.schema:
             name, is_time = column.name, isinstance(column.dataType, _TIME_TYPES)
             types[name] = _TIME_AS_TEXT if is_time else _sql_type(column)
@@ -177,8 +206,8 @@ class DatabaseTable:
                 typed.append(name)
         with self._staging_table(rows.sparkSession, types) as staging:
             # A shuffle, unlike coalescing, keeps the work before the upload fully parallel.
-            divided = rows.repartition(self.connection.max_connections, *self.keys)
-            divided.withColumns(as_text).write.jdbc(
+            divided = rows.repartitionByRange(self.connection.max_connections, *self.keys)
+            divided.withColumns({**as_text, _KEY_RANGE: F.spark_partition_id()}).write.jdbc(
                 self.connection.url,
                 staging,
                 mode="append",

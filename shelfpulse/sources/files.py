@@ -49,12 +49,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
-def size_of(spark: SparkSession, folder: str) -> int:
-    """The number of bytes in the files below ``folder``."""
-    file_system, hadoop_path = _resolve(spark, folder)
-    return file_system.getContentSummary(hadoop_path).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents unless they exist."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -89,15 +83,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. It must not exist yet."""
-    draft = new_path(path.rpartition("/")[0], "_draft")
-    file_system, draft_path = _resolve(spark, draft)
-    stream = file_system.create(draft_path, False)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    stream = file_system.create(hadoop_path)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. It must not exist yet."""
+    draft = new_path(path.rpartition("/")[0], "_draft")
+    write_text(spark, draft, text)
     move(spark, draft, path)
     _made_in_this_run.discard(draft)
     _made_in_this_run.add(path)

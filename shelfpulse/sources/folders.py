@@ -1,19 +1,29 @@
 """Plain Parquet folders that only grow: reading them as streams and appending exactly once."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfpulse.sources import files
 
+# Parquet that takes a core a few seconds.
+BATCH_BYTES_PER_CORE = 1 << 24
+
 
 def stream_folder(
     spark: SparkSession, location: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that are in a folder and those added later, or one single file."""
+    """Stream the Parquet files that are in a folder and those added later, or one single file.
+
+    A batch takes ``max_files``, or else as many as the cores can work off in a few seconds.
+    """
     reader = spark.readStream.schema(schema)
-    if max_files is not None:
+    if max_files is None:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+    else:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if files.is_file(spark, location):
         # File streams take folders and patterns only, so name the file with a pattern.
@@ -30,7 +40,9 @@ def was_appended(spark: SparkSession, location: str, label: str) -> bool:
     return True
 
 
-def append_once(rows: DataFrame, location: str, label: str) -> None:
+def append_once(
+    rows: DataFrame, location: str, label: str, partition_by: Sequence[str] = ()
+) -> None:
     """Add ``rows`` to a Parquet folder unless an append with the same ``label`` already did.
 
     The files are written out of sight, a receipt then fixes them as the outcome, and only after
@@ -41,7 +53,7 @@ def append_once(rows: DataFrame, location: str, label: str) -> None:
     if was_appended(spark, location, label):
         return
     staged = files.new_path(f"{location}/_appends", "files")
-    rows.write.parquet(staged)
+    rows.write.partitionBy(*partition_by).parquet(staged)
     files.create_text(spark, f"{location}/_appends/{label}", staged.rpartition("/")[2])
     _publish(spark, staged, location)
 
@@ -50,4 +62,7 @@ def _publish(spark: SparkSession, staged: str, location: str) -> None:
     for name in files.list_names(spark, staged):
         if name.endswith(".parquet"):
             files.move(spark, f"{staged}/{name}", f"{location}/{name}")
+        elif "=" in name:
+            files.make_folder(spark, f"{location}/{name}")
+            _publish(spark, f"{staged}/{name}", f"{location}/{name}")
     files.discard(spark, staged)

@@ -1,8 +1,10 @@
 """Reading and writing tables wherever they are kept."""
 
 import logging
+import re
 import time
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -11,14 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfpulse.functions.rows import none_null
+from shelfpulse.sources import files
 from shelfpulse.sources.database import DatabaseTable
-from shelfpulse.sources.tables import KeyedTable, VersionedTable, open_table
+from shelfpulse.sources.tables import KEY_RANGE, KeyedTable
+from shelfpulse.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
 Location = str | DatabaseTable
-"""The path of a Parquet file, a Parquet folder or a versioned table, or a database table."""
+"""The path of a Parquet file or folder, or a database table."""
 
+_PART_OF_A_TABLE = r".*\.(parquet|crc)|\w+=.*|_SUCCESS|_temporary|_(common_)?metadata"
 _SIGNS_OF_A_STOP = ("InterruptedException", "ClosedByInterruptException", "SPARK_JOB_CANCELLED")
 
 
@@ -28,16 +33,36 @@ def read_table(
     """Read the table at ``location``, limited to the columns of ``schema`` if one is given."""
     if isinstance(location, DatabaseTable):
         rows = location.read(spark)
-    elif table := open_table(spark, location):
-        rows = table.read()
     else:
-        rows = (spark.read.schema(schema) if schema else spark.read).parquet(location)
+        reader = spark.read.schema(schema) if schema else spark.read
+        rows = reader.parquet(location).drop(KEY_RANGE)
     return rows.select([F.col(f.name).cast(f.dataType) for f in schema]) if schema else rows
 
 
 def materialize_parquet(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` as Parquet that replaces the table at ``location`` in one step."""
-    VersionedTable(rows.sparkSession, location).replace(rows, partition_by)
+    """Replace the Parquet table at ``location`` by ``rows``, with Spark's overwrite mode.
+
+    A folder that holds anything but a Parquet table is refused, as is one that ``rows`` are read
+    from. The replacement is not atomic: after a failure the job has to be run again.
+    """
+    spark = rows.sparkSession
+    _require_replaceable(rows, location)
+    grouped = rows.hint("rebalance", *partition_by) if partition_by else rows
+    writer = grouped.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(location)
+    if partition_by and not any("=" in name for name in files.list_names(spark, location)):
+        # Without rows there are no partitions, but readers still need a file with the schema.
+        rows.limit(0).write.mode("append").parquet(location)
+
+
+def _require_replaceable(rows: DataFrame, location: str) -> None:
+    spark = rows.sparkSession
+    names = files.list_names(spark, location)
+    if files.is_file(spark, location) or not all(re.fullmatch(_PART_OF_A_TABLE, n) for n in names):
+        raise ValueError(f"{location} holds other files; give the table a folder of its own")
+    inside = files.qualified(spark, location) + "/"
+    if any(unquote(uri).replace(":///", ":/").startswith(inside) for uri in rows.inputFiles()):
+        raise ValueError(f"{location} cannot be replaced by rows that are read from it")
 
 
 def keyed_target(
@@ -57,10 +82,11 @@ def upsert(rows: DataFrame, target: KeyedTable | DatabaseTable, max_retries: int
     A batch with a null or repeated key is refused, as it does not say which row to keep.
     """
     keys = list(target.keys)
-    offender = rows.groupBy(keys).count().where((F.col("count") > 1) | ~none_null(*keys)).first()
-    if offender:
-        raise ValueError(f"The batch has a null or repeated key: {offender.asDict()}")
-    with_retries(lambda: target.merge(rows), max_retries)
+    with cached(rows) as batch:
+        counts = batch.groupBy(keys).count()
+        if offender := counts.where((F.col("count") > 1) | ~none_null(*keys)).first():
+            raise ValueError(f"The batch has a null or repeated key: {offender.asDict()}")
+        with_retries(lambda: target.merge(batch), max_retries)
 
 
 def with_retries(write: Callable[[], None], max_retries: int = 3, pause: float = 0.5) -> None:

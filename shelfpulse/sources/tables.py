@@ -1,251 +1,194 @@
-"""Parquet tables that can be replaced or upserted without rewriting files in place.
+"""Keyed tables as plain Parquet, partitioned by ranges of a key.
 
-Every write goes to a new folder and counts only once a small commit file names it, so a failed
-write leaves the table as it was and readers never see half of one. An upsert costs as much as its
-batch, not as much as the table: rows with equal keys are reconciled on reading, and small commits
-are compacted as they pile up. A table has one writer at a time.
+An upsert rewrites just the ranges that its batch touches, with Spark's dynamic partition overwrite,
+and any Parquet reader sees one row per key. A table has one writer at a time. Spark writes the new
+files aside and then swaps the ranges one by one, so the swap as a whole is not atomic.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql import types as T
 
 from shelfpulse.functions.literals import literal_frame
-from shelfpulse.functions.rows import greatest_row
-from shelfpulse.schemas import TEXT, schema_of
-from shelfpulse.sizing import fits_broadcast
+from shelfpulse.functions.rows import greatest_row, same_values
+from shelfpulse.functions.times import epoch_micros
 from shelfpulse.sources import files
+from shelfpulse.sources.workspace import cached
 
 DELETED = "_deleted"
+KEY_RANGE = "key_range"
 
-_FOLDER_PREFIX = "rows-"
+_TIME_TYPES = (T.TimestampNTZType, T.DateType)
+_MICROSECOND = timedelta(microseconds=1)
 
-
-@dataclass(frozen=True)
-class Commit:
-    """A folder of Parquet files that stands for a table's writes ``first`` to ``last``."""
-
-    first: int
-    last: int
-    path: str
-    folder: str
-    size: int
-    schema: StructType
-    notes: dict
+# A new table takes the first width at which its rows make few ranges, or well-filled ones.
+_TIME_WIDTHS = [timedelta(hours=hours) // _MICROSECOND for hours in (1, 24, 7 * 24, 365 * 24)]
+_ID_WIDTHS = [2**bits for bits in (20, 26, 32, 44, 60)]
+_HASH_WIDTHS = [2**58]
+_FEW_RANGES = 16
+_WELL_FILLED_ROWS = 100_000
 
 
-class VersionedTable:
-    """A table whose content is the union of its current commits."""
-
-    max_commits = 16
+@dataclass(frozen=True)
+class _Layout:
+    """A table's columns, the key that it is partitioned by, and the width of that key's ranges."""
+
+    schema: T.StructType
+    key: str
+    width: int
+
+    @classmethod
+    def suiting(cls, rows: DataFrame, keys: Sequence[str]) -> "_Layout":
+        """Ranges of a time if there is one among the keys, since a batch spans little of it."""
+        kinds = {key: rows.schema[key].dataType for key in keys}
+        if times := [key for key in keys if isinstance(kinds[key], _TIME_TYPES)]:
+            key, widths = times[0], _TIME_WIDTHS
+        else:
+            key = keys[0]
+            widths = _ID_WIDTHS if isinstance(kinds[key], T.IntegralType) else _HASH_WIDTHS
+        layouts = [cls(rows.schema, key, width) for width in widths]
+        for layout in layouts[:-1]:
+            sizes = rows.groupBy(layout.key_range()).count()
+            ranges, mean_size = sizes.agg(F.count("*"), F.avg("count")).first()
+            if ranges <= _FEW_RANGES or mean_size >= _WELL_FILLED_ROWS:
+                return layout
+        return layouts[-1]
+
+    def key_range(self) -> Column:
+        kind = self.schema[self.key].dataType
+        value = F.col(self.key).try_cast(kind)
+        if isinstance(kind, _TIME_TYPES):
+            value = epoch_micros(value.cast("timestamp_ntz"))
+        elif not isinstance(kind, T.IntegralType):
+            value = F.xxhash64(value)
+        return F.zeroifnull(F.call_function("div", value, F.lit(self.width))).alias(KEY_RANGE)
+
+
+class KeyedTable:
+    """A Parquet folder with one row for each value of ``keys``.
+
+    Of two rows with equal keys the one greater in ``newest_by`` counts, and on a tie the one
+    stored first. Without ``newest_by`` the last write wins.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(
+        self, spark: SparkSession, location: str, keys: Sequence[str], newest_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
-        # Commit files never change, so a stream need not fetch them again for every batch.
-        self._load = lru_cache(self._read_commit)
+        self.keys = list(keys)
+        self.newest_by = list(newest_by)
+        self._layout_file = f"{self.location}/_layout.json"
 
     def exists(self) -> bool:
-        """Whether the table has been written."""
-        return bool(self._commit_names()[0])
-
-    def commits(self) -> list[Commit]:
-        """The commits that make up the table, oldest first."""
-        return [self._load(name) for name in self._commit_names()[0]]
-
-    def superseded(self) -> list[Commit]:
-        """The commits that no longer count, whose files can be cleared away."""
-        return [self._load(name) for name in self._commit_names()[1]]
-
-    def notes(self) -> dict:
-        """What writers have recorded together with their rows."""
-        current, _ = self._commit_names()
-        return self._load(current[-1]).notes if current else {}
+        """Whether the table's first write has been completed."""
+        return files.exists(self.spark, self._layout_file)
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not show in the result."""
-        commits = self.commits()
-        if not commits:
-            raise FileNotFoundError(f"No table has been written to {self.location}")
-        return self._combine(commits)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the table's whole content."""
-        commits = self.commits()
-        self._commit(rows, 0, commits[-1].last + 1 if commits else 0, {}, partition_by)
-        self._discard_superseded()
-
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add ``rows`` and record ``notes``, both or neither."""
-        commits = self.commits()
-        if len(commits) >= self.max_commits:
-            self._merge_commits(_due_for_merging(commits))
-        number, earlier_notes = (commits[-1].last + 1, commits[-1].notes) if commits else (0, {})
-        self._commit(rows, number, number, earlier_notes | notes)
-
-    def compact(self) -> None:
-        """Rewrite the table as a single commit, which reads as fast as plain Parquet."""
-        commits = self.commits()
-        if len(commits) > 1:
-            self._merge_commits(commits)
-
-    def _scan(self, *commits: Commit) -> DataFrame:
-        folders = [commit.folder for commit in commits]
-        return self.spark.read.schema(commits[-1].schema).parquet(*folders)
-
-    def _combine(self, commits: list[Commit]) -> DataFrame:
-        return self._scan(*commits)
-
-    def _describe(self, folder: str, schema: StructType) -> dict:
-        """Further notes on the files of a commit, taken after they are written."""
-        return {}
-
-    def _merge_commits(self, commits: list[Commit]) -> None:
-        # What the previous compaction left behind has been kept until now for running readers.
-        self._discard_superseded()
-        self._commit(self._combine(commits), commits[0].first, commits[-1].last, commits[-1].notes)
-
-    def _commit(
-        self, rows: DataFrame, first: int, last: int, notes: dict, partition_by: Sequence[str] = ()
-    ) -> None:
-        if last == 0:
-            self._refuse_other_content()
-        folder = files.new_path(self.location, f"{_FOLDER_PREFIX}{last}")
-        try:
-            rows.write.partitionBy(*partition_by).parquet(folder)
-        except Exception:
-            files.discard(self.spark, folder)
-            raise
-        content = {
-            "folder": folder.rpartition("/")[2],
-            "size": files.size_of(self.spark, folder),
-            "schema": rows.schema.jsonValue(),
-            "notes": notes | self._describe(folder, rows.schema),
-        }
-        path = f"{self.location}/_commits/{first}-{last}.json"
-        files.create_text(self.spark, path, json.dumps(content))
-
-    def _refuse_other_content(self) -> None:
-        """Files that no commit names would be hidden here, yet be all that other readers see."""
+        """The whole table. Like the other reads, it must be used before the next write."""
+        schema = self._layout().schema
+        return self.spark.read.schema(schema).parquet(self.location).select(schema.names)
+
+    def read_matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in the keys, or in the columns ``on``.
+
+        Only the ranges that ``rows`` touch are opened.
+        """
+        nearby, same = self.read_near(rows), same_values("stored", "wanted", on or self.keys)
+        return nearby.alias("stored").join(rows.alias("wanted"), same, "left_semi")
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """All stored rows of the ranges that ``rows`` touch."""
+        return self._read_ranges(self._ranges_of(rows))
+
+    def read_period(self, first: datetime, last: datetime = datetime.max) -> DataFrame:
+        """All stored rows of the ranges of time that reach from ``first`` to ``last``."""
+        width = self._layout().width * _MICROSECOND
+        low, high = (_toward_zero(time - datetime(1970, 1, 1), width) for time in (first, last))
+        names = (name.partition("=") for name in files.list_names(self.spark, self.location))
+        stored = [int(number) for column, _, number in names if column == KEY_RANGE]
+        return self._read_ranges(number for number in stored if low <= number <= high)
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Fill the table with ``rows`` unless it has been written before."""
+        if self.exists():
+            return
         names = files.list_names(self.spark, self.location)
-        if any(not name.startswith((_FOLDER_PREFIX, "_", ".")) for name in names):
+        if any(not name.startswith((f"{KEY_RANGE}=", "_", ".")) for name in names):
             raise ValueError(f"{self.location} holds other files; give the table a new folder")
+        layout = _Layout.suiting(rows, self.keys)
+        self._overwrite_ranges(rows, layout)
+        if not any("=" in name for name in files.list_names(self.spark, self.location)):
+            self._write_empty(0, layout)
+        noted = {"key": layout.key, "width": layout.width, "schema": layout.schema.jsonValue()}
+        files.create_text(self.spark, self._layout_file, json.dumps(noted))
+
+    def merge(self, rows: DataFrame) -> None:
+        """Upsert rows with distinct keys. Repeating a merge changes nothing.
+
+        A row whose optional column ``_deleted`` is true takes its key out of the table.
+        """
+
+        def live(table: DataFrame) -> DataFrame:
+            if DELETED not in table.columns:
+                return table
+            return table.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+
+        with cached(rows) as batch:
+            if not self.exists():
+                self.start_with(live(batch))
+            elif touched := self._ranges_of(batch):
+                merged = live(self._reconciled(self._read_ranges(touched), batch))
+                emptied = touched - self._ranges_of(merged) if DELETED in batch.columns else ()
+                self._overwrite_ranges(merged, self._layout())
+                for number in emptied:
+                    self._write_empty(number, self._layout())
+
+    def _reconciled(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        if DELETED in batch.columns:
+            stored = stored.withColumn(DELETED, F.lit(False))
+        if not self.newest_by:
+            same_key = same_values("stored", "batch", self.keys)
+            untouched = stored.alias("stored").join(batch.alias("batch"), same_key, "left_anti")
+            return untouched.unionByName(batch)
+        both = stored.withColumn("_stored", F.lit(True)).unionByName(
+            batch.withColumn("_stored", F.lit(False))
+        )
+        values = [name for name in stored.columns if name not in self.keys]
+        winner = greatest_row([*self.newest_by, "_stored"], values).alias("_row")
+        return both.groupBy(self.keys).agg(winner).select(*self.keys, "_row.*")
 
-    def _commit_names(self) -> tuple[list[str], list[str]]:
-        """The names of the current commits, and of those whose range another one covers."""
-        listed = files.list_names(self.spark, f"{self.location}/_commits")
-        ranges = {name: _range_of(name) for name in listed if name.endswith(".json")}
-        current, superseded, reached = [], [], -1
-        for name in sorted(ranges, key=lambda name: (ranges[name][0], -ranges[name][1])):
-            (current if ranges[name][1] > reached else superseded).append(name)
-            reached = max(reached, ranges[name][1])
-        return current, superseded
-
-    def _read_commit(self, name: str) -> Commit:
-        path = f"{self.location}/_commits/{name}"
-        content = json.loads(files.read_text(self.spark, path))
-        folder = f"{self.location}/{content['folder']}"
-        schema = StructType.fromJson(content["schema"])
-        return Commit(*_range_of(name), path, folder, content["size"], schema, content["notes"])
-
-    def _discard_superseded(self) -> None:
-        for commit in self.superseded():
-            files.discard(self.spark, commit.folder)
-            files.discard(self.spark, commit.path)
-
+    def _layout(self) -> _Layout:
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been written to {self.location}")
+        noted = json.loads(files.read_text(self.spark, self._layout_file))
+        return _Layout(T.StructType.fromJson(noted["schema"]), noted["key"], noted["width"])
 
-def _due_for_merging(commits: list[Commit]) -> list[Commit]:
-    """The newest commits. A large one joins them only when its successors outweigh it."""
-    sizes = [commit.size for commit in commits]
-    outweighed = (i for i in range(len(sizes) - 1) if sizes[i] <= sum(sizes[i + 1 :]))
-    return commits[next(outweighed, -2) :]
+    def _ranges_of(self, rows: DataFrame) -> set[int]:
+        return {row[0] for row in rows.select(self._layout().key_range()).distinct().collect()}
 
+    def _folder(self, number: int) -> str:
+        return f"{self.location}/{KEY_RANGE}={number}"
 
-def _range_of(commit_name: str) -> tuple[int, int]:
-    first, last = commit_name.removesuffix(".json").split("-")
-    return int(first), int(last)
+    def _read_ranges(self, numbers: Iterable[int]) -> DataFrame:
+        folders = [path for path in map(self._folder, numbers) if files.exists(self.spark, path)]
+        return self.spark.read.schema(self._layout().schema).parquet(*folders)
 
+    def _overwrite_ranges(self, rows: DataFrame, layout: _Layout) -> None:
+        typed = (F.col(field.name).cast(field.dataType) for field in layout.schema.toNullable())
+        placed = rows.select(*typed, layout.key_range()).hint("rebalance", KEY_RANGE)
+        writer = placed.sortWithinPartitions(KEY_RANGE, *self.keys).write.partitionBy(KEY_RANGE)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
 
-class KeyedTable(VersionedTable):
-    """A table with one row per key.
+    def _write_empty(self, number: int, layout: _Layout) -> None:
+        nothing = literal_frame(self.spark, [], layout.schema)
+        nothing.write.mode("overwrite").parquet(self._folder(number))
 
-    Of two rows with equal ``keys`` the one greater in ``newest_by`` counts, and on a tie the one
-    stored first. Without ``newest_by`` the last write wins. Rows whose optional ``_deleted``
-    column is true are hidden but kept, so that an older row cannot bring their key back.
-    """
 
-    def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], newest_by: Sequence[str] = ()
-    ):
-        super().__init__(spark, location)
-        self.keys = list(keys)
-        self.newest_by = list(newest_by)
-
-    def merge(self, rows: DataFrame, **notes) -> None:
-        """Upsert rows whose keys are distinct and not null. Repeating a merge changes nothing."""
-        self.append(rows, keys=self.keys, newest_by=self.newest_by, **notes)
-
-    def start_with(self, rows: DataFrame) -> None:
-        """Fill the table with ``rows`` unless it has been written before."""
-        if not self.exists():
-            self.merge(rows)
-
-    def read(self) -> DataFrame:
-        rows = super().read()
-        return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
-
-    def _combine(self, commits: list[Commit]) -> DataFrame:
-        """Reconcile commits. If few rows follow the oldest, only its contested ones regroup."""
-        if len(commits) == 1:
-            return self._scan(*commits)
-        oldest, *later = (
-            self._scan(commit).withColumn("_write", F.lit(commit.last)) for commit in commits
-        )
-        contenders, columns = reduce(DataFrame.unionByName, later), commits[-1].schema.names
-        if not fits_broadcast(contenders):
-            return self._winners(oldest.unionByName(contenders), columns)
-        written_keys = F.broadcast(contenders.select(self.keys))
-        if self.newest_by:
-            contenders = contenders.unionByName(oldest.join(written_keys, self.keys, "left_semi"))
-        untouched = oldest.join(written_keys, self.keys, "left_anti").select(columns)
-        return untouched.unionByName(self._winners(contenders, columns))
-
-    def _winners(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        rank = [*self.newest_by, -F.col("_write")] if self.newest_by else ["_write"]
-        values = [name for name in columns if name not in self.keys]
-        winners = rows.groupBy(self.keys).agg(greatest_row(rank, values).alias("row"))
-        return winners.select([name if name in self.keys else f"row.{name}" for name in columns])
-
-
-def open_table(spark: SparkSession, location: str) -> VersionedTable | None:
-    """The versioned or keyed table at ``location``; ``None`` if there is none."""
-    table = VersionedTable(spark, location)
-    commits = table.commits()
-    if not commits:
-        return None
-    notes = commits[-1].notes
-    if "keys" in notes:
-        return KeyedTable(spark, location, notes["keys"], notes["newest_by"])
-    return table
-
-
-def compact_table(spark: SparkSession, table: str) -> None:
-    """Fold a table's upserts into one folder of Parquet files, while no job is writing to it."""
-    opened = open_table(spark, table)
-    if opened is None:
-        raise FileNotFoundError(f"No table has been written to {table}")
-    opened.compact()
-
-
-def list_superseded(spark: SparkSession, table: str) -> DataFrame:
-    """List the folders that a table no longer uses, for a retention policy to clear away.
-
-    Jobs delete only what they wrote themselves, so those of earlier runs stay until then.
-    """
-    rows = [(old.folder, old.path, old.size) for old in VersionedTable(spark, table).superseded()]
-    return literal_frame(spark, rows, schema_of(folder=TEXT, commit_file=TEXT, size=LongType()))
+def _toward_zero(distance: timedelta, width: timedelta) -> int:
+    return distance // width if distance >= timedelta(0) else -(-distance // width)

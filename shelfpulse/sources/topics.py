@@ -1,8 +1,9 @@
-"""Change topics, kept in Kafka or in a folder of Parquet files.
+"""Change topics, kept in Kafka or each in a folder of Parquet files.
 
 Either kind is read as the columns of ``schemas.MESSAGES``.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
@@ -12,20 +13,21 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.times import from_instant
 from shelfpulse.schemas import MESSAGES
-from shelfpulse.sizing import broadcast_if_small, spread
+from shelfpulse.sizing import spread
 from shelfpulse.sources import files
 from shelfpulse.sources.folders import append_once, stream_folder, was_appended
-from shelfpulse.sources.tables import VersionedTable
 
 MAX_KAFKA_MESSAGES_PER_TASK = 250_000
 
+# Spark's increasing ids hold a row's number within its task in so many low bits.
+_ROW_NUMBER_BITS = 33
+
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. A stream's ``batch_size`` counts files."""
+    """One topic, kept as Parquet files. A stream's ``batch_size`` counts files."""
 
     location: str
-    partitions: int = 3
 
     def replay(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGES).parquet(self.location)
@@ -34,22 +36,18 @@ class FolderTopic:
         self, spark: SparkSession, state: str, start: str, batch_size: int | None
     ) -> DataFrame:
         messages = stream_folder(spark, self.location, MESSAGES, batch_size)
-        ends = self._ends_when_joined(spark, state, start)
-        if ends is None:
-            return messages
-        return (
-            messages.join(broadcast_if_small(ends), "partition_no", "left")
-            .where(F.col("end").isNull() | (F.col("msg_offset") > F.col("end")))
-            .select(MESSAGES.names)
-        )
-
-    def _ends_when_joined(self, spark: SparkSession, state: str, start: str) -> DataFrame | None:
-        """Each partition's last offset at a job's first start, if that was at the ``latest``."""
-        recorded = VersionedTable(spark, f"{state}/joined-at")
-        if start == "latest" and not recorded.exists() and not _has_started(spark, state):
-            partitions = self.replay(spark).groupBy("partition_no")
-            recorded.replace(partitions.agg(F.max("msg_offset").alias("end")))
-        return recorded.read() if recorded.exists() else None
+        earlier = ", ".join(map(repr, self._files_when_joined(spark, state, start)))
+        return messages.where(f"_metadata.file_name NOT IN ({earlier})") if earlier else messages
+
+    def _files_when_joined(self, spark: SparkSession, state: str, start: str) -> list[str]:
+        """The files that were there at a job's first start, if that was at the ``latest``."""
+        record = f"{state}/joined-after.json"
+        if not files.exists(spark, record):
+            if start != "latest" or _has_started(spark, state):
+                return []
+            names = [uri.rpartition("/")[2] for uri in self.replay(spark).inputFiles()]
+            files.create_text(spark, record, json.dumps(names))
+        return json.loads(files.read_text(spark, record))
 
     def has_published(self, spark: SparkSession, state: str, label: str) -> bool:
         return was_appended(spark, self.location, label)
@@ -57,11 +55,13 @@ class FolderTopic:
     def publish(self, messages: DataFrame, state: str, label: str) -> None:
         """Append ``messages`` exactly once.
 
-        No broker numbers them, so each keeps its ``position`` as its offset: offsets then follow
-        the order of the database's log, but are not consecutive.
+        A message is identified by its file, as ``partition_no``, and its row, as ``msg_offset``.
         """
-        partition = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions))
-        stored = messages.withColumns({"msg_offset": F.col("position"), "partition_no": partition})
+        identity = {
+            "partition_no": F.xxhash64(F.lit(label), F.spark_partition_id()),
+            "msg_offset": F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS,
+        }
+        stored = messages.sortWithinPartitions("position").withColumns(identity)
         append_once(stored.select(MESSAGES.names), self.location, label)
 
 
@@ -94,11 +94,12 @@ class KafkaTopic:
     def stream(
         self, spark: SparkSession, state: str, start: str, batch_size: int | None
     ) -> DataFrame:
-        options = self.reader_options(start, batch_size)
+        one_task_per_core = MAX_KAFKA_MESSAGES_PER_TASK * spark.sparkContext.defaultParallelism
+        options = self.reader_options(start, batch_size or one_task_per_core)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def has_published(self, spark: SparkSession, state: str, label: str) -> bool:
-        return files.is_file(spark, f"{state}/sent/{label}")
+        return files.is_file(spark, f"{state}/sent/{self.name}/{label}")
 
     def publish(self, messages: DataFrame, state: str, label: str) -> None:
         """Send each message to the topic it names, keeping the order within every key.
@@ -109,7 +110,7 @@ class KafkaTopic:
         if not self.has_published(spark, state, label):
             records = to_kafka_records(messages)
             records.write.format("kafka").options(**self._client_options()).save()
-            files.create_text(spark, f"{state}/sent/{label}", "")
+            files.create_text(spark, f"{state}/sent/{self.name}/{label}", "")
 
     def _client_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -145,6 +146,12 @@ def open_topic(location: str) -> FolderTopic | KafkaTopic:
     return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
 
 
+def topic_location(topics: str, name: str) -> str:
+    """Where the topic ``name`` is, given a folder of topics or ``kafka://host:port?options``."""
+    home, mark, options = topics.partition("?")
+    return f"{home.rstrip('/')}/{name}{mark}{options}"
+
+
 def replay_changes(spark: SparkSession, topic: str) -> DataFrame:
     """Every message that the topic holds now. No consumer's position is touched."""
     return spread(open_topic(topic).replay(spark), "msg_offset")

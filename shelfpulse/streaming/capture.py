@@ -16,15 +16,14 @@ from shelfpulse.operators.changes import (
     snapshot_changes,
 )
 from shelfpulse.operators.envelopes import MESSAGE_ID, encode_envelope, filter_ops, inserted_orders
-from shelfpulse.operators.keyed import latest_per_key, without_copies
+from shelfpulse.operators.keyed import latest_per_key
 from shelfpulse.schemas import CHANGE_LOG, ORDERS
 from shelfpulse.sizing import spread
 from shelfpulse.sources.folders import stream_folder
 from shelfpulse.sources.locations import Location, read_table
 from shelfpulse.sources.tables import DELETED, KeyedTable
-from shelfpulse.sources.topics import open_topic, read_change_stream
-from shelfpulse.streaming.ledger import Ledger
-from shelfpulse.streaming.running import Pace, append_stream, cached, start_stream
+from shelfpulse.sources.topics import open_topic, read_change_stream, topic_location
+from shelfpulse.streaming.running import Pace, append_stream, start_stateful
 
 DELIVERED_FIELDS = ("order_id", "product_id", "quantity", "total_amount")
 
@@ -33,7 +32,7 @@ def capture_changes(
     spark: SparkSession,
     sources: Sequence[Location],
     log: str,
-    topic: str,
+    topics: str,
     state: str,
     tables: Sequence[str] = (ORDERS_TABLE,),
     prefix: str = TOPIC_PREFIX,
@@ -42,27 +41,25 @@ def capture_changes(
     """Publish order tables as change messages: a snapshot once, then every logged change once.
 
     ``tables`` lists what to capture as ``schema.table``, and ``sources`` says where each of them
-    is read for its snapshot. Messages carry the topic name ``prefix.schema.table``.
+    is read for its snapshot. Each table has its own topic, ``prefix.schema.table``, in the folder
+    or the Kafka cluster ``topics``.
     """
-    sink = open_topic(topic)
-    for table, source in zip(tables, sources, strict=True):
-        label = f"snapshot-{table}"
-        if not sink.has_published(spark, state, label):
+    names = [f"{prefix}.{table}" for table in tables]
+    sinks = {name: open_topic(topic_location(topics, name)) for name in names}
+    for table, source, sink in zip(tables, sources, sinks.values(), strict=True):
+        if not sink.has_published(spark, state, "snapshot"):
             rows = spread(read_table(spark, source, ORDERS), "order_id")
             routed = route_changes(snapshot_changes(rows, table, utc_now()), tables, prefix)
-            sink.publish(encode_envelope(routed, ["order_id"]), state, label)
-
-    positions = Ledger(spark, f"{state}/positions", ["lsn"])
+            sink.publish(encode_envelope(routed, ["order_id"]), state, "snapshot")
 
-    def publish(batch: DataFrame, label: str) -> None:
-        with cached(without_copies(batch, "lsn")) as changes:
-            _, already_sent = positions.enter(changes.select("lsn"), label)
-            if already_sent is not None:
-                changes = changes.join(already_sent, "lsn", "left_anti")
-            sink.publish(encode_envelope(changes, ["order_id"]), state, label)
+    def publish(changes: DataFrame, label: str) -> None:
+        for name, sink in sinks.items():
+            own = changes.where(F.col("topic") == name)
+            sink.publish(encode_envelope(own, ["order_id"]), state, label)
 
     logged = filter_ops(stream_folder(spark, log, CHANGE_LOG, pace.batch_size), LOGGED_OPS)
-    return start_stream(route_changes(logged, tables, prefix), publish, state, pace)
+    unsent = route_changes(logged, tables, prefix).dropDuplicates(["lsn"])
+    return start_stateful(unsent, publish, state, pace)
 
 
 def deliver_orders(
@@ -90,17 +87,17 @@ def mirror_orders(
     """Keep a lake copy of the orders table current by merging logged changes into it.
 
     The copy starts as ``initial``. The change with the greatest log position decides whenever it
-    arrives, and is named in ``last_lsn``.
+    arrives, and is named in ``last_lsn``. The stream's state remembers deleted orders, so an older
+    change cannot bring one back.
     """
-    table = KeyedTable(spark, target, ["order_id"], newest_by=["last_lsn"])
+    table = KeyedTable(spark, target, ["order_id"])
     if not table.exists():
-        unchanged = {"last_lsn": F.lit(None).cast("bigint"), DELETED: F.lit(False)}
-        table.merge(read_table(spark, initial, ORDERS).withColumns(unchanged))
-
-    def merge(batch: DataFrame, label: str) -> None:
-        table.merge(latest_per_key(batch, table.keys, table.newest_by))
+        orders = read_table(spark, initial, ORDERS)
+        table.merge(orders.withColumn("last_lsn", F.lit(None).cast("bigint")))
 
     changes = order_changes(stream_folder(spark, log, CHANGE_LOG, pace.batch_size)).select(
         *ORDERS.names, F.col("lsn").alias("last_lsn"), (F.col("op") == "d").alias(DELETED)
     )
-    return start_stream(changes, merge, state, pace)
+    # Spark 4.1 fails to cache a batch that still has the sort order of this aggregate.
+    last_changes = latest_per_key(changes, table.keys, ["last_lsn"]).repartition("last_lsn")
+    return start_stateful(last_changes, lambda batch, label: table.merge(batch), state, pace)

@@ -1,116 +1,119 @@
 """Windowed demand for readers that cannot handle updates: each window is appended once, closed.
 
-The output is a Parquet folder that is partitioned by ``window_day``.
+A watermark would close windows in the middle of a backlog, whose batches follow files or
+partitions and not the time. So each batch's sums are stored, and the clock is held until the
+backlog has been read.
 """
 
-import math
-import time
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.functions.times import from_instant, to_instant
-from shelfpulse.operators.demand import WINDOW, product_window_stats
-from shelfpulse.operators.envelopes import inserted_orders, order_fields, unwrap_payload
+from shelfpulse.functions.times import time_literal
+from shelfpulse.operators.demand import (
+    STATS_KEY,
+    WINDOW,
+    WINDOW_TOTALS,
+    stats_from_totals,
+    window_totals,
+)
+from shelfpulse.operators.envelopes import MESSAGE_ID, filter_ops, order_fields, unwrap_payload
 from shelfpulse.schemas import PRODUCT_STATS
+from shelfpulse.sources import files
+from shelfpulse.sources.folders import append_once
+from shelfpulse.sources.locations import with_retries
+from shelfpulse.sources.progress import record_time, recorded_times
+from shelfpulse.sources.tables import KeyedTable
 from shelfpulse.sources.topics import read_change_stream
-from shelfpulse.streaming.running import Pace, append_stream
+from shelfpulse.sources.workspace import cached
+from shelfpulse.streaming.running import Pace, start_stream
 
 _FIELDS = ("product_id", "quantity")
-_TICK = "1 second"
-
-
-def with_stream_time(stream: DataFrame, column: str | None = None) -> DataFrame:
-    """Add ``proc_time``: the time in ``column``, or else the time at which a row is processed.
-
-    Spark fixes the processing time once per batch and keeps it when the batch is replayed.
-    """
-    moment = F.current_timestamp() if column is None else to_instant(F.col(column))
-    return stream.withColumn("proc_time", moment)
-
-
-def stream_window_stats(
-    orders: DataFrame, size: timedelta = WINDOW, delay: str = "0 seconds"
-) -> DataFrame:
-    """Statistics per product and window of ``proc_time``, with state only for open windows.
-
-    A window closes when a row at least ``delay`` past its end has been seen. Rows without a product
-    only move that clock.
-    """
-    stats = product_window_stats(orders.withWatermark("proc_time", delay), "proc_time", size)
-    # No window has 0 orders, but a filter on the key alone would be pushed ahead of the watermark.
-    has_product = F.col("product_id").isNotNull() | (F.col("order_count") == 0)
-    bounds = {name: from_instant(F.col(name)) for name in ("window_start", "window_end")}
-    return stats.where(has_product).withColumns(bounds).select(PRODUCT_STATS.names)
 
 
 def emit_closed_windows(
     spark: SparkSession,
     topic: str,
     output: str,
+    set_aside: str,
     state: str,
     start: str = "earliest",
-    delay: str = "0 seconds",
+    delay: timedelta = timedelta(0),
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Append each product's window of arrival time once a message from after its end is seen.
 
-    Every message moves the clock, readable or not. Batches must follow arrival order to within
-    ``delay``, as an order for a window that has been published cannot count any more. Spark's clock
-    starts in 1970, so the same goes for a message that is stamped earlier than that.
+    Every message moves the clock, readable or not, and ``delay``, rounded up to whole windows,
+    holds it back. What the topic holds at the start is worked off before any window closes and
+    before this returns, so its order does not matter. Inserts that cannot count go to
+    ``set_aside`` with the ``reason`` ``no_product`` or, if their window was closed, ``late``. The
+    output is partitioned by ``window_day``.
     """
-    events = unwrap_payload(
-        read_change_stream(spark, topic, state, start, pace.batch_size), after=_FIELDS
+    windows = _Windows(spark, output, set_aside, state, delay)
+    messages = read_change_stream(spark, topic, state, start, pace.batch_size)
+    inserted = order_fields(F.when(F.col("op") == "c", F.col("after")), _FIELDS)
+    events = unwrap_payload(messages, after=_FIELDS).select(
+        *MESSAGE_ID, "arrived_at", "op", *inserted
     )
-    inserted = F.when(F.col("op") == "c", F.col("after"))
-    rows = events.select("arrived_at", *order_fields(inserted, _FIELDS))
-    closed = stream_window_stats(with_stream_time(rows, "arrived_at"), delay=delay)
-    return _append_windows(closed, output, state, pace)
-
 
-def emit_wall_clock_windows(
-    spark: SparkSession,
-    topic: str,
-    output: str,
-    state: str,
-    start: str = "latest",
-    size: timedelta = WINDOW,
-    pace: Pace = Pace(),
-) -> StreamingQuery:
-    """Append each product's window of processing time as soon as the clock has passed its end.
-
-    A watermark moves only with rows, so every batch gets a tick, and windows close on time even
-    while the topic is idle. The job runs until it is stopped, by default with a batch per second.
-    """
-    orders = inserted_orders(read_change_stream(spark, topic, state, start, pace.batch_size))
-    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    rows = orders.unionByName(ticks, allowMissingColumns=True).select(*_FIELDS)
-    closed = stream_window_stats(with_stream_time(rows), size)
-    return _append_windows(closed, output, state, Pace(pace.every or _TICK))
-
-
-def stop_when_drained(query: StreamingQuery, size: timedelta = WINDOW) -> None:
-    """Stop ``emit_wall_clock_windows`` once its topic is idle and all it has read is published."""
-
-    def seconds(moment: str) -> float:
-        return datetime.fromisoformat(moment).timestamp()
-
-    width, last_read = size.total_seconds(), time.time()
-    try:
-        while not query.awaitTermination(0.1):
-            reports = query.recentProgress
-            busy = [seconds(r.timestamp) for r in reports if r.sources[0].numInputRows]
-            last_read = max([last_read, *busy])
-            last_window_end = (math.floor(last_read / width) + 1) * width
-            watermark = reports[-1].eventTime.get("watermark") if reports else None
-            if watermark and seconds(watermark) >= last_window_end:
-                return
-    finally:
-        query.stop()
-
-
-def _append_windows(closed: DataFrame, output: str, state: str, pace: Pace) -> StreamingQuery:
-    dated = closed.withColumn("window_day", F.col("window_start").cast("date"))
-    return append_stream(dated, output, state, pace, partition_by=["window_day"])
+    def add_and_close(batch: DataFrame, label: str) -> None:
+        windows.add(batch, label)
+        windows.close()
+
+    backlog = start_stream(events, windows.add, state, Pace())
+    backlog.awaitTermination()
+    with_retries(windows.close)
+    return start_stream(events, add_and_close, state, pace) if pace.every else backlog
+
+
+class _Windows:
+    """The sums of each batch and window, and the times up to which windows have been closed."""
+
+    def __init__(
+        self, spark: SparkSession, output: str, set_aside: str, state: str, delay: timedelta
+    ):
+        self._spark, self._output, self._set_aside = spark, output, set_aside
+        self._delay = -(-delay // WINDOW) * WINDOW
+        self._sums = KeyedTable(spark, f"{state}/sums", [*STATS_KEY, "batch"])
+        self._closings = f"{state}/closed-until"
+        closings = [datetime.min, datetime.min, *recorded_times(spark, self._closings)]
+        self._last_opening, self._closed_until = closings[-2:]
+        files.make_folder(spark, output)
+
+    def add(self, batch: DataFrame, label: str) -> None:
+        is_late = F.col("arrived_at") < time_literal(self._closed_until)
+        reason = F.when(F.col("product_id").isNull(), "no_product").when(is_late, "late")
+        with cached(batch):
+            unusable = filter_ops(batch).withColumn("reason", reason).dropna(subset="reason")
+            append_once(unusable.drop("op"), self._set_aside, label)
+            sums = window_totals(batch.where(~is_late), "arrived_at")
+            self._sums.merge(sums.withColumn("batch", F.lit(label)))
+
+    def close(self) -> None:
+        """Record the new closing time before publishing, so that a repeat publishes the same."""
+        self._publish()
+        if not self._sums.exists():
+            return
+        clock = self._sums.read_period(self._closed_until).agg(F.max("window_start")).first()[0]
+        if clock is not None and clock - self._closed_until > self._delay:
+            record_time(self._spark, self._closings, clock - self._delay)
+            self._last_opening, self._closed_until = self._closed_until, clock - self._delay
+            self._publish()
+
+    def _publish(self) -> None:
+        first, end = self._last_opening, self._closed_until
+        if first == end:
+            return
+        start = F.col("window_start")
+        totals = (
+            self._sums.read_period(first, end)
+            .where((start >= time_literal(first)) & (start < time_literal(end)))
+            .dropna(subset="product_id")
+            .groupBy(*STATS_KEY, "window_end")
+            .agg(*(F.sum(name).alias(name) for name in WINDOW_TOTALS))
+        )
+        day = start.cast("date").alias("window_day")
+        stats = stats_from_totals(totals).select(*PRODUCT_STATS.names, day)
+        append_once(stats, self._output, f"until-{end:%Y%m%d-%H%M%S}", ["window_day"])

@@ -1,7 +1,8 @@
 """Keeping tables of windowed demand up to date from the change topic.
 
-These jobs upsert a window every time it gains orders, and count orders that are late by any
-amount. For output that is written once and never changes, see ``closed_windows``.
+These jobs upsert a window every time it gains orders. They count orders that are late by any
+amount, so they use no watermark and their state keeps every window. For output that is written
+once and never changes, see ``closed_windows`` and ``wall_clock``.
 """
 
 from datetime import timedelta
@@ -10,12 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.functions.times import epoch_micros
+from shelfpulse.functions.times import start_of_window
 from shelfpulse.operators.demand import (
     STATS_KEY,
     WINDOW,
-    WINDOW_TOTALS,
-    negated,
+    product_window_stats,
     stats_from_totals,
     window_totals,
 )
@@ -24,17 +24,14 @@ from shelfpulse.schemas import PRODUCT_STATS
 from shelfpulse.sources.folders import append_once
 from shelfpulse.sources.locations import Location, keyed_target, read_table
 from shelfpulse.sources.tables import DELETED, KeyedTable
-from shelfpulse.streaming.ledger import Ledger
-from shelfpulse.streaming.running import Pace, cached, follow_topic
+from shelfpulse.sources.topics import read_change_stream
+from shelfpulse.sources.workspace import checkpoint
+from shelfpulse.streaming.running import Pace, start_stateful, start_stream
 
 ALLOWED_LATENESS = timedelta(minutes=10)
 
-_MICROSECOND = timedelta(microseconds=1)
-
-
-def window_ledger(spark: SparkSession, state: str) -> Ledger:
-    """A job's running totals per product and window."""
-    return Ledger(spark, f"{state}/totals", ["window_start", "product_id"], WINDOW_TOTALS)
+# In the order that tells which delivery of an insert was the first.
+_DELIVERY = ("arrived_at", "msg_offset", "partition_no", "product_id", "quantity")
 
 
 def keep_product_stats(
@@ -54,7 +51,6 @@ def keep_product_stats(
     key in ``target`` and are kept in ``rejects``. A failed write is retried three times. A target
     that is a new folder starts with the rows of ``initial``.
     """
-    totals = window_ledger(spark, state)
     table = keyed_target(spark, target, STATS_KEY)
     if initial is not None:
         if not isinstance(table, KeyedTable):
@@ -62,13 +58,13 @@ def keep_product_stats(
         table.start_with(read_table(spark, initial, PRODUCT_STATS))
     without_product = KeyedTable(spark, rejects, ["window_start"])
 
-    def write(messages: DataFrame, label: str) -> None:
-        touched = totals.add(window_totals(inserted_orders(messages), "arrived_at"), label)
-        stats = stats_from_totals(touched, avg).select(PRODUCT_STATS.names)
+    def write(stats: DataFrame, label: str) -> None:
         table.merge(stats.where(F.col("product_id").isNotNull()))
         without_product.merge(stats.where(F.col("product_id").isNull()))
 
-    return follow_topic(spark, topic, write, state, start, pace)
+    orders = inserted_orders(read_change_stream(spark, topic, state, start, pace.batch_size))
+    stats = product_window_stats(orders, "arrived_at", avg=avg).select(PRODUCT_STATS.names)
+    return start_stateful(stats, write, state, pace)
 
 
 def keep_stats_without_resends(
@@ -82,42 +78,38 @@ def keep_stats_without_resends(
     """Keep windowed demand in which an order counts once, however often its insert is delivered.
 
     The delivery that arrived first counts. If it is read only after a later one, that one is
-    taken back out of its window.
+    taken back out of its window, which a streaming aggregate cannot do. So the first deliveries
+    are kept as tables, by order and by time, and touched windows are added up again from there.
     """
-    deliveries = Ledger(spark, f"{state}/deliveries", ["order_id"])
-    totals = window_ledger(spark, state)
+    by_order = KeyedTable(spark, f"{state}/by_order", ["order_id"])
+    by_time = KeyedTable(spark, f"{state}/by_time", ["window_start", "partition_no", "msg_offset"])
     table = KeyedTable(spark, target, STATS_KEY)
 
-    def write(messages: DataFrame, label: str) -> None:
-        firsts, earlier = deliveries.enter(_first_per_order(_deliveries(messages)), label)
-        if earlier is None:
-            shifts = _totals_of(firsts, "delivery")
-        else:
-            counted = _first_per_order(earlier).withColumnRenamed("delivery", "counted")
-            news = firsts.join(counted, "order_id", "left").where(
-                F.col("counted").isNull() | (F.col("delivery") < F.col("counted"))
-            )
-            taken_back = negated(_totals_of(news, "counted"))
-            shifts = totals.total(_totals_of(news, "delivery").unionByName(taken_back))
-        stats = stats_from_totals(totals.add(shifts, label))
-        table.merge(stats.withColumn(DELETED, F.col("order_count") == 0))
-
-    return follow_topic(spark, topic, write, state, start, pace)
-
-
-def _deliveries(messages: DataFrame) -> DataFrame:
-    """Each insert that names its order, as a ``delivery`` that sorts in the order of arrival."""
+    def write(orders: DataFrame, label: str) -> None:
+        rivals = checkpoint(_first_per_order(orders))
+        if by_order.exists():
+            rivals = checkpoint(rivals.unionByName(by_order.read_matching(rivals)).distinct())
+        firsts = _first_per_order(rivals)
+        outcomes = firsts.unionByName(
+            rivals.exceptAll(firsts).withColumn(DELETED, F.lit(True)), allowMissingColumns=True
+        ).withColumn("window_start", start_of_window(F.col("arrived_at"), WINDOW))
+        by_time.merge(outcomes)
+
+        touched = outcomes.select(*STATS_KEY).dropna().distinct()
+        stats = product_window_stats(by_time.read_matching(touched, STATS_KEY), "arrived_at")
+        restated = touched.join(stats, list(STATS_KEY), "left").select(stats.columns)
+        table.merge(restated.withColumn(DELETED, F.col("order_count").isNull()))
+        # Last, so that a batch which was cut short finds the same rivals when it is replayed.
+        by_order.merge(firsts)
+
+    messages = read_change_stream(spark, topic, state, start, pace.batch_size)
     orders = inserted_orders(messages, ["order_id", "product_id", "quantity"])
-    delivery = F.struct("arrived_at", "msg_offset", "partition_no", "product_id", "quantity")
-    return orders.select("order_id", delivery.alias("delivery")).dropna(subset="order_id")
+    return start_stream(orders.dropna(subset="order_id"), write, state, pace)
 
 
 def _first_per_order(deliveries: DataFrame) -> DataFrame:
-    return deliveries.groupBy("order_id").agg(F.min("delivery").alias("delivery"))
-
-
-def _totals_of(rows: DataFrame, delivery: str) -> DataFrame:
-    return window_totals(rows.select(f"{delivery}.*").dropna(subset="product_id"), "arrived_at")
+    firsts = deliveries.groupBy("order_id").agg(F.min(F.struct(*_DELIVERY)).alias("first"))
+    return firsts.select("order_id", "first.*")
 
 
 def keep_stats_by_order_time(
@@ -136,25 +128,29 @@ def keep_stats_by_order_time(
     ``allowed_lateness`` after their window ended. Each order is judged by its own two times and
     not by a watermark, so batch boundaries play no part.
     """
-    totals = window_ledger(spark, state)
     table = keyed_target(spark, target, STATS_KEY)
-    fields = ["order_id", "product_id", "quantity", "order_timestamp"]
-    reason = _reason_to_set_aside(allowed_lateness)
 
-    def write(messages: DataFrame, label: str) -> None:
-        with cached(inserted_orders(messages, fields).withColumn("reason", reason)) as orders:
-            append_once(orders.where(F.col("reason").isNotNull()), set_aside, label)
-            counted = window_totals(orders.where(F.col("reason").isNull()), "order_timestamp")
-            table.merge(stats_from_totals(totals.add(counted, label)))
+    def write(totals: DataFrame, label: str) -> None:
+        append_once(totals.where(F.col("aside").isNotNull()).select("aside.*"), set_aside, label)
+        table.merge(stats_from_totals(totals.where(F.col("aside").isNull())))
 
-    return follow_topic(spark, topic, write, state, start, pace)
+    messages = read_change_stream(spark, topic, state, start, pace.batch_size)
+    orders = inserted_orders(messages, ["order_id", "product_id", "quantity", "order_timestamp"])
+    judged = orders.withColumn("reason", _reason_to_set_aside(allowed_lateness))
+    # An order that is set aside passes through the aggregate as a group of its own.
+    counts = F.col("reason").isNull()
+    grouping = {
+        "aside": F.when(~counts, F.struct(*judged.columns)),
+        "time": F.when(counts, F.col("order_timestamp")).otherwise(F.col("arrived_at")),
+    }
+    totals = window_totals(judged.withColumns(grouping), "time", WINDOW, "aside")
+    return start_stateful(totals, write, state, pace)
 
 
 def _reason_to_set_aside(allowed_lateness: timedelta) -> Column:
-    ordered, arrived = epoch_micros(F.col("order_timestamp")), epoch_micros(F.col("arrived_at"))
-    window_start = ordered - F.pmod(ordered, F.lit(WINDOW // _MICROSECOND))
+    window_start = start_of_window(F.col("order_timestamp"), WINDOW)
     return (
         F.when(F.col("product_id").isNull(), "no_product")
-        .when(ordered.isNull(), "no_order_time")
-        .when(arrived - window_start > (WINDOW + allowed_lateness) // _MICROSECOND, "late")
+        .when(window_start.isNull(), "no_order_time")
+        .when(F.col("arrived_at") - window_start > F.lit(WINDOW + allowed_lateness), "late")
     )

@@ -1,67 +1,102 @@
-"""Keeping online features fresh from the change log, and serving them to a stream of keys."""
+"""Keeping online features fresh from streams, and serving them to a stream of keys."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfpulse.jobs.features import online_table
 from shelfpulse.operators.changes import order_changes
 from shelfpulse.operators.features import (
     LIVE_ORDER_FEATURES,
     ORDER_FEATURES,
+    FeatureView,
+    checked_source,
     lookup_features,
     newest_features,
-    project_feature_view,
 )
-from shelfpulse.schemas import CHANGE_LOG, FEATURE_REQUESTS, ORDERS
-from shelfpulse.sizing import fits_broadcast, near_values_of
+from shelfpulse.schemas import CHANGE_LOG, ID, ORDERS, schema_of
+from shelfpulse.sizing import broadcast_if_small
 from shelfpulse.sources.folders import append_once, stream_folder
 from shelfpulse.sources.locations import Location, read_table
-from shelfpulse.sources.tables import KeyedTable
 from shelfpulse.streaming.running import Pace, start_stream
 
 
 def push_online_features(
-    spark: SparkSession, initial: Location, log: str, online: str, state: str, pace: Pace = Pace()
+    spark: SparkSession,
+    initial: Location,
+    log: str,
+    online: str,
+    state: str,
+    view: FeatureView = LIVE_ORDER_FEATURES,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Merge logged order changes into an online table that starts from the orders in ``initial``.
 
-    An order is served with its latest order time, and among those with its latest change. Keys
-    never expire, so deletes are ignored.
+    The view may use the order columns and ``lsn``. By default an order is served with its latest
+    order time, and among those with its latest change. Keys never expire, so deletes are ignored.
     """
-    view = LIVE_ORDER_FEATURES
-    table = KeyedTable(spark, online, [view.entity], newest_by=view.times)
+    table = online_table(spark, online, view)
     if not table.exists():
         orders = read_table(spark, initial, ORDERS).withColumn("lsn", F.lit(None).cast("bigint"))
-        table.merge(project_feature_view(orders, view).dropna(subset=view.event_time))
+        table.merge(newest_features(orders, view))
+    changes = order_changes(stream_folder(spark, log, CHANGE_LOG, pace.batch_size))
+    return _merge_newest(changes.where(F.col("op") != "d"), online, view, None, state, pace)
+
+
+def push_feature_rows(
+    spark: SparkSession,
+    source: str,
+    online: str,
+    state: str,
+    start: datetime | None = None,
+    view: FeatureView = ORDER_FEATURES,
+    pace: Pace = Pace(),
+) -> StreamingQuery:
+    """Merge the rows that arrive in a view's source folder into its online table.
+
+    Event times before ``start`` are left out, as after materializing up to there. The folder must
+    already hold a file, whose schema is checked against the view and then fixed for the stream.
+    """
+    schema = spark.read.parquet(source).schema
+    rows = checked_source(stream_folder(spark, source, schema, pace.batch_size), view)
+    return _merge_newest(rows, online, view, start, state, pace)
+
+
+def _merge_newest(
+    rows: DataFrame, online: str, view: FeatureView, start: datetime | None, state: str, pace: Pace
+) -> StreamingQuery:
+    table = online_table(rows.sparkSession, online, view)
 
     def merge(batch: DataFrame, label: str) -> None:
-        table.merge(newest_features(batch, view))
+        table.merge(newest_features(batch, view, start))
 
-    changes = order_changes(stream_folder(spark, log, CHANGE_LOG, pace.batch_size))
-    return start_stream(changes.where(F.col("op") != "d"), merge, state, pace)
+    return start_stream(rows, merge, state, pace)
 
 
 def answer_feature_requests(
     spark: SparkSession,
     requests: str,
-    online: Location,
+    online: str,
     output: str,
     state: str,
+    view: FeatureView = ORDER_FEATURES,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Append the current online features, or nulls, for every request in a stream.
 
-    Each batch sees the online table as it is then.
+    A request has a ``request_id`` and the view's entity. Each batch sees the online table as it is
+    then, and opens only the ranges of it that hold its keys.
     """
-    view = ORDER_FEATURES
+    table = online_table(spark, online, view)
 
     def answer(batch: DataFrame, label: str) -> None:
-        keys, wanted = batch.select(view.entity), read_table(spark, online)
-        if fits_broadcast(keys):
-            # Cutting the table down to a small batch's keys first keeps it out of the shuffle.
-            nearby = wanted.where(near_values_of(keys, view.entity))
-            wanted = nearby.join(F.broadcast(keys), view.entity, "left_semi")
+        keys = batch.select(view.entity).distinct()
+        # Cutting the ranges down to a small batch's keys first keeps them out of the shuffle.
+        wanted = table.read_near(keys).join(broadcast_if_small(keys), view.entity, "left_semi")
         append_once(lookup_features(batch, wanted, view).drop("feature_timestamp"), output, label)
 
-    stream = stream_folder(spark, requests, FEATURE_REQUESTS, pace.batch_size)
-    return start_stream(stream.select("request_id", view.entity), answer, state, pace)
+    schema = schema_of(request_id=ID).add(table.read().schema[view.entity])
+    stream = stream_folder(spark, requests, schema, pace.batch_size)
+    return start_stream(stream, answer, state, pace)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.operators.distributions import count_values
+from shelfpulse.operators.distributions import count_values, distribution_steps
 from shelfpulse.operators.drift import drift_trend
 from shelfpulse.operators.topic_health import hourly_readability
 from shelfpulse.schemas import PRICE_REQUESTS, TRAINING_BASELINE
 from shelfpulse.sources.folders import stream_folder
 from shelfpulse.sources.locations import Location, keyed_target, read_table
-from shelfpulse.sources.workspace import checkpoint
-from shelfpulse.streaming.ledger import Ledger
-from shelfpulse.streaming.running import Pace, follow_topic, start_stream
+from shelfpulse.sources.tables import KeyedTable
+from shelfpulse.sources.topics import read_change_stream
+from shelfpulse.streaming.running import Pace, start_stateful
 
 
 def watch_topic_health(
@@ -24,14 +24,9 @@ def watch_topic_health(
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Keep hourly counts of readable and damaged messages, so that a broken feed shows at once."""
-    keys = ["hour_start", "status"]
-    counts = Ledger(spark, f"{state}/counts", keys, ["message_count", "value_bytes"])
-    table = keyed_target(spark, target, keys)
-
-    def write(messages: DataFrame, label: str) -> None:
-        table.merge(counts.add(hourly_readability(messages), label))
-
-    return follow_topic(spark, topic, write, state, start, pace)
+    table = keyed_target(spark, target, ["hour_start", "status"])
+    counts = hourly_readability(read_change_stream(spark, topic, state, start, pace.batch_size))
+    return start_stateful(counts, lambda batch, label: table.merge(batch), state, pace)
 
 
 def watch_request_drift(
@@ -44,17 +39,21 @@ def watch_request_drift(
 ) -> StreamingQuery:
     """Keep each day's exact Wasserstein drift of requested averages from the training baseline.
 
-    The baseline is counted once per start, and a batch scores again just the days it touches.
+    The baseline's distribution is worked out once per start. The counts of each day's values are
+    kept as a table, from which a batch scores again just the days that it touches.
     """
     columns, day = ["avg_quantity"], ["request_day"]
-    expected = checkpoint(count_values(read_table(spark, baseline, TRAINING_BASELINE), columns))
-    counts = Ledger(spark, f"{state}/counts", day, ["count"])
+    training = read_table(spark, baseline, TRAINING_BASELINE)
+    expected = distribution_steps(count_values(training, columns))
+    counts = KeyedTable(spark, f"{state}/counts", [*day, "number"])
     table = keyed_target(spark, target, day)
 
-    def write(batch: DataFrame, label: str) -> None:
-        touched_days = counts.add(count_values(batch, columns, by=day), label)
+    def write(changed: DataFrame, label: str) -> None:
+        counts.merge(changed)
+        touched_days = counts.read_matching(changed.select(day).distinct(), day)
         table.merge(drift_trend(expected, touched_days, day).drop("column_name"))
 
     stream = stream_folder(spark, requests, PRICE_REQUESTS, pace.batch_size)
     dated = stream.select(F.col("requested_at").cast("date").alias(*day), *columns)
-    return start_stream(dated.dropna(subset=day), write, state, pace)
+    counted = count_values(dated.dropna(subset=day), columns, by=day)
+    return start_stateful(counted, write, state, pace)

@@ -1,19 +1,30 @@
 """Pricing streams. Each job loads the newest finished model once, when it starts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse.jobs.pricing import score_with_latest
 from shelfpulse.jobs.training import EXPERIMENT, load_latest_model
-from shelfpulse.operators.demand import DEMAND_FEATURES, STATS_KEY, stats_from_totals, window_totals
+from shelfpulse.operators.demand import DEMAND_FEATURES, STATS_KEY, WINDOW, product_window_stats
 from shelfpulse.operators.envelopes import inserted_orders
-from shelfpulse.operators.pricing import DECISION, price_windows
-from shelfpulse.schemas import PRICE_REQUESTS
+from shelfpulse.operators.pricing import (
+    DECISION,
+    MAX_WINDOW_AGE,
+    price_by_last_window,
+    price_windows,
+)
+from shelfpulse.schemas import ID, PRICE_REQUESTS, PRODUCT_STATS, TIME, schema_of
+from shelfpulse.sizing import broadcast_if_small, span_of
 from shelfpulse.sources.folders import append_once, stream_folder
 from shelfpulse.sources.locations import Location, keyed_target
-from shelfpulse.streaming.demand import window_ledger
-from shelfpulse.streaming.running import Pace, follow_topic, start_stream
+from shelfpulse.sources.tables import KeyedTable
+from shelfpulse.sources.topics import read_change_stream
+from shelfpulse.streaming.running import Pace, start_stateful, start_stream
+
+PRODUCT_REQUESTS = schema_of(request_id=ID, product_id=ID, event_timestamp=TIME)
 
 
 def answer_price_requests(
@@ -52,12 +63,62 @@ def keep_window_prices(
     A window is decided again and upserted whenever it gains orders.
     """
     model = load_latest_model(spark, store, experiment)
-    totals = window_ledger(spark, state)
     table = keyed_target(spark, target, STATS_KEY)
+    stats = _live_windows(read_change_stream(spark, topic, state, start, pace.batch_size))
+    prices = price_windows(model, stats)
+    return start_stateful(prices, lambda batch, label: table.merge(batch), state, pace)
+
+
+def price_from_live_demand(
+    spark: SparkSession,
+    topic: str,
+    requests: str,
+    store: str,
+    target: Location,
+    state: str,
+    experiment: str = EXPERIMENT,
+    start: str = "earliest",
+    pace: Pace = Pace(),
+) -> StreamingQuery:
+    """Answer requests that name only a product and a time, from its last window before then.
+
+    Windows and requests are both kept as tables by time. When an order reaches a window late, the
+    requests that it may concern are answered again, so the order of the two streams plays no part.
+    """
+    model = load_latest_model(spark, store, experiment)
+    windows = KeyedTable(spark, f"{state}/windows", STATS_KEY)
+    asked = KeyedTable(spark, f"{state}/requests", ["event_timestamp", "request_id"])
+    answers = keyed_target(spark, target, ["request_id"])
+
+    def write(batch: DataFrame, label: str) -> None:
+        changed = batch.dropna(subset="window_start").select(PRODUCT_STATS.names)
+        new = batch.dropna(subset="request_id").select(PRODUCT_REQUESTS.names).distinct()
+        windows.merge(changed)
+        due = new.unionByName(_requests_after(changed, asked)) if asked.exists() else new
+        first, last = span_of(due, "event_timestamp") or (datetime.max, datetime.min)
+        first -= min(MAX_WINDOW_AGE + WINDOW, first - datetime.min)
+        answers.merge(price_by_last_window(model, due, windows.read_period(first, last)))
+        asked.merge(new.dropna())
+
+    stats = _live_windows(read_change_stream(spark, topic, state, start, pace.batch_size))
+    incoming = stream_folder(spark, requests, PRODUCT_REQUESTS, pace.batch_size)
+    return start_stateful(stats.unionByName(incoming, allowMissingColumns=True), write, state, pace)
+
+
+def _live_windows(messages: DataFrame) -> DataFrame:
+    return product_window_stats(inserted_orders(messages).dropna(subset="product_id"), "arrived_at")
 
-    def write(messages: DataFrame, label: str) -> None:
-        orders = inserted_orders(messages).where(F.col("product_id").isNotNull())
-        touched = totals.add(window_totals(orders, "arrived_at"), label)
-        table.merge(price_windows(model, stats_from_totals(touched)))
 
-    return follow_topic(spark, topic, write, state, start, pace)
+def _requests_after(windows: DataFrame, asked: KeyedTable) -> DataFrame:
+    """The stored requests whose product has one of ``windows`` ending in the day before them."""
+    first, last = span_of(windows, "window_end") or (datetime.max, datetime.min)
+    ends = windows.groupBy("product_id").agg(
+        F.min("window_end").alias("first"),
+        (F.max("window_end") + F.lit(MAX_WINDOW_AGE)).alias("last"),
+    )
+    return (
+        asked.read_period(first, last + min(MAX_WINDOW_AGE, datetime.max - last))
+        .join(broadcast_if_small(ends), "product_id")
+        .where(F.col("event_timestamp").between(F.col("first"), F.col("last")))
+        .select(PRODUCT_REQUESTS.names)
+    )

@@ -1,15 +1,14 @@
 """Starting streams whose batches can be written again without harm."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfpulse.sizing import spread
+from shelfpulse.session import STATE_SETTINGS
 from shelfpulse.sources.locations import with_retries
-from shelfpulse.sources.topics import read_change_stream
+from shelfpulse.sources.workspace import cached
 
 BatchWriter = Callable[[DataFrame, str], None]
 
@@ -19,19 +18,17 @@ class Pace:
     """How a stream runs.
 
     With ``every``, such as ``"5 seconds"``, it runs until it is stopped. Without, it works off
-    what has arrived and ends. ``batch_size`` caps the files or Kafka messages in one batch.
+    what has arrived and ends. A batch holds at most ``batch_size`` files or Kafka messages, by
+    default a few seconds' work for the cores, so a backlog takes several batches.
     """
 
     every: str | None = None
     batch_size: int | None = None
 
 
-def append_stream(
-    stream: DataFrame, output: str, state: str, pace: Pace, partition_by: Sequence[str] = ()
-) -> StreamingQuery:
+def append_stream(stream: DataFrame, output: str, state: str, pace: Pace) -> StreamingQuery:
     """Append every row of ``stream`` to a Parquet folder exactly once, with Spark's file sink."""
-    writer = stream.writeStream.format("parquet").option("path", output).partitionBy(*partition_by)
-    return _start(writer, state, pace)
+    return _start(stream.writeStream.format("parquet").option("path", output), state, pace)
 
 
 def start_stream(stream: DataFrame, write: BatchWriter, state: str, pace: Pace) -> StreamingQuery:
@@ -40,35 +37,42 @@ def start_stream(stream: DataFrame, write: BatchWriter, state: str, pace: Pace)
     The label is the same when a batch is retried or is replayed after a stop, and differs from
     that of every other batch of this or any other stream.
     """
+    return _start(_labelled(stream, write), state, pace)
 
-    def write_labelled(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with_retries(lambda: write(batch, f"{stream_id}-{batch_id}"))
 
-    return _start(stream.writeStream.foreachBatch(write_labelled), state, pace)
+def start_stateful(
+    stream: DataFrame, write: BatchWriter, state: str, pace: Pace, mode: str = "update"
+) -> StreamingQuery:
+    """``start_stream`` for aggregates and the like: a batch holds the rows that have changed.
 
+    The state is kept in RocksDB, off the heap, unless the session names another store.
+    """
+
+    def write_settled(batch: DataFrame, label: str) -> None:
+        with cached(batch) as rows:
+            # State advances only where a batch is read, and a replayed write may read nothing.
+            rows.count()
+            write(rows, label)
+
+    settings = stream.sparkSession.conf
+    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+    try:
+        for name in unset:
+            settings.set(name, STATE_SETTINGS[name])
+        return _start(_labelled(stream, write_settled).outputMode(mode), state, pace)
+    finally:
+        for name in unset:
+            settings.unset(name)
 
-def follow_topic(
-    spark: SparkSession, topic: str, write: BatchWriter, state: str, start: str, pace: Pace
-) -> StreamingQuery:
-    """``start_stream`` on a change topic, with the messages of small batches shared among cores."""
 
-    def write_spread(messages: DataFrame, label: str) -> None:
-        write(spread(messages, "msg_offset"), label)
+def _labelled(stream: DataFrame, write: BatchWriter) -> DataStreamWriter:
+    def write_labelled(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with_retries(lambda: write(batch, f"{stream_id}-{batch_id}"))
 
-    stream = read_change_stream(spark, topic, state, start, pace.batch_size)
-    return start_stream(stream.drop("topic", "msg_key"), write_spread, state, pace)
+    return stream.writeStream.foreachBatch(write_labelled)
 
 
 def _start(writer: DataStreamWriter, state: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return writer.option("checkpointLocation", f"{state}/checkpoint").trigger(**trigger).start()
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that feeds several outputs, so that its source is read and parsed once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()

@@ -5,10 +5,12 @@ import json
 import math
 import os
 import re
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -131,6 +133,21 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the tasks of ``work`` read from files."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    job_ids = context.statusTracker().getJobIdsForTag(tag)
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, job_ids)
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def assert_distributed(rows: DataFrame) -> None:
     """The plan pairs no table with another whole, sorts none in one task, and runs no row UDF."""
     plan = plan_of(rows)

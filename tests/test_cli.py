@@ -2,6 +2,7 @@ import inspect
 import json
 import re
 import shlex
+from dataclasses import asdict
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -48,7 +49,8 @@ def run(spark, monkeypatch):
         ),
         ("tune-model --stats a --store b --depths 1 4", {"depths": [1, 4]}),
         (
-            "emit-wall-clock-windows --topic a --output b --state c --size 60 --every '2 seconds'",
+            "emit-wall-clock-windows --topic a --output b --rejects c --state d --size 60"
+            " --every '2 seconds'",
             {"size": timedelta(minutes=1), "pace": Pace("2 seconds")},
         ),
     ],
@@ -58,6 +60,16 @@ def test_options_arrive_in_the_types_of_the_jobs_parameters(command, expected):
     assert {name: arguments[name] for name in expected} == expected
 
 
+def test_a_feature_view_is_declared_in_a_file(tmp_path):
+    file, declaration = tmp_path / "view.json", asdict(LAST_ORDER_OF_PRODUCT) | {"ttl": 86_400}
+    command = f"push-feature-rows --source a --online b --state c --view {file}"
+    file.write_text(json.dumps(declaration))
+    assert arguments_of(command)["view"] == LAST_ORDER_OF_PRODUCT
+    file.write_text(json.dumps({"name": "incomplete"}))
+    with pytest.raises(ValueError, match="declared by name, entity"):
+        arguments_of(command)
+
+
 def test_a_database_table_takes_its_connection_from_a_file(tmp_path, capsys):
     # The host is made up for the test.
     details = {"url": "jdbc:postgresql://db.invalid/shop", "max_connections": 3}

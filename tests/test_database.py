@@ -1,22 +1,42 @@
 """JDBC access, against an in-memory Derby database inside Spark's own JVM."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfpulse.jobs.features import snapshot_orders
+from shelfpulse.jobs.loading import seed_database, shop_tables
 from shelfpulse.jobs.stats import query_features, rebuild_stats
 from shelfpulse.operators.demand import STATS_KEY
-from shelfpulse.schemas import MESSAGES, ORDERS, PRODUCT_STATS, PRODUCTS
+from shelfpulse.schemas import (
+    MESSAGES,
+    ORDER_INTAKE,
+    ORDERS,
+    PRODUCT_INTAKE,
+    PRODUCT_STATS,
+    PRODUCTS,
+)
 from shelfpulse.sources.database import Connection, DatabaseTable, scan_query, scan_table
 from shelfpulse.sources.locations import upsert
 from shelfpulse.streaming.demand import keep_product_stats
 from shelfpulse.streaming.running import Pace
-from tests.support import NOON, add_file, assert_rows, at, envelope, frame, message, order
+from shelfpulse.streaming.wall_clock import keep_live_stats, stop_when_drained
+from tests.support import (
+    NOON,
+    add_file,
+    assert_rows,
+    at,
+    envelope,
+    frame,
+    message,
+    order,
+    rows_read,
+)
 
 REPEATED_HOUR = datetime(2025, 11, 2, 1, 30, 0, 123_456)
 ORDER_ROWS = [
@@ -50,17 +70,44 @@ def store(spark, connection):
     return create
 
 
-@pytest.mark.parametrize("split_by", [None, "order_id", "product_id", "quantity", "total_amount"])
-def test_a_divided_read_loses_and_doubles_nothing(spark, connection, store, split_by):
-    orders = scan_table(spark, connection, store(ORDER_ROWS, ORDERS, ["order_id"]).name, split_by)
+def connection_loads(rows):
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize(
+    ("split_by", "bounds"),
+    [
+        ([], []),
+        *(([name], []) for name in ORDERS.names),
+        (["order_timestamp"], ["2024-01-01T12:01", str(REPEATED_HOUR)]),
+        (["product_id"], ["200", "7", "7", "1e3"]),
+    ],
+)
+def test_a_divided_read_loses_and_doubles_nothing(spark, connection, store, split_by, bounds):
+    name = store(ORDER_ROWS, ORDERS, ["order_id"]).name
+    orders = scan_table(spark, connection, name, split_by, bounds)
     assert orders.dtypes == frame(spark, [], ORDERS).dtypes
     assert_rows(orders, ORDER_ROWS)
 
 
 def test_connections_share_a_read_evenly_despite_gaps_in_the_ids(spark, store):
-    orders = store(ORDER_ROWS, ORDERS, ["order_id"]).read(spark)
-    sizes = [size for _, size in orders.groupBy(F.spark_partition_id()).count().collect()]
-    assert sorted(sizes) == [74, 76, 76, 76]
+    sizes = connection_loads(store(ORDER_ROWS, ORDERS, ["order_id"]).read(spark))
+    assert sorted(sizes) == [75, 75, 76, 76]
+
+
+@pytest.mark.parametrize("keys", [["hot", "moment"], ["stats_day"], ["name"], ["share"]])
+def test_any_key_spreads_a_read_without_a_pass_before_it(spark, connection, store, keys):
+    schema = StructType.fromDDL(
+        "hot long, moment timestamp_ntz, stats_day date, name string, share double"
+    )
+    rows = [(7, at(10 * n), at(86_400 * n).date(), f"it's {n:03}", n / 7) for n in range(400)]
+    rows.append((-(2**63), datetime(1, 1, 1), date(9999, 12, 31), "", -1e300))
+    table = store(rows, schema, ["moment"])
+    assert rows_read(spark, lambda: scan_table(spark, connection, table.name, keys)) == 0
+    assert_rows(read := scan_table(spark, connection, table.name, keys), rows)
+    assert max(connection_loads(read)) < 150
+    bound = str(rows[200][schema.names.index(keys[-1])])
+    assert_rows(scan_table(spark, connection, table.name, keys[-1:], [bound]), rows)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "", Decimal(1), None), (2, "it's ż", Decimal(2), "")]])
@@ -71,7 +118,7 @@ def test_empty_tables_and_odd_text_survive(spark, store, rows):
 def test_the_database_evaluates_a_query_on_unshifted_times(spark, connection, store):
     stats = store(STATS_ROWS, PRODUCT_STATS, STATS_KEY)
     query = f"SELECT product_id, HOUR(window_start) AS hour_of_day FROM {stats.name}"
-    result = scan_query(spark, connection, query, split_by="product_id")
+    result = scan_query(spark, connection, query, split_by=["product_id"])
     assert result.columns == ["product_id", "hour_of_day"]
     assert_rows(result, [(1, 12), (1, 12), (2, 12)])
 
@@ -95,6 +142,39 @@ def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark, store):
         assert_rows(stats.read(spark), STATS_ROWS[:2] + batch)
 
 
+def test_an_upsert_is_one_merge_for_each_range_of_keys(spark, connection, store, monkeypatch):
+    orders, execute, spans = store(ORDER_ROWS[::2], ORDERS, ["order_id"]), Connection.execute, []
+
+    def note_span(self, spark, statement):
+        if statement.startswith("MERGE"):
+            ids = f"SELECT MIN(order_id) AS low, MAX(order_id) AS high FROM {statement.split()[5]}"
+            spans.append(connection.fetch(spark, ids).first())
+        execute(self, spark, statement)
+
+    monkeypatch.setattr(Connection, "execute", note_span)
+    upsert(frame(spark, ORDER_ROWS, ORDERS), orders)
+    ends = [end for span in sorted(spans) for end in span]
+    assert len(spans) == 4 and ends == sorted(ends)
+    assert_rows(orders.read(spark), ORDER_ROWS)
+
+
+def test_a_load_into_the_database_is_all_or_nothing_and_repeatable(spark, connection, tmp_path):
+    products = [(1, None, "pen ", "2.50", ""), (2, None, None, "1", None)]
+    orders = [(1, None, 1, "2", "5", None), (2, None, 2, "1", "1", None)]
+    intakes = [
+        add_file(tmp_path / "products", products, PRODUCT_INTAKE),
+        add_file(tmp_path / "orders", orders, ORDER_INTAKE),
+    ]
+    catalog, sales = shop_tables(connection)
+    for _ in range(2):
+        seed_database(spark, connection, *intakes, f"{tmp_path}/bad", load_time=NOON, load_id="a")
+    with pytest.raises(Exception, match="duplicate key"):
+        sales.insert(frame(spark, [order(5), order(1)], ORDERS))
+    assert_rows(catalog.read(spark), [(1, "pen ", Decimal("2.50"), "")])
+    assert_rows(sales.read(spark), [(1, 1, 2, Decimal(5), NOON)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/bad/orders").select("reason"), [("product",)])
+
+
 def test_an_upsert_survives_a_failure_and_tasks_that_run_twice(
     spark, connection, store, monkeypatch
 ):
@@ -130,6 +210,16 @@ def test_statistics_stream_into_a_database(spark, store, tmp_path):
     assert_rows(stats.read(spark), [*STATS_ROWS[:2], (2, 11.0, at(0), at(10))])
 
 
+def test_closed_wall_clock_windows_are_upserted_into_a_database(spark, store, tmp_path):
+    stats, size = store(STATS_ROWS, PRODUCT_STATS, STATS_KEY), timedelta(seconds=1)
+    topic = add_file(tmp_path / "topic", [], MESSAGES)
+    query = keep_live_stats(spark, topic, stats, f"{tmp_path}/bad", f"{tmp_path}/state", size=size)
+    add_file(topic, [message(1, 0, envelope("c", product_id=9, quantity=3))], MESSAGES)
+    stop_when_drained(query, size)
+    averages = stats.read(spark).select("product_id", "avg_quantity")
+    assert_rows(averages, [*(row[:2] for row in STATS_ROWS), (9, 3.0)])
+
+
 def test_a_connection_does_not_print_its_secrets():
     # The host and the password are made up for the test.
     connection = Connection(

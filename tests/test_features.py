@@ -1,15 +1,20 @@
 import re
+from dataclasses import replace
+from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.times import to_instant, utc_now
 from shelfpulse.jobs import features as jobs
 from shelfpulse.operators import features
-from shelfpulse.operators.features import ORDER_FEATURES
-from shelfpulse.schemas import BRONZE_ORDERS, FEATURE_REQUESTS, ORDERS
+from shelfpulse.operators.features import ORDER_FEATURES, FeatureView
+from shelfpulse.schemas import BRONZE_ORDERS, FEATURE_REQUESTS, ID, ORDERS, TEXT, TIME, schema_of
 from shelfpulse.sources import files
-from tests.support import add_file, assert_rows, at, frame, order, plan_of
+from shelfpulse.sources.locations import read_table
+from shelfpulse.streaming.features import answer_feature_requests, push_feature_rows
+from tests.support import add_file, assert_rows, at, frame, order, plan_of, rows_read
 
 HOUR, DAY = 3600, 86_400
 
@@ -98,7 +103,6 @@ def test_incremental_runs_go_on_where_the_last_one_ended(spark, lake, tmp_path,
         return dict(online.select("order_id", "quantity").collect())
 
     assert served() == served() == {1: 4}
-    assert len(jobs.online_table(spark, f"{tmp_path}/online").commits()) == 3
 
     previous_load = 2 * DAY + HOUR
     edited_in_the_past, on_the_edge = order(1, 8, 2 * DAY), order(3, 6, previous_load)
@@ -106,11 +110,67 @@ def test_incremental_runs_go_on_where_the_last_one_ended(spark, lake, tmp_path,
         lake, [(*row, at(3 * DAY)) for row in (edited_in_the_past, on_the_edge)], BRONZE_ORDERS
     )
     with monkeypatch.context() as patched, pytest.raises(TypeError):
-        patched.setattr(files, "create_text", None)
+        patched.setattr(jobs, "record_time", None)
         served()
     assert served() == {1: 4, 3: 6}
 
 
+def test_catching_up_reads_the_source_twice_however_many_loads_it_has(spark, tmp_path):
+    copies = [(*order(n, seconds=load), at(load)) for load in range(20) for n in range(500)]
+    lake = add_file(tmp_path / "lake", copies, BRONZE_ORDERS)
+    read = rows_read(spark, lambda: jobs.materialize_new_loads(spark, lake, f"{tmp_path}/online"))
+    assert 2 * len(copies) <= read < 2.1 * len(copies)
+
+
+def test_a_batch_of_requests_opens_only_its_ranges_of_the_online_table(spark, tmp_path):
+    copies = [(*order(part * 2**20 + n), at(0)) for part in range(10) for n in range(500)]
+    online, output, state = (f"{tmp_path}/{name}" for name in ("online", "output", "state"))
+    jobs.materialize_features(spark, add_file(tmp_path / "lake", copies, BRONZE_ORDERS), online)
+    # The other ranges are spoilt on purpose, so that opening one would fail.
+    for file in (tmp_path / "online").glob("key_range=[1-8]/*.parquet"):
+        file.write_text("spoilt")
+    asked = [(1, 5, None, None), (2, 9 * 2**20, None, None), (3, 2**40, None, None)]
+    requests = add_file(tmp_path / "requests", asked, FEATURE_REQUESTS)
+    answer_feature_requests(spark, requests, online, output, state).awaitTermination()
+    found = read_table(spark, output).select("request_id", "found")
+    assert_rows(found, [(1, True), (2, True), (3, False)])
+
+
+def test_views_of_ones_own_are_materialized_streamed_and_served_together(spark, tmp_path):
+    visits = FeatureView("visits", "shop", "seen", "noted", timedelta(hours=1), {"people": "int"})
+    views = [visits, replace(visits, name="daily", ttl=timedelta(days=1))]
+    columns = schema_of(shop=TEXT, seen=TIME, noted=TIME, people=ID)
+    source = add_file(tmp_path / "source", [("north", at(0), at(0), 3)], columns)
+    online, output, state = (f"{tmp_path}/{name}" for name in ("online", "output", "state"))
+    jobs.materialize_features(spark, source, online, view=visits)
+    add_file(source, [("north", at(DAY), at(DAY), 8)], columns)
+    push_feature_rows(spark, source, online, state, at(1), visits).awaitTermination()
+
+    asking = schema_of(request_id=ID, shop=TEXT, event_timestamp=TIME)
+    requests = add_file(tmp_path / "asked", [(1, "north", at(2 * HOUR)), (2, None, at(0))], asking)
+    served = jobs.retrieve_features(spark, requests, views, [source] * 2, [online] * 2)
+    assert_rows(
+        served.select("online_visits_people", "past_visits_people", "past_daily_people"),
+        [(8, None, 3), (None, None, None)],
+    )
+    query = answer_feature_requests(spark, requests, online, output, f"{state}-2", visits)
+    query.awaitTermination()
+    assert_rows(read_table(spark, output), [(1, "north", True, 8), (2, None, False, None)])
+    with pytest.raises(ValueError, match="lacks town"):
+        push_feature_rows(spark, source, online, state, view=replace(visits, entity="town"))
+
+
+def test_a_snapshot_replaces_plain_parquet_from_any_earlier_run(spark, lake, tmp_path, monkeypatch):
+    for part in range(4):
+        orders = [order(10 * part + day, seconds=day * DAY) for day in range(3)]
+        source = add_file(tmp_path / "orders", orders, ORDERS)
+    for _ in range(2):
+        monkeypatch.setattr(files, "_made_in_this_run", set())
+        jobs.snapshot_orders(spark, source, lake)
+        assert spark.read.parquet(lake).count() == pq.read_table(lake).num_rows == 12
+        assert len(spark.read.parquet(lake).inputFiles()) == 3
+
+
 def test_a_snapshot_is_stamped_with_the_clock_by_default(spark, tmp_path):
     source = add_file(tmp_path / "orders", [order(1), order(1), order(2, seconds=None)], ORDERS)
     started = utc_now()

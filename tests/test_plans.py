@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from shelfpulse import sizing
 from shelfpulse.operators.demand import product_window_stats
 from shelfpulse.operators.envelopes import inserted_orders
+from shelfpulse.operators.keyed import lookup
 from shelfpulse.plans import changes, drift, features, loading, models
 from shelfpulse.plans.shop import table
-from tests.support import assert_distributed, data_dir, frame, plan_of
+from tests.support import assert_distributed, data_dir, plan_of, rows_read
 
 
 def shuffles(rows):
@@ -72,10 +73,6 @@ def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     assert sizing.spread(narrow, "id").rdd.getNumPartitions() == min(cores, 8)
 
 
-@pytest.mark.parametrize(
-    "values", [[], [None], [5], [-(2**63), -1, 0, 1, 2**63 - 1], [3, *range(9000, 9900, 7), None]]
-)
-def test_key_ranges_hold_every_value_and_skip_wide_gaps(spark, values):
-    near = sizing.near_values_of(frame(spark, zip(values), "id bigint"), "id")
-    others = frame(spark, zip([*values, 4000]), "id bigint")
-    assert [row.id for row in others.where(near).collect()] == [v for v in values if v is not None]
+def test_a_look_up_in_a_small_table_reads_nothing_until_it_is_used(spark):
+    orders, products = (table(spark, data_dir("sf0.1"), n) for n in ("source_orders", "products"))
+    assert rows_read(spark, lambda: lookup(orders, products, "product_id")) == 0

@@ -41,6 +41,7 @@ def test_a_loaded_model_decides_valid_requests_and_keeps_the_others(spark, run_s
         (pricing.stream_price_decisions, pricing_sql.VALID_REQUESTS),
         (pricing.current_product_multipliers, pricing_sql.NEWEST_WINDOWS),
         (pricing.stream_orders_to_prices, pricing_sql.STREAMED_FEATURES),
+        (pricing.stream_prices_from_live_demand, pricing_sql.LAST_LIVE_WINDOWS),
         (pricing.orders_to_prices_end_to_end, pricing_sql.LOGGED_INSERT_AVERAGES),
     ],
     ids=lambda value: getattr(value, "__name__", ""),

@@ -9,6 +9,8 @@ from shelfpulse.plans import (
     features_sql,
     loading_sql,
     models_sql,
+    pricing,
+    pricing_sql,
 )
 from shelfpulse.plans.catalog import ready_made_queries
 from tests.support import assert_distributed, assert_matches_sql, data_dir
@@ -19,6 +21,9 @@ CASES = [
     for module in (changes_sql, demand_sql, drift_sql, features_sql, loading_sql, models_sql)
     if hasattr(module, name.upper())
 ]
+CASES.append(
+    pytest.param(pricing.estimate_price_response, pricing_sql.ESTIMATE_PRICE_RESPONSE, id="price")
+)
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES)
@@ -31,9 +36,6 @@ def test_result_on_the_sample_shop(spark, small_slices, no_broadcasts, query, sq
 
 @pytest.mark.parametrize(("query", "sql"), CASES)
 def test_result_on_an_odd_shop(spark, odd_shop, query, sql):
-    if sql is demand_sql.STREAM_CLOSED_WINDOWS:
-        # A known limit: Spark's watermark starts in 1970, so earlier arrivals count as late.
-        sql = f"FROM ({sql}) WHERE window_start >= TIMESTAMP '1970-01-01'"
     assert_matches_sql(query(spark, odd_shop), sql, odd_shop)
 
 

@@ -1,102 +1,99 @@
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
-from shelfpulse.sizing import MAX_BROADCAST_KEYS_SETTING
 from shelfpulse.sources import files, workspace
 from shelfpulse.sources.folders import append_once
 from shelfpulse.sources.locations import materialize_parquet, read_table, upsert, with_retries
-from shelfpulse.sources.tables import KeyedTable, VersionedTable, compact_table, list_superseded
-from tests.support import assert_rows, frame
+from shelfpulse.sources.tables import KeyedTable
+from tests.support import assert_rows, at, frame
 
 ROW = "key int, version int, text string"
+TIMED = "key int, time timestamp_ntz"
+HOUR = 3600
 
 
-def test_a_replacement_leaves_nothing_of_what_the_run_wrote_before(spark, tmp_path):
-    materialize_parquet(spark.range(5), str(tmp_path))
-    materialize_parquet(spark.range(7, 9), str(tmp_path))
-    assert_rows(read_table(spark, str(tmp_path)), [(7,), (8,)])
-    assert_rows(spark.read.parquet(str(tmp_path), recursiveFileLookup=True), [(7,), (8,)])
+def stored_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
 
 
-def test_files_of_an_earlier_run_are_listed_and_never_deleted(spark, tmp_path, monkeypatch):
-    materialize_parquet(spark.range(5), str(tmp_path))
-    monkeypatch.setattr(files, "_made_in_this_run", set())
-    materialize_parquet(spark.range(1), str(tmp_path))
-    files.discard(spark, str(tmp_path))
-    (old,) = list_superseded(spark, str(tmp_path)).collect()
-    assert spark.read.parquet(old.folder).count() == 5
-    assert_rows(read_table(spark, str(tmp_path)), [(0,)])
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_a_replacement_leaves_nothing_of_the_table_before(spark, tmp_path, partition_by):
+    for ids in (range(5), range(0), range(7, 9)):
+        rows = frame(spark, [(n, n) for n in ids], "id int, part int")
+        materialize_parquet(rows, str(tmp_path), partition_by)
+        assert_rows(spark.read.parquet(str(tmp_path)), rows)
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    materialize_parquet(spark.range(2), str(tmp_path))
-    failing = spark.range(9).select(F.when(F.col("id") < 8, 1).otherwise(F.raise_error("lost")))
-    with pytest.raises(Exception, match="lost"):
-        materialize_parquet(failing.toDF("id").coalesce(1), str(tmp_path))
-    assert_rows(read_table(spark, str(tmp_path)), [(0,), (1,)])
-    assert len(list(tmp_path.glob("rows-*"))) == 1
-    with pytest.raises(Exception, match="lost"):
-        materialize_parquet(failing.toDF("id"), str(tmp_path))
-    assert_rows(read_table(spark, str(tmp_path)), [(0,), (1,)])
-
-
-def test_a_folder_of_plain_parquet_is_not_taken_over(spark, tmp_path):
-    folder = f"{tmp_path}/plain"
+def test_only_a_parquet_table_is_replaced_and_not_by_its_own_rows(spark, tmp_path):
+    folder = f"{tmp_path}/a table"
     spark.range(2).write.parquet(folder)
+    with pytest.raises(ValueError, match="read from it"):
+        materialize_parquet(read_table(spark, folder).limit(1), folder)
+    with pytest.raises(ValueError, match="holds other files"):
+        materialize_parquet(spark.range(5), str(tmp_path))
     with pytest.raises(ValueError, match="holds other files"):
-        materialize_parquet(spark.range(5), folder)
+        KeyedTable(spark, folder, ["id"]).merge(spark.range(5))
+    files.discard(spark, folder)
     assert_rows(read_table(spark, folder), [(0,), (1,)])
 
 
+def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.merge(frame(spark, [(1, 1, "old")], ROW))
+    with pytest.raises(Exception, match="CAST_OVERFLOW"):
+        table.merge(frame(spark, [(1, 2**40, "new")], "key int, version long, text string"))
+    assert_rows(read_table(spark, str(tmp_path)), [(1, 1, "old")])
+
+
 def test_an_unwritten_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        VersionedTable(spark, str(tmp_path)).read()
+        KeyedTable(spark, str(tmp_path), ["key"]).read()
 
 
 @pytest.mark.parametrize("newest_by", [[], ["version"]], ids=["last_write", "newest_version"])
-@pytest.mark.parametrize("broadcast_limit", ["0", "1000"])
-def test_upserts_equal_a_dictionary_across_compactions(
-    spark, tmp_path, configure, newest_by, broadcast_limit
-):
-    configure(MAX_BROADCAST_KEYS_SETTING, broadcast_limit)
-    draw = random.Random(4)
+@pytest.mark.parametrize("kind", ["int", "string"])
+def test_upserts_and_deletes_equal_a_dictionary_for_any_reader(spark, tmp_path, newest_by, kind):
+    draw, expected = random.Random(4), {}
+    keys = [{"int": int, "string": str}[kind](n * 700_000) for n in range(-5, 5)]
     table = KeyedTable(spark, str(tmp_path), ["key"], newest_by)
-    table.max_commits = 3
-    expected = {}
-    for write in range(9):
-        keys = range(1500) if write == 0 else draw.sample(range(1495, 1505), 5)
-        batch = [(key, draw.randint(1, 3), f"write {write}", draw.random() < 0.3) for key in keys]
-        table.merge(frame(spark, batch, f"{ROW}, _deleted boolean").coalesce(1))
-        for row in batch:
-            if not newest_by or row[0] not in expected or row[1] > expected[row[0]][1]:
-                expected[row[0]] = row
-        assert len(table.commits()) <= table.max_commits
-        visible = [row[:3] for row in expected.values() if not row[3]]
-        assert_rows(read_table(spark, str(tmp_path)), visible)
-
-
-def test_a_compacted_table_is_one_plain_parquet_folder(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
-    table.merge(frame(spark, [(1, 1, "old"), (2, 1, "kept")], ROW))
-    table.merge(frame(spark, [(1, 1, "new")], ROW))
-    compact_table(spark, str(tmp_path))
-    (commit,) = table.commits()
-    assert_rows(spark.read.parquet(commit.folder), [(1, 1, "new"), (2, 1, "kept")])
-
-
-def test_notes_outlive_later_writes(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    table.max_commits = 2
-    table.append(spark.range(1), progress="first")
-    for _ in range(3):
-        table.append(spark.range(1))
-    assert table.notes() == {"progress": "first"}
-    assert table.read().count() == 4
+    for write in range(7):
+        chosen = draw.sample(keys, 5) if write else []
+        batch = [(key, draw.randint(1, 3), f"write {write}", draw.random() < 0.4) for key in chosen]
+        table.merge(frame(spark, batch, f"key {kind}, version int, text string, _deleted boolean"))
+        for key, version, text, deleted in batch:
+            if not newest_by or key not in expected or version > expected[key][1]:
+                expected[key] = (key, version, text)
+                if deleted:
+                    del expected[key]
+        assert_rows(read_table(spark, str(tmp_path)), list(expected.values()))
+        assert sorted(pq.read_table(tmp_path)["key"].to_pylist()) == sorted(expected)
+
+
+def test_an_upsert_or_a_look_up_opens_only_the_hours_that_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key", "time"])
+    table.merge(frame(spark, [(1, at(n * HOUR)) for n in range(10)], TIMED))
+    before, batch = stored_files(tmp_path), frame(spark, [(1, at(HOUR)), (2, at(8 * HOUR))], TIMED)
+    assert len(table.read_near(batch).inputFiles()) == 2
+    assert_rows(table.read_matching(batch), [(1, at(HOUR))])
+    assert table.read_period(at(HOUR + 1), at(3 * HOUR)).count() == 3
+    table.merge(batch)
+    assert len(before) == 10 and len(before - stored_files(tmp_path)) == 2
+    assert table.read().count() == 11
+
+
+def test_a_sparse_table_gets_wider_ranges(spark, tmp_path):
+    times = [datetime(1969, 12, 29) + timedelta(hours=n) for n in range(200)]
+    table = KeyedTable(spark, str(tmp_path), ["time"])
+    table.merge(frame(spark, [(1, time) for time in times], TIMED))
+    assert len(stored_files(tmp_path)) <= 9
+    period = table.read_period(times[30], times[99])
+    assert {row.time for row in period.collect()} > set(times[30:100])
 
 
 @pytest.mark.parametrize("keys", [[1, 1], [1, None]], ids=["repeated", "null"])
@@ -104,7 +101,7 @@ def test_an_upsert_refuses_bad_keys(spark, tmp_path, keys):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     with pytest.raises(ValueError, match="null or repeated key"):
         upsert(frame(spark, [(key, 1, "x") for key in keys], ROW), table)
-    assert not table.commits()
+    assert not table.exists()
 
 
 def failing_write(errors: list[Exception]):

@@ -11,13 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfpulse.jobs.features import materialize_features
-from shelfpulse.operators.changes import replay_orders
+from shelfpulse.operators.changes import ORDERS_TOPIC, replay_orders
 from shelfpulse.operators.envelopes import decode_records
 from shelfpulse.operators.pricing import DECISION
 from shelfpulse.plans import changes_sql, demand_sql, drift_sql, features_sql, pricing_sql
 from shelfpulse.plans.shop import path
 from shelfpulse.sources.locations import read_table
-from shelfpulse.sources.tables import VersionedTable
 from shelfpulse.streaming import capture, closed_windows, demand, features, monitoring, pricing
 from tests.support import assert_matches_sql, data_dir
 
@@ -57,8 +56,7 @@ class Trial:
 
 
 @pytest.fixture
-def trial(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(VersionedTable, "max_commits", 2)
+def trial(spark, tmp_path):
     return Trial(spark, tmp_path)
 
 
@@ -88,7 +86,7 @@ def test_stats_by_order_time(spark, trial):
 
 
 def test_closed_windows(spark, trial):
-    locations = (trial.source, trial.output, trial.state)
+    locations = (trial.source, trial.output, trial.side_output, trial.state)
     trial.run(
         "order_messages",
         lambda: closed_windows.emit_closed_windows(spark, *locations),
@@ -96,6 +94,7 @@ def test_closed_windows(spark, trial):
     )
     windows = demand_sql.STREAM_CLOSED_WINDOWS
     trial.expect(f"SELECT *, window_start::DATE AS window_day FROM ({windows})")
+    assert trial.result(trial.side_output).where("reason = 'late'").isEmpty()
 
 
 def test_topic_health(spark, trial):
@@ -107,7 +106,7 @@ def test_topic_health(spark, trial):
 def test_capture(spark, trial):
     locations = ([path(trial.shop, "source_orders")], trial.source, trial.output, trial.state)
     trial.run("change_log", lambda: capture.capture_changes(spark, *locations))
-    topic = trial.result()
+    topic = trial.result(f"{trial.output}/{ORDERS_TOPIC}")
     records = f"SELECT * EXCLUDE (order_timestamp_us) FROM ({changes_sql.CAPTURE_ORDER_CHANGES})"
     trial.expect(records, decode_records(topic).drop("order_timestamp"))
     assert topic.select("partition_no", "msg_offset").distinct().count() == topic.count()
@@ -156,3 +155,15 @@ def test_window_prices(spark, trial, run_store):
         f"SELECT *, avg_quantity > 10 AS high_demand FROM ({pricing_sql.STREAMED_FEATURES})",
         trial.result().drop(*DECISION[1:]),
     )
+
+
+@pytest.mark.parametrize("arriving", ["order_messages", "feature_requests"])
+def test_prices_from_live_demand(spark, trial, run_store, arriving):
+    sources = {name: path(trial.shop, name) for name in ("order_messages", "feature_requests")}
+    sources[arriving] = trial.source
+    locations = (*sources.values(), run_store, trial.output, trial.state)
+    trial.run(arriving, lambda: pricing.price_from_live_demand(spark, *locations))
+    trial.expect(
+        f"SELECT *, avg_quantity > 10 AS high_demand FROM ({pricing_sql.LAST_LIVE_WINDOWS})",
+        trial.result().drop(*DECISION[1:]),
+    )

@@ -3,16 +3,23 @@
 import time
 from datetime import timedelta
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfpulse.functions.times import utc_now
-from shelfpulse.plans import changes_sql
+from shelfpulse.operators.changes import ORDERS_TOPIC
+from shelfpulse.operators.demand import product_window_stats
+from shelfpulse.operators.topic_health import partition_health
+from shelfpulse.plans import changes_sql, demand_sql
 from shelfpulse.plans.demand import stream_stats_by_wall_clock
-from shelfpulse.schemas import MESSAGES, PRODUCT_STATS
+from shelfpulse.plans.shop import path
+from shelfpulse.schemas import CHANGE_LOG, MESSAGES, ORDERS, PRODUCT_STATS
+from shelfpulse.sources import folders
 from shelfpulse.sources.locations import read_table
 from shelfpulse.sources.tables import KeyedTable
-from shelfpulse.streaming import capture, closed_windows, demand
+from shelfpulse.streaming import capture, closed_windows, demand, wall_clock
 from shelfpulse.streaming.running import Pace
 from tests.support import (
     add_file,
@@ -21,16 +28,24 @@ from tests.support import (
     at,
     data_dir,
     envelope,
+    frame,
+    logged,
     message,
     micros,
+    order,
 )
 
 
-def insert(offset, seconds=0, quantity=1, partition=0, **fields):
-    value = envelope("c", order_id=offset, product_id=7, quantity=quantity, **fields)
+def insert(offset, seconds=0, quantity=1, partition=0, product_id=7, **fields):
+    value = envelope("c", order_id=offset, product_id=product_id, quantity=quantity, **fields)
     return message(offset, seconds, value, partition)
 
 
+@pytest.fixture
+def aside(tmp_path):
+    return f"{tmp_path}/aside"
+
+
 @pytest.fixture
 def places(tmp_path):
     """A topic that exists but is empty, an output and a state folder."""
@@ -56,12 +71,81 @@ def test_a_restart_skips_nothing_even_if_it_asks_for_the_latest(spark, places):
     assert read_table(spark, output).count() == 2
 
 
-def test_any_message_at_a_windows_end_closes_it(spark, places):
-    topic, output, _ = places
+def test_a_late_log_row_reaches_a_job_that_joined_before_it_was_published(spark, places, tmp_path):
+    topics, output, state = places
+    topic, orders = f"{topics}/{ORDERS_TOPIC}", add_file(tmp_path / "orders", [order(1)], ORDERS)
+    for positions in ([100], [200, 50, 100]):
+        log = add_file(tmp_path / "log", [logged(n, "c", order(n)) for n in positions], CHANGE_LOG)
+        capture.capture_changes(spark, [orders], log, topics, f"{state}-2").awaitTermination()
+        capture.deliver_orders(spark, topic, output, state).awaitTermination()
+    assert_rows(read_table(spark, output).select("order_id"), [(50,), (200,)])
+    assert partition_health(read_table(spark, topic)).where("missing_offsets > 0").isEmpty()
+
+
+def test_each_captured_table_has_a_topic_of_its_own(spark, places, tmp_path, aside):
+    topics, output, state = places
+    tables, empty = ["public.orders", "archive.orders"], add_file(tmp_path / "orders", [], ORDERS)
+    changes = [logged(1, "c", order(1, 2), tables[0]), logged(2, "c", order(2, 40), tables[1])]
+    log = add_file(tmp_path / "log", changes, CHANGE_LOG)
+    query = capture.capture_changes(spark, [empty] * 2, log, topics, f"{state}-2", tables)
+    query.awaitTermination()
+    topic = f"{topics}/{ORDERS_TOPIC}"
+    demand.keep_product_stats(spark, topic, output, aside, state).awaitTermination()
+    assert_rows(read_table(spark, output), [(7, 2.0, at(0), at(10))])
+    assert read_table(spark, f"{topics}/dbserver1.archive.orders").count() == 1
+
+
+def test_a_backlog_takes_several_batches_with_state_off_the_heap(spark, places, aside, monkeypatch):
+    topic, output, state = places
+    monkeypatch.setattr(folders, "BATCH_BYTES_PER_CORE", 1)
+    for offset in range(3):
+        add_file(topic, [insert(offset, quantity=offset)], MESSAGES)
+    query = demand.keep_product_stats(spark, topic, output, aside, state)
+    query.awaitTermination()
+    assert [report.numInputRows for report in query.recentProgress] == [1, 1, 1]
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert_rows(read_table(spark, output), [(7, 1.0, at(0), at(10))])
+
+
+def test_a_backlog_in_any_order_loses_no_window(spark, places, aside):
+    topic, output, state = places
+    messages = pq.read_table(path(data_dir("sf0.01"), "order_messages"))
+    for number in set(messages["partition_no"].to_pylist()):
+        own = messages.filter(pc.field("partition_no") == number)
+        pq.write_table(own, f"{topic}/{number}.parquet")
+    pace = Pace(batch_size=1)
+    query = closed_windows.emit_closed_windows(spark, topic, output, aside, state, pace=pace)
+    assert len(query.recentProgress) > 1
+    windows = read_table(spark, output, PRODUCT_STATS)
+    assert_matches_sql(windows, demand_sql.STREAM_CLOSED_WINDOWS, data_dir("sf0.01"))
+
+
+def test_a_running_job_waits_for_its_delay_and_then_sets_orders_aside(spark, places, aside):
+    topic, output, state = places
+    query = closed_windows.emit_closed_windows(
+        spark, topic, output, aside, state, delay=timedelta(seconds=5), pace=Pace("0 seconds")
+    )
+    try:
+        for messages in (
+            [insert(1, 1, 10), insert(2, 14, product_id=None)],
+            [insert(3, 2, 20), message(4, 20, None)],
+            [insert(5, 3, 90)],
+        ):
+            add_file(topic, messages, MESSAGES)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(read_table(spark, output, PRODUCT_STATS), [(7, 15.0, at(0), at(10))])
+    reasons = read_table(spark, aside).select("msg_offset", "reason")
+    assert_rows(reasons, [(2, "no_product"), (5, "late")])
+
+
+def test_any_message_at_a_windows_end_closes_it(spark, places, aside):
+    topic, output, state = places
 
     def published_after(*messages):
         add_file(topic, messages, MESSAGES)
-        closed_windows.emit_closed_windows(spark, *places).awaitTermination()
+        closed_windows.emit_closed_windows(spark, topic, output, aside, state).awaitTermination()
         return read_table(spark, output, PRODUCT_STATS)
 
     assert_rows(published_after(insert(1, 1, quantity=10)), [])
@@ -110,12 +194,48 @@ def test_a_failing_write_is_retried_and_then_resumed(
     assert_rows(read_table(spark, output), [(7, 15.0, at(0), at(10))])
 
 
-def test_wall_clock_windows_close_while_the_topic_is_idle(spark, places):
-    topic, output, _ = places
+def test_live_statistics_account_for_every_insert_over_several_windows_and_a_stop(
+    spark, places, aside, tmp_path, monkeypatch
+):
+    topic, output, state = places
+    size, journal, stored = timedelta(seconds=1), f"{tmp_path}/journal", (7, 5.0, at(0), at(10))
+    KeyedTable(spark, output, ["window_start"]).merge(frame(spark, [stored], PRODUCT_STATS))
+    merge, errors = KeyedTable.merge, [OSError("storage is away")] * 2
+
+    def unreliable_merge(table, rows):
+        if errors:
+            raise errors.pop()
+        merge(table, rows)
+
+    def start():
+        locations = (topic, output, aside, state, "latest", journal)
+        return wall_clock.keep_live_stats(spark, *locations, size, Pace("500 milliseconds", 1))
+
+    monkeypatch.setattr(KeyedTable, "merge", unreliable_merge)
+    add_file(topic, [insert(99, quantity=99)], MESSAGES)
+    query = start()
+    for n in range(0, 18, 3):
+        inserts = [insert(n, 0, n), insert(n + 1, 0, 30), insert(n + 2, product_id=None)]
+        add_file(topic, inserts, MESSAGES)
+    while not any(report.sources[0].numInputRows for report in query.recentProgress):
+        assert not query.awaitTermination(0.1)
+    query.stop()
+    wall_clock.stop_when_drained(start(), size)
+
+    inserts, windows, rejected = (read_table(spark, place) for place in (journal, output, aside))
+    assert_rows(inserts.select("msg_offset"), list(zip(range(18))))
+    expected = product_window_stats(inserts, "proc_time", size).drop("order_count").collect()
+    assert_rows(windows, [stored, *(row for row in expected if row.product_id)])
+    assert_rows(rejected, [row for row in expected if not row.product_id])
+    assert rejected.count() > 2 and not errors
+
+
+def test_wall_clock_windows_close_while_the_topic_is_idle(spark, places, aside):
+    topic, output, state = places
     size = timedelta(seconds=2)
     add_file(topic, [insert(1, quantity=99)], MESSAGES)
-    query = closed_windows.emit_wall_clock_windows(
-        spark, *places, size=size, pace=Pace("200 milliseconds")
+    query = wall_clock.emit_wall_clock_windows(
+        spark, topic, output, aside, state, size=size, pace=Pace("200 milliseconds")
     )
     try:
         sent = utc_now()
@@ -130,7 +250,7 @@ def test_wall_clock_windows_close_while_the_topic_is_idle(spark, places):
     assert sent - size < end <= utc_now()
 
 
-def test_wall_clock_windows_on_the_sample_shop(spark):
+def test_the_sample_topic_is_one_file_and_so_one_batch_with_one_time(spark):
     started = utc_now()
     windows = stream_stats_by_wall_clock(spark, data_dir("sf0.01"))
     ((start, end),) = windows.select("window_start", "window_end").distinct().collect()
