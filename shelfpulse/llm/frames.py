@@ -10,8 +10,6 @@ from pyspark.sql.types import StructType
 
 from shelfpulse.llm.texts import small_batches
 
-_SALTS = 4096
-
 
 def whole_row() -> Column:
     """All of a caller's columns as the struct ``row``, where no name can clash with ours."""
@@ -50,10 +48,11 @@ def with_group_value(
 ) -> DataFrame:
     """Give each row, as ``name``, the ``F.min``, ``F.max`` or ``F.sum`` of its key's values.
 
-    Keys are salted with ``spread_by``, so only a fixed number of partial results of a key ever
-    meet in one task. Rows with a null key are left out.
+    Keys are salted with ``spread_by``, so that of a hot key just one partial result per shuffle
+    partition meets the others in one task. Rows with a null key are left out.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     partial = salted.groupBy(key, "salt").agg(combine(value).alias(name))
     whole = partial.withColumn(name, combine(name).over(Window.partitionBy(key)))
     return salted.join(whole, [key, "salt"]).drop("salt")
