@@ -31,7 +31,7 @@ _PARTS_PER_BUCKET = 4
 _DOCUMENT = ["holder", "version"]
 _RUNS = "holder long, version long, minimiser long, start long, windows long"
 _PACKED = "holder long, version long, start long, bucket long, is_split boolean, words binary"
-_REPEATS = "holder long, version long, start long, windows long, words binary"
+_REPEATS = "holder long, version long, words binary, windows long, starts array<long>"
 _CLEANED = """
     doc_id long, text string, n_words long, n_removed long,
     removed array<struct<start long, end long>>
@@ -126,14 +126,17 @@ def _repeated_windows(packed: DataFrame, window: int) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_REPEATS))
 
     def judge(bucket: pa.Table) -> pa.Table:
-        return pa.table(_judge_bucket(bucket, window), schema=schema)
+        stretches = pa.table(_judge_bucket(bucket, window), names=schema.names)
+        by_document = stretches.group_by(schema.names[:-1], use_threads=False)
+        return pa.table(by_document.aggregate([("starts", "list")]).columns, schema=schema)
 
     judged = packed.groupBy("bucket").applyInArrow(judge, _REPEATS)
     is_settled = F.col("words").isNull()
-    # An open window comes from one document of each part, however many documents have it.
+    # An open window is one row from each part, however often the documents there have it.
     rivals = Window.partitionBy("words", F.when(is_settled, F.col("holder")))
     is_repeat = is_settled | (F.col("holder") > F.min("holder").over(rivals))
-    return judged.withColumn("is_repeat", is_repeat).where("is_repeat")
+    repeats = judged.withColumn("is_repeat", is_repeat).where("is_repeat")
+    return repeats.select(*_DOCUMENT, "windows", F.explode("starts").alias("start"))
 
 
 def _judge_bucket(bucket: pa.Table, window: int) -> list:
@@ -155,9 +158,9 @@ def _judge_bucket(bucket: pa.Table, window: int) -> list:
     reported = np.concatenate([firsts, still_open])
     return [
         *(bucket[name].take(rows[reported]) for name in _DOCUMENT),
-        bucket["start"].to_numpy()[rows[reported]] + places[reported],
+        pa.array([None] * len(firsts) + open_words, pa.binary()),
         np.concatenate([lengths, np.ones_like(still_open)]),
-        [None] * len(firsts) + open_words,
+        bucket["start"].to_numpy()[rows[reported]] + places[reported],
     ]
 
 
