@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from shelfpulse.llm.arrays import offsets_of
 from shelfpulse.llm.texts import small_batches
-from shelfpulse.llm.tokens import TOKEN_TYPE, TextEncoder
+from shelfpulse.llm.tokens import TOKEN_TYPE, Encoder, text_encoder
 
 _SEQUENCES = """
     token_ids binary,
@@ -105,11 +105,11 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = TextEncoder(definition.value)
+        encode = text_encoder(definition.value)
         pieces = (
             piece
             for batch in small_batches(batches, _BATCH_BYTES)
-            for piece in _longest_first(batch, encoder, capacity, end_id)
+            for piece in _longest_first(batch, encode, capacity, end_id)
         )
         bins = best_fit(pieces, capacity, open_bins)
         while closed := list(islice(bins, _SEQUENCES_PER_BATCH)):
@@ -128,9 +128,9 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 
 
 def _longest_first(
-    batch: pa.RecordBatch, encoder: TextEncoder, capacity: int, end_id: int
+    batch: pa.RecordBatch, encode: Encoder, capacity: int, end_id: int
 ) -> list[Piece]:
-    ids, counts = encoder.encode(batch["text"])
+    ids, counts = encode(batch["text"])
     ids, offsets = np.insert(ids, np.cumsum(counts), end_id), offsets_of(counts + 1).tolist()
     pieces = []
     for doc_id, first, last in zip(batch["doc_id"].to_pylist(), offsets, offsets[1:]):

@@ -1,47 +1,55 @@
-"""Token ids for batches of texts. A word is given to the tokenizer once and then remembered."""
+"""Token ids for batches of texts, as a ``tokenizers`` definition gives them without added ones."""
+
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from shelfpulse.llm.arrays import offsets_of, portions, ranges
+from shelfpulse.llm.arrays import offsets_of, ranges
 from shelfpulse.llm.texts import utf8
 
 TOKEN_TYPE = np.dtype("<u4")
 
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+"""Gives the ids of all texts, one after the other, and their number for each. Null has none."""
+
 _REMEMBERED_BYTES = 1 << 24
-_CALL_BYTES = 1 << 16
+_WORDS_PER_CALL = 64
 
 # The first bytes in UTF-8 of all white space, and with them of a few other characters.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-class TextEncoder:
-    """Gives the ids that a ``tokenizers`` definition gives without added special tokens."""
+def text_encoder(definition: str) -> Encoder:
+    """An encoder that remembers words if the tokenizer allows it, and else takes whole texts."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if _is_byte_level(tokenizer):
+        return _WordMemory(tokenizer).encode
+    return lambda texts: _encode_each(tokenizer, texts.fill_null("").to_pylist())
+
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _splits_at_spaces(self._tokenizer)
+class _WordMemory:
+    """Cuts texts before the space that leads a word, and tokenises each distinct word once."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        added = tokenizer.get_added_tokens_decoder()
+        lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        lengths |= {number: len(token.content.encode()) for number, token in added.items()}
+        self._token_bytes = np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after the other, and their number for each. Null has none."""
         data, offsets = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            content = np.frombuffer(data, np.uint8)
-            spaces = np.flatnonzero(content[:-1] == ord(" "))
-            is_cut[spaces] = ~_MAY_BEGIN_SPACE[content[spaces + 1]]
-            is_cut[offsets - 1] = False
+        is_cut = _word_beginnings(data, offsets)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        entries = self._entries_of(words.dictionary)
-        which = words.indices.to_numpy()
+        words = _strings(data, cuts).dictionary_encode()
+        entries, which = self._entries_of(words.dictionary), words.indices.to_numpy()
         starts, sizes = self._offsets[entries][which], np.diff(self._offsets)[entries][which]
         counts = np.diff(offsets_of(sizes)[np.searchsorted(cuts, offsets)])
         return self._ids[ranges(starts, sizes)], counts
@@ -63,24 +71,51 @@ class TextEncoder:
         return entries[:-1]
 
     def _remember(self, words: pa.Array) -> None:
-        ids, sizes = [], []
-        for part in portions(pc.binary_length(words).to_numpy(), _CALL_BYTES):
-            texts = words[part].to_numpy(zero_copy_only=False).tolist()
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                ids += encoding.ids
-                sizes.append(len(encoding))
+        """Tokenise the words in phrases, as a call costs more than a word, and part the ids again."""
+        data, offsets = utf8(words)
+        joins_on = _word_beginnings(data, offsets)[offsets]
+        joins_on[::_WORDS_PER_CALL] = False
+        ids, _ = _encode_each(self._tokenizer, _strings(data, offsets[~joins_on]).to_pylist())
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
         self._words = pa.concat_arrays([self._words, words])
-        self._offsets = np.append(self._offsets, len(self._ids) + offsets_of(sizes)[1:])
-        self._ids = np.append(self._ids, np.array(ids, TOKEN_TYPE))
+        self._offsets = np.append(self._offsets, len(self._ids) + ends)
+        self._ids = np.append(self._ids, ids)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    ids, sizes = [], []
+    for text in texts:
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids += encoding.ids
+        sizes.append(len(encoding))
+    return np.array(ids, TOKEN_TYPE), np.array(sizes, np.int64)
+
+
+def _word_beginnings(data: bytes, offsets: np.ndarray) -> np.ndarray:
+    """Marks the spaces that are followed, within their text, by something that is no space."""
+    content, marks = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(content[:-1] == ord(" "))
+    marks[spaces] = ~_MAY_BEGIN_SPACE[content[spaces + 1]]
+    marks[offsets - 1] = False
+    return marks
+
+
+def _strings(data: bytes, cuts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether a text may be cut before a word's leading space without changing its ids."""
-    splitter = tokenizer.pre_tokenizer
+def _is_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether tokens spell out a text's bytes, and none reaches across a word's leading space."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and isinstance(model, models.BPE)
         and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
         and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
     )

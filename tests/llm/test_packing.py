@@ -25,7 +25,7 @@ TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=25).ma
 @cache
 def tokenizer_and_encoder(name="byte_bpe_50k.json"):
     definition = Path(tokenizer_file()).with_name(name).read_text("utf-8")
-    return Tokenizer.from_str(definition), tokens.TextEncoder(definition)
+    return Tokenizer.from_str(definition), tokens.text_encoder(definition)
 
 
 def expected_pieces(rows, capacity):
@@ -49,7 +49,7 @@ def sequence_lengths(pieces):
 @settings(deadline=None, max_examples=400)
 def test_remembering_words_changes_no_id(name, texts):
     tokenizer, encoder = tokenizer_and_encoder(name)
-    ids, counts = encoder.encode(pa.array(texts, pa.string()))
+    ids, counts = encoder(pa.array(texts, pa.string()))
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
@@ -58,7 +58,7 @@ def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 3000)
     tokenizer, encoder = tokenizer_and_encoder()
     for text in (prose(100, seed, 500) for seed in range(20)):
-        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+        assert encoder(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
 
 
 @given(st.lists(st.integers(1, 20), max_size=60), st.integers(1, 5))
