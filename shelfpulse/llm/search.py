@@ -127,7 +127,7 @@ def _best_of_each_task(shards: DataFrame, block: pa.Table, k: int, bm25: tuple)
         queries, best = Queries(*fields), TopK(len(query_ids), k)
         for batch in batches:
             for row in batch.to_struct_array():
-                Shard(row, *bm25).search(queries, best)
+                Shard(row, queries, *bm25).search(best)
         found = best.scores >= 0
         hits = pa.record_batch({"loss": -best.scores[found], "doc_id": best.doc_ids[found]})
         lists = to_lists(hits.to_struct_array(), found.sum(axis=1))

@@ -8,6 +8,7 @@ block that is read may raise their thresholds.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,10 @@ SHARD_COLUMNS = """
     documents binary, frequencies binary
 """
 
+_POSTING = np.dtype([("document", "<u2"), ("gain", "<f8")])
+_TIE = 0.1**SCORE_DECIMALS
 _BLOCK_DOCUMENTS = 128
-_LONG_LIST_SHARE = 1 / 16
+_LONG_LIST_SHARE = 1 / 12
 _MAX_LONG_LISTS = 1024
 _CELLS_AT_ONCE = 1 << 21
 _POSTINGS_AT_ONCE = 1 << 16
@@ -77,94 +80,103 @@ class TopK:
 
     def thresholds(self, queries: np.ndarray) -> np.ndarray:
         """The least score that could still tie with the last place; always above 0."""
-        return np.maximum(self.scores[queries, -1] - 0.1**SCORE_DECIMALS, np.finfo(float).tiny)
+        return np.maximum(self.scores[queries, -1] - _TIE, np.finfo(float).tiny)
 
     def offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
-        """Take in candidates, given in ascending order of their queries."""
-        k = self.scores.shape[1]
-        starts, counts = runs_of(queries)
-        rows = queries[starts]
-        queries = np.concatenate([np.repeat(rows, k), queries])
-        doc_ids = np.concatenate([self.doc_ids[rows].ravel(), doc_ids])
-        scores = np.concatenate([self.scores[rows].ravel(), scores.round(SCORE_DECIMALS)])
-        order = np.lexsort((doc_ids, -scores, queries))
+        """Take in the documents that are good enough, given a row of ``scores`` for each query."""
+        k, entering = self.scores.shape[1], scores >= self.thresholds(queries)[:, None]
+        if len(crowded := np.flatnonzero(np.count_nonzero(entering, axis=1) > k)):
+            last_place = np.partition(scores[crowded], -k)[:, [-k]]
+            entering[crowded] &= scores[crowded] >= last_place - _TIE
+        row, column = np.divmod(np.flatnonzero(entering), len(doc_ids))
+        starts, counts = runs_of(row)
+        changed = queries[row[starts]]
+        askers = np.concatenate([np.repeat(changed, k), queries[row]])
+        doc_ids = np.concatenate([self.doc_ids[changed].ravel(), doc_ids[column]])
+        scores = np.append(self.scores[changed], scores[row, column].round(SCORE_DECIMALS))
+        order = np.lexsort((doc_ids, -scores, askers))
         best = order[offsets_of(counts + k)[:-1, None] + np.arange(k)]
-        self.scores[rows], self.doc_ids[rows] = scores[best], doc_ids[best]
+        self.scores[changed], self.doc_ids[changed] = scores[best], doc_ids[best]
 
 
 class Shard:
-    """A stored shard with the BM25 impact of each posting, and the maxima of lists and blocks."""
+    """A stored shard, opened for some queries: what each posting adds, and the maxima of that."""
 
-    def __init__(self, row: pa.StructScalar, k1: float, b: float, mean_length: float):
-        self._doc_ids, lengths, self._terms, self._sizes = (
+    def __init__(self, row: pa.StructScalar, queries: Queries, k1: float, b: float, mean: float):
+        self._doc_ids, lengths, terms, sizes = (
             row[name].values.to_numpy() for name in ("doc_ids", "lengths", "terms", "list_sizes")
         )
-        self._documents = np.frombuffer(row["documents"].as_buffer(), "<u2")
-        stored = row["frequencies"].as_buffer()
-        frequencies = np.frombuffer(stored, f"u{max(len(stored), 1) // max(len(self._documents), 1)}")
-        damping = k1 * (1 - b + b * lengths / mean_length)
-        self._impacts = frequencies * (k1 + 1.0) / (frequencies + damping[self._documents])
-        self._starts = offsets_of(self._sizes)[:-1]
-        self._list_maxima = np.maximum.reduceat(self._impacts, self._starts)
+        documents, stored = np.frombuffer(row["documents"].as_buffer(), "<u2"), row["frequencies"]
+        width = max(stored.as_buffer().size, 1) // max(len(documents), 1)
+
+        numbers = queries.vocabulary.get_indexer(terms)
+        asked = np.flatnonzero(numbers >= 0)
+        self._queries, self._sizes = queries, sizes[asked]
+        self._list_of_term = np.full(len(queries.vocabulary), -1, np.int32)
+        self._list_of_term[numbers[asked]] = np.arange(len(asked))
+        postings = ranges(offsets_of(sizes)[asked], self._sizes)
+        documents, counts = documents[postings], np.frombuffer(stored.as_buffer(), f"u{width}")[postings]
+        gains = np.repeat(queries.weights[numbers[asked]] * (k1 + 1), self._sizes)
+        gains *= counts / (counts + (k1 * (1 - b + b * lengths / mean))[documents])
+
+        offsets = offsets_of(self._sizes)
+        self._lists = _as_strings(np.rec.fromarrays([documents, gains], _POSTING), offsets)
+        self._list_maxima = np.maximum.reduceat(gains, offsets[:-1])
 
         long = np.flatnonzero(self._sizes >= _LONG_LIST_SHARE * len(lengths))
         long = long[np.argsort(-self._sizes[long])[:_MAX_LONG_LISTS]]
-        self._long_numbers = np.full(len(self._terms), -1)
+        self._long_numbers = np.full(len(asked), -1, np.int32)
         self._long_numbers[long] = np.arange(len(long))
-        postings, lists = ranges(self._starts[long], self._sizes[long]), owners_of(self._sizes[long])
-        self._long_impacts = np.zeros((len(lengths), len(long)))
-        self._long_impacts[self._documents[postings], lists] = self._impacts[postings]
+        postings = ranges(offsets[long], self._sizes[long])
+        self._long_gains = np.zeros((len(lengths), len(long)))
+        self._long_gains[documents[postings], owners_of(self._sizes[long])] = gains[postings]
         self._blocks = np.arange(0, len(lengths), _BLOCK_DOCUMENTS)
-        self._block_maxima = np.maximum.reduceat(self._long_impacts, self._blocks)
+        self._block_maxima = np.maximum.reduceat(self._long_gains, self._blocks)
 
-    def search(self, queries: Queries, best: TopK) -> int:
+    def search(self, best: TopK) -> int:
         """Offer ``best`` every document that can enter it. Gives the number of blocks read."""
-        list_of_term = np.full(len(queries.vocabulary) + 1, -1)
-        list_of_term[queries.vocabulary.get_indexer(self._terms)] = np.arange(len(self._terms))
-        offsets = offsets_of(queries.sizes)
+        sizes, offsets = self._queries.sizes, offsets_of(self._queries.sizes)
         step = _CELLS_AT_ONCE // max(len(self._doc_ids), _MAX_LONG_LISTS)
-        blocks_read = 0
-        for low in range(0, len(queries.sizes), step):
-            rows = np.arange(low, min(low + step, len(queries.sizes)))
-            terms = queries.terms[offsets[low] : offsets[rows[-1] + 1]]
-            known = np.flatnonzero(list_of_term[terms] >= 0)
-            askers, terms = owners_of(queries.sizes[rows])[known], terms[known]
-            lists, weights = list_of_term[terms], queries.weights[terms]
-            ceilings = np.bincount(askers, weights * self._list_maxima[lists], len(rows))
-            hopeful = np.flatnonzero((ceilings >= best.thresholds(rows))[askers])
-            blocks_read += self._walk(rows, askers[hopeful], lists[hopeful], weights[hopeful], best)
+        partial, blocks_read = np.empty((step, len(self._doc_ids))), 0
+        for low in range(0, len(sizes), step):
+            rows = np.arange(low, min(low + step, len(sizes)))
+            lists = self._list_of_term.take(self._queries.terms[offsets[low] : offsets[rows[-1] + 1]])
+            known = np.flatnonzero(lists >= 0)
+            askers, lists = owners_of(sizes[rows])[known], lists[known]
+            ceilings = np.bincount(askers, self._list_maxima.take(lists), len(rows))
+            hopeful, numbers = (ceilings >= best.thresholds(rows))[askers], self._long_numbers.take(lists)
+            long, short = (np.flatnonzero(hopeful & kind) for kind in (numbers >= 0, numbers < 0))
+            asks_long = np.zeros((len(rows), self._long_gains.shape[1]))
+            asks_long[askers[long], numbers[long]] = 1
+            self._merge_short_lists(askers[short], lists[short], partial[: len(rows)])
+            blocks_read += self._walk(rows, partial[: len(rows)], asks_long, best)
         return blocks_read
 
-    def _walk(
-        self, rows: np.ndarray, askers: np.ndarray, lists: np.ndarray, weights: np.ndarray, best: TopK
-    ) -> int:
-        numbers = self._long_numbers[lists]
-        long, short = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
-        long_weights = np.zeros((len(rows), self._long_impacts.shape[1]))
-        long_weights[askers[long], numbers[long]] = weights[long]
-        partial = self._merge_short_lists(len(rows), askers[short], lists[short], weights[short])
-        bounds = np.maximum.reduceat(partial, self._blocks, axis=1)
-        bounds += long_weights @ self._block_maxima.T
-
+    def _merge_short_lists(self, askers: np.ndarray, lists: np.ndarray, partial: np.ndarray) -> None:
+        """Fill each query's row of ``partial`` with the sum of its short ``lists``."""
+        firsts = np.searchsorted(askers, np.arange(len(partial) + 1))
+        postings = np.diff(offsets_of(self._sizes.take(lists))[firsts])
+        for part in portions(postings, _POSTINGS_AT_ONCE):
+            wanted = pa.array(lists[firsts[part.start] : firsts[part.stop]])
+            merged = np.frombuffer(self._lists.take(wanted).buffers()[2], _POSTING)
+            documents, gains = merged["document"], merged["gain"]
+            for sums, (low, high) in zip(partial[part], pairwise(offsets_of(postings[part]).tolist())):
+                sums[:] = np.bincount(documents[low:high], gains[low:high], len(sums))
+
+    def _walk(self, rows: np.ndarray, partial: np.ndarray, asks_long: np.ndarray, best: TopK) -> int:
+        bounds = np.maximum.reduceat(partial, self._blocks, axis=1) + asks_long @ self._block_maxima.T
         blocks_read = 0
         for bound, first in zip(bounds.T, self._blocks):
-            thresholds = best.thresholds(rows)
-            pivoted = np.flatnonzero(bound >= thresholds)
+            pivoted = np.flatnonzero(bound >= best.thresholds(rows))
             block = slice(first, first + _BLOCK_DOCUMENTS)
-            scores = partial[pivoted, block] + long_weights[pivoted] @ self._long_impacts[block].T
-            query, document = np.nonzero(scores >= thresholds[pivoted, None])
-            best.offer(rows[pivoted[query]], self._doc_ids[first + document], scores[query, document])
+            scores = asks_long[pivoted] @ self._long_gains[block].T
+            scores += partial[pivoted, block]
+            best.offer(rows[pivoted], self._doc_ids[block], scores)
             blocks_read += len(pivoted)
         return blocks_read
 
-    def _merge_short_lists(
-        self, queries: int, askers: np.ndarray, lists: np.ndarray, weights: np.ndarray
-    ) -> np.ndarray:
-        partial = np.zeros((queries, len(self._doc_ids)))
-        starts, sizes = self._starts[lists], self._sizes[lists]
-        for part in portions(sizes, _POSTINGS_AT_ONCE):
-            postings = ranges(starts[part], sizes[part])
-            cells = np.repeat(askers[part] * partial.shape[1], sizes[part]) + self._documents[postings]
-            gains = np.repeat(weights[part], sizes[part]) * self._impacts[postings]
-            np.add.at(partial.ravel(), cells, gains)
-        return partial
+
+def _as_strings(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each posting list as a string of bytes, which Arrow copies whole and not value by value."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

@@ -84,5 +84,5 @@ def test_blocks_without_a_pivot_are_not_read():
     row = pa.scalar(invert(np.arange(5000), *terms_of(pa.array(texts))))
     hashes, sizes = terms_of(pa.array(["rare common"]))
     queries, best = Queries(sizes, np.arange(2), pd.Index(hashes), np.array([7, 0.1])), TopK(1, 3)
-    assert Shard(row, 1.2, 0.75, 21).search(queries, best) <= 3
+    assert Shard(row, queries, 1.2, 0.75, 21).search(best) <= 3
     assert best.doc_ids.tolist() == [[0, 1000, 2000]]
