@@ -1,8 +1,8 @@
 """Keyed tables as plain Parquet, partitioned by ranges of a key.
 
 An upsert rewrites just the ranges that its batch touches, with Spark's dynamic partition overwrite,
-and any Parquet reader sees one row per key. A table has one writer at a time. Spark writes the new
-files aside and then swaps the ranges one by one, so the swap as a whole is not atomic.
+and any Parquet reader sees one row per key. A table has one writer at a time. Spark swaps the
+ranges one by one, so they are staged first, and the next write finishes a swap that was cut short.
 """
 
 import json
@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,6 +84,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.newest_by = list(newest_by)
         self._layout_file = f"{self.location}/_layout.json"
+        self._staging = f"{self.location}/_staged"
 
     def exists(self) -> bool:
         """Whether the table's first write has been completed."""
@@ -122,7 +123,7 @@ class KeyedTable:
         if any(not name.startswith((f"{KEY_RANGE}=", "_", ".")) for name in names):
             raise ValueError(f"{self.location} holds other files; give the table a new folder")
         layout = _Layout.suiting(rows, self.keys)
-        self._overwrite_ranges(rows, layout)
+        self._overwrite_ranges(self._by_range(rows, layout))
         if not any("=" in name for name in files.list_names(self.spark, self.location)):
             self._write_empty(0, layout)
         noted = {"key": layout.key, "width": layout.width, "schema": layout.schema.jsonValue()}
@@ -139,15 +140,33 @@ class KeyedTable:
                 return table
             return table.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
 
+        self.finish_swaps()
         with cached(rows) as batch:
             if not self.exists():
                 self.start_with(live(batch))
             elif touched := self._ranges_of(batch):
                 merged = live(self._reconciled(self._read_ranges(touched), batch))
-                emptied = touched - self._ranges_of(merged) if DELETED in batch.columns else ()
-                self._overwrite_ranges(merged, self._layout())
-                for number in emptied:
-                    self._write_empty(number, self._layout())
+                staged = files.new_path(self._staging, "ranges")
+                self._by_range(merged, self._layout()).parquet(staged)
+                files.create_text(self.spark, f"{staged}/_ready", json.dumps(sorted(touched)))
+                self.finish_swaps()
+
+    def finish_swaps(self) -> None:
+        """Put all staged ranges in their place. Only the table's writer may do that."""
+        for name in files.list_names(self.spark, self._staging):
+            staged = f"{self._staging}/{name}"
+            names = files.list_names(self.spark, staged)
+            if "_ready" in names and "_done" not in names:
+                layout = self._layout()
+                rows = self.spark.read.schema(layout.schema).parquet(staged)
+                if KEY_RANGE in rows.columns:
+                    self._overwrite_ranges(rows.write.partitionBy(KEY_RANGE))
+                for number in json.loads(files.read_text(self.spark, f"{staged}/_ready")):
+                    if f"{KEY_RANGE}={number}" not in names:
+                        self._write_empty(number, layout)
+                files.write_text(self.spark, f"{staged}/_done", "")
+            files.discard(self.spark, f"{staged}/_ready")
+            files.discard(self.spark, staged)
 
     def _reconciled(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         if DELETED in batch.columns:
@@ -179,10 +198,12 @@ class KeyedTable:
         folders = [path for path in map(self._folder, numbers) if files.exists(self.spark, path)]
         return self.spark.read.schema(self._layout().schema).parquet(*folders)
 
-    def _overwrite_ranges(self, rows: DataFrame, layout: _Layout) -> None:
+    def _by_range(self, rows: DataFrame, layout: _Layout) -> DataFrameWriter:
         typed = (F.col(field.name).cast(field.dataType) for field in layout.schema.toNullable())
         placed = rows.select(*typed, layout.key_range()).hint("rebalance", KEY_RANGE)
-        writer = placed.sortWithinPartitions(KEY_RANGE, *self.keys).write.partitionBy(KEY_RANGE)
+        return placed.sortWithinPartitions(KEY_RANGE, *self.keys).write.partitionBy(KEY_RANGE)
+
+    def _overwrite_ranges(self, writer: DataFrameWriter) -> None:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
 
     def _write_empty(self, number: int, layout: _Layout) -> None:

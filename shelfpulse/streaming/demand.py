@@ -88,6 +88,7 @@ def keep_stats_without_resends(
     def write(orders: DataFrame, label: str) -> None:
         rivals = checkpoint(_first_per_order(orders))
         if by_order.exists():
+            by_order.finish_swaps()
             rivals = checkpoint(rivals.unionByName(by_order.read_matching(rivals)).distinct())
         firsts = _first_per_order(rivals)
         outcomes = firsts.unionByName(

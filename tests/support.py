@@ -135,6 +135,11 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
 
 def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the tasks of ``work`` read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, work))
+
+
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's own account of each stage that ``work`` runs."""
     context, tag = spark.sparkContext._jsc.sc(), uuid4().hex
     context.addJobTag(tag)
     try:
@@ -145,7 +150,7 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     job_ids = context.statusTracker().getJobIdsForTag(tag)
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, job_ids)
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def assert_distributed(rows: DataFrame) -> None:

@@ -51,6 +51,23 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path)), [(1, 1, "old")])
 
 
+def test_a_swap_that_was_cut_short_is_finished_by_the_next_run(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.merge(frame(spark, [(1, 1, "kept"), (2, 1, "old")], ROW))
+
+    def crash_with_the_range_empty(self, writer):
+        frame(spark, [], ROW).write.mode("overwrite").parquet(f"{tmp_path}/key_range=0")
+        raise OSError("storage is away")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(KeyedTable, "_overwrite_ranges", crash_with_the_range_empty)
+        patched.setattr(files, "_made_in_this_run", set())
+        table.merge(frame(spark, [(2, 2, "new")], ROW))
+    for row in ((2, 2, "new"), (3, 1, "later"), (4, 1, "last")):
+        table.merge(frame(spark, [row], ROW))
+    assert_rows(table.read().select("text"), list(zip(["kept", "new", "later", "last"])))
+
+
 def test_an_unwritten_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, str(tmp_path), ["key"]).read()
