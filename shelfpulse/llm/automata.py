@@ -134,8 +134,10 @@ def compile_automaton(patterns: Sequence[str], find_starts: bool = False) -> Aut
     start = machine.state()
     if find_starts:
         machine.byte_moves[start] = (_ALL_BYTES, start)
-    trees = [syntax.parse(pattern) for pattern in patterns]
-    ends = [machine.state(machine.add(tree, start, bool(tree.state.flags & re.I))) for tree in trees]
+    ends = [
+        machine.state(machine.add(tree, start, bool(tree.state.flags & re.I)))
+        for tree in map(syntax.parse, patterns)
+    ]
 
     byte_sets = {_ALL_BYTES, *(members for members, _ in machine.byte_moves.values())}
     classes, samples = _equal_rows([[byte in s for s in byte_sets] for byte in range(256)])
@@ -157,7 +159,7 @@ def compile_automaton(patterns: Sequence[str], find_starts: bool = False) -> Aut
 
 
 def _equal_rows(rows) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct rows in order of appearance. Gives each row's number, and their firsts."""
+    """Each row's number among the distinct ones, in order of appearance, and their first places."""
     _, firsts, numbers = np.unique(rows, axis=0, return_index=True, return_inverse=True)
     return np.argsort(np.argsort(firsts))[numbers.ravel()], np.sort(firsts)
 

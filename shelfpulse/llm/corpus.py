@@ -19,7 +19,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def labels_of(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    """One column of ``labels``, ``quality`` or ``toxic``, in the form that classifiers learn from."""
+    """One column of ``labels``, ``quality`` or ``toxic``, as a classifier learns from it."""
     return table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
 
 

@@ -44,7 +44,8 @@ def bm25_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """With every 50th document as a query, its ten best matches among all, itself included."""
     docs, index = table(spark, data_dir, "documents"), new_workspace(spark, "index")
     build_index(docs, index)
-    return search(docs.where("doc_id % 50 = 0").selectExpr("doc_id AS query_id", "text"), index, k=10)
+    queries = docs.where("doc_id % 50 = 0").selectExpr("doc_id AS query_id", "text")
+    return search(queries, index, k=10)
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,12 @@ def _fold(folds: int) -> Column:
 
 
 def _classified(
-    spark: SparkSession, data_dir: str, label: str, held_out: Column, train: Callable, score: Callable
+    spark: SparkSession,
+    data_dir: str,
+    label: str,
+    held_out: Column,
+    train: Callable,
+    score: Callable,
 ) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     model = train(docs, labels_of(spark, data_dir, label).where(~held_out))

@@ -178,7 +178,7 @@ def _without_spans(batch: pa.RecordBatch) -> Iterator[tuple]:
             else:
                 merged.append(span)
         places = np.append(words.starts[first_words[row] : first_words[row + 1]], offsets[row + 1])
-        cuts = [offsets[row], *(places[word] for span in merged for word in span.values()), places[-1]]
+        cuts = [offsets[row], *(places[at] for span in merged for at in span.values()), places[-1]]
         kept = b"".join(data[low:high] for low, high in zip(cuts[::2], cuts[1::2]))
         n_removed = sum(span["end"] - span["start"] for span in merged)
         text = None if is_null[row] else kept.decode(errors="replace")

@@ -43,9 +43,9 @@ BASE_RULES = (
 )
 
 # The published formats of private keys, web tokens and some services' access tokens.
-_KEY_LINE = "-----{} [A-Z ]*PRIVATE KEY-----"
+_KEY_BEGIN, _KEY_END = (f"-----{word} [A-Z ]*PRIVATE KEY-----" for word in ("BEGIN", "END"))
 FORMAT_RULES = (
-    Rule("private_key", rf"{_KEY_LINE.format('BEGIN')}([A-Za-z0-9+/=\s]*{_KEY_LINE.format('END')})?"),
+    Rule("private_key", rf"{_KEY_BEGIN}([A-Za-z0-9+/=\s]*{_KEY_END})?"),
     _lead_and_body("web_token", r"eyJ[\w-]+\.eyJ[\w-]+\.", r"[\w-]", 16),
     _lead_and_body("bearer", "Bearer ", r"[\w.~+/=-]", 32),
     _lead_and_body("github", "gh[oprsu]_", "[A-Za-z0-9]", 36),

@@ -27,7 +27,7 @@ def find_runs(texts: pa.Array, window: int, gram: int) -> tuple[np.ndarray, dict
     rows, starts = owners_of(windows), ranges(0, windows)
     minimisers = least[offsets_of(grams)[rows] + starts].view(np.int64)
     firsts, sizes = runs_of(rows, minimisers, starts // _MAX_RUN_WINDOWS)
-    return rows[firsts], {"minimiser": minimisers[firsts], "start": starts[firsts], "windows": sizes}
+    return rows[firsts], dict(minimiser=minimisers[firsts], start=starts[firsts], windows=sizes)
 
 
 def first_holders(packed: pa.Array, holders: np.ndarray, window: int) -> np.ndarray:
@@ -41,7 +41,8 @@ def first_holders(packed: pa.Array, holders: np.ndarray, window: int) -> np.ndar
     words = pc.split_pattern(runs.dictionary, " ")
     word_numbers = words.flatten().dictionary_encode().indices.to_numpy()
     sizes = words.value_lengths().to_numpy() - window + 1
-    windows = sliding_window_view(word_numbers, window)[ranges(words.offsets.to_numpy()[:-1], sizes)]
+    starts = ranges(words.offsets.to_numpy()[:-1], sizes)
+    windows = sliding_window_view(word_numbers, window)[starts]
     _, ranks = np.unique(windows.view(f"V{windows[0].nbytes}").ravel(), return_inverse=True)
     ranks = ranks[ranges(offsets_of(sizes)[run_of_row], sizes[run_of_row])]
     least = np.full(len(windows), holders.max())

@@ -106,8 +106,9 @@ class Shard:
         self._doc_ids, lengths, terms, sizes = (
             row[name].values.to_numpy() for name in ("doc_ids", "lengths", "terms", "list_sizes")
         )
-        documents, stored = np.frombuffer(row["documents"].as_buffer(), "<u2"), row["frequencies"]
-        width = max(stored.as_buffer().size, 1) // max(len(documents), 1)
+        documents = np.frombuffer(row["documents"].as_buffer(), "<u2")
+        stored = row["frequencies"].as_buffer()
+        counts = np.frombuffer(stored, f"u{max(stored.size, 1) // max(len(documents), 1)}")
 
         numbers = queries.vocabulary.get_indexer(terms)
         asked = np.flatnonzero(numbers >= 0)
@@ -115,7 +116,7 @@ class Shard:
         self._list_of_term = np.full(len(queries.vocabulary), -1, np.int32)
         self._list_of_term[numbers[asked]] = np.arange(len(asked))
         postings = ranges(offsets_of(sizes)[asked], self._sizes)
-        documents, counts = documents[postings], np.frombuffer(stored.as_buffer(), f"u{width}")[postings]
+        documents, counts = documents[postings], counts[postings]
         gains = np.repeat(queries.weights[numbers[asked]] * (k1 + 1), self._sizes)
         gains *= counts / (counts + (k1 * (1 - b + b * lengths / mean))[documents])
 
@@ -140,19 +141,28 @@ class Shard:
         partial, blocks_read = np.empty((step, len(self._doc_ids))), 0
         for low in range(0, len(sizes), step):
             rows = np.arange(low, min(low + step, len(sizes)))
-            lists = self._list_of_term.take(self._queries.terms[offsets[low] : offsets[rows[-1] + 1]])
-            known = np.flatnonzero(lists >= 0)
-            askers, lists = owners_of(sizes[rows])[known], lists[known]
-            ceilings = np.bincount(askers, self._list_maxima.take(lists), len(rows))
-            hopeful, numbers = (ceilings >= best.thresholds(rows))[askers], self._long_numbers.take(lists)
-            long, short = (np.flatnonzero(hopeful & kind) for kind in (numbers >= 0, numbers < 0))
+            terms = self._queries.terms[offsets[low] : offsets[rows[-1] + 1]]
+            askers, lists = self._lists_to_open(terms, sizes[rows], best.thresholds(rows))
+            numbers = self._long_numbers.take(lists)
+            long, short = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
             asks_long = np.zeros((len(rows), self._long_gains.shape[1]))
             asks_long[askers[long], numbers[long]] = 1
-            self._merge_short_lists(askers[short], lists[short], partial[: len(rows)])
+            self._merge_lists(askers[short], lists[short], partial[: len(rows)])
             blocks_read += self._walk(rows, partial[: len(rows)], asks_long, best)
         return blocks_read
 
-    def _merge_short_lists(self, askers: np.ndarray, lists: np.ndarray, partial: np.ndarray) -> None:
+    def _lists_to_open(
+        self, terms: np.ndarray, sizes: np.ndarray, thresholds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a list, for the queries whose lists' maxima reach the threshold."""
+        lists = self._list_of_term.take(terms)
+        known = np.flatnonzero(lists >= 0)
+        askers, lists = owners_of(sizes)[known], lists[known]
+        ceilings = np.bincount(askers, self._list_maxima.take(lists), len(sizes))
+        hopeful = (ceilings >= thresholds)[askers]
+        return askers[hopeful], lists[hopeful]
+
+    def _merge_lists(self, askers: np.ndarray, lists: np.ndarray, partial: np.ndarray) -> None:
         """Fill each query's row of ``partial`` with the sum of its short ``lists``."""
         firsts = np.searchsorted(askers, np.arange(len(partial) + 1))
         postings = np.diff(offsets_of(self._sizes.take(lists))[firsts])
@@ -160,11 +170,15 @@ class Shard:
             wanted = pa.array(lists[firsts[part.start] : firsts[part.stop]])
             merged = np.frombuffer(self._lists.take(wanted).buffers()[2], _POSTING)
             documents, gains = merged["document"], merged["gain"]
-            for sums, (low, high) in zip(partial[part], pairwise(offsets_of(postings[part]).tolist())):
+            cuts = pairwise(offsets_of(postings[part]).tolist())
+            for sums, (low, high) in zip(partial[part], cuts):
                 sums[:] = np.bincount(documents[low:high], gains[low:high], len(sums))
 
-    def _walk(self, rows: np.ndarray, partial: np.ndarray, asks_long: np.ndarray, best: TopK) -> int:
-        bounds = np.maximum.reduceat(partial, self._blocks, axis=1) + asks_long @ self._block_maxima.T
+    def _walk(
+        self, rows: np.ndarray, partial: np.ndarray, asks_long: np.ndarray, best: TopK
+    ) -> int:
+        bounds = np.maximum.reduceat(partial, self._blocks, axis=1)
+        bounds += asks_long @ self._block_maxima.T
         blocks_read = 0
         for bound, first in zip(bounds.T, self._blocks):
             pivoted = np.flatnonzero(bound >= best.thresholds(rows))

@@ -68,7 +68,8 @@ def test_the_rest_of_a_text_keeps_its_layout(spark):
 
 def test_odd_rows(spark, tmp_path):
     long, short = prose(80_000, 1), prose(50, 2)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, long, f"\n{long[-2000:]}\r\n ", short, short.rpartition(" ")[0]]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, long, f"\n{long[-2000:]}\r\n ", short]
+    texts.append(short.rpartition(" ")[0])
     rows = [*enumerate(texts), (16, short), (16, "other"), (None, short), (30, short), (30, short)]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS), "spans")
     docs.write.parquet(str(tmp_path / "documents.parquet"))

@@ -11,7 +11,14 @@ import pytest
 from shelfpulse.llm.queries import bm25_top_k
 from shelfpulse.llm.search import build_index, search
 from shelfpulse.llm.wand import Queries, Shard, TopK, invert, terms_of
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, folded, prose, sample_rows, with_clashing_columns
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    folded,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, data_dir, frame
 
 QUERIES = "query_id long, text string"
@@ -26,8 +33,9 @@ def brute_force(docs, queries, k):
     lengths = [len(terms(text)) for _, text in docs]
     mean = sum(lengths) / len(docs)
     for row, (_, text) in enumerate(docs):
+        damping = 1.2 * (0.25 + 0.75 * lengths[row] / mean)
         for term, tf in Counter(terms(text)).items():
-            postings[term].append((row, tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * lengths[row] / mean))))
+            postings[term].append((row, tf * 2.2 / (tf + damping)))
     hits = []
     for query_id, text in queries:
         scores = Counter()
@@ -74,7 +82,9 @@ def test_odd_rows(spark, tmp_path):
     assert_rows(hits, brute_force(docs, queries, 20))
 
 
-@pytest.mark.parametrize("docs, queries", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "")])])
+@pytest.mark.parametrize(
+    "docs, queries", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "")])]
+)
 def test_nothing_to_find(spark, tmp_path, docs, queries):
     assert searched(spark, str(tmp_path), docs, queries, 3).collect() == []
 

@@ -40,7 +40,7 @@ PATTERNS = st.recursive(
     st.sampled_from(["a", "b", "[ab]", "[^a]", r"\d", r"\W", "(?i:A)"]),
     lambda inner: st.tuples(inner, inner).map("".join)
     | st.tuples(inner, inner).map(lambda pair: "({}|{})".format(*pair))
-    | st.tuples(inner, st.sampled_from(["*", "+", "?", "{1,2}"])).map(lambda p: "({}){}".format(*p)),
+    | st.tuples(inner, st.sampled_from(["*", "+", "?", "{1,2}"])).map(lambda p: f"({p[0]}){p[1]}"),
     max_leaves=5,
 )
 
