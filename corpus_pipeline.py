@@ -20,7 +20,7 @@ from shelfpulse.sources.workspace import new_workspace
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on ``labels.quality`` rejects. Without labels all rows stay."""
+    """Drop what a classifier trained on ``labels.quality`` rejects. Without labels all stay."""
     return keep_good_documents(docs, train_quality_model(docs, labels_of(spark, sf_dir, "quality")))
 
 
