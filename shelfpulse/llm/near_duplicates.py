@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.components import connected_components
@@ -28,8 +28,12 @@ from shelfpulse.sources.workspace import checkpoint
 
 _SKETCH_TYPES = {"n_shingles": "long", "fingerprint": "binary", "signature": "array<long>"}
 _MEMBER = ("doc_id", "prefix", "signature", "shingles")
+_VERSION = ["doc_id", "version"]
 _LINKS = "doc_id long, root long"
 
+# Loads are whole numbers, so that their sums are the same on every attempt.
+_FULL_LOAD = 1 << 20
+
 
 def near_duplicate_classes(
     docs: DataFrame, method: MinHash = MinHash(), block_shingles: int = 1 << 19
@@ -51,17 +55,19 @@ def near_duplicate_classes(
 
     prefixes = _prefixes(sketches.where(can_link), method.min_collisions())
     members = _members(texts, prefixes, method, block_shingles)
-    around_hubs = _links_around_hubs(members, method)
+    loads = members.groupBy("hub").agg(_blocks_for(F.col("load")).alias("blocks"))
+    hubs = broadcast_if_small(checkpoint(loads))
+    around_hubs = _links_around_hubs(members, hubs, method)
     components = connected_components(
-        around_hubs.union(_remaining_links(members, around_hubs, method))
+        around_hubs.union(_remaining_links(members, hubs, around_hubs, method))
     )
 
-    sets = sketches.drop("signature")
-    copies = with_group_value(sets.where(can_link), "fingerprint", "node", F.min, "doc_id", "doc_id")
+    sets, loners = sketches.where(can_link).drop("signature"), sketches.where(~can_link)
+    copies = with_group_value(sets, "fingerprint", "node", F.min, "doc_id", spread_by="doc_id")
     classes = copies.join(components, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "node").alias("component_id")
     )
-    classes = classes.union(sets.where(~can_link).select("doc_id", "n_shingles", "doc_id"))
+    classes = classes.union(loners.select("doc_id", "n_shingles", "doc_id"))
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -111,7 +117,7 @@ def _prefixes(sketches: DataFrame, collisions: int) -> DataFrame:
 def _members(
     texts: DataFrame, prefixes: DataFrame, method: MinHash, block_shingles: int
 ) -> DataFrame:
-    """Those documents with their full sets, their hubs, and the share of a block that each fills."""
+    """Those documents with their full sets, their hubs, and the ``load`` they put on a block."""
     postings = prefixes.select("doc_id", "typicality", F.explode("prefix").alias("key"))
     best = checkpoint(
         postings.groupBy("key").agg(F.max(F.struct("typicality", "doc_id")).alias("best"))
@@ -123,10 +129,14 @@ def _members(
     )
     wanted = texts.join(broadcast_if_small(prefixes.select("doc_id")), "doc_id", "left_semi")
     sets = _sketched(wanted.distinct(), method, {**_SKETCH_TYPES, "shingles": "array<long>"})
-    load = (F.col("n_shingles") + 2 * method.coordinates) / block_shingles
-    return checkpoint(
-        sets.join(hubs, "doc_id").select(*_MEMBER, "hub", F.least(load, F.lit(1)).alias("load"))
-    )
+    share = (F.col("n_shingles") + 2 * method.coordinates) / block_shingles
+    load = F.ceil(F.least(share, F.lit(1)) * _FULL_LOAD).alias("load")
+    version = F.xxhash64("fingerprint").alias("version")
+    return checkpoint(sets.join(hubs, "doc_id").select(*_MEMBER, version, "hub", load))
+
+
+def _blocks_for(load: Column) -> Column:
+    return F.ceil(F.sum(load) / _FULL_LOAD)
 
 
 def _spanning_links(ids: np.ndarray, roots: np.ndarray) -> pa.Table:
@@ -134,7 +144,7 @@ def _spanning_links(ids: np.ndarray, roots: np.ndarray) -> pa.Table:
     return pa.table({"doc_id": ids[linked], "root": roots[linked]})
 
 
-def _links_around_hubs(members: DataFrame, method: MinHash) -> DataFrame:
+def _links_around_hubs(members: DataFrame, hubs: DataFrame, method: MinHash) -> DataFrame:
     """Links within each block of a hub's documents. Those connected to the hub have it as root."""
 
     def link(key: tuple, block: pa.Table) -> pa.Table:
@@ -144,68 +154,92 @@ def _links_around_hubs(members: DataFrame, method: MinHash) -> DataFrame:
         roots = join_block(block.take(hub_first), everyone, everyone, method)
         return _spanning_links(ids[hub_first], ids[hub_first][roots])
 
-    hubs = checkpoint(members.groupBy("hub").agg(F.ceil(F.sum("load")).alias("blocks")))
     spokes = members.where("doc_id != hub").join(hubs, "hub")
     centres = members.withColumn("hub", F.col("doc_id")).join(hubs, "hub")
     blocks = spokes.select("hub", block_of("doc_id", "blocks").alias("block"), *_MEMBER).union(
         centres.select("hub", each_block("blocks"), *_MEMBER)
     )
-    return checkpoint(blocks.groupBy("hub", "block").applyInArrow(link, _LINKS))
+    # Spark would otherwise keep the join's partitions, and with them all of a hub in one task.
+    dealt_out = blocks.repartition("hub", "block")
+    return checkpoint(dealt_out.groupBy("hub", "block").applyInArrow(link, _LINKS))
 
 
-def _remaining_links(members: DataFrame, around_hubs: DataFrame, method: MinHash) -> DataFrame:
-    """Links between blocks. A hub's documents form two teams: those it has reached, and the rest."""
+def _remaining_links(
+    members: DataFrame, hubs: DataFrame, around_hubs: DataFrame, method: MinHash
+) -> DataFrame:
+    """Links between blocks. A hub's documents form two teams: those it reached, and the rest."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
-        ids, posted = tile["doc_id"].to_numpy(), tile["posted"].to_numpy()
+        ids, posted = tile["doc_id"].to_numpy(), tile["is_host"].to_numpy()
         return _spanning_links(ids, ids[join_block(tile, posted, ~posted, method)])
 
     reached = around_hubs.select("doc_id", F.col("root").alias("hub"), F.lit(True).alias("linked"))
     team = F.struct("hub", F.expr("linked IS NOT NULL OR doc_id = hub").alias("reached"))
-    teamed = members.join(reached.distinct(), ["doc_id", "hub"], "left").withColumn("team", team)
-    meetings = _meetings(teamed)
+    marked = members.join(broadcast_if_small(reached.distinct()), ["doc_id", "hub"], "left")
+    teamed = marked.withColumn("team", team)
+    meetings = _meetings(teamed, hubs)
     if meetings.isEmpty():
         return around_hubs.limit(0)
 
-    def side(own: str, other: str) -> DataFrame:
-        return teamed.join(meetings, F.col("team") == F.col(own)).select(
-            "host",
-            "guest",
-            block_of("doc_id", f"{own}_blocks").alias(f"{own}_block"),
-            each_block(f"{other}_blocks").alias(f"{other}_block"),
-            F.lit(own == "host").alias("posted"),
-            *_MEMBER,
-        )
-
-    tiles = side("host", "guest").unionByName(side("guest", "host"))
+    entries, is_host, load = _entries(teamed, meetings, method), F.col("is_host"), F.col("load")
+    sizes = entries.groupBy("meeting").agg(
+        _blocks_for(F.when(is_host, load)).alias("host_blocks"),
+        _blocks_for(F.when(~is_host, load)).alias("guest_blocks"),
+    )
+    blocks = {
+        "own": block_of("doc_id", F.expr("if(is_host, host_blocks, guest_blocks)")),
+        "other_blocks": F.expr("if(is_host, guest_blocks, host_blocks)"),
+    }
+    seats = entries.join(checkpoint(sizes.dropna()), "meeting").withColumns(blocks)
+    seats = broadcast_if_small(seats.select(*_VERSION, "meeting", "is_host", *blocks))
     return (
-        tiles.where("host != guest OR host_block <= guest_block")
-        .groupBy(F.xxhash64("host", "guest").alias("meeting"), "host_block", "guest_block")
+        members.join(seats, _VERSION)
+        .withColumn("other", each_block("other_blocks"))
+        .withColumn("tile", F.expr("if(is_host, array(own, other), array(other, own))"))
+        .where("meeting.host != meeting.guest OR tile[0] <= tile[1]")
+        .select("meeting", "tile", "is_host", *_MEMBER)
+        .groupBy("meeting", "tile")
         .applyInArrow(link, _LINKS)
     )
 
 
-def _meetings(teamed: DataFrame) -> DataFrame:
+def _meetings(teamed: DataFrame, hubs: DataFrame) -> DataFrame:
     """The pairs of teams that share a posting list and may hold a link that is not known yet."""
-    teamed = checkpoint(teamed.select("team", "load", "prefix"))
-    loads = teamed.groupBy("team").agg(F.sum("load").alias("load"))
-    lists = teamed.select("team", F.explode("prefix").alias("key")).distinct().join(loads, "team")
-    pairs = lists.toDF("host", "key", "host_load").join(lists.toDF("guest", "key", "guest_load"), "key")
-    # A hub whose documents nearly fill a block counts as split, in case the sums round differently.
-    unsettled = """
-        host.hub < guest.hub OR host.hub = guest.hub AND NOT guest.reached AND hub_load > 0.99
+    lists = teamed.select("team", F.explode("prefix").alias("key")).distinct()
+    pairs = lists.toDF("host", "key").join(lists.toDF("guest", "key"), "key").drop("key").distinct()
+    return checkpoint(
+        pairs.join(hubs, F.col("host.hub") == F.col("hub"))
+        .where("host.hub < guest.hub OR host.hub = guest.hub AND NOT guest.reached AND blocks > 1")
+        .select(F.struct("host", "guest").alias("meeting"))
+    )
+
+
+def _entries(teamed: DataFrame, meetings: DataFrame, method: MinHash) -> DataFrame:
+    """The documents that go to each meeting.
+
+    Shingles that no other of them has add to every union and to no intersection. Documents with
+    too many stay away, so a pile of filled-in templates is never compared block against block.
     """
-    hub_loads = teamed.groupBy("team.hub").agg(F.sum("load").alias("hub_load"))
+    sides = meetings.selectExpr(
+        "meeting",
+        """stack(2, true, meeting.host, meeting.guest, false, meeting.guest, meeting.host)
+        AS (is_host, team, opponent)""",
+    )
+    called = teamed.join(broadcast_if_small(sides.select("team")), "team", "left_semi")
+    private = (
+        called.select(*_VERSION, F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in _VERSION))
+        .where("holders = 1")
+        .groupBy(_VERSION)
+        .agg(F.count("*").alias("private"))
+    )
+    sized = called.select(*_VERSION, "team", "load", F.size("shingles").cast("long").alias("size"))
+    counted = checkpoint(sized.join(private, _VERSION, "left").fillna(0, "private"))
+    least = counted.groupBy(F.col("team").alias("opponent")).agg(F.min("private").alias("least"))
     return checkpoint(
-        pairs.drop("key")
-        .distinct()
-        .join(hub_loads, F.col("host.hub") == F.col("hub"))
-        .where(unsettled)
-        .select(
-            "host",
-            "guest",
-            F.ceil("host_load").alias("host_blocks"),
-            F.ceil("guest_load").alias("guest_blocks"),
-        )
+        counted.join(sides.join(least, "opponent"), "team")
+        .where(f"100 * (size - private) >= {method.percent} * (size + least)")
+        .select(*_VERSION, "meeting", "is_host", "load")
     )

@@ -67,18 +67,29 @@ class _FullSets:
 
     def __init__(self, column: pa.ChunkedArray, percent: int):
         shingles, self._sizes = from_lists(column)
-        distinct, self._shingles = np.unique(shingles, return_inverse=True)
+        _, self._shingles, holders = np.unique(shingles, return_inverse=True, return_counts=True)
         self._offsets = offsets_of(self._sizes)
-        self._marked = np.zeros(len(distinct), bool)
+        self._shareable = np.diff(offsets_of(holders[self._shingles] > 1)[self._offsets])
+        self._marked = np.zeros(len(holders), bool)
         self._percent = percent
 
+    def within_reach(self, row: int, others: np.ndarray) -> np.ndarray:
+        """The ``others`` that would be similar if they shared all that any two sets share."""
+        most = np.minimum(self._shareable[row], self._shareable[others])
+        return self._passing(row, others, most)
+
+    def _passing(self, row: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
+        union = self._sizes[row] + self._sizes[others] - common
+        return others[100 * common >= self._percent * union]
+
     def similar(self, row: int, others: np.ndarray) -> np.ndarray:
-        own, sizes = self._shingles[self._offsets[row] : self._offsets[row + 1]], self._sizes[others]
+        own = self._shingles[self._offsets[row] : self._offsets[row + 1]]
+        sizes = self._sizes[others]
         self._marked[own] = True
         shared = self._marked[self._shingles[ranges(self._offsets[others], sizes)]]
         self._marked[own] = False
         common = np.add.reduceat(shared, offsets_of(sizes)[:-1], dtype=np.int64)
-        return others[100 * common >= self._percent * (len(own) + sizes - common)]
+        return self._passing(row, others, common)
 
 
 def join_block(
@@ -108,7 +119,7 @@ def join_block(
             met[postings[key]] = True
         if posted[row]:
             met[row:] &= ~probing[row:]
-        others = np.flatnonzero(met & (roots != roots[row]))
+        others = sets.within_reach(row, np.flatnonzero(met & (roots != roots[row])))
         collisions = (signatures[others] == signatures[row]).sum(axis=1)
         best_first = others[np.argsort(-collisions)[: np.count_nonzero(collisions >= needed)]]
         for candidates in (best_first[:1], best_first[1:]):

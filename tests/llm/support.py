@@ -2,13 +2,13 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, frame
+from tests.support import data_dir, frame, stages_of
 
 DOCUMENTS = "doc_id long, text string"
 
@@ -50,6 +50,10 @@ def sample_rows(table: str, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows.to_pylist()]
 
 
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

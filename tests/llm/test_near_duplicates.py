@@ -15,6 +15,7 @@ from tests.llm.support import (
     edited,
     folded,
     prose,
+    rows_shuffled,
     sample_rows,
     smallest_reachable,
     with_clashing_columns,
@@ -59,6 +60,14 @@ def test_piles_chains_and_near_misses_in_blocks_of_any_size(spark, block_shingle
     assert_rows(result, expected)
 
 
+def test_a_pile_of_filled_in_templates_takes_work_in_proportion(spark, no_broadcasts):
+    def shuffled(count):
+        docs = documents(spark, [f"{prose(100, 1)} {prose(13, -n)}" for n in range(2, count)])
+        return rows_shuffled(spark, lambda: near_duplicate_classes(docs, MinHash(85), 1000).count())
+
+    assert shuffled(2000) < 4.4 * shuffled(500)
+
+
 def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
     words, long = prose(104, 4, 10**6).split(), prose(60_000, 5)
     texts = [" ".join(words), " ".join(words[:89]), " ".join(words[16:])]
