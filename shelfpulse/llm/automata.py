@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 from re import _parser as syntax
 
 import numpy as np
@@ -141,12 +142,13 @@ def compile_automaton(patterns: Sequence[str], find_starts: bool = False) -> Aut
 
     byte_sets = {_ALL_BYTES, *(members for members, _ in machine.byte_moves.values())}
     classes, samples = _equal_rows([[byte in s for s in byte_sets] for byte in range(256)])
-    subsets = [machine.closure([start])]
+    closure = cache(machine.closure)
+    subsets = [closure(frozenset([start]))]
     numbers, moves = {subsets[0]: 0}, []
     for subset in subsets:
         leaving = [machine.byte_moves[state] for state in subset & machine.byte_moves.keys()]
         for byte in samples.tolist():
-            target = machine.closure(state for members, state in leaving if byte in members)
+            target = closure(frozenset(state for members, state in leaving if byte in members))
             if numbers.setdefault(target, len(subsets)) == len(subsets):
                 subsets.append(target)
             moves.append(numbers[target])

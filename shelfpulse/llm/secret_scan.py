@@ -9,9 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.llm.arrays import runs_of
 from shelfpulse.llm.automata import compile_automaton
 from shelfpulse.llm.frames import unpacked, whole_row, with_text_columns
 from shelfpulse.llm.texts import utf8
@@ -78,23 +79,10 @@ def redact_secrets(
 
     Every row stays, and a text without secrets, null or not, stays as it is.
     """
-
-    def blank_out(done: Column, secret: Column) -> Column:
-        before = F.substr("text", done["end"] + 1, secret["start"] - done["end"])
-        added = F.when(secret["start"] >= done["end"], F.concat(before, F.lit(marker)))
-        return F.struct(
-            F.concat_ws("", done["text"], added).alias("text"),
-            F.greatest(done["end"], secret["end"]).alias("end"),
-        )
-
-    redacted = F.aggregate(
-        "secrets",
-        F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end")),
-        blank_out,
-        lambda done: F.concat(done["text"], F.substr("text", done["end"] + 1)),
-    )
-    scanned = scan_secrets(docs.select(whole_row(), "text"), rules)
-    text = F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text"))
+    scanner = _Scanner(rules)
+    rows = docs.select(whole_row(), "text")
+    scanned = with_text_columns(rows, lambda texts: [scanner.redact(texts, marker)], "clean string")
+    text = F.coalesce("clean", "text")
     return unpacked(scanned.select(F.col("row").withField("text", text).alias("row")))
 
 
@@ -112,13 +100,13 @@ class _RuleMatcher:
             for state, moves in enumerate(self._moves)
         ]
 
-    def matches(self, data: bytes, starts: np.ndarray, limits: np.ndarray) -> Iterator[tuple]:
+    def matches(self, text: bytes, starts: np.ndarray) -> Iterator[tuple[int, int]]:
         index = 0
         while index < len(starts):
             start = int(starts[index])
             state, end, confirmed = 0, start + 1, False
-            for place in range(start, limits[index]):
-                state = self._moves[state][self._classes[data[place]]]
+            for place in range(start, len(text)):
+                state = self._moves[state][self._classes[text[place]]]
                 if self._dead[state]:
                     break
                 if self._accepts[state] & 1:
@@ -135,28 +123,44 @@ class _Scanner:
         self._matchers = [_RuleMatcher(rule) for rule in rules]
 
     def scan(self, texts: pa.Array) -> list[list[tuple]]:
+        secrets = [[] for _ in range(len(texts))]
+        for row, text, matches in self._texts_with_matches(texts):
+            counted_to = characters = 0
+            for start, kind, end in matches:
+                characters += _code_points(text[counted_to:start])
+                counted_to = start
+                secrets[row].append((kind, characters, characters + _code_points(text[start:end])))
+        return secrets
+
+    def redact(self, texts: pa.Array, marker: str) -> list[str | None]:
+        """The texts that change; null for the others, which need not travel back."""
+        redacted = [None] * len(texts)
+        for row, text, matches in self._texts_with_matches(texts):
+            kept, hidden_to = [], 0
+            for start, _, end in matches:
+                if start >= hidden_to:
+                    kept.append(text[hidden_to:start])
+                hidden_to = max(hidden_to, end)
+            redacted[row] = marker.encode().join([*kept, text[hidden_to:]]).decode(errors="replace")
+        return redacted
+
+    def _texts_with_matches(self, texts: pa.Array) -> Iterator[tuple[int, bytes, list[tuple]]]:
+        """Each such row, its bytes, and the start, kind and end of its matches in them."""
         data, offsets = utf8(texts)
         states = self._combined.states_after(data[::-1])[::-1]
         places = np.flatnonzero((self._combined.accepts > 0).take(states))
         rule_bits = self._combined.accepts[states[places]]
-        text_ends = offsets[np.searchsorted(offsets, places, side="right")]
-        matches = []
-        for rule, matcher in enumerate(self._matchers):
-            own = (rule_bits >> rule) & 1 == 1
-            found = matcher.matches(data, places[own], text_ends[own])
-            matches += [(start, rule, end) for start, end in found]
-
-        secrets = [[] for _ in range(len(texts))]
-        counted_to = characters = 0
-        for start, rule, end in sorted(matches):
-            row = np.searchsorted(offsets, start, side="right") - 1
-            if not secrets[row]:
-                counted_to, characters = offsets[row], 0
-            characters += _code_points(data[counted_to:start])
-            counted_to = start
-            span = (characters, characters + _code_points(data[start:end]))
-            secrets[row].append((self._kinds[rule], *span))
-        return secrets
+        rows = np.searchsorted(offsets, places, side="right") - 1
+        for first, count in zip(*runs_of(rows)):
+            row, own = rows[first], slice(first, first + count)
+            text, starts = data[offsets[row] : offsets[row + 1]], places[own] - offsets[row]
+            found = sorted(
+                (start, rule, end)
+                for rule, matcher in enumerate(self._matchers)
+                for start, end in matcher.matches(text, starts[rule_bits[own] >> rule & 1 == 1])
+            )
+            if found:
+                yield row, text, [(start, self._kinds[rule], end) for start, rule, end in found]
 
 
 def _code_points(data: bytes) -> int:

@@ -110,6 +110,11 @@ def test_published_formats(spark):
     assert_rows(found.selectExpr("inline(secrets)"), expected)
 
 
+def test_a_long_text_full_of_secrets_is_redacted_whole(spark):
+    (row,) = redact_secrets(documents(spark, ["é token=made.up\n" * 200_000])).collect()
+    assert row.text == "é [REDACTED]\n" * 200_000
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     texts = [f"é token={'a' * 30} and AKIA{'Z' * 16}.", "token=short", *ODD_TEXTS]
     docs = with_clashing_columns(documents(spark, texts), "secrets")
