@@ -10,6 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -94,9 +95,10 @@ def search(
     blocks.write.partitionBy("block").parquet(f"{workspace}/queries")
     blocks = spark.read.schema(blocks.schema).parquet(f"{workspace}/queries")
     for number in range((blocks.agg(F.max("block")).first()[0] or 0) + 1):
-        block = blocks.where(F.col("block") == number).toArrow()
+        block = _broadcast_block(blocks.where(F.col("block") == number))
         hits = _merged(_best_of_each_task(shards, block, k, (k1, b, mean_length or 1)), k)
         hits.write.mode("append").parquet(f"{workspace}/hits")
+        block.destroy()
     return spark.read.schema(_HITS).parquet(f"{workspace}/hits")
 
 
@@ -113,17 +115,22 @@ def _weighted_terms(queries: DataFrame, lexicon: DataFrame, documents: int) -> D
     )
 
 
-def _best_of_each_task(shards: DataFrame, block: pa.Table, k: int, bm25: tuple) -> DataFrame:
-    """A list of ``hits`` per task and query. Thresholds carry over among the shards of a task."""
+def _broadcast_block(queries: DataFrame) -> Broadcast:
+    """The ids of one block of queries, followed by the fields of its ``Queries``."""
+    block = queries.toArrow()
     hashes, sizes = from_lists(block["term"])
     vocabulary, firsts, terms = np.unique(hashes, return_index=True, return_inverse=True)
     weights = from_lists(block["weight"])[0][firsts]
-    shared = shards.sparkSession.sparkContext.broadcast(
+    return queries.sparkSession.sparkContext.broadcast(
         (block["query_id"].to_numpy(), sizes, terms.astype(np.int32), pd.Index(vocabulary), weights)
     )
 
+
+def _best_of_each_task(shards: DataFrame, block: Broadcast, k: int, bm25: tuple) -> DataFrame:
+    """A list of ``hits`` per task and query. Thresholds carry over among the shards of a task."""
+
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, *fields = shared.value
+        query_ids, *fields = block.value
         queries, best = Queries(*fields), TopK(len(query_ids), k)
         for batch in batches:
             for row in batch.to_struct_array():
