@@ -1,5 +1,6 @@
 """Working space in the cluster's shared folder, which outlives any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,7 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfpulse-"))
+    own = tempfile.TemporaryDirectory(prefix="shelfpulse-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
