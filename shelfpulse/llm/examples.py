@@ -1,5 +1,6 @@
 """Texts as sparse rows of hashed features, and a bounded sample of them to learn from."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -8,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.arrays import from_lists, offsets_of, owners_of, ranges, to_lists, value_counts
+from shelfpulse.llm.arrays import offsets_of, owners_of, ranges, value_counts
 from shelfpulse.llm.frames import with_text_columns
 from shelfpulse.sources.workspace import checkpoint
 
+_ENTRY = np.dtype([("feature", "<i4"), ("value", "<f4")])
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -46,6 +49,21 @@ class SampleBounds:
     text_bytes: int = 1 << 25
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """How long a classifier learns. A small sample gets more epochs, to reach ``min_steps``."""
+
+    batch_rows: int
+    epochs: int
+    min_steps: int
+
+    def batches(self, rows: int) -> Iterator[np.ndarray]:
+        """Row numbers in seeded, shuffled batches."""
+        random, per_epoch = np.random.default_rng(0), math.ceil(rows / self.batch_rows)
+        for _ in range(max(self.epochs, math.ceil(self.min_steps / per_epoch)) if rows else 0):
+            yield from np.array_split(random.permutation(rows), per_epoch)
+
+
 def count_features(kinds: Iterable[tuple[np.ndarray, np.ndarray]], bits: int) -> SparseRows:
     """How often each text has each feature, given kinds of hashes and their number per text."""
     keys = []
@@ -60,20 +78,8 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def mini_batches(rows: int, size: int, epochs: int, min_steps: int) -> Iterator[np.ndarray]:
-    """Row numbers in seeded, shuffled batches. A small sample gets as many epochs as it needs."""
-    random, per_epoch = np.random.default_rng(0), -(-rows // size)
-    for _ in range(max(epochs, -(-min_steps // per_epoch)) if rows else 0):
-        yield from np.array_split(random.permutation(rows), per_epoch)
-
-
-def labelled_sample(
-    docs: DataFrame,
-    labels: DataFrame,
-    featurise: Callable[[pa.Array], SparseRows],
-    bounds: SampleBounds,
-) -> tuple[SparseRows, np.ndarray]:
-    """The features and the labels of whole documents, drawn by a hash of their ids.
+def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> DataFrame:
+    """The whole ``text`` and the ``label`` of the documents with the least ``draw``, a hash of ids.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, null among them, are
     ignored. A document counts once, and with the mean of its labels if it has several.
@@ -96,14 +102,22 @@ def labelled_sample(
     )
     sizes = texts.select("draw", F.octet_length("text").alias("bytes")).toArrow().sort_by("draw")
     too_many = sizes["draw"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) > bounds.text_bytes]
-    if len(too_many):
-        texts = texts.where(F.col("draw") < int(too_many[0]))
+    return texts.where(F.col("draw") < int(too_many[0])) if len(too_many) else texts
 
-    def as_lists(column: pa.Array) -> list[pa.Array]:
-        rows = featurise(column)
-        return [to_lists(rows.features, rows.sizes), to_lists(rows.values, rows.sizes)]
 
-    featurised = with_text_columns(texts, as_lists, "features array<long>, values array<float>")
-    sample = featurised.drop("text").toArrow().sort_by("draw")
-    features, counts = from_lists(sample["features"])
-    return SparseRows(features, from_lists(sample["values"])[0], counts), sample["label"].to_numpy()
+def collect_examples(
+    sample: DataFrame, featurise: Callable[[pa.Array], SparseRows]
+) -> tuple[SparseRows, np.ndarray]:
+    """The features, which must fit 32 bits, and the labels of a ``labelled_sample``."""
+
+    def packed(texts: pa.Array) -> list[list[bytes]]:
+        rows = featurise(texts)
+        entries = np.rec.fromarrays([rows.features, rows.values], _ENTRY)
+        return [[part.tobytes() for part in np.split(entries, np.cumsum(rows.sizes)[:-1])]]
+
+    featurised = with_text_columns(sample, packed, "entries binary")
+    examples = sorted(featurised.select("draw", "label", "entries").toLocalIterator())
+    entries = np.frombuffer(b"".join(row.entries for row in examples), _ENTRY)
+    sizes = np.array([len(row.entries) // _ENTRY.itemsize for row in examples], np.int64)
+    labels = np.array([row.label for row in examples])
+    return SparseRows(entries["feature"], entries["value"], sizes), labels

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from shelfpulse.llm.arrays import ranges
 from shelfpulse.llm.examples import (
     SampleBounds,
+    Schedule,
     SparseRows,
+    collect_examples,
     count_features,
     labelled_sample,
-    mini_batches,
     sigmoid,
 )
 from shelfpulse.llm.frames import unpacked, whole_row, with_text_columns
@@ -29,15 +30,13 @@ _SAME_AGAIN = 1
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The rate ``alpha / (beta + sqrt(n))`` of each weight, its penalties, and how long to learn."""
+    """Each weight's rate ``alpha / (beta + sqrt(n))``, its penalties, and how long to learn."""
 
     alpha: float = 2.0
     beta: float = 0.1
     l1: float = 0.05
     l2: float = 0.01
-    batch_rows: int = 8
-    epochs: int = 3
-    min_steps: int = 1000
+    schedule: Schedule = Schedule(batch_rows=8, epochs=3, min_steps=1000)
 
 
 @dataclass(frozen=True)
@@ -63,7 +62,7 @@ def ngram_features(texts: pa.Array) -> SparseRows:
 
 
 def fit_ftrl(rows: SparseRows, labels: np.ndarray, settings: Ftrl = Ftrl()) -> QualityModel:
-    """Each step takes the weights that minimise the penalised, linearised loss of all steps so far."""
+    """Each step takes the weights with the least penalised, linearised loss over all before it."""
     bias = 1 << FEATURE_BITS
     pulls, squares = np.zeros(bias + 1), np.zeros(bias + 1)
 
@@ -72,7 +71,7 @@ def fit_ftrl(rows: SparseRows, labels: np.ndarray, settings: Ftrl = Ftrl()) -> Q
         stiffness = (settings.beta + np.sqrt(squares[features])) / settings.alpha + settings.l2
         return -np.sign(pull) * np.maximum(np.abs(pull) - settings.l1, 0) / stiffness
 
-    for chosen in mini_batches(len(labels), settings.batch_rows, settings.epochs, settings.min_steps):
+    for chosen in settings.schedule.batches(len(labels)):
         batch = rows.take(chosen)
         features, places = np.unique(np.append(batch.features, bias), return_inverse=True)
         weights = leader(features)
@@ -97,7 +96,8 @@ def train_quality_model(
 
     Label 1 is good and 0 is bad; null labels are ignored. Without labels every score is 0.5.
     """
-    return fit_ftrl(*labelled_sample(docs, labels, ngram_features, bounds), settings)
+    sample = labelled_sample(docs, labels, bounds)
+    return fit_ftrl(*collect_examples(sample, ngram_features), settings)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -5,21 +5,22 @@ their vectors to its score. So an insult next to the name of a group can be toxi
 is on its own. All pairs are summed in time linear in the text, and scoring shuffles nothing.
 """
 
-from dataclasses import dataclass
-from itertools import product
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfpulse.llm.arrays import offsets_of, scramble, value_counts
+from shelfpulse.llm.arrays import offsets_of, scramble, to_lists
 from shelfpulse.llm.examples import (
     SampleBounds,
+    Schedule,
     SparseRows,
+    collect_examples,
     count_features,
     labelled_sample,
-    mini_batches,
     sigmoid,
 )
 from shelfpulse.llm.frames import with_text_columns
@@ -28,6 +29,7 @@ from shelfpulse.llm.texts import LETTERS_ONLY, split_words
 _FEATURE_BITS = 44
 _STEM_BYTES = (4, 6, 8)
 _EXPECTED_TELLING_TERMS = 10
+_LEAST_CREDIBILITY = 0.1
 _FIRST_FACTOR_SIZE = 0.01
 
 
@@ -41,13 +43,10 @@ class Factorization:
     factors: int = 8
     max_terms: int = 1 << 18
     min_documents: int = 2
-    bias_rate: float = 1.0
     weight_rate: float = 1.0
     factor_rate: float = 0.2
     l2: float = 1e-3
-    batch_rows: int = 16
-    epochs: int = 3
-    min_steps: int = 600
+    schedule: Schedule = Schedule(batch_rows=16, epochs=3, min_steps=600)
 
 
 @dataclass(frozen=True)
@@ -59,90 +58,31 @@ class ToxicityModel:
     factors: np.ndarray
     bias: np.ndarray
 
-    def known(self, rows: SparseRows) -> SparseRows:
-        """The known terms of ``rows``, by their numbers."""
-        numbers = self.terms.get_indexer(rows.features)
-        found = np.flatnonzero(numbers >= 0)
-        sizes = np.diff(np.searchsorted(found, offsets_of(rows.sizes)))
-        return SparseRows(numbers[found], rows.values[found], sizes)
-
     def forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The scores of rows of known terms, the terms' scaled vectors, and their sums by row.
 
         Weights are not scaled, so that one slur counts in a long text as it does in a short one.
         """
         vectors = self.factors.take(rows.features, axis=0) * rows.unit_values()[:, None]
-        sums = rows.row_sums(vectors)
-        own = self.weights[rows.features] * rows.values - np.einsum("ij,ij->i", vectors, vectors) / 2
-        return sigmoid(self.bias + rows.row_sums(own) + (sums**2).sum(axis=1) / 2), vectors, sums
-
+        sums, squares = rows.row_sums(vectors), np.einsum("ij,ij->i", vectors, vectors)
+        own = rows.row_sums(self.weights[rows.features] * rows.values - squares / 2)
+        return sigmoid(self.bias + own + (sums**2).sum(axis=1) / 2), vectors, sums
 
-def term_features(texts: pa.Array) -> SparseRows:
-    """The words of each text with A to Z folded, and their beginnings, which join inflections.
 
-    A term's value is 1 plus the logarithm of its count.
-    """
+def hashed_terms(texts: pa.Array) -> SparseRows:
+    """The words of each text with A to Z folded, and their beginnings, which join inflections."""
     words = split_words(texts, LETTERS_ONLY, lower=True)
     kinds = [words.hashes(), *(scramble(words.hashes(size) + size) for size in _STEM_BYTES)]
-    rows = count_features([(hashes, words.counts) for hashes in kinds], _FEATURE_BITS)
-    return SparseRows(rows.features, 1 + np.log(rows.values), rows.sizes)
-
-
-def fit_factorization_machine(
-    rows: SparseRows, labels: np.ndarray, settings: Factorization = Factorization()
-) -> ToxicityModel:
-    """Minimise the logistic loss by AdaGrad: the weights alone, then with the factors.
-
-    The factors so learn what weights cannot express, and not the texts of the sample.
-    """
-    terms, documents = value_counts(rows.features)
-    frequent = np.argsort(-documents, kind="stable")[: settings.max_terms]
-    terms = terms[frequent[documents[frequent] >= settings.min_documents]]
-    factors = np.random.default_rng(0).normal(0, _FIRST_FACTOR_SIZE, (len(terms), settings.factors))
-    model = ToxicityModel(
-        pd.Index(terms), np.zeros(len(terms), np.float32), factors.astype(np.float32), np.zeros(1)
-    )
-    rows = model.known(rows)
-    weight_rates = settings.weight_rate * _credibility(rows, labels, len(terms))
-    squares = {name: np.ones_like(getattr(model, name)) for name in ("bias", "weights", "factors")}
+    return count_features([(hashes, words.counts) for hashes in kinds], _FEATURE_BITS)
 
-    def step(name: str, at: np.ndarray | int, gradient: np.ndarray, rate: np.ndarray | float) -> None:
-        squares[name][at] += gradient**2
-        getattr(model, name)[at] -= rate * gradient / np.sqrt(squares[name][at])
-
-    def step_factors(batch: SparseRows, errors: np.ndarray, partners: np.ndarray) -> None:
-        slopes = (errors * batch.unit_values())[:, None] * partners
-        slopes += settings.l2 * model.factors[batch.features]
-        places, seen = pd.factorize(batch.features)
-        gradient = np.column_stack([np.bincount(places, column) for column in slopes.T])
-        step("factors", seen, gradient, settings.factor_rate)
 
-    batches = list(mini_batches(len(labels), settings.batch_rows, settings.epochs, settings.min_steps))
-    for with_factors, chosen in product((False, settings.factors > 0), batches):
-        batch = rows.take(chosen)
-        scores, vectors, sums = model.forward(batch)
-        errors = np.repeat(scores - labels[chosen], batch.sizes)
-        places, seen = pd.factorize(batch.features)
-        step("bias", 0, (scores - labels[chosen]).sum(), settings.bias_rate)
-        step("weights", seen, np.bincount(places, errors * batch.values), weight_rates[seen])
-        if with_factors:
-            step_factors(batch, errors, np.repeat(sums, batch.sizes, axis=0) - vectors)
-    return model
-
-
-def _credibility(rows: SparseRows, labels: np.ndarray, terms: int) -> np.ndarray:
-    """From 0 to 1, how surely each term's link with the label is no accident among so many terms.
-
-    It scales the rate of the term's weight, so that rare words do not learn their texts by heart.
-    """
-    holders = np.bincount(rows.features, minlength=terms)
-    toxic = np.bincount(rows.features, np.repeat(labels, rows.sizes), terms)
-    share = (labels.sum() + 1) / (len(labels) + 2)
-    log_ratio = sum(
-        seen * np.log(np.maximum(seen, 1e-9) / (holders * expected))
-        for seen, expected in ((toxic, share), (holders - toxic, 1 - share))
-    )
-    return sigmoid(log_ratio - np.log1p(terms / _EXPECTED_TELLING_TERMS))
+def known_terms(texts: pa.Array, terms: pd.Index) -> SparseRows:
+    """The ``terms`` that each text has, by their numbers, valued 1 plus the log of their count."""
+    rows = hashed_terms(texts)
+    numbers = terms.get_indexer(rows.features)
+    found = np.flatnonzero(numbers >= 0)
+    sizes = np.diff(np.searchsorted(found, offsets_of(rows.sizes)))
+    return SparseRows(numbers[found], 1 + np.log(rows.values[found]), sizes)
 
 
 def train_toxicity_model(
@@ -153,9 +93,22 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of a sample within ``bounds``; ``labels`` has ``doc_id`` and ``label``.
 
-    Label 1 is toxic and 0 is not; null labels are ignored. Without labels every score is 0.5.
+    The weights learn alone at first. The factors so learn what weights cannot express, and not the
+    texts of the sample. Label 1 is toxic and 0 is not; null labels are ignored. Without labels
+    every score is 0.5.
     """
-    return fit_factorization_machine(*labelled_sample(docs, labels, term_features, bounds), settings)
+    sample = labelled_sample(docs, labels, bounds)
+    counts = _frequent_terms(sample, settings)
+    terms = docs.sparkSession.sparkContext.broadcast(pd.Index(counts["term"].to_numpy()))
+    rows, toxic = collect_examples(sample, lambda texts: known_terms(texts, terms.value))
+    rates = settings.weight_rate * _credibility(counts, (toxic.sum() + 1) / (len(toxic) + 2))
+
+    shape = (len(counts), settings.factors)
+    factors = _FIRST_FACTOR_SIZE * np.random.default_rng(0).standard_normal(shape, np.float32)
+    model = ToxicityModel(terms.value, np.zeros(len(counts), np.float32), factors, np.zeros(1))
+    for learning in (replace(model, factors=factors[:, :0]), model):
+        _descend(learning, rows, toxic, rates, settings)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -168,6 +121,71 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(texts: pa.Array) -> list[np.ndarray]:
         machine = ToxicityModel(**fields.value)
-        return [machine.forward(machine.known(term_features(texts)))[0]]
+        return [machine.forward(known_terms(texts, machine.terms))[0]]
 
     return with_text_columns(docs, score, "score double")
+
+
+def _frequent_terms(sample: DataFrame, settings: Factorization) -> pa.Table:
+    """Each ``term`` to be known, with the number of its ``holders`` and of the ``toxic`` ones."""
+
+    def listed(texts: pa.Array) -> list[pa.Array]:
+        rows = hashed_terms(texts)
+        return [to_lists(rows.features, rows.sizes)]
+
+    return (
+        with_text_columns(sample, listed, "terms array<long>")
+        .select(F.explode("terms").alias("term"), "label")
+        .groupBy("term")
+        .agg(F.count("*").alias("holders"), F.sum("label").alias("toxic"))
+        .where(F.col("holders") >= settings.min_documents)
+        .orderBy(F.desc("holders"), "term")
+        .limit(settings.max_terms)
+        .toArrow()
+    )
+
+
+def _credibility(counts: pa.Table, toxic_share: float) -> np.ndarray:
+    """From 0 to 1, how surely each term's link with the label is no accident among so many terms.
+
+    It scales the rate of the term's weight, so that rare words do not learn their texts by heart.
+    A term with hardly any gets no weight at all, as such weights would add up over a long text.
+    """
+    holders, toxic = counts["holders"].to_numpy(), counts["toxic"].to_numpy()
+    log_ratio = sum(
+        seen * np.log(np.maximum(seen, 1e-9) / (holders * expected))
+        for seen, expected in ((toxic, toxic_share), (holders - toxic, 1 - toxic_share))
+    )
+    credibility = sigmoid(log_ratio - np.log1p(len(counts) / _EXPECTED_TELLING_TERMS))
+    return np.where(credibility < _LEAST_CREDIBILITY, 0, credibility)
+
+
+def _descend(
+    model: ToxicityModel,
+    rows: SparseRows,
+    labels: np.ndarray,
+    weight_rates: np.ndarray,
+    settings: Factorization,
+) -> None:
+    """Lower the model's logistic loss by AdaGrad, in place."""
+    squares = {name: np.ones_like(getattr(model, name)) for name in ("bias", "weights", "factors")}
+
+    def step(name: str, at, gradient, rate) -> None:
+        squares[name][at] += gradient**2
+        getattr(model, name)[at] -= rate * gradient / np.sqrt(squares[name][at])
+
+    for chosen in settings.schedule.batches(len(labels)):
+        batch = rows.take(chosen)
+        scores, vectors, sums = model.forward(batch)
+        errors = np.repeat(scores - labels[chosen], batch.sizes)
+        places, seen = pd.factorize(batch.features)
+        step("bias", 0, (scores - labels[chosen]).sum(), settings.weight_rate)
+        step("weights", seen, np.bincount(places, errors * batch.values), weight_rates[seen])
+        # No amount of harmless words makes up for an insult.
+        model.weights[seen] = np.maximum(model.weights[seen], 0)
+        if vectors.size:
+            partners = np.repeat(sums, batch.sizes, axis=0) - vectors
+            slopes = (errors * batch.unit_values())[:, None] * partners
+            slopes += settings.l2 * model.factors[batch.features]
+            gradient = np.column_stack([np.bincount(places, column) for column in slopes.T])
+            step("factors", seen, gradient, settings.factor_rate)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.corpus import table
-from shelfpulse.llm.examples import SampleBounds, SparseRows, labelled_sample
+from shelfpulse.llm.examples import SampleBounds, Schedule, SparseRows, labelled_sample
 from shelfpulse.llm.quality import (
     Ftrl,
     fit_ftrl,
@@ -19,9 +19,8 @@ from shelfpulse.llm.quality import (
 from shelfpulse.llm.queries import quality_scores, toxicity_scores
 from shelfpulse.llm.toxicity import (
     Factorization,
-    fit_factorization_machine,
+    known_terms,
     score_toxicity,
-    term_features,
     train_toxicity_model,
 )
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
@@ -80,7 +79,7 @@ def test_the_sample_keeps_to_its_bounds(spark):
     docs = documents(spark, [f"{number:010}" for number in range(100)])
     labels = frame(spark, [(number, number % 2) for number in range(1000)], LABELS)
     for bounds, rows in ((SampleBounds(rows=30), 30), (SampleBounds(text_bytes=125), 12)):
-        assert len(labelled_sample(docs.union(docs), labels, ngram_features, bounds)[1]) == rows
+        assert labelled_sample(docs.union(docs), labels, bounds).count() == rows
 
 
 def test_the_filter_drops_junk_and_keeps_columns(spark):
@@ -95,36 +94,38 @@ def test_the_filter_drops_junk_and_keeps_columns(spark):
 
 def test_one_step_of_follow_the_regularised_leader():
     row = SparseRows(np.array([3, 5]), np.array([1.0, 0.1]), np.array([2]))
-    settings = Ftrl(alpha=0.5, beta=1, l1=0.1, l2=1, epochs=1, min_steps=1)
+    settings = Ftrl(alpha=0.5, beta=1, l1=0.1, l2=1, schedule=Schedule(1, 1, 1))
     model = fit_ftrl(row, np.array([1.0]), settings)
     assert model.weights[3] == pytest.approx((0.5 - 0.1) / ((1 + 0.5) / 0.5 + 1))
     assert np.flatnonzero(model.weights).tolist() == [3]
 
 
-def made_up_remarks(count, seed):
+def made_up_remarks(spark, count, seed):
     """Only the pairing tells: rude about folk or kind about thugs is toxic, the reverse is not."""
     draw, texts, labels = random.Random(seed), [], []
     for _ in range(count):
         rude, folk = draw.random() < 0.5, draw.random() < 0.5
         filler = prose(12, draw.randrange(10**9), 200)
         texts.append(f"{'rude' if rude else 'kind'} {filler} {'folk' if folk else 'thugs'}")
-        labels.append(float(rude == folk))
-    return term_features(pa.array(texts)), np.array(labels)
+        labels.append(int(rude == folk))
+    return documents(spark, texts), frame(spark, enumerate(labels), LABELS)
 
 
-def test_factors_learn_pairs_that_weights_alone_miss():
-    unseen, labels = made_up_remarks(500, 2)
+def test_factors_learn_pairs_that_weights_alone_miss(spark):
+    unseen, labels = made_up_remarks(spark, 500, 2)
 
     def accuracy(factors):
-        model = fit_factorization_machine(*made_up_remarks(1500, 1), Factorization(factors))
-        return np.mean((model.forward(model.known(unseen))[0] >= 0.5) == labels)
+        settings = Factorization(factors)
+        model = train_toxicity_model(*made_up_remarks(spark, 1500, 1), settings=settings)
+        rows = score_toxicity(unseen, model).join(labels, "doc_id").collect()
+        return np.mean([(row.score >= 0.5) == row.label for row in rows])
 
     assert accuracy(factors=0) < 0.6 and accuracy(factors=8) > 0.97
 
 
-def test_the_score_sums_over_all_pairs_of_terms():
-    model = fit_factorization_machine(*made_up_remarks(100, 1))
-    row = model.known(made_up_remarks(1, 3)[0])
+def test_the_score_sums_over_all_pairs_of_terms(spark):
+    model = train_toxicity_model(*made_up_remarks(spark, 100, 1))
+    row = known_terms(pa.array(["rude w1 w2 w2 folk"]), model.terms)
     vectors = model.factors[row.features] * row.unit_values()[:, None]
     pairs = np.triu(vectors @ vectors.T, 1).sum()
     margin = model.bias + model.weights[row.features] @ row.values + pairs
