@@ -24,8 +24,11 @@ def strips(rows: int) -> list[slice]:
     return [slice(low, low + _STRIP_ROWS) for low in range(0, rows, _STRIP_ROWS)]
 
 
-def spherical_kmeans(sample: np.ndarray, cells: int) -> np.ndarray:
-    """At most ``cells`` centroids of length 1, for unit vectors that come in random order."""
+def spherical_kmeans(sample: np.ndarray, cells: int, threshold: float) -> np.ndarray:
+    """At most ``cells`` centroids of length 1, for unit vectors that come in random order.
+
+    No two are as close as ``threshold``, so a pile of near copies is not cut into many cells.
+    """
     centroids = sample[:cells].copy()
     for _ in range(_ITERATIONS):
         sums = np.zeros_like(centroids)
@@ -33,20 +36,28 @@ def spherical_kmeans(sample: np.ndarray, cells: int) -> np.ndarray:
             np.add.at(sums, (sample[strip] @ centroids.T).argmax(axis=1), sample[strip])
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, lengths, out=centroids, where=lengths > _SLACK)
+        has_twin = [
+            np.tril(centroids[strip] @ centroids.T >= threshold, strip.start - 1).any(axis=1)
+            for strip in strips(len(centroids))
+        ]
+        centroids = centroids[~np.concatenate(has_twin)] if has_twin else centroids
     return centroids
 
 
 def cells_in_reach(
     vectors: np.ndarray, centroids: np.ndarray, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's nearest cell, and a mask of the cells in which it has to be compared.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's nearest cell, whether it is in its core, and a mask of the cells it reaches.
 
     Two linked vectors of different cells lie on either side of the plane between the centroids, so
-    one of them is within half their distance of it. That one reaches into the other's cell.
+    one of them is within half their distance of it. That one reaches into the other's cell. The
+    core lies within half the angle of a link from the centroid, so all its vectors are linked.
     """
     width = min(vectors.shape[1], centroids.shape[1])
     cosines = vectors[:, :width] @ centroids[:, :width].T
     homes = cosines.argmax(axis=1)
     centroid_gaps = np.sqrt(np.maximum(2 - 2 * centroids[homes] @ centroids.T, 0))
     reach = np.sqrt(2 - 2 * threshold) / 2
-    return homes, cosines.max(axis=1, keepdims=True) - cosines <= reach * centroid_gaps + _SLACK
+    nearest = cosines.max(axis=1)
+    in_core = nearest >= np.sqrt((1 + threshold) / 2) + _SLACK
+    return homes, in_core, nearest[:, None] - cosines <= reach * centroid_gaps + _SLACK

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shelfpulse.llm.arrays import from_lists, owners_of, to_lists
 from shelfpulse.llm.cells import cells_in_reach, spherical_kmeans, strips, unit_vectors
 from shelfpulse.llm.components import connected_components, unite
-from shelfpulse.llm.frames import block_of, each_block
+from shelfpulse.llm.frames import block_of
+from shelfpulse.sizing import broadcast_if_small
 from shelfpulse.sources.workspace import checkpoint
 
 _CELL = ["label", "width", "cell"]
@@ -49,13 +50,13 @@ def embedding_duplicate_classes(
     rows = embeddings.select(
         F.col("vec_id").cast("long"),
         (F.col(within).cast("string") if within else F.lit("")).alias("label"),
-        F.col("embedding").cast("array<double>"),
+        "embedding",
     )
     can_link = F.expr("""coalesce(
         vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> abs(x) < double('inf')), false)""")
-    content = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
-    usable = checkpoint(rows.where(can_link).withColumn("content", content))
+    content = F.array(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)))
+    usable = rows.where(can_link).withColumn("content", content)
     vectors = checkpoint(
         usable.groupBy("content", "label").agg(
             F.min("vec_id").alias("node"),
@@ -64,8 +65,8 @@ def embedding_duplicate_classes(
         )
     )
 
-    centroids = _fit_cells(vectors, cell_rows, max_cells, sample_rows)
-    found = _compare(_placed(vectors, centroids, threshold), threshold, block_rows)
+    centroids = _fit_cells(vectors, threshold, cell_rows, max_cells, sample_rows)
+    found = _compare(_placed(vectors.drop("content"), centroids, threshold), threshold, block_rows)
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     classes = checkpoint(
         vectors.join(partners, "node", "left")
@@ -81,11 +82,13 @@ def embedding_duplicate_classes(
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _fit_cells(vectors: DataFrame, cell_rows: int, max_cells: int, sample_rows: int) -> np.ndarray:
+def _fit_cells(
+    vectors: DataFrame, threshold: float, cell_rows: int, max_cells: int, sample_rows: int
+) -> np.ndarray:
     largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     cells = min(max(math.ceil(largest / cell_rows), 2), max_cells)
     sample = vectors.orderBy("content").limit(sample_rows).select("embedding").toArrow()
-    return spherical_kmeans(unit_vectors(sample["embedding"]), cells)
+    return spherical_kmeans(unit_vectors(sample["embedding"]), cells, threshold)
 
 
 def _placed(vectors: DataFrame, centroids: np.ndarray, threshold: float) -> DataFrame:
@@ -94,47 +97,66 @@ def _placed(vectors: DataFrame, centroids: np.ndarray, threshold: float) -> Data
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[strip] for batch in batches for strip in strips(len(batch))):
-            homes, reached = cells_in_reach(unit_vectors(part["embedding"]), shared.value, threshold)
+            units = unit_vectors(part["embedding"])
+            homes, in_core, reached = cells_in_reach(units, shared.value, threshold)
             cells = to_lists(np.nonzero(reached)[1], reached.sum(axis=1))
-            yield part.append_column("home", pa.array(homes)).append_column("cells", cells)
+            names = [*part.column_names, "home", "in_core", "cells"]
+            yield pa.record_batch([*part.columns, homes, in_core, cells], names)
 
-    columns = "label string, node long, copies long, embedding array<double>"
-    return checkpoint(
-        vectors.drop("content").mapInArrow(place, f"{columns}, home long, cells array<long>")
-    )
+    columns = f"{vectors.schema.toDDL()}, home long, in_core boolean, cells array<long>"
+    return checkpoint(vectors.mapInArrow(place, columns))
 
 
 def _compare(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Set each block of a cell's residents against each block of all who are in that cell."""
+    """Set each block of a cell's residents, its hosts, against each block of its guests.
+
+    Guests are the visitors and the residents outside the core. Links within the core are counted
+    without comparing anything.
+    """
+    is_host, in_core = F.expr("cell = home"), F.expr("cell = home AND in_core")
     present = placed.withColumns({"width": F.size("embedding"), "cell": F.explode("cells")})
     sizes = present.groupBy(_CELL).agg(
-        F.ceil(F.count_if(F.col("cell") == F.col("home")) / block_rows).alias("host_blocks"),
-        F.ceil(F.count("*") / block_rows).alias("guest_blocks"),
+        F.ceil(F.count_if(is_host) / block_rows).alias("host_blocks"),
+        F.ceil(F.count_if(~in_core) / block_rows).alias("guest_blocks"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(in_core, F.col("node"))).alias("core_root"),
     )
-    present = present.join(checkpoint(sizes.where("host_blocks > 0")), _CELL)
-
-    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.select(
-            "*",
-            block_of("node", f"{own}_blocks").alias(f"{own}_block"),
-            each_block(f"{other}_blocks").alias(f"{other}_block"),
-            F.lit(own == "host").alias("is_host"),
-        )
+    present = present.join(broadcast_if_small(checkpoint(sizes.where("host_blocks > 0"))), _CELL)
+    cores = present.where(in_core).selectExpr("node", "core_copies - copies", "core_root")
+
+    own_blocks = {
+        "as_host": F.when(is_host, block_of("node", "host_blocks")),
+        "as_guest": F.when(~in_core, block_of("node", "guest_blocks")),
+    }
+    tiles = F.expr("""array_union(
+        if(as_guest IS NULL, array(),
+           transform(sequence(0, host_blocks - 1), n -> array(n, as_guest))),
+        if(as_host IS NULL, array(),
+           transform(sequence(0, guest_blocks - 1), n -> array(as_host, n))))
+    """)
+    roles = "as_host <=> tile[0] AS is_host", "as_guest <=> tile[1] AS is_guest"
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, threshold)
 
-    hosts, guests = side(present.where("cell = home"), "host", "guest"), side(present, "guest", "host")
-    tiles = hosts.unionByName(guests).groupBy(*_CELL, "host_block", "guest_block")
-    return checkpoint(tiles.applyInArrow(link, "node long, partners long, root long"))
+    return checkpoint(
+        present.where("guest_blocks > 0")
+        .withColumns(own_blocks)
+        .withColumn("tile", F.explode(tiles))
+        .selectExpr(*placed.columns, "width", "cell", "tile", *roles)
+        .repartition(*_CELL, "tile")
+        .groupBy(*_CELL, "tile")
+        .applyInArrow(link, "node long, partners long, root long")
+        .union(cores)
+    )
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each vector with a link that is counted here: its partners, and its smallest relative."""
-    vectors = unit_vectors(tile["embedding"])
+    vectors, cell = unit_vectors(tile["embedding"]), tile["cell"][0].as_py()
     nodes, numbers = np.unique(tile["node"].to_numpy(), return_inverse=True)
-    homes, copies, is_host = (tile[name].to_numpy() for name in ("home", "copies", "is_host"))
-    all_hosts, guests, cell = np.flatnonzero(is_host), np.flatnonzero(~is_host), tile["cell"][0].as_py()
+    homes, copies, in_core = (tile[name].to_numpy() for name in ("home", "copies", "in_core"))
+    all_hosts, guests = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_host", "is_guest"))
 
     # Two vectors that visit each other's cells meet twice, and count in the lower cell only.
     cells, counts = from_lists(tile["cells"])
@@ -146,9 +168,8 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     for hosts in (all_hosts[strip] for strip in strips(len(all_hosts))):
         rows, columns = np.nonzero(vectors[hosts] @ guest_vectors >= threshold)
         host, guest = hosts[rows], guests[columns]
-        counted = np.where(
-            homes[guest] == cell, numbers[host] < numbers[guest], ~visits_lower[host, homes[guest]]
-        )
+        comes_first = in_core[host] | (numbers[host] < numbers[guest])
+        counted = np.where(homes[guest] == cell, comes_first, ~visits_lower[host, homes[guest]])
         host, guest = host[counted], guest[counted]
         np.add.at(partners, numbers[host], copies[guest])
         np.add.at(partners, numbers[guest], copies[host])

@@ -7,7 +7,7 @@ import pytest
 from shelfpulse.llm.cells import cells_in_reach, spherical_kmeans
 from shelfpulse.llm.embedding_duplicates import embedding_duplicate_classes
 from shelfpulse.llm.queries import embedding_near_dedup
-from tests.llm.support import sample_rows, smallest_reachable, with_clashing_columns
+from tests.llm.support import rows_shuffled, sample_rows, smallest_reachable, with_clashing_columns
 from tests.support import assert_distributed, assert_rows, data_dir, frame
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
@@ -29,7 +29,8 @@ def brute_force(rows, threshold):
 def test_the_sample_vectors(spark):
     result = embedding_near_dedup(spark, data_dir("sf0.01"))
     assert_distributed(result)
-    assert_rows(result, brute_force(sample_rows("embeddings", "vec_id", "embedding", "label"), 0.98))
+    rows = sample_rows("embeddings", "vec_id", "embedding", "label")
+    assert_rows(result, brute_force(rows, 0.98))
 
 
 @pytest.mark.parametrize("sizes", [{}, {"cell_rows": 20, "block_rows": 30, "sample_rows": 300}])
@@ -43,6 +44,20 @@ def test_no_link_is_lost_or_counted_twice_at_the_borders_of_cells_and_blocks(spa
     assert_rows(result, brute_force(rows, 0.98))
 
 
+def test_a_pile_of_near_copies_takes_work_in_proportion(spark, no_broadcasts):
+    def shuffled(count):
+        pile = np.random.default_rng(3).normal(1, 0.02, (count, 8))
+        rows = frame(spark, [(n, vector.tolist(), 0) for n, vector in enumerate(pile)], EMBEDDINGS)
+
+        def work():
+            classes = embedding_duplicate_classes(rows, cell_rows=50, block_rows=20)
+            assert_rows(classes.select("n_links", "component_id").distinct(), [(count - 1, 0)])
+
+        return rows_shuffled(spark, work)
+
+    assert shuffled(4000) < 4.4 * shuffled(1000)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     loners = [(10 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
@@ -62,5 +77,5 @@ def test_an_empty_table(spark):
 def test_cells_follow_the_clusters_and_spare_most_comparisons():
     random = np.random.default_rng(2)
     vectors = unit(np.tile(np.eye(16), (50, 1)) + random.normal(scale=0.05, size=(800, 16)))
-    homes, reached = cells_in_reach(vectors, spherical_kmeans(vectors, 16), 0.98)
+    homes, _, reached = cells_in_reach(vectors, spherical_kmeans(vectors, 16, 0.98), 0.98)
     assert homes.tolist() == list(range(16)) * 50 and reached.sum() == 800
