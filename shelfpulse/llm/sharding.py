@@ -87,8 +87,8 @@ def _equal_steps(facts: DataFrame, axes: list[str], count: int, bits: int) -> di
             F.grouping_id().alias("axis"), F.count("*").alias("rows")
         )
     )
-    ranked = scan_in_order(values, ["axis"], axes, {"before": sum_before(F.col("rows"))})
-    step = F.floor((F.col("before") + F.col("rows") / 2) / count * 2**bits).alias("step")
+    ranked = scan_in_order(values, [], ["axis", *axes], {"before": sum_before(F.col("rows"))})
+    step = F.floor((F.col("before") % count + F.col("rows") / 2) / count * 2**bits).alias("step")
     lowest = ranked.groupBy("axis", step).agg(*(F.min(axis).alias(axis) for axis in axes)).collect()
 
     def step_of(axis: str) -> Column:
