@@ -3,13 +3,16 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfpulse.llm.texts import small_batches
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 23
+
 
 def whole_row() -> Column:
     """All of a caller's columns as the struct ``row``, where no name can clash with ours."""
@@ -23,6 +26,18 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
+def map_texts(docs: DataFrame, task: Callable, columns: str) -> DataFrame:
+    """``mapInArrow`` for rows with texts, which reach Python in batches of a few megabytes."""
+    _bound_batches(docs.sparkSession)
+    return docs.mapInArrow(task, columns)
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Spark's own bound is 64 MB, of which every task holds several copies outside the heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def with_text_columns(
     docs: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str
 ) -> DataFrame:
@@ -39,6 +54,7 @@ def with_text_columns(
             ]
             yield pa.Table.from_batches(parts, schema).to_struct_array().combine_chunks()
 
+    _bound_batches(docs.sparkSession)
     computed = docs.select(whole_row(), from_texts("text").alias("added"))
     return unpacked(computed.select("row", "added.*"), *added.names)
 

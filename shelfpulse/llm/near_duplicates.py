@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.components import connected_components
-from shelfpulse.llm.frames import block_of, each_block, with_group_value
+from shelfpulse.llm.frames import block_of, each_block, map_texts, with_group_value
 from shelfpulse.llm.signatures import MinHash, join_block
 from shelfpulse.llm.texts import small_batches
 from shelfpulse.sizing import broadcast_if_small
@@ -92,7 +92,7 @@ def _sketched(texts: DataFrame, method: MinHash, types: dict[str, str]) -> DataF
             columns = {"doc_id": batch["doc_id"], **method.sketch(batch["text"])}
             yield pa.record_batch(columns).select(["doc_id", *types])
 
-    return texts.mapInArrow(sketch, ", ".join(map(" ".join, {"doc_id": "long", **types}.items())))
+    return map_texts(texts, sketch, ", ".join(map(" ".join, {"doc_id": "long", **types}.items())))
 
 
 def _prefixes(sketches: DataFrame, collisions: int) -> DataFrame:

@@ -8,7 +8,6 @@ import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import islice
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfpulse.llm.arrays import offsets_of
+from shelfpulse.llm.frames import map_texts
 from shelfpulse.llm.texts import small_batches
-from shelfpulse.llm.tokens import TOKEN_TYPE, Encoder, text_encoder
+from shelfpulse.llm.tokens import TOKEN_TYPE, Encoder, load_tokenizer, text_encoder
 
 _SEQUENCES = """
     token_ids binary,
@@ -99,13 +99,13 @@ def pack_documents(
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("Packing needs room for at least one token and one open bin")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
     schema = to_arrow_schema(StructType.fromDDL(_SEQUENCES))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = text_encoder(definition.value)
+        encode = text_encoder(*tokenizer.value)
         pieces = (
             piece
             for batch in small_batches(batches, _BATCH_BYTES)
@@ -115,7 +115,7 @@ def pack_documents(
         while closed := list(islice(bins, _SEQUENCES_PER_BATCH)):
             yield pa.record_batch(list(zip(*map(_sequence, closed))), schema=schema)
 
-    sequences = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, _SEQUENCES)
+    sequences = map_texts(docs.select(F.col("doc_id").cast("long"), "text"), pack, _SEQUENCES)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
@@ -136,7 +136,8 @@ def _longest_first(
     for doc_id, first, last in zip(batch["doc_id"].to_pylist(), offsets, offsets[1:]):
         for number, end in enumerate(reversed(range(last, first, -capacity))):
             start = max(end - capacity, first)
-            pieces.append(Piece(doc_id, number, start - first, end - start, ids[start:end].tobytes()))
+            token_ids = ids[start:end].tobytes()
+            pieces.append(Piece(doc_id, number, start - first, end - start, token_ids))
     return sorted(pieces, key=lambda piece: -piece.length)
 
 

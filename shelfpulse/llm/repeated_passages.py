@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfpulse.llm.arrays import offsets_of, owners_of, ranges, runs_of
+from shelfpulse.llm.frames import map_texts
 from shelfpulse.llm.super_kmers import find_runs, first_holders
 from shelfpulse.llm.texts import small_batches, split_words, utf8
 from shelfpulse.sources.workspace import checkpoint
@@ -73,7 +74,7 @@ def remove_repeated_passages(
             yield pa.record_batch([batch["doc_id"], *zip(*_without_spans(batch))], schema=schema)
 
     # Both joins take the same columns of the texts, so Spark shuffles them only once.
-    return texts.join(spans, _DOCUMENT, "left").mapInArrow(cut, _CLEANED)
+    return map_texts(texts.join(spans, _DOCUMENT, "left"), cut, _CLEANED)
 
 
 def _shared_runs(texts: DataFrame, window: int, gram: int, bucket_windows: int) -> DataFrame:
@@ -84,7 +85,7 @@ def _shared_runs(texts: DataFrame, window: int, gram: int, bucket_windows: int)
             rows, found = find_runs(batch["text"], window, gram)
             yield pa.record_batch({name: batch[name].take(rows) for name in _DOCUMENT} | found)
 
-    runs = checkpoint(texts.mapInArrow(find, _RUNS))
+    runs = checkpoint(map_texts(texts, find, _RUNS))
     parts = F.ceil(F.sum("windows") * _PARTS_PER_BUCKET / bucket_windows)
     shared = checkpoint(
         runs.groupBy("minimiser")
@@ -118,7 +119,7 @@ def _packed(texts: DataFrame, window: int) -> DataFrame:
             document = [batch[name].take(rows) for name in _DOCUMENT]
             yield pa.record_batch([*document, starts, buckets, parts > 1, packed], schema=schema)
 
-    return texts.mapInArrow(pack, _PACKED)
+    return map_texts(texts, pack, _PACKED)
 
 
 def _repeated_windows(packed: DataFrame, window: int) -> DataFrame:

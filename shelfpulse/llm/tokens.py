@@ -22,25 +22,31 @@ _WORDS_PER_CALL = 64
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def text_encoder(definition: str) -> Encoder:
-    """An encoder that remembers words if the tokenizer allows it, and else takes whole texts."""
-    tokenizer = Tokenizer.from_str(definition)
+def load_tokenizer(file: str) -> tuple[Tokenizer, np.ndarray | None]:
+    """The tokenizer that ``file`` defines, and the bytes in each token if it is byte-level."""
+    tokenizer = Tokenizer.from_file(file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if _is_byte_level(tokenizer):
-        return _WordMemory(tokenizer).encode
-    return lambda texts: _encode_each(tokenizer, texts.fill_null("").to_pylist())
+    if not _is_byte_level(tokenizer):
+        return tokenizer, None
+    added = tokenizer.get_added_tokens_decoder()
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {number: len(token.content.encode()) for number, token in added.items()}
+    return tokenizer, np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
+
+def text_encoder(tokenizer: Tokenizer, token_bytes: np.ndarray | None) -> Encoder:
+    """An encoder that remembers words for a byte-level tokenizer, and else takes whole texts."""
+    if token_bytes is None:
+        return lambda texts: _encode_each(tokenizer, texts.fill_null("").to_pylist())
+    return _WordMemory(tokenizer, token_bytes).encode
 
 
 class _WordMemory:
     """Cuts texts before the space that leads a word, and tokenises each distinct word once."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        added = tokenizer.get_added_tokens_decoder()
-        lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-        lengths |= {number: len(token.content.encode()) for number, token in added.items()}
-        self._token_bytes = np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray):
+        self._tokenizer, self._token_bytes = tokenizer, token_bytes
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +77,7 @@ class _WordMemory:
         return entries[:-1]
 
     def _remember(self, words: pa.Array) -> None:
-        """Tokenise the words in phrases, as a call costs more than a word, and part the ids again."""
+        """Tokenise the words in phrases, as a call costs more than a word, and part their ids."""
         data, offsets = utf8(words)
         joins_on = _word_beginnings(data, offsets)[offsets]
         joins_on[::_WORDS_PER_CALL] = False

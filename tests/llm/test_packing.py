@@ -24,8 +24,8 @@ TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=25).ma
 
 @cache
 def tokenizer_and_encoder(name="byte_bpe_50k.json"):
-    definition = Path(tokenizer_file()).with_name(name).read_text("utf-8")
-    return Tokenizer.from_str(definition), tokens.text_encoder(definition)
+    file = str(Path(tokenizer_file()).with_name(name))
+    return Tokenizer.from_file(file), tokens.text_encoder(*tokens.load_tokenizer(file))
 
 
 def expected_pieces(rows, capacity):
