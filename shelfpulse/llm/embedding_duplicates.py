@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfpulse.llm.arrays import from_lists, owners_of, to_lists
 from shelfpulse.llm.cells import cells_in_reach, spherical_kmeans, strips, unit_vectors
 from shelfpulse.llm.components import connected_components, unite
-from shelfpulse.llm.frames import block_of
+from shelfpulse.llm.frames import block_of, least_drawn
 from shelfpulse.sizing import broadcast_if_small
 from shelfpulse.sources.workspace import checkpoint
 
@@ -87,7 +87,7 @@ def _fit_cells(
 ) -> np.ndarray:
     largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     cells = min(max(math.ceil(largest / cell_rows), 2), max_cells)
-    sample = vectors.orderBy("content").limit(sample_rows).select("embedding").toArrow()
+    sample = least_drawn(vectors, F.col("content")[0], sample_rows).select("embedding").toArrow()
     return spherical_kmeans(unit_vectors(sample["embedding"]), cells, threshold)
 
 

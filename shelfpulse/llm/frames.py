@@ -82,3 +82,12 @@ def block_of(identity: str, blocks: Column | str) -> Column:
 def each_block(blocks: str) -> Column:
     """Repeat a row for each of a group's ``blocks``."""
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+
+def least_drawn(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """A sample of at most ``limit`` rows: those with the least ``draw``, a 64-bit hash.
+
+    Most are filtered out first, since a sorted limit sends that many from every task to one.
+    """
+    share = 2 * (limit + 16) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(limit)

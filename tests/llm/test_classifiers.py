@@ -12,7 +12,6 @@ from shelfpulse.llm.quality import (
     Ftrl,
     fit_ftrl,
     keep_good_documents,
-    ngram_features,
     score_quality,
     train_quality_model,
 )
