@@ -30,8 +30,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker and count ``n_chars`` anew. All rows stay."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a marker, and count such texts' ``n_chars`` anew. All rows stay."""
+    row, text = F.col("row"), F.col("text")
+    changed = row.withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    redacted = redact_secrets(docs.select(whole_row(), "text"))
+    return unpacked(redacted.withColumn("row", F.when(text != row["text"], changed).otherwise(row)))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
