@@ -87,11 +87,13 @@ def scan_in_order(
     order_by: Sequence[str],
     columns: dict[str, Running],
     hot: HotGroups | None = None,
+    narrow_copy: DataFrame | None = None,
 ) -> DataFrame:
     """Add running ``columns``, computed per group of ``keys`` in ascending order, nulls first.
 
     Hot groups are looked for at once, unless the caller has found them: in a table with about the
     same keys that is cheaper to read than ``rows``, and along ``order_by`` or its first columns.
+    Their slices are summed up from ``narrow_copy``, if the columns in use are stored there as well.
     """
     if hot is None:
         hot = find_hot_groups(rows, keys, order_by)
@@ -105,7 +107,8 @@ def scan_in_order(
 
     across = Window.partitionBy(*keys).orderBy("_slice")
     carried = (
-        sliced.where(hot.is_hot())
+        (sliced if narrow_copy is None else hot.with_slice(narrow_copy))
+        .where(hot.is_hot())
         .groupBy(*keys, "_slice")
         .agg(*(c.summary(F.struct(*order_by)).alias(name) for name, c in columns.items()))
         .withColumns({name: c.over(F.col(name), across) for name, c in columns.items()})

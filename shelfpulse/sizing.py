@@ -1,6 +1,6 @@
 """Choices that depend on how large the data is. They change the work, never the result."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS_SETTING = "spark.shelfpulse.maxBroadcastKeys"
@@ -27,12 +27,13 @@ def is_broadcast_anyway(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def spread(scan: DataFrame, by: str) -> DataFrame:
+def spread(scan: DataFrame, by: str, as_batch: DataFrame | None = None) -> DataFrame:
     """Share out a scan that has fewer splits than there are cores, ahead of costly work per row.
 
-    A scan that already keeps every core busy is returned as it is, without a shuffle.
+    A scan that already keeps every core busy is returned as it is, without a shuffle. A stream is
+    measured by the same files ``as_batch``.
     """
-    splits = scan.rdd.getNumPartitions()
+    splits = (scan if as_batch is None else as_batch).rdd.getNumPartitions()
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, splits * _MAX_TASKS_PER_SPLIT)
     return scan.repartition(tasks, by) if tasks > splits else scan
 

@@ -52,12 +52,10 @@ class _Layout:
             key = keys[0]
             widths = _ID_WIDTHS if isinstance(kinds[key], T.IntegralType) else _HASH_WIDTHS
         layouts = [cls(rows.schema, key, width) for width in widths]
-        for layout in layouts[:-1]:
-            sizes = rows.groupBy(layout.key_range()).count()
-            ranges, mean_size = sizes.agg(F.count("*"), F.avg("count")).first()
-            if ranges <= _FEW_RANGES or mean_size >= _WELL_FILLED_ROWS:
-                return layout
-        return layouts[-1]
+        estimates = (F.approx_count_distinct(layout.key_range(), 0.1) for layout in layouts)
+        count, *ranges = rows.agg(F.count("*"), *estimates).first()
+        most = max(_FEW_RANGES, count / _WELL_FILLED_ROWS)
+        return next((layout for layout, n in zip(layouts, ranges) if n <= most), layouts[-1])
 
     def key_range(self) -> Column:
         kind = self.schema[self.key].dataType

@@ -36,8 +36,11 @@ class FolderTopic:
         self, spark: SparkSession, state: str, start: str, batch_size: int | None
     ) -> DataFrame:
         messages = stream_folder(spark, self.location, MESSAGES, batch_size)
-        earlier = ", ".join(map(repr, self._files_when_joined(spark, state, start)))
-        return messages.where(f"_metadata.file_name NOT IN ({earlier})") if earlier else messages
+        if earlier := ", ".join(map(repr, self._files_when_joined(spark, state, start))):
+            messages = messages.where(f"_metadata.file_name NOT IN ({earlier})")
+        # Unlike a folder, a single file cannot grow, so its size is known at the start.
+        is_fixed = files.is_file(spark, self.location)
+        return spread(messages, "msg_offset", self.replay(spark)) if is_fixed else messages
 
     def _files_when_joined(self, spark: SparkSession, state: str, start: str) -> list[str]:
         """The files that were there at a job's first start, if that was at the ``latest``."""
