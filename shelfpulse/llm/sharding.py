@@ -67,7 +67,7 @@ def hilbert_shards(
         running = {"before": sum_before(weight), "rank": sum_before(F.lit(1))}
         twice_middle = (2 * F.col("before") + weight).cast("decimal(20,0)")
         shard = F.call_function("div", twice_middle * shards, F.lit(2 * total)).cast("int")
-        return scan_in_order(table, [], _ORDER, running, slices).withColumn("shard", shard)
+        return scan_in_order(table, [], _ORDER, running, slices, facts).withColumn("shard", shard)
 
     firsts = cut(facts).groupBy("shard").agg(F.min("rank").alias("first"))
     placed = cut(on_curve(rows)).join(F.broadcast(firsts), "shard")
