@@ -4,7 +4,7 @@
 2. Each is posted under its coordinate-value pairs. Two signatures with enough collisions share
    one of their shortest posting lists, so a document keeps only those, its prefix. Most documents
    are alone in too many lists to have any partner, and are done.
-3. The others gather round a hub, the most typical document in any of their lists. Blocks of bounded
+3. The others gather at a hub, the most typical document in any of their lists. Blocks of bounded
    size, each with a copy of the hub, count collisions and confirm links on the full sets.
 4. What could still add a link is joined block against block: documents that share a list but have
    not met, unless both are connected to the same hub.
@@ -237,9 +237,13 @@ def _entries(teamed: DataFrame, meetings: DataFrame, method: MinHash) -> DataFra
     )
     sized = called.select(*_VERSION, "team", "load", F.size("shingles").cast("long").alias("size"))
     counted = checkpoint(sized.join(private, _VERSION, "left").fillna(0, "private"))
-    least = counted.groupBy(F.col("team").alias("opponent")).agg(F.min("private").alias("least"))
+    least = counted.groupBy(F.col("team").alias("opponent")).agg(
+        F.min("private").alias("least_private"), F.min("size").alias("least_size")
+    )
+    most_common = F.col("size") - F.col("private")
+    least_union = F.col("size") + F.greatest("least_private", F.col("least_size") - most_common)
     return checkpoint(
         counted.join(sides.join(least, "opponent"), "team")
-        .where(f"100 * (size - private) >= {method.percent} * (size + least)")
+        .where(100 * most_common >= method.percent * least_union)
         .select(*_VERSION, "meeting", "is_host", "load")
     )

@@ -60,9 +60,14 @@ def test_piles_chains_and_near_misses_in_blocks_of_any_size(spark, block_shingle
     assert_rows(result, expected)
 
 
-def test_a_pile_of_filled_in_templates_takes_work_in_proportion(spark, no_broadcasts):
+@pytest.mark.parametrize("with_close_copies", [False, True])
+def test_filled_in_templates_take_work_in_proportion(spark, no_broadcasts, with_close_copies):
+    def filled_in(seed):
+        own_words = 1 if with_close_copies and seed % 2 else 13
+        return f"{prose(113 - own_words, 1)} {prose(own_words, seed, 10**9)}"
+
     def shuffled(count):
-        docs = documents(spark, [f"{prose(100, 1)} {prose(13, -n)}" for n in range(2, count)])
+        docs = documents(spark, map(filled_in, range(2, count)))
         return rows_shuffled(spark, lambda: near_duplicate_classes(docs, MinHash(85), 1000).count())
 
     assert shuffled(2000) < 4.4 * shuffled(500)
