@@ -58,6 +58,7 @@ class _WordMemory:
         entries, which = self._entries_of(words.dictionary), words.indices.to_numpy()
         starts, sizes = self._offsets[entries][which], np.diff(self._offsets)[entries][which]
         counts = np.diff(offsets_of(sizes)[np.searchsorted(cuts, offsets)])
+        pa.default_memory_pool().release_unused()
         return self._ids[ranges(starts, sizes)], counts
 
     def _forget(self) -> None:
