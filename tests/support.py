@@ -147,9 +147,10 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     finally:
         context.removeJobTag(tag)
     context.listenerBus().waitUntilEmpty()
-    job_ids = context.statusTracker().getJobIdsForTag(tag)
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, job_ids)
-    stages = {stage for job in jobs for stage in job.stageIds}
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    # A long session soon forgets the stages that it skipped.
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     return [context.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
