@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.sources.workspace import checkpoint
+from shelfpulse.llm.frames import checkpoint_small
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _edges(links: DataFrame, one: str, other: str) -> DataFrame:
     ends = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return checkpoint(ends.where("high > low").distinct())
+    return checkpoint_small(ends.where("high > low").distinct())
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -42,12 +42,12 @@ def _only_stars(edges: DataFrame) -> bool:
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     # Stored, because adaptive execution splits a skewed join only between two plain shuffles.
-    return checkpoint(edges.groupBy("high").agg(F.min("low").alias("least")))
+    return checkpoint_small(edges.groupBy("high").agg(F.min("low").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     onward = edges.join(_least_neighbours(edges).toDF("low", "least"), "low", "left")
-    return checkpoint(onward.select("high", F.coalesce("least", "low").alias("low")))
+    return checkpoint_small(onward.select("high", F.coalesce("least", "low").alias("low")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

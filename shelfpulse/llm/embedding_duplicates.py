@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfpulse.llm.arrays import from_lists, owners_of, to_lists
 from shelfpulse.llm.cells import cells_in_reach, spherical_kmeans, strips, unit_vectors
 from shelfpulse.llm.components import connected_components, unite
-from shelfpulse.llm.frames import block_of, least_drawn
+from shelfpulse.llm.frames import block_of, checkpoint_small, least_drawn
 from shelfpulse.sizing import broadcast_if_small
 from shelfpulse.sources.workspace import checkpoint
 
@@ -68,7 +68,7 @@ def embedding_duplicate_classes(
     centroids = _fit_cells(vectors, threshold, cell_rows, max_cells, sample_rows)
     found = _compare(_placed(vectors.drop("content"), centroids, threshold), threshold, block_rows)
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    classes = checkpoint(
+    classes = checkpoint_small(
         vectors.join(partners, "node", "left")
         .join(connected_components(found.select("node", "root")), "node", "left")
         .select(
@@ -121,7 +121,8 @@ def _compare(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(in_core, F.col("node"))).alias("core_root"),
     )
-    present = present.join(broadcast_if_small(checkpoint(sizes.where("host_blocks > 0"))), _CELL)
+    inhabited = checkpoint_small(sizes.where("host_blocks > 0"))
+    present = present.join(broadcast_if_small(inhabited), _CELL)
     cores = present.where(in_core).selectExpr("node", "core_copies - copies", "core_root")
 
     own_blocks = {
@@ -139,7 +140,7 @@ def _compare(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, threshold)
 
-    return checkpoint(
+    return checkpoint_small(
         present.where("guest_blocks > 0")
         .withColumns(own_blocks)
         .withColumn("tile", F.explode(tiles))

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.arrays import offsets_of, owners_of, ranges, value_counts
-from shelfpulse.llm.frames import least_drawn, with_text_columns
-from shelfpulse.sources.workspace import checkpoint
+from shelfpulse.llm.frames import checkpoint_small, least_drawn, with_text_columns
 
 _ENTRY = np.dtype([("feature", "<i4"), ("value", "<f4")])
 
@@ -85,14 +84,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) ->
     ignored. A document counts once, and with the mean of its labels if it has several.
     """
     label = F.col("label").cast("double")
-    usable = checkpoint(
+    usable = checkpoint_small(
         labels.where(label.isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg(label).alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .withColumn("draw", F.xxhash64("doc_id"))
     )
-    texts = checkpoint(
+    texts = checkpoint_small(
         docs.select("doc_id", "text")
         .join(F.broadcast(least_drawn(usable, F.col("draw"), bounds.rows)), "doc_id")
         .groupBy("draw", "label")

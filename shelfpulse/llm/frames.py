@@ -1,4 +1,4 @@
-"""DataFrame helpers: carrying a caller's columns along, and aggregates that survive hot keys."""
+"""DataFrame helpers: carrying a caller's columns along, and keeping tasks and files in bounds."""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -9,9 +9,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfpulse.llm.texts import small_batches
+from shelfpulse.sources.workspace import checkpoint
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 1 << 23
+_PARTITIONS_PER_SMALL_FILE = 32
 
 
 def whole_row() -> Column:
@@ -59,6 +61,13 @@ def with_text_columns(
     return unpacked(computed.select("row", "added.*"), *added.names)
 
 
+def checkpoint_small(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` for a small share of the data, which would else be many tiny files."""
+    spark = rows.sparkSession
+    files = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_SMALL_FILE
+    return checkpoint(rows.repartition(max(files, spark.sparkContext.defaultParallelism)))
+
+
 def with_group_value(
     rows: DataFrame, key: str, name: str, combine: Callable, value: Column | str, spread_by: str
 ) -> DataFrame:

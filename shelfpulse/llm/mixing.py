@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.frames import each_block, unpacked, whole_row
+from shelfpulse.llm.frames import checkpoint_small, each_block, unpacked, whole_row
 from shelfpulse.operators.ordered import scan_in_order, sum_before
 from shelfpulse.sizing import broadcast_if_small
 from shelfpulse.sources.workspace import checkpoint
@@ -109,7 +109,7 @@ def mix_sources(
         F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"),
     ).withColumn("n_tokens", F.greatest("n_tokens", F.lit(0)))
     sizes = checkpoint(sized.drop("row"))
-    totals = checkpoint(sizes.groupBy("source").agg(F.sum("n_tokens").alias("tokens")))
+    totals = checkpoint_small(sizes.groupBy("source").agg(F.sum("n_tokens").alias("tokens")))
     sources = broadcast_if_small(source_weights(totals, target).select("source", "tokens", "quota"))
 
     def in_blocks(rows: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def mix_sources(
 
 def _block_schedule(sizes: DataFrame, seed: int) -> DataFrame:
     """Each use of a block, with the tokens of its source that are ``spent`` before it."""
-    uses = checkpoint(
+    uses = checkpoint_small(
         sizes.groupBy("source", "tokens", "quota", "block")
         .agg(F.sum("n_tokens").alias("n_tokens"))
         .withColumn("epochs", F.greatest(F.ceil(F.col("quota") / F.col("tokens")), F.lit(1)))

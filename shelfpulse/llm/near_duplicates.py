@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.components import connected_components
-from shelfpulse.llm.frames import block_of, each_block, map_texts, with_group_value
+from shelfpulse.llm.frames import (
+    block_of,
+    checkpoint_small,
+    each_block,
+    map_texts,
+    with_group_value,
+)
 from shelfpulse.llm.signatures import MinHash, join_block
 from shelfpulse.llm.texts import small_batches
 from shelfpulse.sizing import broadcast_if_small
@@ -56,7 +62,7 @@ def near_duplicate_classes(
     prefixes = _prefixes(sketches.where(can_link), method.min_collisions())
     members = _members(texts, prefixes, method, block_shingles)
     loads = members.groupBy("hub").agg(_blocks_for(F.col("load")).alias("blocks"))
-    hubs = broadcast_if_small(checkpoint(loads))
+    hubs = broadcast_if_small(checkpoint_small(loads))
     around_hubs = _links_around_hubs(members, hubs, method)
     components = connected_components(
         around_hubs.union(_remaining_links(members, hubs, around_hubs, method))
@@ -77,7 +83,8 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     Of several rows with the id of a kept document, one stays.
     """
     classes = near_duplicate_classes(docs, method).where("doc_id IS NOT NULL")
-    ids = checkpoint(classes.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    counts = classes.groupBy("doc_id", "kept").count()
+    ids = checkpoint_small(counts.where("NOT kept OR count > 1"))
     single = docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_anti")
     repeated_ids = ids.where("kept").select("doc_id")
     if not repeated_ids.isEmpty():
@@ -102,10 +109,10 @@ def _prefixes(sketches: DataFrame, collisions: int) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
         .select("doc_id", F.explode("signature").alias("key"))
     )
-    shared_lists = checkpoint(postings.groupBy("key").count().where("count > 1"))
+    shared_lists = checkpoint_small(postings.groupBy("key").count().where("count > 1"))
     shortest_first = F.sort_array(F.collect_list(F.struct("count", "key")))["key"]
     prefix = F.slice("keys", 1, F.size("keys") - collisions + 1)
-    return checkpoint(
+    return checkpoint_small(
         postings.join(shared_lists, "key")
         .groupBy("doc_id")
         .agg(shortest_first.alias("keys"), F.sum("count").alias("typicality"))
@@ -119,7 +126,7 @@ def _members(
 ) -> DataFrame:
     """Those documents with their full sets, their hubs, and the ``load`` they put on a block."""
     postings = prefixes.select("doc_id", "typicality", F.explode("prefix").alias("key"))
-    best = checkpoint(
+    best = checkpoint_small(
         postings.groupBy("key").agg(F.max(F.struct("typicality", "doc_id")).alias("best"))
     )
     hubs = (
@@ -161,7 +168,7 @@ def _links_around_hubs(members: DataFrame, hubs: DataFrame, method: MinHash) ->
     )
     # Spark would otherwise keep the join's partitions, and with them all of a hub in one task.
     dealt_out = blocks.repartition("hub", "block")
-    return checkpoint(dealt_out.groupBy("hub", "block").applyInArrow(link, _LINKS))
+    return checkpoint_small(dealt_out.groupBy("hub", "block").applyInArrow(link, _LINKS))
 
 
 def _remaining_links(
@@ -191,7 +198,7 @@ def _remaining_links(
         "own": block_of("doc_id", F.expr("if(is_host, host_blocks, guest_blocks)")),
         "other_blocks": F.expr("if(is_host, guest_blocks, host_blocks)"),
     }
-    seats = entries.join(checkpoint(sizes.dropna()), "meeting").withColumns(blocks)
+    seats = entries.join(checkpoint_small(sizes.dropna()), "meeting").withColumns(blocks)
     seats = broadcast_if_small(seats.select(*_VERSION, "meeting", "is_host", *blocks))
     return (
         members.join(seats, _VERSION)
@@ -208,7 +215,7 @@ def _meetings(teamed: DataFrame, hubs: DataFrame) -> DataFrame:
     """The pairs of teams that share a posting list and may hold a link that is not known yet."""
     lists = teamed.select("team", F.explode("prefix").alias("key")).distinct()
     pairs = lists.toDF("host", "key").join(lists.toDF("guest", "key"), "key").drop("key").distinct()
-    return checkpoint(
+    return checkpoint_small(
         pairs.join(hubs, F.col("host.hub") == F.col("hub"))
         .where("host.hub < guest.hub OR host.hub = guest.hub AND NOT guest.reached AND blocks > 1")
         .select(F.struct("host", "guest").alias("meeting"))
@@ -236,13 +243,13 @@ def _entries(teamed: DataFrame, meetings: DataFrame, method: MinHash) -> DataFra
         .agg(F.count("*").alias("private"))
     )
     sized = called.select(*_VERSION, "team", "load", F.size("shingles").cast("long").alias("size"))
-    counted = checkpoint(sized.join(private, _VERSION, "left").fillna(0, "private"))
+    counted = checkpoint_small(sized.join(private, _VERSION, "left").fillna(0, "private"))
     least = counted.groupBy(F.col("team").alias("opponent")).agg(
         F.min("private").alias("least_private"), F.min("size").alias("least_size")
     )
     most_common = F.col("size") - F.col("private")
     least_union = F.col("size") + F.greatest("least_private", F.col("least_size") - most_common)
-    return checkpoint(
+    return checkpoint_small(
         counted.join(sides.join(least, "opponent"), "team")
         .where(100 * most_common >= method.percent * least_union)
         .select(*_VERSION, "meeting", "is_host", "load")
