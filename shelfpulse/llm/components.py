@@ -29,6 +29,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "component_id")
 
 
+def with_components(rows: DataFrame, identity: str, links: DataFrame) -> DataFrame:
+    """Add ``component_id``, the smallest id that ``links`` lead to from a row's ``identity``.
+
+    The rows that have that id themselves are ``kept``, and so are those without an id.
+    """
+    own, components = F.col(identity), connected_components(links).toDF(identity, "component_id")
+    smallest = F.coalesce("component_id", own)
+    joined = rows.join(components, identity, "left")
+    return joined.withColumns({"component_id": smallest, "kept": own.eqNullSafe(smallest)})
+
+
 def _edges(links: DataFrame, one: str, other: str) -> DataFrame:
     ends = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     return checkpoint_small(ends.where("high > low").distinct())

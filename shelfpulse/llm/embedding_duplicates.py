@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.arrays import from_lists, owners_of, to_lists
 from shelfpulse.llm.cells import cells_in_reach, spherical_kmeans, strips, unit_vectors
-from shelfpulse.llm.components import connected_components, unite
+from shelfpulse.llm.components import unite, with_components
 from shelfpulse.llm.frames import block_of, checkpoint_small, least_drawn
 from shelfpulse.sizing import broadcast_if_small
 from shelfpulse.sources.workspace import checkpoint
 
 _CELL = ["label", "width", "cell"]
 
+# A vector is known by the first id that has it, and by a hash in case that id has several.
+_VECTOR = ["node", "version"]
+
 
 def embedding_duplicate_classes(
     embeddings: DataFrame,
@@ -42,8 +45,8 @@ def embedding_duplicate_classes(
 
     A row links with nothing, and is kept, if its id, its ``within`` or its vector is null, or if
     the vector is empty, zero, or has a null or non-finite part. Vectors of different lengths never
-    link. Repeated rows link with each other, and each gets a result. Other columns are ignored,
-    and an empty table gives an empty result.
+    link. Rows with the same id each count their own links, also those with each other, and share
+    one component. Other columns are ignored, and an empty table gives an empty result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold lies between -1 and 1")
@@ -60,6 +63,7 @@ def embedding_duplicate_classes(
     vectors = checkpoint(
         usable.groupBy("content", "label").agg(
             F.min("vec_id").alias("node"),
+            F.col("content")[0].alias("version"),
             F.count("*").alias("copies"),
             F.first("embedding").alias("embedding"),
         )
@@ -67,19 +71,16 @@ def embedding_duplicate_classes(
 
     centroids = _fit_cells(vectors, threshold, cell_rows, max_cells, sample_rows)
     found = _compare(_placed(vectors.drop("content"), centroids, threshold), threshold, block_rows)
-    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    classes = checkpoint_small(
-        vectors.join(partners, "node", "left")
-        .join(connected_components(found.select("node", "root")), "node", "left")
-        .select(
-            "content",
-            (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component_id", "node").alias("component_id"),
-        )
+    partners = found.groupBy(_VECTOR).agg(F.sum("partners").alias("partners"))
+    n_links = (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links")
+    counted = vectors.join(partners, _VECTOR, "left").select("content", "node", n_links)
+    members = checkpoint_small(
+        usable.join(checkpoint_small(counted), "content")
+        .select("vec_id", "n_links", "node")
+        .union(rows.where(~can_link).select("vec_id", F.lit(0), "vec_id"))
     )
-    linked = usable.join(classes, "content").select("vec_id", "n_links", "component_id")
-    result = linked.union(rows.where(~can_link).select("vec_id", F.lit(0), "vec_id"))
-    return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    links = found.select("node", "root").union(members.select("vec_id", "node"))
+    return with_components(members.drop("node"), "vec_id", links)
 
 
 def _fit_cells(
@@ -87,7 +88,7 @@ def _fit_cells(
 ) -> np.ndarray:
     largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     cells = min(max(math.ceil(largest / cell_rows), 2), max_cells)
-    sample = least_drawn(vectors, F.col("content")[0], sample_rows).select("embedding").toArrow()
+    sample = least_drawn(vectors, F.col("version"), sample_rows).select("embedding").toArrow()
     return spherical_kmeans(unit_vectors(sample["embedding"]), cells, threshold)
 
 
@@ -123,7 +124,7 @@ def _compare(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     )
     inhabited = checkpoint_small(sizes.where("host_blocks > 0"))
     present = present.join(broadcast_if_small(inhabited), _CELL)
-    cores = present.where(in_core).selectExpr("node", "core_copies - copies", "core_root")
+    cores = present.where(in_core).selectExpr(*_VECTOR, "core_copies - copies", "core_root")
 
     own_blocks = {
         "as_host": F.when(is_host, block_of("node", "host_blocks")),
@@ -147,15 +148,15 @@ def _compare(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
         .selectExpr(*placed.columns, "width", "cell", "tile", *roles)
         .repartition(*_CELL, "tile")
         .groupBy(*_CELL, "tile")
-        .applyInArrow(link, "node long, partners long, root long")
+        .applyInArrow(link, "node long, version long, partners long, root long")
         .union(cores)
     )
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each vector with a link that is counted here: its partners, and its smallest relative."""
+    tile = tile.sort_by([(name, "ascending") for name in _VECTOR])
     vectors, cell = unit_vectors(tile["embedding"]), tile["cell"][0].as_py()
-    nodes, numbers = np.unique(tile["node"].to_numpy(), return_inverse=True)
     homes, copies, in_core = (tile[name].to_numpy() for name in ("home", "copies", "in_core"))
     all_hosts, guests = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_host", "is_guest"))
 
@@ -164,18 +165,16 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     visits_lower = np.zeros((len(tile), cells.max() + 1), bool)
     visits_lower[owners_of(counts), cells] = cells < cell
 
-    partners, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    partners, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     guest_vectors = vectors[guests].T
     for hosts in (all_hosts[strip] for strip in strips(len(all_hosts))):
         rows, columns = np.nonzero(vectors[hosts] @ guest_vectors >= threshold)
         host, guest = hosts[rows], guests[columns]
-        comes_first = in_core[host] | (numbers[host] < numbers[guest])
+        comes_first = in_core[host] | (host < guest)
         counted = np.where(homes[guest] == cell, comes_first, ~visits_lower[host, homes[guest]])
         host, guest = host[counted], guest[counted]
-        np.add.at(partners, numbers[host], copies[guest])
-        np.add.at(partners, numbers[guest], copies[host])
-        unite(roots, numbers[host], numbers[guest])
-    linked = partners > 0
-    return pa.table(
-        {"node": nodes[linked], "partners": partners[linked], "root": nodes[roots[linked]]}
-    )
+        np.add.at(partners, host, copies[guest])
+        np.add.at(partners, guest, copies[host])
+        unite(roots, host, guest)
+    found = {"partners": partners, "root": tile["node"].take(roots)}
+    return pa.table({name: tile[name] for name in _VECTOR} | found).filter(partners > 0)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.components import connected_components
+from shelfpulse.llm.components import with_components
 from shelfpulse.llm.frames import (
     block_of,
     checkpoint_small,
@@ -52,29 +52,22 @@ def near_duplicate_classes(
     blocks of about ``block_shingles`` shingles, which changes the work and not the result.
 
     A null or blank text has an empty set and links with nothing. So does a row without an id,
-    which is kept. Rows with the same id are one document and each gets its result. Other columns
-    are ignored, and an empty table gives an empty result.
+    which is kept. Rows with the same id are one document, with the links of all its texts, and
+    each gets its component. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = checkpoint(_sketched(texts, method, _SKETCH_TYPES))
-    can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
 
-    prefixes = _prefixes(sketches.where(can_link), method.min_collisions())
+    prefixes = _prefixes(linkable, method.min_collisions())
     members = _members(texts, prefixes, method, block_shingles)
     loads = members.groupBy("hub").agg(_blocks_for(F.col("load")).alias("blocks"))
     hubs = broadcast_if_small(checkpoint_small(loads))
     around_hubs = _links_around_hubs(members, hubs, method)
-    components = connected_components(
-        around_hubs.union(_remaining_links(members, hubs, around_hubs, method))
-    )
+    between_blocks = _remaining_links(members, hubs, around_hubs, method)
 
-    sets, loners = sketches.where(can_link).drop("signature"), sketches.where(~can_link)
-    copies = with_group_value(sets, "fingerprint", "node", F.min, "doc_id", spread_by="doc_id")
-    classes = copies.join(components, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "node").alias("component_id")
-    )
-    classes = classes.union(loners.select("doc_id", "n_shingles", "doc_id"))
-    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    links = around_hubs.union(between_blocks).union(_links_of_copies(linkable))
+    return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", links)
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -102,6 +95,13 @@ def _sketched(texts: DataFrame, method: MinHash, types: dict[str, str]) -> DataF
     return map_texts(texts, sketch, ", ".join(map(" ".join, {"doc_id": "long", **types}.items())))
 
 
+def _links_of_copies(sketches: DataFrame) -> DataFrame:
+    """From each document to the first one with the same set."""
+    sets = sketches.select("doc_id", "fingerprint")
+    firsts = with_group_value(sets, "fingerprint", "root", F.min, "doc_id", spread_by="doc_id")
+    return firsts.select("doc_id", "root")
+
+
 def _prefixes(sketches: DataFrame, collisions: int) -> DataFrame:
     """The documents that can have a partner, each with its prefix and how typical it is."""
     postings = (

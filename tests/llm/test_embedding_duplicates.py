@@ -70,6 +70,15 @@ def test_odd_rows(spark):
     assert_rows(embedding_duplicate_classes(vectors, within="label"), expected)
 
 
+def test_vectors_of_one_id_count_their_own_links_and_share_a_component(spark):
+    east, north = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(1, east), (5, east), (5, north), (5, [0.0, 1.0, 0.19]), (5, None), (9, north)]
+    rows += [(10, [0.0, 1.0, -0.19]), (20, [0.0, 0.0, 1.0])]
+    result = embedding_duplicate_classes(frame(spark, [(*row, 0) for row in rows], EMBEDDINGS))
+    expected = [(1, 1, 1), (5, 1, 1), (5, 3, 1), (5, 2, 1), (5, 0, 1), (9, 3, 1), (10, 2, 1)]
+    assert_rows(result.drop("kept"), [*expected, (20, 0, 20)])
+
+
 def test_an_empty_table(spark):
     assert embedding_duplicate_classes(frame(spark, [], EMBEDDINGS)).collect() == []
 

@@ -92,6 +92,14 @@ def test_odd_rows(spark):
     assert_rows(kept.select("doc_id"), [(None,), *((row[0],) for row in expected if row[3])])
 
 
+def test_an_id_with_several_texts_is_one_document(spark):
+    one, other, apart = (prose(200, seed) for seed in range(3))
+    rows = [(1, one), (5, one), (5, other), (5, None), (8, apart), (9, edited(other, 1, 0))]
+    docs = frame(spark, [*rows, (10, other)], DOCUMENTS)
+    classes = near_duplicate_classes(docs).select("doc_id", "component_id")
+    assert_rows(classes, [(1, 1), (5, 1), (5, 1), (5, 1), (8, 8), (9, 1), (10, 1)])
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
