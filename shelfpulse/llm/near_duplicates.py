@@ -9,7 +9,8 @@
 4. What could still add a link is joined block against block: documents that share a list but have
    not met, unless both are connected to the same hub.
 
-Blocks give out spanning links only, so no step lists the pairs within a group of copies.
+Blocks give out spanning links only, so no step lists the pairs within a group of copies. Who goes
+to which block is worked out on narrow rows, so that the full sets travel only to be compared.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfpulse.llm.components import with_components
 from shelfpulse.llm.frames import (
@@ -32,7 +34,7 @@ from shelfpulse.llm.texts import small_batches
 from shelfpulse.sizing import broadcast_if_small
 from shelfpulse.sources.workspace import checkpoint
 
-_SKETCH_TYPES = {"n_shingles": "long", "fingerprint": "binary", "signature": "array<long>"}
+_SKETCH = "n_shingles long, fingerprint binary, signature array<long>"
 _MEMBER = ("doc_id", "prefix", "signature", "shingles")
 _VERSION = ["doc_id", "version"]
 _LINKS = "doc_id long, root long"
@@ -56,15 +58,16 @@ def near_duplicate_classes(
     each gets its component. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = checkpoint(_sketched(texts, method, _SKETCH_TYPES))
+    sketches = checkpoint(_sketched(texts, method, _SKETCH))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
 
     prefixes = _prefixes(linkable, method.min_collisions())
-    members = _members(texts, prefixes, method, block_shingles)
+    members = _members(linkable, prefixes, method, block_shingles)
     loads = members.groupBy("hub").agg(_blocks_for(F.col("load")).alias("blocks"))
     hubs = broadcast_if_small(checkpoint_small(loads))
-    around_hubs = _links_around_hubs(members, hubs, method)
-    between_blocks = _remaining_links(members, hubs, around_hubs, method)
+    sets = _full_sets(texts, _seats(members, hubs), method)
+    around_hubs = _links_around_hubs(sets, method)
+    between_blocks = _remaining_links(sets, _teams(members, around_hubs), hubs, method)
 
     links = around_hubs.union(between_blocks).union(_links_of_copies(linkable))
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", links)
@@ -86,13 +89,22 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     return single.to(docs.schema)
 
 
-def _sketched(texts: DataFrame, method: MinHash, types: dict[str, str]) -> DataFrame:
+def _sketched(texts: DataFrame, method: MinHash, columns: str) -> DataFrame:
+    """The rows with ``columns`` of their sketches, given as DDL, in place of their texts."""
+    kept_and_added = f"{texts.drop('text').schema.toDDL()}, {columns}"
+    names = StructType.fromDDL(kept_and_added).names
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            columns = {"doc_id": batch["doc_id"], **method.sketch(batch["text"])}
-            yield pa.record_batch(columns).select(["doc_id", *types])
+            own = dict(zip(batch.column_names, batch.columns))
+            yield pa.record_batch(own | method.sketch(batch["text"])).select(names)
+
+    return map_texts(texts, sketch, kept_and_added)
+
 
-    return map_texts(texts, sketch, ", ".join(map(" ".join, {"doc_id": "long", **types}.items())))
+def _version() -> Column:
+    """Tells apart the texts of one id."""
+    return F.xxhash64("fingerprint").alias("version")
 
 
 def _links_of_copies(sketches: DataFrame) -> DataFrame:
@@ -122,9 +134,9 @@ def _prefixes(sketches: DataFrame, collisions: int) -> DataFrame:
 
 
 def _members(
-    texts: DataFrame, prefixes: DataFrame, method: MinHash, block_shingles: int
+    sketches: DataFrame, prefixes: DataFrame, method: MinHash, block_shingles: int
 ) -> DataFrame:
-    """Those documents with their full sets, their hubs, and the ``load`` they put on a block."""
+    """Those documents with their hubs, the ``size`` of each set, and its ``load`` on a block."""
     postings = prefixes.select("doc_id", "typicality", F.explode("prefix").alias("key"))
     best = checkpoint_small(
         postings.groupBy("key").agg(F.max(F.struct("typicality", "doc_id")).alias("best"))
@@ -134,12 +146,25 @@ def _members(
         .groupBy("doc_id")
         .agg(F.max("best")["doc_id"].alias("hub"), F.collect_list("key").alias("prefix"))
     )
-    wanted = texts.join(broadcast_if_small(prefixes.select("doc_id")), "doc_id", "left_semi")
-    sets = _sketched(wanted.distinct(), method, {**_SKETCH_TYPES, "shingles": "array<long>"})
     share = (F.col("n_shingles") + 2 * method.coordinates) / block_shingles
     load = F.ceil(F.least(share, F.lit(1)) * _FULL_LOAD).alias("load")
-    version = F.xxhash64("fingerprint").alias("version")
-    return checkpoint(sets.join(hubs, "doc_id").select(*_MEMBER, version, "hub", load))
+    sizes = sketches.select("doc_id", _version(), F.col("n_shingles").alias("size"), load)
+    return checkpoint_small(sizes.distinct().join(hubs, "doc_id"))
+
+
+def _seats(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each document's ``block`` at its hub, and the number of its own ``blocks`` if it is one."""
+    at_hubs = members.dropDuplicates(["doc_id"]).join(hubs, "hub")
+    seated = at_hubs.select("doc_id", "prefix", "hub", block_of("doc_id", "blocks").alias("block"))
+    return checkpoint_small(seated.join(hubs.withColumnRenamed("hub", "doc_id"), "doc_id", "left"))
+
+
+def _full_sets(texts: DataFrame, seats: DataFrame, method: MinHash) -> DataFrame:
+    """The seats with their documents' signatures and shingles."""
+    wanted = texts.join(broadcast_if_small(seats.select("doc_id")), "doc_id", "left_semi")
+    seated = wanted.distinct().join(seats, "doc_id")
+    sets = _sketched(seated, method, f"{_SKETCH}, shingles array<long>").where("n_shingles > 0")
+    return checkpoint(sets.select(*_MEMBER, _version(), "hub", "block", "blocks"))
 
 
 def _blocks_for(load: Column) -> Column:
@@ -151,7 +176,7 @@ def _spanning_links(ids: np.ndarray, roots: np.ndarray) -> pa.Table:
     return pa.table({"doc_id": ids[linked], "root": roots[linked]})
 
 
-def _links_around_hubs(members: DataFrame, hubs: DataFrame, method: MinHash) -> DataFrame:
+def _links_around_hubs(sets: DataFrame, method: MinHash) -> DataFrame:
     """Links within each block of a hub's documents. Those connected to the hub have it as root."""
 
     def link(key: tuple, block: pa.Table) -> pa.Table:
@@ -161,35 +186,38 @@ def _links_around_hubs(members: DataFrame, hubs: DataFrame, method: MinHash) ->
         roots = join_block(block.take(hub_first), everyone, everyone, method)
         return _spanning_links(ids[hub_first], ids[hub_first][roots])
 
-    spokes = members.where("doc_id != hub").join(hubs, "hub")
-    centres = members.withColumn("hub", F.col("doc_id")).join(hubs, "hub")
-    blocks = spokes.select("hub", block_of("doc_id", "blocks").alias("block"), *_MEMBER).union(
-        centres.select("hub", each_block("blocks"), *_MEMBER)
-    )
-    # Spark would otherwise keep the join's partitions, and with them all of a hub in one task.
-    dealt_out = blocks.repartition("hub", "block")
-    return checkpoint_small(dealt_out.groupBy("hub", "block").applyInArrow(link, _LINKS))
+    spokes = sets.where("doc_id != hub").select("hub", "block", *_MEMBER)
+    centres = sets.select(F.col("doc_id").alias("hub"), each_block("blocks"), *_MEMBER)
+    blocks = spokes.union(centres).groupBy("hub", "block")
+    return checkpoint_small(blocks.applyInArrow(link, _LINKS))
+
+
+def _teams(members: DataFrame, around_hubs: DataFrame) -> DataFrame:
+    """Add ``team``. A hub's documents form two: those that it reached, and the rest."""
+    reached = around_hubs.select("doc_id", F.col("root").alias("hub"), F.lit(True).alias("linked"))
+    team = F.struct("hub", F.expr("linked IS NOT NULL OR doc_id = hub").alias("reached"))
+    marked = members.join(reached.distinct(), ["doc_id", "hub"], "left")
+    return checkpoint_small(marked.withColumn("team", team).drop("hub", "linked"))
 
 
 def _remaining_links(
-    members: DataFrame, hubs: DataFrame, around_hubs: DataFrame, method: MinHash
+    sets: DataFrame, teamed: DataFrame, hubs: DataFrame, method: MinHash
 ) -> DataFrame:
-    """Links between blocks. A hub's documents form two teams: those it reached, and the rest."""
+    """Links between blocks, from meetings of two teams that are held tile by tile."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
         ids, posted = tile["doc_id"].to_numpy(), tile["is_host"].to_numpy()
         return _spanning_links(ids, ids[join_block(tile, posted, ~posted, method)])
 
-    reached = around_hubs.select("doc_id", F.col("root").alias("hub"), F.lit(True).alias("linked"))
-    team = F.struct("hub", F.expr("linked IS NOT NULL OR doc_id = hub").alias("reached"))
-    marked = members.join(broadcast_if_small(reached.distinct()), ["doc_id", "hub"], "left")
-    teamed = marked.withColumn("team", team)
-    meetings = _meetings(teamed, hubs)
-    if meetings.isEmpty():
-        return around_hubs.limit(0)
+    sides = _sides(_meetings(teamed, hubs))
+    if sides.isEmpty():
+        return sets.select("doc_id", F.col("hub").alias("root")).limit(0)
 
-    entries, is_host, load = _entries(teamed, meetings, method), F.col("is_host"), F.col("load")
+    called = checkpoint_small(teamed.drop("prefix").join(sides, "team", "left_semi"))
+    wanted = broadcast_if_small(called.select(_VERSION))
+    sets = checkpoint(sets.select(*_MEMBER, "version").join(wanted, _VERSION, "left_semi"))
+    entries, is_host, load = _entries(called, sets, sides, method), F.col("is_host"), F.col("load")
     sizes = entries.groupBy("meeting").agg(
         _blocks_for(F.when(is_host, load)).alias("host_blocks"),
         _blocks_for(F.when(~is_host, load)).alias("guest_blocks"),
@@ -201,7 +229,7 @@ def _remaining_links(
     seats = entries.join(checkpoint_small(sizes.dropna()), "meeting").withColumns(blocks)
     seats = broadcast_if_small(seats.select(*_VERSION, "meeting", "is_host", *blocks))
     return (
-        members.join(seats, _VERSION)
+        sets.join(seats, _VERSION)
         .withColumn("other", each_block("other_blocks"))
         .withColumn("tile", F.expr("if(is_host, array(own, other), array(other, own))"))
         .where("meeting.host != meeting.guest OR tile[0] <= tile[1]")
@@ -222,28 +250,30 @@ def _meetings(teamed: DataFrame, hubs: DataFrame) -> DataFrame:
     )
 
 
-def _entries(teamed: DataFrame, meetings: DataFrame, method: MinHash) -> DataFrame:
-    """The documents that go to each meeting.
-
-    Shingles that no other of them has add to every union and to no intersection. Documents with
-    too many stay away, so a pile of filled-in templates is never compared block against block.
-    """
-    sides = meetings.selectExpr(
+def _sides(meetings: DataFrame) -> DataFrame:
+    """Each meeting once for its host and once for its guest."""
+    return meetings.selectExpr(
         "meeting",
         """stack(2, true, meeting.host, meeting.guest, false, meeting.guest, meeting.host)
         AS (is_host, team, opponent)""",
     )
-    called = teamed.join(broadcast_if_small(sides.select("team")), "team", "left_semi")
+
+
+def _entries(called: DataFrame, sets: DataFrame, sides: DataFrame, method: MinHash) -> DataFrame:
+    """Which of the ``called`` documents, whose ``sets`` are given, go to each meeting.
+
+    Shingles that no other of them has add to every union and to no intersection. Documents with
+    too many stay away, so a pile of filled-in templates is never compared block against block.
+    """
     private = (
-        called.select(*_VERSION, F.explode("shingles").alias("shingle"))
+        sets.select(*_VERSION, F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in _VERSION))
         .where("holders = 1")
         .groupBy(_VERSION)
         .agg(F.count("*").alias("private"))
     )
-    sized = called.select(*_VERSION, "team", "load", F.size("shingles").cast("long").alias("size"))
-    counted = checkpoint_small(sized.join(private, _VERSION, "left").fillna(0, "private"))
+    counted = checkpoint_small(called.join(private, _VERSION, "left").fillna(0, "private"))
     least = counted.groupBy(F.col("team").alias("opponent")).agg(
         F.min("private").alias("least_private"), F.min("size").alias("least_size")
     )

@@ -21,7 +21,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_distributed, assert_rows, data_dir, frame
+from tests.support import assert_distributed, assert_rows, data_dir, frame, stages_of
 
 
 def brute_force(rows, percent):
@@ -73,6 +73,14 @@ def test_filled_in_templates_take_work_in_proportion(spark, no_broadcasts, with_
     assert shuffled(2000) < 4.4 * shuffled(500)
 
 
+def test_without_broadcasts_the_full_sets_are_shuffled_once(spark, no_broadcasts):
+    originals = [prose(10_000, seed) for seed in range(20)]
+    docs = documents(spark, [*originals, *(edited(text, 5, 0) for text in originals)])
+    stages = stages_of(spark, lambda: near_duplicate_classes(docs).collect())
+    text_bytes, set_bytes = 2 * sum(map(len, originals)), 40 * 10_000 * 8
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.2 * (text_bytes + set_bytes)
+
+
 def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
     words, long = prose(104, 4, 10**6).split(), prose(60_000, 5)
     texts = [" ".join(words), " ".join(words[:89]), " ".join(words[16:])]
