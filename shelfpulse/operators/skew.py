@@ -70,19 +70,20 @@ class HotGroups:
 
 
 def find_hot_groups(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), count: int | None = None
 ) -> HotGroups:
     """Cut every group of ``rows`` that outgrows a quarter of an average shuffle partition.
 
     Groups below ``spark.shelfpulse.minSliceRows`` are never worth cutting. Without ``keys`` the
-    whole table is one group, which is always cut.
+    whole table is one group, which is always cut. A caller that knows about how many rows there are
+    saves one of the two passes by giving that ``count``.
     """
     settings = rows.sparkSession.conf
     adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = int(adaptive or settings.get("spark.sql.shuffle.partitions"))
     min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     smallest = min_slice_rows if keys else 1
-    total = rows.count()
+    total = rows.count() if count is None else count
     slice_rows = max(smallest, total // min(partitions * _SLICES_PER_SHUFFLE_PARTITION, MAX_SLICES))
     tasks = min(partitions, 2 * (total // min_slice_rows + 1))
     places = rows.select(_place(keys, order_by))

@@ -9,11 +9,14 @@ DEFAULT_MAX_BROADCAST_KEYS = 500_000
 _MAX_TASKS_PER_SPLIT = 8
 
 
-def fits_broadcast(keys: DataFrame) -> bool:
-    """Whether a table of ids has few enough rows to be sent to every executor."""
+def fits_broadcast(keys: DataFrame, count: int | None = None) -> bool:
+    """Whether a table of ids has few enough rows to be sent to every executor.
+
+    They are counted, unless the caller knows their ``count``.
+    """
     settings = keys.sparkSession.conf
     limit = settings.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS))
-    return keys.count() <= int(limit)
+    return (keys.count() if count is None else count) <= int(limit)
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
