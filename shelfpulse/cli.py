@@ -10,7 +10,7 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 from types import UnionType
@@ -31,7 +31,6 @@ from shelfpulse.jobs import (
     training,
 )
 from shelfpulse.operators.features import FEATURE_VIEWS, FeatureView
-from shelfpulse.operators.model import Settings
 from shelfpulse.plans.catalog import run_query
 from shelfpulse.session import build_session
 from shelfpulse.sources.database import Connection, DatabaseTable, scan_query
@@ -40,7 +39,6 @@ from shelfpulse.streaming import capture, closed_windows, demand, wall_clock
 from shelfpulse.streaming import features as live_features
 from shelfpulse.streaming import monitoring as live_monitoring
 from shelfpulse.streaming import pricing as live_pricing
-from shelfpulse.streaming.running import Pace
 
 COMMANDS = (
     loading.load_products,
@@ -146,9 +144,6 @@ OPTION_HELP = {
     "views": "feature views, each a JSON file or the name of a built-in one",
 }
 
-# Parameters of these types are given on the command line field by field.
-_OPTION_GROUPS = (Pace, Settings)
-
 
 def _feature_view(text: str) -> FeatureView:
     return FEATURE_VIEWS.get(text) or FeatureView.declared(json.loads(Path(text).read_text()))
@@ -161,11 +156,16 @@ _READERS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    program: str = "shelfpulse",
+    description: str = __doc__,
+    jobs: Sequence[Callable] = COMMANDS,
+    option_help: Mapping[str, str] = OPTION_HELP,
+) -> argparse.ArgumentParser:
     """A parser with one command per job, whose options are that job's parameters."""
-    parser = argparse.ArgumentParser(prog="shelfpulse", description=__doc__)
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in COMMANDS:
+    for job in jobs:
         text = inspect.getdoc(job).replace("``", "")
         summary = text.partition("\n")[0]
         command = commands.add_parser(_dashed(job.__name__), help=summary, description=text)
@@ -177,7 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
                 f"--{_dashed(name)}",
                 required=required,
                 nargs="+" if get_origin(kind) is Sequence else None,
-                help=OPTION_HELP[name] + ("" if required or default is None else usual),
+                help=option_help[name] + ("" if required or default is None else usual),
             )
         command.add_argument(
             "--connection", type=Path, help="JSON file with a JDBC url and properties"
@@ -203,7 +203,7 @@ def job_arguments(parsed: argparse.Namespace) -> dict:
 
     arguments = {}
     for name, kind, default in _parameters(parsed.job):
-        if kind in _OPTION_GROUPS:
+        if _is_option_group(kind):
             arguments[name] = dataclasses.replace(default, **given(_parameters(kind)))
         elif kind is Connection:
             arguments[name] = _connection(parsed.connection)
@@ -212,9 +212,9 @@ def job_arguments(parsed: argparse.Namespace) -> dict:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run a command. A stream is awaited, and a table is saved or printed."""
-    parser = build_parser()
+    parser = parser or build_parser()
     parsed = parser.parse_args(argv)
     try:
         arguments = job_arguments(parsed)
@@ -247,9 +247,14 @@ def _parameters(function: Callable) -> Iterator[tuple]:
             yield name, parameter.annotation, parameter.default
 
 
+def _is_option_group(kind: type) -> bool:
+    """Whether a parameter holds settings, which are given on the command line field by field."""
+    return dataclasses.is_dataclass(kind) and kind not in (*_READERS, Connection, DatabaseTable)
+
+
 def _options(job: Callable) -> Iterator[tuple]:
     for name, kind, default in _parameters(job):
-        if kind in _OPTION_GROUPS:
+        if _is_option_group(kind):
             yield from _parameters(kind)
         elif kind is not Connection:
             yield name, kind, default

@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfpulse.schemas import SHOP_TABLES
-
 NOON = datetime(2024, 1, 1, 12)
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -85,12 +83,11 @@ def message(offset: int, seconds: float, value: bytes | None, partition: int = 0
 
 
 def shop_database(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with a view of each of the shop's tables."""
+    """DuckDB with a view of each table in ``folder``."""
     connection = duckdb.connect()
-    for name in SHOP_TABLES:
-        path = Path(folder, f"{name}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{source}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
     return connection
 
 
