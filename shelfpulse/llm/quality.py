@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.llm.arrays import ranges
 from shelfpulse.llm.examples import (
@@ -46,6 +46,23 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write a new Parquet table of each ``feature`` that has a ``weight``; null is the bias."""
+        features = np.flatnonzero(self.weights)
+        columns = {
+            "feature": pa.array([None, *features], pa.int64()),
+            "weight": np.append(self.bias, self.weights[features]),
+        }
+        spark.createDataFrame(pa.table(columns)).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """The model that ``save`` wrote to ``folder``."""
+        stored = spark.read.parquet(folder).orderBy("feature").toArrow()
+        weights = np.zeros(1 << FEATURE_BITS, np.float32)
+        weights[stored["feature"][1:].to_numpy()] = stored["weight"][1:].to_numpy()
+        return cls(weights, stored["weight"][0].as_py())
+
 
 def ngram_features(texts: pa.Array) -> SparseRows:
     """Words and pairs of words, as the square roots of their shares, so rows have length 1.

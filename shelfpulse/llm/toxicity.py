@@ -10,10 +10,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.arrays import offsets_of, scramble, to_lists
+from shelfpulse.llm.arrays import from_lists, offsets_of, scramble, to_lists
 from shelfpulse.llm.examples import (
     SampleBounds,
     Schedule,
@@ -68,6 +68,24 @@ class ToxicityModel:
         own = rows.row_sums(self.weights[rows.features] * rows.values - squares / 2)
         return sigmoid(self.bias + own + (sums**2).sum(axis=1) / 2), vectors, sums
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write a new Parquet table of ``term``, ``weight`` and ``factors``; null is the bias."""
+        factors = np.insert(self.factors, 0, 0, axis=0)
+        columns = {
+            "term": pa.array([None, *self.terms], pa.int64()),
+            "weight": np.append(self.bias, self.weights),
+            "factors": to_lists(factors.ravel(), np.full(len(factors), factors.shape[1])),
+        }
+        spark.createDataFrame(pa.table(columns)).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model that ``save`` wrote to ``folder``."""
+        stored = spark.read.parquet(folder).orderBy("term").toArrow()
+        bias, weights = np.split(stored["weight"].to_numpy(), [1])
+        factors = from_lists(stored["factors"])[0].reshape(len(stored), -1)[1:]
+        return cls(pd.Index(stored["term"][1:].to_numpy()), np.float32(weights), factors, bias)
+
 
 def hashed_terms(texts: pa.Array) -> SparseRows:
     """The words of each text with A to Z folded, and their beginnings, which join inflections."""
