@@ -27,6 +27,8 @@ from shelfpulse.llm.frames import (
     checkpoint_small,
     each_block,
     map_texts,
+    unpacked,
+    whole_row,
     with_group_value,
 )
 from shelfpulse.llm.signatures import MinHash, join_block
@@ -76,17 +78,19 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicate_classes`` keeps, with all their columns.
 
-    Of several rows with the id of a kept document, one stays.
+    Of several rows with the id of a kept document, one with the longest text stays.
     """
     classes = near_duplicate_classes(docs, method).where("doc_id IS NOT NULL")
     counts = classes.groupBy("doc_id", "kept").count()
     ids = checkpoint_small(counts.where("NOT kept OR count > 1"))
     single = docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_anti")
-    repeated_ids = ids.where("kept").select("doc_id")
-    if not repeated_ids.isEmpty():
-        repeated = docs.join(broadcast_if_small(repeated_ids), "doc_id", "left_semi")
-        single = single.union(repeated.dropDuplicates(["doc_id"]))
-    return single.to(docs.schema)
+    single, repeated_ids = single.to(docs.schema), ids.where("kept").select("doc_id")
+    if repeated_ids.isEmpty():
+        return single
+    rows = docs.select("doc_id", whole_row())
+    repeated = rows.join(broadcast_if_small(repeated_ids), "doc_id", "left_semi")
+    longest = F.max_by("row", F.struct(F.length("row.text"), "row.text")).alias("row")
+    return single.union(unpacked(repeated.groupBy("doc_id").agg(longest)))
 
 
 def _sketched(texts: DataFrame, method: MinHash, columns: str) -> DataFrame:

@@ -108,6 +108,11 @@ def test_an_id_with_several_texts_is_one_document(spark):
     assert_rows(classes, [(1, 1), (5, 1), (5, 1), (5, 1), (8, 8), (9, 1), (10, 1)])
 
 
+def test_of_a_kept_id_the_longest_text_stays(spark):
+    rows = [(None, 1), ("short", 1), (prose(50, 1), 1), ("", 1), (prose(50, 1), 2)]
+    assert_rows(drop_near_duplicates(frame(spark, rows, "text string, doc_id long")), [rows[2]])
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
